@@ -56,11 +56,11 @@ def rank_by_correlation(
     """Per group, every measure with its signed correlation to ``target``, highest first."""
     pearson = _pearson("regr_sxy(y, x)", "regr_sxx(y, x)", "regr_syy(y, x)")
     correlations = (
-        rows.select(*keys, *measures, finite(target).alias("y"))
-        .unpivot([*keys, "y"], list(measures), "measure", "x")
-        .withColumn("x", finite("x"))
+        rows.select(*keys, finite(target).alias("y"), F.array(*map(finite, measures)).alias("xs"))
+        .selectExpr(*keys, "y", "posexplode(xs) AS (measure, x)")
         .groupBy(*keys, "measure")
         .agg(F.expr("regr_count(y, x) AS n_pairs"), F.expr(f"{pearson} AS correlation"))
+        .withColumn("measure", F.get(F.lit(list(measures)), "measure"))
     )
     return with_place(correlations, keys, by=F.round("correlation", 9), ties="measure")
 

@@ -7,7 +7,7 @@ from meterloom.columns import COVARIATES, MACHINE, PLANT, Keys
 from meterloom.functions.numbers import stable_mean
 from meterloom.operators.features import DETECTOR_FEATURES, with_detector_features
 from meterloom.operators.forest import IsolationForest, flag_highest_scores
-from meterloom.operators.joins import attach, newest_run
+from meterloom.operators.joins import newest_run
 from meterloom.operators.per_series import spread
 from meterloom.operators.ranking import with_place
 from meterloom.operators.zscore import with_zscores, zscore_direction
@@ -115,7 +115,7 @@ def machine_timeline(machine_scores: DataFrame, equipment: str | None = None) ->
         return hours.where(F.col("equipment") == equipment)
     hours = checkpoint(hours)
     top = rank_machines(hours.where("zscore_anomaly")).where("place = 1")
-    return attach(hours, top.select(*MACHINE), MACHINE)
+    return hours.join(top.select(*MACHINE), list(MACHINE))
 
 
 def _with_forest_direction(scored: DataFrame, keys: Keys) -> DataFrame:

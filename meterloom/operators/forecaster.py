@@ -6,7 +6,7 @@ cross-validation or parameter study in that same stage. A model is a DataFrame o
 layout of the ``forecaster_nodes`` table.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from meterloom.operators.per_series import (
     spread,
 )
 from meterloom.sources.tables import FORECASTER_NODE
-from meterloom.trees.boosting import BoostingSettings, Tree, boost, forecaster_nodes
+from meterloom.trees.boosting import Booster, BoostingSettings, Tree
 from meterloom.trees.ensemble import Ensemble, feature_matrix
 
 PATIENCE = 50
@@ -32,7 +32,7 @@ PATIENCE = 50
 
 @dataclass(frozen=True)
 class Forecaster:
-    """How to fit ``hourly_pow`` on complete ``features``.
+    """How to fit ``hourly_pow`` on ``features``.
 
     ``settings`` may name a struct column, to give every series its own. Rows marked ``is_holdout``
     must come last in their series and never shape a tree. With ``patience``, boosting stops after
@@ -48,8 +48,11 @@ class Forecaster:
         """The tree nodes of every series that has training rows."""
 
         def grow(series: pa.Table) -> pa.Table | None:
-            trees, _ = self._train(series)
-            return forecaster_nodes(trees, self.features) if trees else None
+            booster, holdout = self._prepare(series)
+            if not booster:
+                return None
+            trees, _ = self._train(booster, holdout)
+            return booster.nodes(trees, self.features)
 
         return map_series(self._inputs(rows, keys), keys, grow, FORECASTER_NODE)
 
@@ -65,15 +68,18 @@ class Forecaster:
         return map_series_with_model(rows, nodes, keys, add_predictions, columns)
 
     def validate(self, rows: DataFrame, keys: Keys) -> DataFrame:
-        """Holdout rows with ``n_train``, ``baseline`` and ``prediction``. No model leaves its task."""
+        """The holdout rows with ``n_train``, ``baseline`` and ``prediction``.
+
+        This equals ``fit`` followed by ``predict``, but no model has to leave its task.
+        """
         kept = ["dt", "hourly_pow", "n_train", "baseline"]
 
         def predict_holdout(series: pa.Table) -> pa.Table | None:
-            holdout = series.filter(series["is_holdout"]).select(kept)
-            if not 0 < holdout.num_rows < series.num_rows:
+            booster, holdout = self._prepare(series)
+            if not (booster and holdout.num_rows):
                 return None
-            _, prediction = self._train(series)
-            return holdout.append_column("prediction", pa.array(prediction))
+            _, prediction = self._train(booster, holdout)
+            return holdout.select(kept).append_column("prediction", pa.array(prediction))
 
         inputs = with_baseline(spread(self._inputs(rows, keys), keys), keys)
         columns = f"{columns_besides(inputs.select(kept), keys)}, prediction double"
@@ -82,13 +88,19 @@ class Forecaster:
     def holdout_curves(self, rows: DataFrame, keys: Keys) -> DataFrame:
         """Per series with training rows and ``round_no``, the holdout's summed squared error."""
 
-        def trace(series: pa.Table) -> pa.Table:
-            errors = [error for _, _, error in self._rounds(series)]
-            rounds = np.arange(1, len(errors) + 1, dtype=np.int32)
-            n_holdout = np.full(len(errors), series["is_holdout"].to_numpy().sum())
+        def trace(series: pa.Table) -> pa.Table | None:
+            booster, holdout = self._prepare(series)
+            if not booster:
+                return None
+            actual = holdout["hourly_pow"].to_numpy()
+            errors = [np.square(prediction - actual).sum() for _, prediction in booster.rounds()]
             return pa.table(
-                [rounds, series.num_rows - n_holdout, n_holdout, np.array(errors)],
-                ["round_no", "n_train", "n_holdout", "squared_error"],
+                {
+                    "round_no": np.arange(1, len(errors) + 1, dtype=np.int32),
+                    "n_train": np.full(len(errors), series.num_rows - holdout.num_rows),
+                    "n_holdout": np.full(len(errors), holdout.num_rows),
+                    "squared_error": errors,
+                }
             )
 
         columns = "round_no int, n_train bigint, n_holdout bigint, squared_error double"
@@ -99,25 +111,25 @@ class Forecaster:
         own_settings = [self.settings] if isinstance(self.settings, str) else []
         return rows.selectExpr(*keys, "dt", "hourly_pow", *self.features, holdout, *own_settings)
 
-    def _rounds(self, series: pa.Table) -> Iterator[tuple[Tree, np.ndarray, float]]:
-        """Each round's tree, with the holdout's predictions and squared error after it."""
-        load = series["hourly_pow"].to_numpy()
-        n_train = len(load) - series["is_holdout"].to_numpy().sum()
-        if not n_train:
-            return
+    def _prepare(self, series: pa.Table) -> tuple[Booster | None, pa.Table]:
+        """A booster for the series, None if it has no training rows, and its holdout rows."""
+        holdout = series.filter(series["is_holdout"])
+        target = series["hourly_pow"].to_numpy()[: series.num_rows - holdout.num_rows]
+        if not len(target):
+            return None, holdout
         settings = self.settings
         if isinstance(settings, str):
             settings = BoostingSettings(**series[settings][0].as_py())
-        points = feature_matrix(series, self.features)
-        for tree, prediction in boost(points, load[:n_train], settings, self.seed):
-            yield tree, prediction[n_train:], np.square((prediction - load)[n_train:]).sum()
+        return Booster(feature_matrix(series, self.features), target, settings, self.seed), holdout
 
-    def _train(self, series: pa.Table) -> tuple[list[Tree], np.ndarray | None]:
+    def _train(self, booster: Booster, holdout: pa.Table) -> tuple[list[Tree], np.ndarray]:
         """The trees worth keeping and their predictions for the holdout."""
-        stops_early = self.patience is not None and series["is_holdout"].to_numpy().any()
+        actual = holdout["hourly_pow"].to_numpy()
+        stops_early = self.patience is not None and len(actual) > 0
         trees, n_kept, kept_prediction, lowest_error = [], 0, None, np.inf
-        for tree, prediction, error in self._rounds(series):
+        for tree, prediction in booster.rounds():
             trees.append(tree)
+            error = np.square(prediction - actual).sum()
             if not stops_early or not n_kept or error < lowest_error:
                 n_kept, kept_prediction, lowest_error = len(trees), prediction, error
             elif len(trees) - n_kept >= self.patience:

@@ -21,11 +21,10 @@ def attach(
 ) -> DataFrame:
     """Join ``rows`` with a ``summary`` of numbers and labels that has few rows per key.
 
-    The summary is measured first. If it fits in ``broadcast_bytes`` it is broadcast, and the large
-    side is never shuffled. Otherwise each key's rows are spread over ``N_SALTS`` partitions by a
-    hash of their content, which a retried task reproduces.
+    The summary is measured first, so pass it checkpointed. If it fits in ``broadcast_bytes`` it is
+    broadcast, and the large side is never shuffled. Otherwise each key's rows are spread over
+    ``N_SALTS`` partitions by a hash of their content, which a retried task reproduces.
     """
-    summary = checkpoint(summary)
     if size_in_bytes(summary) <= broadcast_bytes:
         return rows.join(F.broadcast(summary), list(keys), how)
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(N_SALTS)))
@@ -43,7 +42,7 @@ def size_in_bytes(rows: DataFrame) -> int:
 def newest_run(rows: DataFrame, keys: Keys) -> DataFrame:
     """The rows of each key's highest ``run_id``."""
     newest = rows.groupBy(*keys).agg(F.max("run_id").alias("run_id"))
-    return attach(rows, newest, [*keys, "run_id"])
+    return attach(rows, checkpoint(newest), [*keys, "run_id"])
 
 
 def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:

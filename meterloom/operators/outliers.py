@@ -7,26 +7,27 @@ from meterloom.columns import MACHINE
 from meterloom.functions.numbers import count_finite, finite
 from meterloom.functions.times import unpack_time
 from meterloom.operators.joins import attach
-from meterloom.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from meterloom.operators.quantiles import estimate, exact_quantiles, sketch
+from meterloom.workspace import checkpoint
 
 FENCE_IQRS = 3.0
 
+_OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
+
 
 def exact_fences(readings: DataFrame, iqrs: float = FENCE_IQRS) -> DataFrame:
     """Per machine with a finite power, its exact quartiles and the fences ``iqrs`` beyond them."""
-    quartiles = exact_quantiles(readings, MACHINE, "active_power", {"q1": 0.25, "q3": 0.75})
-    return _with_fences(quartiles, iqrs)
+    return _with_fences(exact_quantiles(readings, MACHINE, "active_power", _OUTER_QUARTILES), iqrs)
 
 
 def approximate_fences(readings: DataFrame, iqrs: float = FENCE_IQRS) -> DataFrame:
-    """Like ``exact_fences``, from one mergeable sketch per machine instead of a count per value."""
-    sketch = F.percentile_approx(finite("active_power"), [0.25, 0.75], SKETCH_ACCURACY)
+    """Like ``exact_fences``, from estimated quartiles, which take one pass instead of two."""
     quartiles = (
         readings.where("equipment IS NOT NULL")
         .groupBy(*MACHINE)
-        .agg(sketch.alias("q"))
-        .where("q IS NOT NULL")
-        .selectExpr(*MACHINE, "q[0] AS q1", "q[1] AS q3")
+        .agg(sketch("active_power").alias("sketch"))
+        .withColumns(estimate("sketch", _OUTER_QUARTILES))
+        .drop("sketch")
     )
     return _with_fences(quartiles, iqrs)
 
@@ -65,7 +66,8 @@ def idle_consumption(readings: DataFrame) -> DataFrame:
 
 def _with_fences(quartiles: DataFrame, iqrs: float) -> DataFrame:
     reach = f"{iqrs}D * (q3 - q1)"
-    return quartiles.selectExpr("*", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
+    fences = (f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
+    return checkpoint(quartiles.selectExpr("*", *fences))
 
 
 def _is_outside() -> Column:

@@ -9,7 +9,7 @@ from meterloom.columns import MACHINE, MEASURES, PLANT, Keys
 from meterloom.functions.numbers import count_finite, finite, stable_mean
 from meterloom.functions.times import is_packed_time, unpack_valid_time
 from meterloom.operators.joins import side_by_side
-from meterloom.operators.quantiles import QUARTILES, SKETCH_ACCURACY, exact_quantiles
+from meterloom.operators.quantiles import QUARTILES, estimate, exact_quantiles, sketch
 from meterloom.operators.ranking import with_place
 from meterloom.operators.rollup import is_usable
 
@@ -91,21 +91,24 @@ def describe_machines(readings: DataFrame) -> DataFrame:
 
 def sketch_quartiles(rows: DataFrame, keys: Keys, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Per group and measure with a finite value: exact count and extremes, estimated quartiles."""
-    fractions = ", ".join(map(str, QUARTILES.values()))
-    summaries = ", ".join(
-        f"struct('{name}' AS measure, count({name}) AS n_values, min({name}) AS min_value, "
-        f"percentile_approx({name}, array({fractions}), {SKETCH_ACCURACY}) AS q, "
-        f"max({name}) AS max_value)"
+    summaries = (
+        F.struct(
+            F.expr(f"'{name}' AS measure"),
+            F.expr(f"count({name}) AS n_values"),
+            F.expr(f"min({name}) AS min_value"),
+            F.expr(f"max({name}) AS max_value"),
+            sketch(name).alias("sketch"),
+        )
         for name in measures
     )
-    quartiles = (f"q[{position}] AS {name}" for position, name in enumerate(QUARTILES))
     return (
         rows.withColumns({name: finite(name) for name in measures})
         .groupBy(*keys)
-        .agg(F.expr(f"array({summaries}) AS summaries"))
+        .agg(F.array(*summaries).alias("summaries"))
         .select(*keys, F.inline("summaries"))
         .where("n_values > 0")
-        .selectExpr(*keys, "measure", "n_values", "min_value", *quartiles, "max_value")
+        .withColumns(estimate("sketch"))
+        .select(*keys, "measure", "n_values", "min_value", *QUARTILES, "max_value")
     )
 
 
@@ -116,7 +119,7 @@ def daily_distinct_counts(readings: DataFrame) -> DataFrame:
     values alone, not on their order or repeats.
     """
 
-    def estimate(*columns: str) -> Column:
+    def distinct(*columns: str) -> Column:
         return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
 
     return (
@@ -124,8 +127,8 @@ def daily_distinct_counts(readings: DataFrame) -> DataFrame:
         .groupBy(F.expr("local_time - local_time % 1000000 AS reading_date"))
         .agg(
             F.expr("count(*) AS n_rows"),
-            estimate(*MACHINE).alias("n_machines"),
-            estimate(*MACHINE, "local_time").alias("n_measurements"),
+            distinct(*MACHINE).alias("n_machines"),
+            distinct(*MACHINE, "local_time").alias("n_measurements"),
         )
         .withColumn("reading_date", F.to_date(unpack_valid_time("reading_date")))
     )

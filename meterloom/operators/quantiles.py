@@ -1,72 +1,98 @@
-"""Exact quantiles of groups too large for one task.
+"""Quantiles of groups too large for one task.
 
-Spark's ``percentile`` gathers a group's values in one task's memory. Here the values are counted on
-three nested grids instead, and each wanted rank is traced from the coarsest grid down to its value.
-No window or join key ever holds more than the subdivisions of one cell, so the size of a group does
-not matter.
+Spark's ``percentile`` gathers a group's values in one task's memory. Here a first pass only counts
+the values on a coarse grid, which tells the cell that holds each wanted rank. The next pass keeps
+just the values in those cells. So a few values in a thousand are shuffled and sorted, and a cell
+that is still too full for one task is first narrowed on a finer grid.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.columns import Keys
 from meterloom.functions.numbers import finite
+from meterloom.operators.joins import attach
+from meterloom.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
-# For the approximate variants: a sketch's rank error is at most 1 / accuracy of the group's size.
-SKETCH_ACCURACY = 4000
+MAX_CELL_ROWS = 2_000_000
 
-# Order-preserving maps from a cell to the one around it: a value to its nearest 32-bit float, and
-# that float to one of 64 steps per power of two.
-_ENCLOSING_CELLS = (
-    "double(float(cell))",
-    "IF(cell = 0, 0, signum(cell) * rint(64 * (log2(abs(cell)) + 150)))",
-)
+# Order-preserving grids, each a refinement of the one before: 256 steps per power of two, and the
+# 32-bit floats, of which such a step has at most 46,000.
+_FINE_GRID = "double(float(value))"
+_COARSE_GRID = f"ifnull(signum(value) * rint(256 * (log2(abs({_FINE_GRID})) + 150)), 0)"
+
+# The size of a KLL sketch. Its rank error has a standard deviation of about 0.014% of the group.
+_SKETCH_SIZE = 8192
+
+_WANTED = ("name", "side", "weight", "rank")
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Keys, value: str, quantiles: Mapping[str, float] = QUARTILES
+    rows: DataFrame,
+    keys: Keys,
+    measure: str,
+    quantiles: Mapping[str, float] = QUARTILES,
+    max_cell_rows: int = MAX_CELL_ROWS,
 ) -> DataFrame:
     """One row per group with a finite value, and a column per named quantile.
 
     Quantile p is interpolated linearly at position p * (n - 1) of the group's n sorted values.
     """
-    values = rows.select(*keys, finite(value).alias("cell")).dropna()
-    counts = values.groupBy(*keys, "cell").agg(F.expr("count(*) AS n"))
-    finer_grids = []
-    for enclosing in _ENCLOSING_CELLS:
-        finer_grids.append(counts.withColumn("parent", F.expr(enclosing)))
-        counts = counts.groupBy(*keys, F.expr(f"{enclosing} AS cell")).agg(F.expr("sum(n) AS n"))
+    values = rows.select(*keys, finite(measure).alias("value")).dropna()
+
+    def refine(found: DataFrame, grid: str, finer_grid: str) -> DataFrame:
+        inside = attach(values.withColumn("cell", F.expr(grid)), found, [*keys, "cell"])
+        return _locate(_count_cells(inside, [*keys, *_WANTED], finer_grid), keys)
 
     neighbours = ", ".join(
-        f"struct({p}D AS p, '{side}' AS side, {side}({p}D * last) AS rank, {p}D * last % 1 AS weight)"
-        for p in quantiles.values()
+        f"struct('{name}' AS name, '{side}' AS side, "
+        f"{p}D * last % 1 AS weight, {side}({p}D * last) AS rank)"
+        for name, p in quantiles.items()
         for side in ("floor", "ceil")
     )
-    wanted = counts.withColumn("last", F.sum("n").over(Window.partitionBy(*keys)) - 1)
-    found = _narrow(wanted.selectExpr(*keys, "cell", "n", f"inline(array({neighbours}))"), keys)
-    for grid in reversed(finer_grids):
-        inside = found.withColumnRenamed("cell", "parent").join(grid, [*keys, "parent"])
-        found = _narrow(inside, [*keys, "parent"]).drop("parent")
+    cells = (
+        _count_cells(values, keys, _COARSE_GRID)
+        .withColumn("last", F.sum("n").over(Window.partitionBy(*keys)) - 1)
+        .selectExpr(*keys, "cell", "n", f"inline(array({neighbours}))")
+    )
+    found, grid = checkpoint(_locate(cells, keys)), _COARSE_GRID
+    if found.where(F.col("n") > max_cell_rows).count():
+        found, grid = checkpoint(refine(found, grid, _FINE_GRID)), _FINE_GRID
+    return refine(found, grid, "value").groupBy(*keys).agg(*map(_interpolated, quantiles))
+
 
-    def interpolated(name: str, p: float) -> str:
-        low, high, weight = (
-            f"{aggregate} FILTER (WHERE p = {p}D)"
-            for aggregate in ("min(cell)", "max(cell)", "max(weight)")
-        )
-        return f"{low} + ({high} - {low}) * {weight} AS {name}"
+def sketch(measure: str) -> Column:
+    """An aggregate that summarises the finite values in bounded memory, for ``estimate``."""
+    return F.kll_sketch_agg_double(finite(measure), _SKETCH_SIZE)
 
-    return found.groupBy(*keys).agg(*(F.expr(interpolated(*named)) for named in quantiles.items()))
 
+def estimate(sketch_name: str, quantiles: Mapping[str, float] = QUARTILES) -> dict[str, Column]:
+    """The named quantiles of a sketch, null if it is empty, for ``withColumns``."""
+    has_values = f"kll_sketch_get_n_double({sketch_name}) > 0"
+    return {
+        name: F.expr(f"IF({has_values}, kll_sketch_get_quantile_double({sketch_name}, {p}D), NULL)")
+        for name, p in quantiles.items()
+    }
 
-def _narrow(cells: DataFrame, keys: Keys) -> DataFrame:
+
+def _count_cells(values: DataFrame, keys: Keys, grid: str) -> DataFrame:
+    return values.groupBy(*keys, F.expr(f"{grid} AS cell")).agg(F.expr("count(*) AS n"))
+
+
+def _locate(cells: DataFrame, keys: Keys) -> DataFrame:
     """Keep the cell that holds each wanted rank, and count the rank from that cell's start."""
-    order = Window.partitionBy(*keys, "p", "side").orderBy("cell")
-    return (
-        cells.withColumn("rank", F.expr("rank + n") - F.sum("n").over(order))
-        .where("rank >= 0 AND rank < n")
-        .drop("n")
+    order = Window.partitionBy(*keys, "name", "side").orderBy("cell")
+    rank_in_cell = F.expr("rank + n") - F.sum("n").over(order)
+    return cells.withColumn("rank", rank_in_cell).where("rank >= 0 AND rank < n")
+
+
+def _interpolated(name: str) -> Column:
+    low, high, weight = (
+        f"{aggregate} FILTER (WHERE name = '{name}')"
+        for aggregate in ("min(cell)", "max(cell)", "max(weight)")
     )
+    return F.expr(f"{low} + ({high} - {low}) * {weight} AS {name}")

@@ -77,8 +77,8 @@ def autocorrelation(series: DataFrame, keys: Keys, max_lag: int = 200) -> DataFr
     )
 
 
-def partial_autocorrelation(acf: DataFrame, keys: Keys, max_lag: int = 50) -> DataFrame:
-    """``pacf`` and its ``band`` from the rows of ``autocorrelation``, up to half a series' length.
+def partial_autocorrelation(series: DataFrame, keys: Keys, max_lag: int = 50) -> DataFrame:
+    """``pacf`` and its ``band`` for ``lag_rows`` from 1 to ``max_lag``, below half a series' length.
 
     The Durbin-Levinson recursion solves the Yule-Walker equations of each order from the previous
     order's coefficients ``phi`` and the share of variance they leave unexplained.
@@ -95,7 +95,8 @@ def partial_autocorrelation(acf: DataFrame, keys: Keys, max_lag: int = 50) -> Da
         (fit, k) -> transform(array(try_divide(r[k] - {explained}, fit.unexplained)), {next_order})[0],
         fit -> fit.pacf)"""
     return (
-        acf.where(f"lag_rows <= {max_lag} AND 2 * lag_rows < n_hours AND n_hours > 2")
+        autocorrelation(series, keys, max_lag)
+        .where("2 * lag_rows < n_hours AND n_hours > 2")
         .groupBy(*keys, "n_hours")
         .agg(F.expr("sort_array(collect_list(struct(lag_rows, acf))).acf AS r"))
         .selectExpr(*keys, "n_hours", f"posexplode({recursion}) AS (position, pacf)")

@@ -24,9 +24,16 @@ from meterloom.workspace import checkpoint, concurrently
 
 
 class Dashboard:
-    """One method per panel. The machine panels cover the hours before ``until``."""
+    """One method per panel.
 
-    def __init__(self, results: Results, until: datetime = FORECAST_START):
+    The machine panels cover the hours before ``until``. The timeline shows the machines labelled
+    ``equipment``, or else each plant's most flagged one.
+    """
+
+    def __init__(
+        self, results: Results, until: datetime = FORECAST_START, equipment: str | None = None
+    ):
+        self._equipment = equipment
         self._report = FORECAST_REPORT.read(results).withColumn("dt", parse_time("id"))
         self._plants = PLANT_ANOMALIES.read(results)
         self._machines = before(MACHINE_ANOMALIES.read(results), until)
@@ -58,8 +65,8 @@ class Dashboard:
     def machine_ranking(self) -> DataFrame:
         return detection.rank_machines(self._machines.where("zscore_anomaly"))
 
-    def machine_timeline(self, equipment: str | None = None) -> DataFrame:
-        return detection.machine_timeline(self._machines, equipment)
+    def machine_timeline(self) -> DataFrame:
+        return detection.machine_timeline(self._machines, self._equipment)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

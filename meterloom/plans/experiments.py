@@ -24,7 +24,7 @@ from meterloom.operators.rollup import plant_sensors, sum_machines
 from meterloom.operators.series import before
 from meterloom.operators.splits import having_holdout, split_at
 from meterloom.plans.inputs import FORECAST_START, HOLDOUT_START, machine_series, plant_features
-from meterloom.sources.results import publish
+from meterloom.sources.results import Results, publish
 from meterloom.sources.tables import read_readings
 from meterloom.workspace import checkpoint, concurrently
 
@@ -65,7 +65,7 @@ def sensor_covariate_experiment(
     with publish(spark, output_dir) as results:
         written = results.keep("holdout_predictions", predictions).where("feature_set = 'sensors'")
         predicted_load = written.withColumn("hourly_pow", F.col("prediction"))
-        results.write_csv("forecast_report", priced_report(predicted_load, PLANT), divide_by=PLANT)
+        _write_report(results, predicted_load)
         results.write_csv("feature_ranking", rankings)
     return (
         results.read_table("holdout_predictions", predictions.schema)
@@ -87,13 +87,12 @@ def lag_holdout_experiment(
     """
     rows = checkpoint(split_at(plant_features(spark, data_dir), cutoff))
     nodes = checkpoint(EARLY_STOPPED.fit(rows, PLANT))
-    report = priced_report(forecast(rows, nodes, PLANT, start), PLANT)
     with publish(spark, output_dir) as results:
         predictions, *_ = concurrently(
             spark,
             partial(checkpoint, _holdout_predictions(rows, nodes, EARLY_STOPPED)),
             partial(results.write_csv, "feature_ranking", rank_features(nodes, PLANT)),
-            partial(results.write_csv, "forecast_report", report, divide_by=PLANT),
+            partial(_write_report, results, forecast(rows, nodes, PLANT, start)),
         )
     errors = predictions.groupBy("plant_id").agg(*metrics("mae", "rmse", "smape"))
     return predictions.drop("n_train").join(errors, "plant_id")
@@ -156,6 +155,11 @@ def bottom_up_forecast_comparison(
     )
 
 
+def _write_report(results: Results, predicted_load: DataFrame) -> None:
+    report = priced_report(predicted_load, PLANT)
+    results.write_csv("forecast_report", report, divide_by=PLANT, order_by=["id"])
+
+
 def _holdout_predictions(rows: DataFrame, nodes: DataFrame, forecaster: Forecaster) -> DataFrame:
     holdout = with_baseline(spread(rows, PLANT), PLANT).where("is_holdout")
     predicted = forecaster.predict(holdout, nodes, PLANT)

@@ -1,29 +1,25 @@
 """Getting to know the readings: sizes, distributions, cycles, correlations and outliers."""
 
-import logging
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterloom.columns import MACHINE, PLANT
 from meterloom.functions.pricing import STANDARD_TARIFF, Tariff
 from meterloom.operators import correlation, outliers, profile, seasonality
 from meterloom.operators.energy import monthly_cost
-from meterloom.operators.rollup import machine_load, sum_machines
 from meterloom.operators.series import reporting_gaps
 from meterloom.plans.inputs import machine_series, plant_series
 from meterloom.sources.results import publish
-from meterloom.sources.tables import read_readings, table_path
-from meterloom.workspace import checkpoint, concurrently
-
-logger = logging.getLogger(__name__)
+from meterloom.sources.tables import read_readings, small_table, table_path
 
 
-def readings_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rows, messages, plants and machines, and log the columns as the files declare them."""
+def readings_overview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count rows, messages, plants and machines, and write down the columns that the files have."""
     readings = spark.read.parquet(table_path(data_dir, "readings"))
-    logger.info("Columns of the readings: %s", ", ".join(map(" ".join, readings.dtypes)))
+    columns = [{"name": name, "type": kind} for name, kind in readings.dtypes]
+    with publish(spark, output_dir) as results:
+        results.write_csv("columns", small_table(spark, columns, "name string, type string").coalesce(1))
     return profile.overview(readings)
 
 
@@ -104,8 +100,7 @@ def plant_load_acf(spark: SparkSession, data_dir: str, max_lag: int = 200) -> Da
 
 def plant_load_pacf(spark: SparkSession, data_dir: str, max_lag: int = 50) -> DataFrame:
     """Each plant's partial autocorrelation, which shows the lags that add something of their own."""
-    acf = seasonality.autocorrelation(plant_series(spark, data_dir), PLANT, max_lag)
-    return seasonality.partial_autocorrelation(acf, PLANT, max_lag)
+    return seasonality.partial_autocorrelation(plant_series(spark, data_dir), PLANT, max_lag)
 
 
 def machine_seasonality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,70 +137,3 @@ def approx_iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_readings(spark, data_dir)
     counts = outliers.outlier_counts(readings, outliers.approximate_fences(readings))
     return counts.where("n_values > 0").drop("n_missing")
-
-
-def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all the profiles, and return per plant the figures that decide features and detectors."""
-    tables = _exploration_tables(read_readings(spark, data_dir))
-    with publish(spark, output_dir) as results:
-        concurrently(spark, *(partial(results.write_table, *table) for table in tables.items()))
-    return _findings({name: results.read_table(name, rows.schema) for name, rows in tables.items()})
-
-
-def _exploration_tables(readings: DataFrame) -> dict[str, DataFrame]:
-    machines = checkpoint(machine_load(readings))
-    plants = checkpoint(sum_machines(machines))
-    acf = checkpoint(seasonality.autocorrelation(plants, PLANT))
-    idle = readings.where(outliers.is_idle_consumption())
-    return {
-        "missing_values": profile.missing_counts(readings),
-        "operation_counts": profile.value_counts(readings, "operation"),
-        "power_distribution": profile.describe_power(readings),
-        "load_by_hour": seasonality.by_hour_of_day(plants, PLANT),
-        "load_by_weekday": seasonality.by_weekday(plants, PLANT),
-        "load_by_weekend": seasonality.by_weekend(plants, PLANT),
-        "weekday_hour_matrix": seasonality.weekday_hour_matrix(plants, PLANT),
-        "autocorrelation": acf,
-        "partial_autocorrelation": seasonality.partial_autocorrelation(acf, PLANT),
-        "machine_hour_counts": machines.groupBy(*MACHINE).agg(F.expr("count(*) AS n_hours")),
-        "machine_statistics": profile.describe_machines(readings),
-        "idle_counts": idle.groupBy(*MACHINE).agg(F.expr("count(*) AS n_idle")),
-        "outlier_counts": outliers.outlier_counts(readings, outliers.exact_fences(readings)),
-        "sensor_correlations": correlation.correlation_matrix(readings),
-        "power_correlations": correlation.rank_by_correlation(readings, PLANT),
-    }
-
-
-def _findings(tables: dict[str, DataFrame]) -> DataFrame:
-    def per_plant(table: str, *aggregates: str) -> DataFrame:
-        return tables[table].groupBy("plant_id").agg(*map(F.expr, aggregates))
-
-    other_sensors = "FILTER (WHERE measure != 'active_power' AND correlation IS NOT NULL)"
-    findings = per_plant(
-        "load_by_weekend",
-        "sum(n_hours) AS n_hours",
-        "sum(mean_load * n_hours) / sum(n_hours) AS mean_load",
-    )
-    for more in (
-        per_plant("machine_hour_counts", "count(*) AS n_machines"),
-        per_plant("load_by_hour", "max(mean_load) - min(mean_load) AS hour_swing"),
-        per_plant(
-            "load_by_weekend",
-            "max(mean_load) FILTER (WHERE is_weekend = 1) "
-            "- max(mean_load) FILTER (WHERE is_weekend = 0) AS weekend_gap",
-        ),
-        per_plant(
-            "autocorrelation",
-            "max(acf) FILTER (WHERE lag_rows = 24) AS acf_24",
-            "max(acf) FILTER (WHERE lag_rows = 168) AS acf_168",
-        ),
-        per_plant("idle_counts", "sum(n_idle) AS n_idle"),
-        per_plant("outlier_counts", "sum(n_outliers) AS n_iqr_outliers"),
-        per_plant(
-            "power_correlations",
-            f"min_by(measure, place) {other_sensors} AS top_sensor",
-            f"min_by(correlation, place) {other_sensors} AS top_corr",
-        ),
-    ):
-        findings = findings.join(more, "plant_id", "left")
-    return findings.fillna({"n_idle": 0, "n_iqr_outliers": 0})

@@ -20,7 +20,7 @@ class Folder:
 
     def uri(self) -> str:
         """The folder's address with its scheme spelled out."""
-        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+        return self._system.makeQualified(self._locate("")).toUri().toASCIIString()
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))

@@ -46,9 +46,11 @@ class Results:
     def has(self, name: str) -> bool:
         return Folder(self.spark, self.path).exists(name)
 
-    def write_csv(self, name: str, rows: DataFrame, divide_by: Keys = ()) -> None:
-        """Write CSV files with a header, in one subfolder per value of ``divide_by``."""
-        _writer(rows, divide_by).options(**CSV_OPTIONS).csv(self.location(name))
+    def write_csv(
+        self, name: str, rows: DataFrame, divide_by: Keys = (), order_by: Keys = ()
+    ) -> None:
+        """Write CSV files with a header, each in order, in a subfolder per value of ``divide_by``."""
+        _writer(rows, divide_by, order_by).options(**CSV_OPTIONS).csv(self.location(name))
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         return self._read(self.spark.read.format("csv").options(**_CSV_READ_OPTIONS), name, schema)
@@ -93,6 +95,10 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Results]:
     results.path = folder / CURRENT
 
 
-def _writer(rows: DataFrame, divide_by: Keys) -> DataFrameWriter:
-    """Rebalancing gives each subfolder few files, and spreads a large one over several tasks."""
-    return rows.hint("rebalance", *divide_by).write.partitionBy(*divide_by) if divide_by else rows.write
+def _writer(rows: DataFrame, divide_by: Keys, order_by: Keys = ()) -> DataFrameWriter:
+    if divide_by:
+        # Rebalancing gives each subfolder few files, and spreads a large one over several tasks.
+        rows = rows.hint("rebalance", *divide_by)
+    if order_by:
+        rows = rows.sortWithinPartitions(*divide_by, *order_by)
+    return rows.write.partitionBy(list(divide_by))

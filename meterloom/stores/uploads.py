@@ -33,7 +33,7 @@ class CurrentUploads:
         arrivals = files.select("file_id", *_FILE, "uploaded_at")
         self._uploads.append_new(arrivals, ["file_id"])
         rivals = checkpoint(self._uploads.read().join(arrivals, _FILE, "left_semi"))
-        current = _current(rivals).select("file_id", "uploaded_at")
+        current = checkpoint(_current(rivals).select("file_id", "uploaded_at"))
 
         # The batch's own rows count as stale too, which is what makes a repeated batch harmless.
         stale = rivals.join(current.join(arrivals, "file_id", "left_anti"), "file_id", "left_anti")

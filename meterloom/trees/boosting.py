@@ -18,7 +18,11 @@ _CUT_POSITION = 0.4999871
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How a forecaster is grown. The defaults are those of the baseline model."""
+    """How a forecaster is grown. The defaults are those of the baseline model.
+
+    Trees grow level by level, to the least depth that allows ``num_leaves``. ``min_child_samples``
+    is the fewest rows in a leaf; the two fractions are the rows and features drawn for each tree.
+    """
 
     n_estimators: int = 500
     learning_rate: float = 0.05
@@ -29,155 +33,126 @@ class BoostingSettings:
 
 
 class Tree(NamedTuple):
-    """One array per node attribute, with the nodes numbered level by level."""
+    """Per level the feature, last left bin and gain of each leaf so far, then the leaves' values.
 
-    feature: np.ndarray
-    threshold: np.ndarray
-    left_node: np.ndarray
-    missing_left: np.ndarray
-    gain: np.ndarray
-    value: np.ndarray
+    A leaf with a gain is split in two for the next level, and any other is carried over.
+    """
 
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    leaf_values: np.ndarray
 
-def boost(
-    rows: np.ndarray, target: np.ndarray, settings: BoostingSettings, seed: int
-) -> Iterator[tuple[Tree, np.ndarray]]:
-    """Yield each new tree together with the predictions so far for all ``rows``.
 
-    Only the first ``len(target)`` rows shape the trees; any further rows are a holdout that is
-    merely predicted. The first tree carries the mean, so a prediction is a plain sum of leaves.
-    """
-    n_train, n_features = len(target), rows.shape[1]
-    cuts = np.array([_cuts(column) for column in rows[:n_train].T])
-    bins = np.array([np.searchsorted(edges, column) for edges, column in zip(cuts, rows.T)])
-    random = np.random.default_rng(seed)
-    base = target.mean()
-    prediction = np.full(len(rows), base)
-    for tree_no in range(settings.n_estimators):
-        sample = _draw(random, n_train, settings.subsample)
-        columns = np.arange(n_features)[_draw(random, n_features, settings.colsample_bytree)]
-        residual = target[sample] - prediction[sample]
-        tree, leaf = _grow(bins[columns], columns, cuts, sample, residual, settings)
-        prediction = prediction + tree.value[leaf]
-        yield (tree if tree_no else tree._replace(value=tree.value + base)), prediction
-
-
-def forecaster_nodes(trees: Sequence[Tree], features: Sequence[str]) -> pa.Table:
-    """The trees as rows of a node table."""
-    nodes = Tree(*map(np.concatenate, zip(*trees)))
-    sizes = [len(tree.value) for tree in trees]
-    is_split = nodes.left_node != NO_NODE
-    return node_table(
-        features,
-        np.repeat(np.arange(len(trees)), sizes),
-        np.concatenate([np.arange(size) for size in sizes]),
-        nodes.feature,
-        nodes.threshold,
-        nodes.left_node,
-        missing_left=nodes.missing_left & is_split,
-        gain=np.where(is_split, nodes.gain, 0.0),
-        leaf_value=np.where(is_split, 0.0, nodes.value),
-    )
-
-
-def _cuts(column: np.ndarray) -> np.ndarray:
-    """Thresholds that divide a feature into equally filled bins, padded with infinity."""
-    ordered = np.sort(column)
-    gaps = np.flatnonzero(np.diff(ordered) > 1e-12 * np.abs(ordered).max())
-    if len(gaps) >= _BINS:
-        ranks = np.arange(1, _BINS) * len(ordered) // _BINS
-        gaps = np.unique(gaps[np.searchsorted(gaps, ranks).clip(max=len(gaps) - 1)])
-    cuts = ordered[gaps] + (ordered[gaps + 1] - ordered[gaps]) * _CUT_POSITION
-    return np.pad(cuts, (0, _BINS - len(cuts)), constant_values=np.inf)
-
-
-def _draw(random: np.random.Generator, size: int, fraction: float) -> np.ndarray | slice:
-    """An index that picks the given fraction of the first ``size`` items, at least one."""
-    if fraction >= 1:
-        return slice(size)
-    return random.choice(size, max(1, round(size * fraction)), replace=False, shuffle=False)
-
-
-def _grow(
-    bins: np.ndarray,
-    columns: np.ndarray,
-    cuts: np.ndarray,
-    sample: np.ndarray | slice,
-    residual: np.ndarray,
-    settings: BoostingSettings,
-) -> tuple[Tree, np.ndarray]:
-    """Grow one tree level by level; also return the leaf that each row ends in."""
-    n_columns, n_rows = bins.shape
-    width = n_columns * _BINS
-    slots = np.add(bins[:, sample], np.arange(0, width, _BINS)[:, None], order="C")
-    weights = np.tile(residual, n_columns)
-    every_row = np.arange(n_rows)
-
-    max_leaves = max(2, min(settings.num_leaves, len(residual)))
-    size = 2 * max_leaves - 1
-    column, last_left_bin = np.zeros(size, dtype=np.intp), np.full(size, _BINS - 1)
-    goes_to = np.arange(size)
-    count, total, gain = np.zeros(size), np.zeros(size), np.zeros(size)
-    count[0], total[0] = len(residual), residual.sum()
-    node = np.zeros(n_rows, dtype=np.intp)
-
-    level_start, n_nodes = 0, 1
-    for _ in range((max_leaves - 1).bit_length()):
-        is_open = count[level_start:n_nodes] >= 2 * settings.min_child_samples
-        parents = level_start + is_open.nonzero()[0]
-        if not len(parents):
-            break
-        # Rows of finished leaves are counted in one spare histogram, which is not looked at.
-        offset = np.full(n_nodes, len(parents) * width)
-        offset[parents] = np.arange(0, len(parents) * width, width)
-        cells = (slots + offset[node[sample]]).ravel()
-        slot, best_gain, left_count, left_total = _best_splits(
-            cells, weights, width, count[parents], total[parents], settings.min_child_samples
-        )
+class Booster:
+    """Fits the first ``len(target)`` rows. Any further rows are a holdout that is only predicted.
 
-        chosen = (-best_gain).argsort(kind="stable")[: (size - n_nodes) // 2]
-        chosen = chosen[best_gain[chosen] > 0]
-        parents = parents[chosen]
-        level_start, n_nodes = n_nodes, n_nodes + 2 * len(parents)
-        left, right = slice(level_start, n_nodes, 2), slice(level_start + 1, n_nodes, 2)
-        column[parents], last_left_bin[parents] = np.divmod(slot[chosen], _BINS)
-        goes_to[parents], gain[parents] = goes_to[left], best_gain[chosen]
-        count[left], total[left] = left_count[chosen], left_total[chosen]
-        count[right], total[right] = count[parents] - count[left], total[parents] - total[left]
-        node = goes_to[node] + (bins.take((column * n_rows)[node] + every_row) > last_left_bin[node])
-
-    feature, goes_to, count = columns[column[:n_nodes]], goes_to[:n_nodes], count[:n_nodes]
-    tree = Tree(
-        feature=feature,
-        threshold=cuts[feature, last_left_bin[:n_nodes]],
-        left_node=np.where(gain[:n_nodes] > 0, goes_to, NO_NODE),
-        missing_left=2 * count[goes_to] >= count,
-        gain=gain[:n_nodes],
-        value=settings.learning_rate * total[:n_nodes] / count,
-    )
-    return tree, node
-
-
-def _best_splits(
-    cells: np.ndarray,
-    weights: np.ndarray,
-    width: int,
-    count: np.ndarray,
-    total: np.ndarray,
-    min_rows: int,
-) -> tuple[np.ndarray, ...]:
-    """Per node, the histogram slot whose cut removes the most squared error.
-
-    Returns that slot, the error it removes, and the row count and residual sum on its left.
+    A missing value takes the side of its feature's training median.
     """
 
-    def running(values: np.ndarray | None) -> np.ndarray:
-        histogram = np.bincount(cells, values, len(count) * width)[: len(count) * width]
-        return histogram.reshape(-1, _BINS).cumsum(axis=1).reshape(-1, width)
+    def __init__(self, rows: np.ndarray, target: np.ndarray, settings: BoostingSettings, seed: int):
+        self._target, self._settings, self._seed = target, settings, seed
+        binned = [_bin(column, len(target)) for column in rows.T]
+        self._cuts, self._median_bins, self._bins = map(np.array, zip(*binned))
+
+    def rounds(self) -> Iterator[tuple[Tree, np.ndarray]]:
+        """Each new tree with the holdout's predictions so far. The first tree carries the mean."""
+        settings, n_train = self._settings, len(self._target)
+        random = np.random.default_rng(self._seed)
+        n_drawn = max(1, round(len(self._bins) * min(1, settings.colsample_bytree)))
+        base = self._target.mean()
+        prediction = np.full(self._bins.shape[1], base)
+        for tree_no in range(settings.n_estimators):
+            features = np.sort(random.permutation(len(self._bins))[:n_drawn])
+            in_sample = (random.random(n_train) < settings.subsample).astype(float)
+            residual = (self._target - prediction[:n_train]) * in_sample
+            levels, leaf = self._grow(features, residual, in_sample)
+            sizes = np.bincount(leaf[:n_train], in_sample).clip(min=1)
+            values = settings.learning_rate * np.bincount(leaf[:n_train], residual) / sizes
+            prediction = prediction + values[leaf]
+            yield Tree(levels, values if tree_no else values + base), prediction[n_train:]
+
+    def nodes(self, trees: Sequence[Tree], feature_names: Sequence[str]) -> pa.Table:
+        """The trees as rows of a node table."""
+        parts = [_number_nodes(tree) for tree in trees]
+        sizes = [len(part[0]) for part in parts]
+        feature, last_left_bin, left_node, gain, leaf_value = map(np.concatenate, zip(*parts))
+        return node_table(
+            feature_names,
+            np.repeat(np.arange(len(trees)), sizes),
+            np.concatenate([np.arange(size) for size in sizes]),
+            feature,
+            self._cuts[feature, last_left_bin],
+            left_node,
+            missing_left=(gain > 0) & (self._median_bins[feature] <= last_left_bin),
+            gain=gain,
+            leaf_value=leaf_value,
+        )
 
-    left_count, left_total = running(None).astype(float), running(weights)
-    balance = left_count * (count[:, None] - left_count)
-    balance[balance < (min_rows * (count - min_rows))[:, None]] = np.inf
-    gain = np.square(left_total - left_count * (total / count)[:, None]) / balance
-    best = np.arange(len(count)), gain.argmax(axis=1)
-    return best[1], gain[best] * count, left_count[best], left_total[best]
+    def _grow(
+        self, features: np.ndarray, residual: np.ndarray, in_sample: np.ndarray
+    ) -> tuple[list, np.ndarray]:
+        """The levels of one tree, and the leaf that each row ends in."""
+        bins, n_train, n_rows = self._bins[features], len(residual), self._bins.shape[1]
+        width, max_leaves = len(features) * _BINS, max(2, self._settings.num_leaves)
+        slots = bins[:, :n_train] + np.arange(0, width, _BINS)[:, None]
+        # Residuals are scaled so that no sum of them reaches a half. One histogram then holds both
+        # the row counts, as its whole part, and the residual sums.
+        scale = 4 * np.abs(residual).sum() or 1.0
+        weights = np.tile(in_sample + residual / scale, len(features))
+
+        levels, leaf, n_leaves, every_row = [], np.zeros(n_rows, dtype=np.intp), 1, np.arange(n_rows)
+        for _ in range((max_leaves - 1).bit_length() if in_sample.any() else 0):
+            cells = (slots + leaf[:n_train] * width).ravel()
+            histograms = np.bincount(cells, weights, n_leaves * width).reshape(n_leaves, -1, _BINS)
+            slot, gain = _best_cuts(histograms, self._settings.min_child_samples)
+            if 2 * n_leaves > max_leaves:
+                gain[(-gain).argsort(kind="stable")[max_leaves - n_leaves :]] = 0
+            splits = gain > 0
+            column, last_left_bin = np.divmod(np.where(splits, slot, _BINS - 1), _BINS)
+            levels.append((features[column], last_left_bin, gain * scale**2))
+
+            goes_right = bins.take((column * n_rows)[leaf] + every_row) > last_left_bin[leaf]
+            ends = (1 + splits).cumsum()
+            leaf, n_leaves = (ends - splits - 1)[leaf] + goes_right, int(ends[-1])
+        return levels, leaf
+
+
+def _bin(column: np.ndarray, n_train: int) -> tuple[np.ndarray, int, np.ndarray]:
+    """Cuts that fill the bins equally with training rows, the median's bin, and each row's bin."""
+    ordered = np.sort(column[:n_train][~np.isnan(column[:n_train])])
+    gaps = np.flatnonzero(np.diff(ordered) > 1e-12 * np.abs(ordered).max(initial=0))
+    if len(gaps) >= _BINS:
+        ranks = np.arange(1, _BINS) * len(ordered) // _BINS
+        gaps = np.unique(gaps[np.searchsorted(gaps, ranks).clip(max=len(gaps) - 1)])
+    cuts = np.full(_BINS, np.inf)
+    cuts[: len(gaps)] = ordered[gaps] + (ordered[gaps + 1] - ordered[gaps]) * _CUT_POSITION
+    median_bin = np.searchsorted(gaps, len(ordered) // 2)
+    return cuts, median_bin, np.where(np.isnan(column), median_bin, np.searchsorted(cuts, column))
+
+
+def _best_cuts(histograms: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per leaf, the histogram slot after which a cut removes most squared error, and that error."""
+    running = histograms.cumsum(axis=2).reshape(len(histograms), -1)
+    left_rows = np.rint(running)
+    n_rows = left_rows[:, -1:]
+    balance = left_rows * (n_rows - left_rows)
+    np.putmask(balance, balance < min_rows * np.maximum(n_rows - min_rows, min_rows), np.inf)
+    gain = np.square(running - left_rows * (running[:, -1:] / n_rows)) / balance
+    slot = gain.argmax(axis=1)
+    return slot, gain[np.arange(len(slot)), slot] * n_rows[:, 0]
+
+
+def _number_nodes(tree: Tree) -> tuple[np.ndarray, ...]:
+    """Feature, last left bin, left child, gain and leaf value of each node, numbered by level."""
+    size = 2 * len(tree.leaf_values) - 1
+    feature, last_left_bin = np.zeros((2, size), dtype=np.intp)
+    left_node, gain, leaf_value = np.full(size, NO_NODE), np.zeros(size), np.zeros(size)
+    leaves = np.zeros(1, dtype=np.intp)
+    for level in tree.levels:
+        feature[leaves], last_left_bin[leaves], gain[leaves] = level
+        splits = gain[leaves] > 0
+        left_node[leaves[splits]] = 2 * len(leaves) - 1 + 2 * np.arange(splits.sum())
+        successors = np.where(splits[:, None], left_node[leaves, None] + [0, 1], NO_NODE)
+        successors[~splits, 0] = leaves[~splits]
+        leaves = successors[successors != NO_NODE]
+    leaf_value[leaves] = tree.leaf_values
+    return feature, last_left_bin, left_node, gain, leaf_value
