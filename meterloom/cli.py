@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,6 @@ from meterloom.operators.tuning import N_RANDOM_TRIALS
 from meterloom.plans.dashboard import Dashboard
 from meterloom.plans.end_to_end import RUN_SUMMARY, forecast_and_detect
 from meterloom.plans.exploration import explore
-from meterloom.plans.inputs import FORECAST_START
 from meterloom.plans.loading import roll_up_folder, store_by_date
 from meterloom.session import build_session
 from meterloom.sources.readings_csv import open_readings
@@ -54,10 +53,10 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, forecast and price the coming weeks, detect anomalies and write the results."""
     results = forecast_and_detect(
         open_readings(spark, args.data, args.format),
+        args.start,
         args.output,
         baseline=args.baseline,
         n_trials=args.trials,
-        start=args.start,
         n_hours=args.hours,
         tariff=Tariff(args.won_per_kwh, args.kg_co2_per_kwh),
     )
@@ -121,6 +120,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, help="the folder to watch")
     stream.add_argument("--interval", help="such as '1 minute'; default: catch up and end")
 
+    moment = {"type": datetime.fromisoformat, "default": datetime.combine(date.today(), time())}
+
     def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         sub.add_argument("--output", required=True, help="the folder of the results or tables")
@@ -131,7 +132,7 @@ def _parser() -> ArgumentParser:
     forecast = command("forecast", _forecast, readings)
     forecast.add_argument("--baseline", action="store_true", help="fixed settings, no search")
     forecast.add_argument("--trials", type=int, default=N_RANDOM_TRIALS)
-    forecast.add_argument("--start", type=datetime.fromisoformat, default=FORECAST_START)
+    forecast.add_argument("--start", **moment, help="the first forecast hour; default: today 00:00")
     forecast.add_argument("--hours", type=int, default=HORIZON_HOURS)
     forecast.add_argument("--won-per-kwh", type=float, default=STANDARD_TARIFF.won_per_kwh)
     forecast.add_argument("--kg-co2-per-kwh", type=float, default=STANDARD_TARIFF.kg_co2_per_kwh)
@@ -139,7 +140,7 @@ def _parser() -> ArgumentParser:
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("panel", choices=PANELS)
     dashboard.add_argument("--equipment", help="the timeline's machine; default: the most flagged")
-    dashboard.add_argument("--until", type=datetime.fromisoformat, default=FORECAST_START)
+    dashboard.add_argument("--until", **moment, help="end of machine panels; default: today 00:00")
 
     command("explore", _explore, readings)
     command("ingest", _ingest).add_argument("--exports", required=True, help="the uploads' folder")

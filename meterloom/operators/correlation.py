@@ -45,7 +45,7 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str] = MEASURES) -> D
         .groupBy("measure_a", "measure_b")
         .agg(
             F.expr("sum(n) AS n_pairs"),
-            F.expr(f"IF({both_vary}, {_pearson(ab, aa, bb)}, NULL) AS correlation"),
+            F.expr(f"IF({both_vary}, try_divide({ab}, sqrt({aa} * {bb})), NULL) AS correlation"),
         )
     )
 
@@ -54,22 +54,25 @@ def rank_by_correlation(
     rows: DataFrame, keys: Keys, target: str = "active_power", measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Per group, every measure with its signed correlation to ``target``, highest first."""
-    pearson = _pearson("regr_sxy(y, x)", "regr_sxx(y, x)", "regr_syy(y, x)")
+    # Spark's own corr raises an error on a constant column when ANSI mode is on.
+    pearson = "try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x) * regr_syy(y, x)))"
+    # Pooled moments of a constant are not always exactly zero, so the extremes decide that.
+    both_vary = " AND ".join(
+        f"min(nvl2({b}, {a}, NULL)) < max(nvl2({b}, {a}, NULL))" for a, b in ("xy", "yx")
+    )
     correlations = (
         rows.select(*keys, finite(target).alias("y"), F.array(*map(finite, measures)).alias("xs"))
         .selectExpr(*keys, "y", "posexplode(xs) AS (measure, x)")
         .groupBy(*keys, "measure")
-        .agg(F.expr("regr_count(y, x) AS n_pairs"), F.expr(f"{pearson} AS correlation"))
+        .agg(
+            F.expr("count(x, y) AS n_pairs"),
+            F.expr(f"IF({both_vary}, {pearson}, NULL) AS correlation"),
+        )
         .withColumn("measure", F.get(F.lit(list(measures)), "measure"))
     )
     return with_place(correlations, keys, by=F.round("correlation", 9), ties="measure")
 
 
-def _pearson(covariance: str, variance_x: str, variance_y: str) -> str:
-    # Spark's own corr raises an error on a constant column when ANSI mode is on.
-    return f"try_divide({covariance}, sqrt({variance_x} * {variance_y}))"
-
-
 def _task_moments(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     """In every matrix here, entry (a, b) describes measure a on the rows that also have b."""
     size = len(names)

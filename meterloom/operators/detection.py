@@ -63,7 +63,7 @@ def consensus(scored: DataFrame, keys: Keys) -> DataFrame:
 
 
 def detector_counts(scored: DataFrame, keys: Keys) -> DataFrame:
-    """Per series, the hours seen, scored by the forest, and flagged by each detector and by both."""
+    """Per series, the hours seen, scored by the forest, and flagged by each detector and both."""
     _require_flags(scored)
     return scored.groupBy(*keys).agg(
         F.expr("count(*) AS n_hours"),

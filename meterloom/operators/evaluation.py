@@ -1,7 +1,5 @@
 """Forecast errors, cross-validation and the early-stopping curve."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,17 +48,19 @@ def fold_errors(features: DataFrame, keys: Keys, forecaster: Forecaster = BASELI
     )
 
 
-def stopping_curve(rows: DataFrame, keys: Keys, forecaster: Forecaster = EARLY_STOPPED) -> DataFrame:
+def stopping_curve(
+    rows: DataFrame, keys: Keys, forecaster: Forecaster = EARLY_STOPPED
+) -> DataFrame:
     """The mean squared error over all series' holdouts after each round, until patience runs out.
 
     The stop depends on all series together, so no task can see it coming. Rather than always
-    boosting to the limit, a short run is tried first and its length doubled until the stop is in it.
+    boosting to the limit, a short run is tried first and doubled until the stop lies within it.
     """
     limit, patience = forecaster.settings.n_estimators, forecaster.patience
     n_rounds = 2 * patience
     while True:
         n_rounds = min(2 * n_rounds, limit)
-        shortened = replace(forecaster, settings=replace(forecaster.settings, n_estimators=n_rounds))
+        shortened = forecaster.with_trees(n_rounds)
         curve = checkpoint(_pool_curves(shortened.holdout_curves(rows, keys)))
         stop = curve.selectExpr(f"min(IF(round_no - best_round = {patience}, round_no, NULL))")
         last_round = stop.first()[0]
@@ -98,5 +98,5 @@ def _pool_curves(curves: DataFrame) -> DataFrame:
             F.try_divide(stable_sum("squared_error"), F.sum("n_holdout")).alias("holdout_mse"),
         )
         .where("n_holdout > 0")
-        .withColumn("best_round", F.min(F.struct("holdout_mse", "round_no")).over(so_far)["round_no"])
+        .withColumn("best_round", F.min(F.struct("holdout_mse", "round_no")).over(so_far).round_no)
     )

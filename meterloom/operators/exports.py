@@ -21,7 +21,7 @@ def audit_headers(files: DataFrame) -> DataFrame:
     """Per file, how its header compares with the known columns and whether it can be loaded."""
     optional = F.lit([name for name in EXPORT_HEADERS if name not in REQUIRED_HEADERS])
     unknown = F.filter("names", lambda name: ~name.isin(*EXPORT_HEADERS))
-    status = "CASE WHEN n_lines = 0 THEN 'empty' WHEN missing_required != '' THEN 'unusable' ELSE 'ok' END"
+    status = "IF(n_lines = 0, 'empty', IF(missing_required != '', 'unusable', 'ok'))"
     return (
         _with_header(files)
         .select(
@@ -99,7 +99,7 @@ def exported_machine_load(readings: DataFrame) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Split into ``lines``, with the header's ``names`` and the required ones that are ``missing``."""
+    """Split into ``lines``, with the header's ``names`` and the required ones ``missing``."""
     return (
         files.select("file_id", "plant_id", split_lines("body").alias("lines"))
         .withColumn("header", F.expr("nullif(lines[0], '')"))

@@ -56,7 +56,7 @@ def feature_table(series: DataFrame, keys: Keys) -> DataFrame:
 
 
 def with_detector_features(series: DataFrame, keys: Keys) -> DataFrame:
-    """Add ``DETECTOR_FEATURES`` to every row. Null loads keep their place and blank what they touch."""
+    """Add ``DETECTOR_FEATURES`` to every row. A null load stays, and blanks what it feeds."""
     order = in_time_order(keys)
     return series.withColumns(
         {

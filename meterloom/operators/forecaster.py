@@ -7,7 +7,7 @@ layout of the ``forecaster_nodes`` table.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ from meterloom.trees.ensemble import Ensemble, feature_matrix
 
 PATIENCE = 50
 
+# A fit takes far longer than starting a task, so many small tasks balance the cores best.
+_TASKS_PER_CORE = 6
+
 
 @dataclass(frozen=True)
 class Forecaster:
@@ -44,6 +47,10 @@ class Forecaster:
     patience: int | None = None
     seed: int = 42
 
+    def with_trees(self, n_estimators: int) -> "Forecaster":
+        """The same forecaster, ending after that many rounds."""
+        return replace(self, settings=replace(self.settings, n_estimators=n_estimators))
+
     def fit(self, rows: DataFrame, keys: Keys) -> DataFrame:
         """The tree nodes of every series that has training rows."""
 
@@ -54,7 +61,7 @@ class Forecaster:
             trees, _ = self._train(booster, holdout)
             return booster.nodes(trees, self.features)
 
-        return map_series(self._inputs(rows, keys), keys, grow, FORECASTER_NODE)
+        return map_series(self._inputs(rows, keys), keys, grow, FORECASTER_NODE, _TASKS_PER_CORE)
 
     def predict(self, rows: DataFrame, nodes: DataFrame, keys: Keys) -> DataFrame:
         """The rows of the series that have a model in ``nodes``, with a one-step ``prediction``."""
@@ -81,9 +88,9 @@ class Forecaster:
             _, prediction = self._train(booster, holdout)
             return holdout.select(kept).append_column("prediction", pa.array(prediction))
 
-        inputs = with_baseline(spread(self._inputs(rows, keys), keys), keys)
+        inputs = with_baseline(spread(self._inputs(rows, keys), keys, _TASKS_PER_CORE), keys)
         columns = f"{columns_besides(inputs.select(kept), keys)}, prediction double"
-        return map_series(inputs, keys, predict_holdout, columns)
+        return map_series(inputs, keys, predict_holdout, columns, _TASKS_PER_CORE)
 
     def holdout_curves(self, rows: DataFrame, keys: Keys) -> DataFrame:
         """Per series with training rows and ``round_no``, the holdout's summed squared error."""
@@ -104,7 +111,7 @@ class Forecaster:
             )
 
         columns = "round_no int, n_train bigint, n_holdout bigint, squared_error double"
-        return map_series(self._inputs(rows, keys), keys, trace, columns)
+        return map_series(self._inputs(rows, keys), keys, trace, columns, _TASKS_PER_CORE)
 
     def _inputs(self, rows: DataFrame, keys: Keys) -> DataFrame:
         holdout = "is_holdout" if "is_holdout" in rows.columns else "false AS is_holdout"

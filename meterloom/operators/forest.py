@@ -74,7 +74,7 @@ class IsolationForest:
 
 
 def score_cutoff(contamination: float = CONTAMINATION) -> Column:
-    """The interpolated percentile of a series' scores that has the share ``contamination`` above it."""
+    """The interpolated percentile of the scores that has the share ``contamination`` above it."""
     return F.percentile("iso_score", 1 - contamination)
 
 
@@ -83,7 +83,8 @@ def flag_highest_scores(
 ) -> DataFrame:
     """Add each series' ``cutoff`` and ``iso_anomaly``, which is null for an unscored row."""
     cutoff = score_cutoff(contamination).over(Window.partitionBy(*keys))
-    return scored.withColumn("cutoff", cutoff).withColumn("iso_anomaly", F.expr("iso_score > cutoff"))
+    is_above = F.expr("iso_score > cutoff")
+    return scored.withColumn("cutoff", cutoff).withColumn("iso_anomaly", is_above)
 
 
 def _scored(rows: DataFrame, keys: Keys) -> str:

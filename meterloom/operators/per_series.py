@@ -15,29 +15,33 @@ from meterloom.columns import Keys
 _NOTHING = pa.table({})
 
 
-def spread(rows: DataFrame, keys: Keys) -> DataFrame:
-    """Partition by series into enough tasks to keep every core busy.
+def spread(rows: DataFrame, keys: Keys, tasks_per_core: int = 1) -> DataFrame:
+    """Partition by series, with ``tasks_per_core`` on top of the usual number of partitions.
 
     Adaptive execution sizes partitions by bytes and would hand hours of model fitting to a single
-    task, so the number is given. Windows and groups on the same keys reuse this partitioning.
+    task, so the number is given. Windows and groups on the same keys reuse this partitioning, and
+    spreading again in the same way costs nothing.
     """
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(shuffle_partitions + spark.sparkContext.defaultParallelism, *keys)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(usual + tasks_per_core * spark.sparkContext.defaultParallelism, *keys)
 
 
 def map_series(
-    rows: DataFrame, keys: Keys, step: Callable[[pa.Table], pa.Table | None], columns: str
+    rows: DataFrame,
+    keys: Keys,
+    step: Callable[[pa.Table], pa.Table | None],
+    columns: str,
+    tasks_per_core: int = 1,
 ) -> DataFrame:
-    """Call ``step`` with each series in time order. Its rows, of ``columns``, get the keys added."""
-    keys = list(keys)
+    """Call ``step`` with each series in time order. It returns ``columns``; the keys are added."""
 
     def run(series: pa.Table) -> pa.Table:
         result = step(series.sort_by("dt"))
         return _NOTHING if result is None else _labelled(result, series, keys)
 
     schema = StructType([*_fields(rows, keys), *StructType.fromDDL(columns)])
-    return spread(rows, keys).groupBy(*keys).applyInArrow(run, schema)
+    return spread(rows, keys, tasks_per_core).groupBy(*keys).applyInArrow(run, schema)
 
 
 def map_series_with_model(
@@ -52,13 +56,13 @@ def map_series_with_model(
     Models are shuffled to their series and not broadcast, because they grow with the fleet. If
     the nodes name the ``run_id`` that made them, so does the result.
     """
-    keys = list(keys)
     provenance = ["run_id"] if "run_id" in nodes.columns else []
 
     def run(series: pa.Table, model: pa.Table) -> pa.Table:
         if not (series.num_rows and model.num_rows):
             return _NOTHING
-        return _labelled(_labelled(step(series.sort_by("dt"), model), series, keys), model, provenance)
+        result = step(series.sort_by("dt"), model)
+        return _labelled(_labelled(result, series, keys), model, provenance)
 
     # Fresh column identities keep the two sides apart when the nodes were fitted on these rows.
     models = spread(nodes.toDF(*nodes.columns), keys).groupBy(*keys)

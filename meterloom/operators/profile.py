@@ -136,10 +136,12 @@ def daily_distinct_counts(readings: DataFrame) -> DataFrame:
 
 def _power_statistics() -> list[Column]:
     power = finite("active_power")
+    # Pooled moments of a stuck meter are not always exactly zero, but its range is.
+    varies = (F.min(power) < F.max(power)).cast("int")
     return [
         F.count(power).alias("n_values"),
         stable_mean("active_power").alias("mean_power"),
-        F.stddev_samp(power).alias("std_power"),
+        (F.stddev_samp(power) * varies).alias("std_power"),
         F.min(power).alias("min_power"),
         F.max(power).alias("max_power"),
     ]

@@ -78,7 +78,7 @@ def autocorrelation(series: DataFrame, keys: Keys, max_lag: int = 200) -> DataFr
 
 
 def partial_autocorrelation(series: DataFrame, keys: Keys, max_lag: int = 50) -> DataFrame:
-    """``pacf`` and its ``band`` for ``lag_rows`` from 1 to ``max_lag``, below half a series' length.
+    """``pacf`` and its ``band`` for ``lag_rows`` from 1 to ``max_lag`` and below half the length.
 
     The Durbin-Levinson recursion solves the Yule-Walker equations of each order from the previous
     order's coefficients ``phi`` and the share of variance they leave unexplained.
@@ -92,7 +92,8 @@ def partial_autocorrelation(series: DataFrame, keys: Keys, max_lag: int = 50) ->
         sequence(1, size(r) - 1),
         CAST(struct(array(), 1, array())
              AS STRUCT<phi: ARRAY<DOUBLE>, unexplained: DOUBLE, pacf: ARRAY<DOUBLE>>),
-        (fit, k) -> transform(array(try_divide(r[k] - {explained}, fit.unexplained)), {next_order})[0],
+        (fit, k) -> transform(
+            array(try_divide(r[k] - {explained}, fit.unexplained)), {next_order})[0],
         fit -> fit.pacf)"""
     return (
         autocorrelation(series, keys, max_lag)
@@ -109,7 +110,8 @@ def partial_autocorrelation(series: DataFrame, keys: Keys, max_lag: int = 50) ->
 def screen_lags(series: DataFrame, keys: Keys, lags: Sequence[int] = LAGS) -> DataFrame:
     """One row per series with ``acf_<lag>`` for a few lags and the ``band`` of pure noise."""
     order = in_time_order(keys)
-    ratios = (f"try_divide(sum(centred * lag_{k}), sum(centred * centred)) AS acf_{k}" for k in lags)
+    variation = "sum(centred * centred)"
+    ratios = (f"try_divide(sum(centred * lag_{k}), {variation}) AS acf_{k}" for k in lags)
     return (
         _centred(series, keys)
         .withColumns({f"lag_{k}": F.lag("centred", k).over(order) for k in lags})

@@ -46,7 +46,8 @@ def tail(series: DataFrame, keys: Keys, n_rows: int) -> DataFrame:
 def with_clock_lags(series: DataFrame, keys: Keys, hours: Sequence[int]) -> DataFrame:
     """Add ``load_<h>h``, the load exactly that many clock hours earlier, or null without one."""
     on_the_clock = Window.partitionBy(*keys).orderBy("hour_no")
-    lags = {f"load_{h}h": F.max("hourly_pow").over(on_the_clock.rangeBetween(-h, -h)) for h in hours}
+    frames = {f"load_{h}h": on_the_clock.rangeBetween(-h, -h) for h in hours}
+    lags = {name: F.max("hourly_pow").over(frame) for name, frame in frames.items()}
     return series.withColumn("hour_no", hour_number("dt")).withColumns(lags).drop("hour_no")
 
 

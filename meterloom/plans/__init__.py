@@ -1,6 +1,6 @@
 """Ready-made jobs. Each takes a session and a data folder and returns its result as a DataFrame.
 
-A job that also writes takes an ``output_dir`` or ``store_dir``. Without one it writes to a new folder
-in the cluster's shared folder. Beside a module of jobs, ``<module>_sql`` states in plain DuckDB SQL
-what they return, and the tests hold the two against each other.
+A job that also writes takes an ``output_dir`` or ``store_dir``. Without one it writes to a new
+folder in the cluster's shared folder. Beside a module of jobs, ``<module>_sql`` states in plain
+DuckDB SQL what they return, and the tests hold the two against each other.
 """

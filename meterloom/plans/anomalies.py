@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterloom.columns import MACHINE, PLANT
 from meterloom.operators import detection, zscore
@@ -16,7 +15,8 @@ from meterloom.sources.results import publish
 from meterloom.sources.tables import read_readings, read_table
 from meterloom.workspace import checkpoint
 
-_FOREST_SCORE = ("dt", "hourly_pow", "iso_score IS NOT NULL AS is_scored", "iso_score", "iso_anomaly")
+_IS_SCORED = "iso_score IS NOT NULL AS is_scored"
+_FOREST_SCORE = ("dt", "hourly_pow", _IS_SCORED, "iso_score", "iso_anomaly")
 
 
 def plant_zscore_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ class Dashboard:
         self._machines = before(MACHINE_ANOMALIES.read(results), until)
 
     def headline(self) -> DataFrame:
-        """Per plant with a forecast: its totals, its number of z-score alerts, and display texts."""
+        """Per plant with a forecast: its totals, its z-score alert count, and display texts."""
         totals = ("agg_pow", "may_bill", "may_carbon")
         alerts = self.zscore_alerts().groupBy("plant_id").agg(F.expr("count(*) AS anomaly_count"))
         return (
@@ -69,7 +69,9 @@ class Dashboard:
         return detection.machine_timeline(self._machines, self._equipment)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Renew the dashboard between forecasting runs, and return each plant's headline figures.
 
     Nothing is fitted: the three results are written from the newest issued forecasts and from the

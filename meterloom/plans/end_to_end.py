@@ -40,10 +40,10 @@ RUN_SUMMARY = Report(
 
 def forecast_and_detect(
     readings: DataFrame,
+    start: datetime,
     output_dir: str | None = None,
     baseline: bool = False,
     n_trials: int = N_RANDOM_TRIALS,
-    start: datetime = FORECAST_START,
     n_hours: int = HORIZON_HOURS,
     tariff: Tariff = STANDARD_TARIFF,
 ) -> Results:
@@ -87,7 +87,7 @@ def forecast_and_detect_tuned(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the main job with a parameter search and return its priced forecast."""
-    results = forecast_and_detect(read_readings(spark, data_dir), output_dir)
+    results = forecast_and_detect(read_readings(spark, data_dir), FORECAST_START, output_dir)
     return FORECAST_REPORT.read(results).drop("run_id")
 
 
@@ -95,7 +95,8 @@ def forecast_and_detect_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the main job with the baseline settings and return its summary per plant."""
-    results = forecast_and_detect(read_readings(spark, data_dir), output_dir, baseline=True)
+    readings = read_readings(spark, data_dir)
+    results = forecast_and_detect(readings, FORECAST_START, output_dir, baseline=True)
     return RUN_SUMMARY.read(results)
 
 

@@ -17,6 +17,7 @@ from meterloom.operators.features import (
     is_complete,
     with_forecast_features,
 )
+from meterloom.operators.fleet_model import fit_fleet_model
 from meterloom.operators.forecaster import BASELINE, EARLY_STOPPED, Forecaster, with_baseline
 from meterloom.operators.per_series import spread
 from meterloom.operators.recursion import forecast
@@ -110,7 +111,8 @@ def recursive_backtest(
     """
     rows = checkpoint(split_at(plant_features(spark, data_dir), start))
     nodes = checkpoint(BASELINE.fit(before(having_holdout(rows, PLANT), start), PLANT))
-    recursive = forecast(rows, nodes, PLANT, start).withColumnRenamed("hourly_pow", "recursive_pred")
+    steps = forecast(rows, nodes, PLANT, start)
+    recursive = steps.withColumnRenamed("hourly_pow", "recursive_pred")
     both = checkpoint(
         BASELINE.predict(rows.where("is_holdout"), nodes, PLANT)
         .join(recursive, ["plant_id", "dt"])
@@ -155,6 +157,31 @@ def bottom_up_forecast_comparison(
     )
 
 
+def fleet_model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = HOLDOUT_START,
+) -> DataFrame:
+    """Whether a plant is predicted better by its own model or by one trained on the whole fleet.
+
+    One row per plant with holdout rows and ``model``: 'fleet', and 'own' if the plant has training
+    rows. The fleet model is saved as an MLlib pipeline.
+    """
+    rows = checkpoint(split_at(plant_features(spark, data_dir), cutoff))
+    outcome = ("plant_id", "hourly_pow", "prediction")
+    predictions = BASELINE.validate(rows, PLANT).selectExpr(*outcome, "'own' AS model")
+    training = rows.where("NOT is_holdout")
+    if training.count():
+        model = fit_fleet_model(training)
+        with publish(spark, output_dir) as results:
+            model.save(results.location("fleet_model"))
+        shared = model.transform(rows.where("is_holdout"))
+        predictions = predictions.union(shared.selectExpr(*outcome, "'fleet' AS model"))
+    errors = (F.expr("count(*) AS n_holdout"), *metrics("mae", "rmse", "smape"))
+    return predictions.groupBy("plant_id", "model").agg(*errors)
+
+
 def _write_report(results: Results, predicted_load: DataFrame) -> None:
     report = priced_report(predicted_load, PLANT)
     results.write_csv("forecast_report", report, divide_by=PLANT, order_by=["id"])

@@ -42,7 +42,9 @@ def _profiles(readings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     plants = checkpoint(sum_machines(machines))
     idle = readings.where(outliers.is_idle_consumption())
     return {
-        "outlier_counts": lambda: outliers.outlier_counts(readings, outliers.exact_fences(readings)),
+        "outlier_counts": lambda: outliers.outlier_counts(
+            readings, outliers.exact_fences(readings)
+        ),
         "power_distribution": lambda: profile.describe_power(readings),
         "sensor_correlations": lambda: correlation.correlation_matrix(readings),
         "power_correlations": lambda: correlation.rank_by_correlation(readings, PLANT),

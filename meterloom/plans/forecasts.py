@@ -31,7 +31,8 @@ def feature_gain_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant hour beside the one-step prediction of the plant's newest stored model."""
-    scored = BASELINE.predict(plant_features(spark, data_dir), _newest_models(spark, data_dir), PLANT)
+    models = _newest_models(spark, data_dir)
+    scored = BASELINE.predict(plant_features(spark, data_dir), models, PLANT)
     residual = "hourly_pow - prediction AS residual"
     return scored.selectExpr("plant_id", "dt", "run_id", "hourly_pow", "prediction", residual)
 

@@ -48,7 +48,7 @@ walk AS (
     FROM features JOIN nodes USING (plant_id) WHERE node_no = 0
     UNION ALL
     SELECT plant_id, dt, tree_no,
-           CASE WHEN CASE feature {_TESTED_VALUE} END <= threshold THEN left_node ELSE right_node END
+           if(CASE feature {_TESTED_VALUE} END <= threshold, left_node, right_node)
     FROM walk JOIN nodes USING (plant_id, tree_no, node_no) JOIN features USING (plant_id, dt)
     WHERE left_node != -1)
 SELECT plant_id, dt, run_id, hourly_pow, sum(leaf_value) AS prediction,

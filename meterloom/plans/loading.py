@@ -16,19 +16,24 @@ from meterloom.workspace import new_folder
 EXPORT_LINES = "export_lines"
 
 
-def ingest_folder(spark: SparkSession, exports_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_folder(
+    spark: SparkSession, exports_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse a folder of CSV uploads into a readings table and a quarantine; return the readings."""
     with publish(spark, output_dir) as results:
         _write_lines(results, exports_dir)
     return _read_accepted(results)
 
 
-def roll_up_folder(spark: SparkSession, exports_dir: str, output_dir: str | None = None) -> DataFrame:
+def roll_up_folder(
+    spark: SparkSession, exports_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Ingest a folder of CSV uploads, write the machine and plant series, and return the latter."""
     with publish(spark, output_dir) as results:
         _write_lines(results, exports_dir)
         machines = exports.exported_machine_load(_read_accepted(results))
-        plants = counted_plant_load(results.keep("machine_series", machines), n_lines=F.sum("n_lines"))
+        machines = results.keep("machine_series", machines)
+        plants = counted_plant_load(machines, n_lines=F.sum("n_lines"))
         results.write_table("plant_series", plants)
     return results.read_table("plant_series", plants.schema)
 
@@ -45,7 +50,9 @@ def export_to_hourly_load(
     return roll_up_folder(spark, _unpack_uploads(spark, data_dir), output_dir)
 
 
-def export_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every uploaded line that cannot become a reading, with its place and the reason."""
     rejected = exports.quarantined(exports.parse_lines(read_table(spark, data_dir, "export_files")))
     with publish(spark, output_dir) as results:

@@ -76,7 +76,7 @@ def train_holdout_split(
     output_dir: str | None = None,
     cutoff: datetime = HOLDOUT_START,
 ) -> DataFrame:
-    """Store the feature rows before and from ``cutoff`` as two sets, and describe both per plant."""
+    """Store the feature rows before and from ``cutoff`` as two sets, and describe both."""
     rows = split_at(plant_features(spark, data_dir), cutoff)
     rows = rows.withColumn("split", F.expr("IF(is_holdout, 'holdout', 'train')")).drop("is_holdout")
     with publish(spark, output_dir) as results:

@@ -17,9 +17,10 @@ def readings_overview(
 ) -> DataFrame:
     """Count rows, messages, plants and machines, and write down the columns that the files have."""
     readings = spark.read.parquet(table_path(data_dir, "readings"))
-    columns = [{"name": name, "type": kind} for name, kind in readings.dtypes]
+    names = [{"name": name, "type": kind} for name, kind in readings.dtypes]
+    columns = small_table(spark, names, "name string, type string")
     with publish(spark, output_dir) as results:
-        results.write_csv("columns", small_table(spark, columns, "name string, type string").coalesce(1))
+        results.write_csv("columns", columns.coalesce(1))
     return profile.overview(readings)
 
 
@@ -95,11 +96,12 @@ def machine_daily_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_load_acf(spark: SparkSession, data_dir: str, max_lag: int = 200) -> DataFrame:
     """Each plant's autocorrelation with its confidence band, the case for lag features."""
-    return seasonality.autocorrelation(plant_series(spark, data_dir), PLANT, max_lag).drop("n_hours")
+    acf = seasonality.autocorrelation(plant_series(spark, data_dir), PLANT, max_lag)
+    return acf.drop("n_hours")
 
 
 def plant_load_pacf(spark: SparkSession, data_dir: str, max_lag: int = 50) -> DataFrame:
-    """Each plant's partial autocorrelation, which shows the lags that add something of their own."""
+    """Each plant's partial autocorrelation, which shows what each lag adds of its own."""
     return seasonality.partial_autocorrelation(plant_series(spark, data_dir), PLANT, max_lag)
 
 

@@ -49,7 +49,7 @@ class Results:
     def write_csv(
         self, name: str, rows: DataFrame, divide_by: Keys = (), order_by: Keys = ()
     ) -> None:
-        """Write CSV files with a header, each in order, in a subfolder per value of ``divide_by``."""
+        """Write sorted CSV files with a header, in one subfolder per value of ``divide_by``."""
         _writer(rows, divide_by, order_by).options(**CSV_OPTIONS).csv(self.location(name))
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:

@@ -8,6 +8,7 @@ A table takes one writer at a time and any number of readers.
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -18,7 +19,10 @@ from meterloom.sources.filesystem import Folder
 from meterloom.sources.tables import small_table
 from meterloom.workspace import checkpoint
 
-_COMMITS = "_commits"
+# A period that has been appended to this often is rewritten into one folder by the next append.
+MAX_FOLDERS_PER_PERIOD = 64
+
+_VERSIONS = range(1, 10**8)
 
 
 @dataclass(frozen=True)
@@ -37,13 +41,11 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, period: Column):
+        self.period = period.cast("string")
         self._spark = spark
         self._folder = Folder(spark, path)
         self._empty = small_table(spark, [], schema)
-        self.period = period.cast("string")
-        commits = [name for name in self._folder.names_in(_COMMITS) if name.endswith(".json")]
-        newest = json.loads(self._folder.read_text(f"{_COMMITS}/{max(commits)}")) if commits else {}
-        self._commit = _Commit(**newest)
+        self._commit = self._newest_commit()
 
     @property
     def version(self) -> int:
@@ -74,23 +76,14 @@ class StoredTable:
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The current rows, of all periods or only of the given ones."""
-        folders = self._commit.folders
-        paths = [
-            self._folder / f"{folder}/period={period}"
-            for period in (folders if periods is None else periods)
-            for folder in folders.get(period, [])
-        ]
+        paths = self._paths(self.periods if periods is None else periods)
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def replace(self, periods: Sequence[str], rows: DataFrame, position: int | None = None) -> None:
         """Drop what the periods hold and add ``rows``, in one step. Other periods are not read."""
         version = self.version + 1
         folder = f"batch-{version:08d}-{uuid.uuid4().hex}"
-        divided = rows.select(*self._empty.columns, self.period.alias("period"))
-        divided.hint("rebalance", "period").write.parquet(self._folder / folder, partitionBy="period")
-
-        names = self._folder.names_in(folder)
-        written = [name.removeprefix("period=") for name in names if name.startswith("period=")]
+        written = self._write(folder, rows)
         kept = {name: held for name, held in self._commit.folders.items() if name not in periods}
         commit = _Commit(
             version=version,
@@ -98,20 +91,23 @@ class StoredTable:
             folders=kept | {name: [*kept.get(name, []), folder] for name in written},
             changed_in=self._commit.changed_in | dict.fromkeys([*periods, *written], version),
         )
-        self._folder.write_text(f"{_COMMITS}/{folder}.draft", json.dumps(asdict(commit)))
-        self._folder.rename(f"{_COMMITS}/{folder}.draft", f"{_COMMITS}/{version:08d}.json")
+        draft = f"_commits/{folder}.draft"
+        self._folder.write_text(draft, json.dumps(asdict(commit)))
+        self._folder.rename(draft, _commit_file(version))
         self._commit = commit
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at what is stored."""
-        self.replace([], rows)
+    def append(self, rows: DataFrame, position: int | None = None) -> None:
+        """Add rows without comparing them with the stored ones."""
+        folders = self._commit.folders
+        crowded = [name for name in folders if len(folders[name]) >= MAX_FOLDERS_PER_PERIOD]
+        self.replace(crowded, self.read(crowded).unionByName(rows), position)
 
     def append_new(self, rows: DataFrame, keys: Keys, position: int | None = None) -> None:
         """Add one row for each key that is not stored yet. A key must keep to one period."""
         if not self.has_reached(position):
             stored = self.read(self.periods_of(rows))
             new = rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
-            self.replace([], new, position)
+            self.append(new, position)
 
     def merge(
         self,
@@ -137,11 +133,42 @@ class StoredTable:
             self.replace(periods, derive(source.read(periods)), source.version)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current version no longer reads, for a retention job to expire."""
-        return [
-            self._folder / f"{folder}/{name}"
+        """Folders of past batches that are no longer read, for a retention job to expire."""
+        in_use = set(self._paths(self.periods))
+        next_batch = f"batch-{self.version + 1:08d}"
+        written = [
+            self._folder / f"{folder}/period={period}"
             for folder in self._folder.names_in("")
-            for name in self._folder.names_in(folder)
-            if name.startswith("period=")
-            and folder not in self._commit.folders.get(name.removeprefix("period="), [])
+            if "batch-" < folder < next_batch
+            for period in self._periods_in(folder)
         ]
+        return [path for path in written if path not in in_use]
+
+    def _paths(self, periods: Sequence[str]) -> list[str]:
+        return [
+            self._folder / f"{folder}/period={period}"
+            for period in periods
+            for folder in self._commit.folders.get(period, [])
+        ]
+
+    def _write(self, folder: str, rows: DataFrame) -> list[str]:
+        """Write rows to a new folder and return their periods. A large period gets many tasks."""
+        divided = rows.select(*self._empty.columns, self.period.alias("period"))
+        writer = divided.hint("rebalance", "period").write.partitionBy("period")
+        writer.parquet(self._folder / folder)
+        return self._periods_in(folder)
+
+    def _periods_in(self, folder: str) -> list[str]:
+        names = self._folder.names_in(folder)
+        return [name.removeprefix("period=") for name in names if name.startswith("period=")]
+
+    def _newest_commit(self) -> _Commit:
+        # Versions have no gaps, so a few probes find the last one however many there are.
+        version = bisect(_VERSIONS, False, key=lambda n: not self._folder.exists(_commit_file(n)))
+        if not version:
+            return _Commit()
+        return _Commit(**json.loads(self._folder.read_text(_commit_file(version))))
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:08d}.json"

@@ -1,5 +1,5 @@
 """Tables that are kept current batch by batch, by a scheduled job or by a stream.
 
-Every store has ``apply``, which takes a batch, and ``read``. Applying a batch again changes nothing,
-so the way to recover from a stop is to repeat the batch that was under way.
+Every store has ``apply``, which takes a batch, and ``read``. Applying a batch again changes
+nothing, so the way to recover from a stop is to repeat the batch that was under way.
 """

@@ -8,7 +8,7 @@ from meterloom.stores.hourly import PLANT_HOUR, weekly_table
 
 
 class CurrentForecasts:
-    """Per plant hour, the values of the newest and second newest run, in whatever order they came."""
+    """Per plant hour, the values of the two newest runs, in whatever order the runs came."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = weekly_table(

@@ -44,7 +44,8 @@ class CurrentReadings:
         self._table = StoredTable(
             spark,
             f"{folder}/current_readings",
-            f"{version}, received_at timestamp_ntz, operation int, {MEASURE_COLUMNS}, n_versions bigint",
+            f"{version}, received_at timestamp_ntz, operation int, {MEASURE_COLUMNS}, "
+            "n_versions bigint",
             day,
         )
 

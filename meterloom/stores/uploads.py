@@ -29,7 +29,7 @@ class CurrentUploads:
         self._readings = StoredTable(spark, f"{folder}/uploaded_readings", reading, week)
 
     def apply(self, files: DataFrame) -> None:
-        """Take in a batch of uploads. One that is older than its file's current upload adds no rows."""
+        """Take in uploads. One that is older than its file's current upload adds no rows."""
         arrivals = files.select("file_id", *_FILE, "uploaded_at")
         self._uploads.append_new(arrivals, ["file_id"])
         rivals = checkpoint(self._uploads.read().join(arrivals, _FILE, "left_semi"))
@@ -61,7 +61,7 @@ class CurrentUploads:
             _current(self._uploads.read())
             .join(stored, "file_id", "left")
             .fillna({"n_rows": 0})
-            .select(*_FILE, "file_id", "n_uploads", "n_rows", "first_time", "last_time", "mean_power")
+            .select(*_FILE, "file_id", "n_uploads", *stored.drop("file_id").columns)
         )
 
 

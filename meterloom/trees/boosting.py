@@ -99,7 +99,8 @@ class Booster:
         scale = 4 * np.abs(residual).sum() or 1.0
         weights = np.tile(in_sample + residual / scale, len(features))
 
-        levels, leaf, n_leaves, every_row = [], np.zeros(n_rows, dtype=np.intp), 1, np.arange(n_rows)
+        every_row = np.arange(n_rows)
+        levels, leaf, n_leaves = [], np.zeros(n_rows, dtype=np.intp), 1
         for _ in range((max_leaves - 1).bit_length() if in_sample.any() else 0):
             cells = (slots + leaf[:n_train] * width).ravel()
             histograms = np.bincount(cells, weights, n_leaves * width).reshape(n_leaves, -1, _BINS)

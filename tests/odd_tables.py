@@ -30,7 +30,8 @@ def readings() -> list[dict]:
     random = np.random.default_rng(7)
 
     def measured(hour: float, power: float | None, **others) -> dict:
-        sensors = {name: round(random.normal(100, 5), 1) for name in MEASURES if name != "active_power"}
+        sensors = {name: round(random.normal(100, 5), 1) for name in MEASURES}
+        del sensors["active_power"]
         sensors["current_r"] = (power or 0) / 100 + random.normal()
         sensors[random.choice(list(sensors))] *= random.choice([1, nan, inf], p=[0.9, 0.05, 0.05])
         delay = random.choice([0, 400], p=[0.97, 0.03])
@@ -65,7 +66,7 @@ def export_files() -> list[dict]:
         f'{HEADER}\n"kiln,20250310000000,1\nki"ln,20250310000000,1\n"kiln"x,20250310000000,1\n'
         f'kiln,20250310000000\nkiln,20250310000000,1,2\n,20250310000000,1\n"",20250310000000,1\n'
         f"{HEADER}\nkiln,20250230000000,1\nkiln,2025031000000,1\n \n",
-        f"{HEADER}\n" + "".join(f"oven,20250311000000,{text}\n" for text in ("NaN", "1e999", "1d", "")),
+        "\n".join([HEADER, *(f"oven,20250311000000,{x}" for x in ("NaN", "1e999", "1d", ""))]),
         "Module(Equipment),localtime,activePower\nkiln,20250310000000,1\n",
         '"module(equipment),localtime,activePower\nkiln,20250310000000,1\n',
         f"\n{HEADER}\nkiln,20250310000000,1\n",
@@ -89,7 +90,7 @@ def training_runs() -> list[dict]:
             "plant_id": plant_id,
             "status": status,
             "started_at": at(100 * run_id),
-            "params": params and [entry and {"name": entry[0], "value": entry[1]} for entry in params],
+            "params": params and [pair and dict(zip(("name", "value"), pair)) for pair in params],
             "metrics": errors and [{"name": "val_mae", "value": error} for error in errors],
         }
 
@@ -116,7 +117,7 @@ def issued_forecasts() -> list[dict]:
     ]
     broken = ["2025-03-10 1", "2025-3-10 01:00:00", "2025-02-30 00:00:00", "2025-03-10 00:00:00 "]
     rows += [forecast_row(4, hour, 1.0) for hour in broken]
-    rows += [forecast_row(5, at(80 + h, FIRST_HOUR), load) for h, load in enumerate([None, nan, inf])]
+    rows += [forecast_row(5, at(80 + h, FIRST_HOUR), x) for h, x in enumerate([None, nan, inf])]
     rows += [forecast_row(6, at(h / 2, FIRST_HOUR), 0.0, plant_id=4) for h in range(4)]
     rows += [forecast_row(7, FIRST_HOUR, 1234.5, plant_id=9)]
     return rows + rows[::7]

@@ -49,7 +49,8 @@ def test_validating_equals_fitting_and_predicting(rows, forecaster):
 
 def test_a_series_without_training_rows_gets_no_model(features):
     all_held_out = split_at(features, at(0))
-    assert QUICK.fit(all_held_out, PLANT).count() == QUICK.validate(all_held_out, PLANT).count() == 0
+    assert QUICK.fit(all_held_out, PLANT).count() == 0
+    assert QUICK.validate(all_held_out, PLANT).count() == 0
 
 
 def stop_by_hand(errors, patience):

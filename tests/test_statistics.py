@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meterloom.columns import PLANT
+from meterloom.columns import MACHINE, PLANT
 from meterloom.operators import outliers, profile
 from meterloom.operators.correlation import correlation_matrix, rank_by_correlation
 from meterloom.operators.joins import attach
@@ -56,7 +56,8 @@ def test_a_value_on_a_fence_or_a_missing_one_is_no_outlier(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_summary_too_large_to_broadcast_joins_alike(spark, how):
-    rows = spark.range(3000).selectExpr("string(IF(id % 3 = 0, 0, id % 50)) AS key", "id % 900 AS x")
+    skewed_key = "string(IF(id % 3 = 0, 0, id % 50)) AS key"
+    rows = spark.range(3000).selectExpr(skewed_key, "id % 900 AS x")
     summary = spark.range(40).selectExpr("string(id) AS key", "id * 2 AS y")
     salted = attach(rows, summary, ["key"], how, broadcast_bytes=100)
     assert "Broadcast" not in physical_plan(salted)
@@ -75,10 +76,10 @@ def test_approximate_jobs_against_brute_force(spark, odd_dir):
     readings = read_readings(spark, odd_dir).toArrow().to_pandas().replace([inf, -inf], nan)
     for row in profiling.approx_sensor_quartiles(spark, odd_dir).collect():
         values = readings[readings.plant_id == row.plant_id][row.measure].dropna()
-        assert (row.n_values, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert [row.n_values, row.min_value, row.max_value] == [f(values) for f in (len, min, max)]
         assert_near_rank(row.q2, values, 0.5)
 
-    machines = readings.dropna(subset="active_power").groupby(["plant_id", "equipment"]).active_power
+    machines = readings.dropna(subset="active_power").groupby(list(MACHINE)).active_power
     counts = profiling.approx_iqr_outlier_counts(spark, odd_dir).collect()
     assert len(counts) == machines.ngroups
     for row in counts:
@@ -122,6 +123,15 @@ def test_correlations_use_the_rows_that_each_pair_shares(spark):
     np.testing.assert_allclose(found, by_correlation, rtol=1e-6)
 
 
+def test_a_stuck_meter_is_constant_under_any_partitioning(spark):
+    rows = spark.range(0, 4000, numPartitions=7).selectExpr(
+        "pmod(hash(id), 40) AS plant_id", "'kiln' AS equipment", "0.1D * 3 AS active_power", "id"
+    )
+    assert set(tuples(profile.describe_machines(rows), "std_power")) == {(0,)}
+    ranked = rank_by_correlation(rows, PLANT, measures=["id", "active_power"])
+    assert set(tuples(ranked, "correlation")) == {(None,)}
+
+
 def test_autocorrelation_of_a_short_ramp(spark):
     acf = autocorrelation(series(spark, [1, 2, 3, 4, 5], [0.1] * 9, [4]), PLANT)
     assert column(acf, "acf", ["lag_rows"]) == pytest.approx([1, 0.4, -0.1, -0.4, -0.4])

@@ -24,7 +24,17 @@ from meterloom.stores.uploads import CurrentUploads
 from meterloom.streaming.feeds import follow_exports, follow_readings, read_streamed_lines
 from meterloom.streaming.replay import in_batches
 from tests import odd_tables
-from tests.builders import HEADER, at, daily_cycle, forecast_row, frame, reading, table, tuples, upload
+from tests.builders import (
+    HEADER,
+    at,
+    daily_cycle,
+    forecast_row,
+    frame,
+    reading,
+    table,
+    tuples,
+    upload,
+)
 from tests.compare import assert_same_rows
 
 
@@ -54,7 +64,7 @@ def readings(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return partial(StoredTable, spark, f"{tmp_path}/days", "dt timestamp_ntz, x int", F.to_date("dt"))
+    return partial(StoredTable, spark, str(tmp_path), "dt timestamp_ntz, x int", F.to_date("dt"))
 
 
 def days(spark, **values):
@@ -77,6 +87,14 @@ def test_replacing_a_period_leaves_the_files_of_others_alone(spark, open_table):
     assert "batch-00000001" in unused and unused.endswith("2025-03-04")
 
 
+def test_many_small_appends_are_gathered_into_one_folder(spark, open_table, monkeypatch):
+    monkeypatch.setattr("meterloom.sources.stored_table.MAX_FOLDERS_PER_PERIOD", 2)
+    for x in range(3):
+        open_table().append(days(spark, mon=x))
+    assert tuples(open_table().read(), "x") == [(0,), (1,), (2,)]
+    assert len(open_table().read().inputFiles()) == 1
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, open_table):
     first, second = open_table(), open_table()
     first.append(days(spark, mon=1))
@@ -109,7 +127,8 @@ def test_nightly_runs_may_be_interrupted_and_repeated(spark, tmp_path, readings,
         run(hour)
     store = PlantHours(spark, str(tmp_path))
     assert tuples(store.read(), "dt", "hourly_pow") == [(at(0), 20), (at(400), 5)]
-    assert tuples(store.machines.read(), "n_readings", "last_received_at") == [(1, at(400)), (2, at(30))]
+    machines = tuples(store.machines.read(), "n_readings", "last_received_at")
+    assert machines == [(1, at(400)), (2, at(30))]
 
 
 def test_a_stream_resumes_after_a_stop_without_counting_twice(spark, tmp_path, readings):
@@ -186,7 +205,8 @@ def test_forecasts_merge_in_any_order(spark, tmp_path):
 
 
 def test_logging_runs_again_adds_no_rows(spark, tmp_path):
-    log, runs = RunLog(spark, str(tmp_path)), table(spark, "training_runs", odd_tables.training_runs())
+    log = RunLog(spark, str(tmp_path))
+    runs = table(spark, "training_runs", odd_tables.training_runs())
     log.apply(runs)
     once = log.read()
     log.apply(runs)
@@ -231,13 +251,15 @@ def test_new_hours_are_judged_by_the_forest_of_the_night_before(spark, tmp_path,
     messages = [reading(at(hour), load) for hour, load in enumerate(loads)]
     newcomer = [reading(at(hour), 1e6, equipment="oven") for hour in range(480, 490)]
     monitor = ForestMonitor(spark, str(tmp_path))
-    for position, batch in enumerate([messages[:480], messages[480:490] + newcomer, messages[490:]]):
+    batches = [messages[:480], messages[480:490] + newcomer, messages[490:]]
+    for position, batch in enumerate(batches):
         monitor.apply(readings(*batch), position)
 
     rows = with_detector_features(machine_load(readings(*messages)), MACHINE)
     past = F.col("dt") < F.lit(str(at(480))).cast("timestamp_ntz")
     cutoff = isolate_machine_hours(machine_load(readings(*messages[:480]))).first().cutoff
-    scored = MACHINE_FOREST.score(rows.where(~past), MACHINE_FOREST.fit(rows.where(past), MACHINE), MACHINE)
+    forest = MACHINE_FOREST.fit(rows.where(past), MACHINE)
+    scored = MACHINE_FOREST.score(rows.where(~past), forest, MACHINE)
     alerts = tuples(monitor.read(), "dt", "iso_score")
     assert alerts == tuples(scored.where(F.col("iso_score") > cutoff), "dt", "iso_score")
     assert {at(485), at(496)} <= {dt for dt, _ in alerts}

@@ -1,10 +1,11 @@
-"""The jobs that fit models, with their real settings, on a small made-up fleet with daily cycles."""
+"""The jobs that fit models, with their real settings, on a made-up fleet with daily cycles."""
 
 from dataclasses import asdict
 from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from meterloom.cli import PANELS, main
@@ -26,7 +27,7 @@ FIRST_HOUR = datetime(2025, 3, 15)
 
 
 def fleet_readings(changed_from=datetime.max):
-    """Plant 1 has two machines and spans 1 April and 1 May; plant 2 has too few hours for a model."""
+    """Plant 1 has two machines and spans 1 April and 1 May; plant 2 is too short for a model."""
     rows = [reading(at(hour), 5.0, plant_id=2) for hour in range(30)]
     rows += [reading(None, 1.0), reading(at(0), 1.0, equipment=None)]
     for number, label in enumerate(["kiln", 'Fan 24", west']):
@@ -35,8 +36,8 @@ def fleet_readings(changed_from=datetime.max):
                 time = at(hour, FIRST_HOUR)
                 power = load * (5 if time >= changed_from else 1)
                 sensors = {name: power / 100 for name in ("current_r", "current_s", "current_t")}
-                reactive = None if hour % 50 == 0 else 1.0
-                rows.append(reading(time, power, equipment=label, reactive_power_lagging=reactive, **sensors))
+                sensors["reactive_power_lagging"] = None if hour % 50 == 0 else 1.0
+                rows.append(reading(time, power, equipment=label, **sensors))
     return rows
 
 
@@ -74,19 +75,22 @@ def test_the_saved_baseline_fits_and_its_run_is_logged(spark, fleet, tmp_path):
     assert (fit.prediction - fit.hourly_pow).std() < (fit.baseline - fit.hourly_pow).std() / 10
     first = plant_features(spark, fleet).orderBy("dt").first().asDict()
     nodes = saved_model(spark, tmp_path).toArrow().to_pylist()
-    assert fit.set_index("dt").prediction[first["dt"]] == pytest.approx(brute_force.predict(nodes, first))
+    expected = brute_force.predict(nodes, first)
+    assert fit.set_index("dt").prediction[first["dt"]] == pytest.approx(expected)
     assert logged(spark, tmp_path)["baseline", "n_estimators"] == "500"
 
 
 def test_cross_validation_logs_its_error(spark, fleet, tmp_path):
     folds = to_pandas(training.forecaster_cross_validation(spark, fleet, str(tmp_path)))
-    assert sorted(zip(folds.fold, folds.n_train, folds.n_valid)) == [(i, 96 * (i + 1), 96) for i in range(3)]
+    sizes = sorted(zip(folds.fold, folds.n_train, folds.n_valid))
+    assert sizes == [(0, 96, 96), (1, 192, 96), (2, 288, 96)]
     assert (folds.mae < folds.baseline_mae / 4).all()
     assert logged(spark, tmp_path)["cross_validation", "val_mae"] == pytest.approx(folds.mae.mean())
 
 
 def test_the_model_is_kept_as_of_the_best_round(spark, fleet, tmp_path):
-    curve = to_pandas(training.early_stopping_curve(spark, fleet, str(tmp_path))).set_index("round_no")
+    curve = to_pandas(training.early_stopping_curve(spark, fleet, str(tmp_path)))
+    curve = curve.set_index("round_no")
     [best] = curve.index[curve.is_best]
     assert best == curve.holdout_mse.idxmin()
     assert sorted(curve.index) == list(range(1, best + 51))
@@ -97,13 +101,15 @@ def test_a_study_logs_its_trials_and_refits_the_best(spark, fleet, tmp_path):
     trials = to_pandas(training.adaptive_parameter_search(spark, fleet, str(tmp_path), n_trials=11))
     assert trials.sort_values("trial").is_adaptive.tolist() == [False] * 10 + [True]
     [best] = trials[trials.is_best].itertuples()
-    assert best.val_mae == trials.val_mae.min() == pytest.approx((best.mae_0 + best.mae_1 + best.mae_2) / 3)
+    assert best.val_mae == trials.val_mae.min()
+    assert best.val_mae == pytest.approx((best.mae_0 + best.mae_1 + best.mae_2) / 3)
     assert saved_model(spark, tmp_path).select("tree_no").distinct().count() == best.n_estimators
 
     log = logged(spark, tmp_path)
     assert log["study", "best_val_mae"] == log[f"trial_{best.trial}", "val_mae"] == best.val_mae
     assert (log["study", "n_trials"], log["study", "cv_folds"]) == ("11", "3")
-    study, *children = tuples(RunLog(spark, str(tmp_path)).read().select("parent_run_id", "run_id").distinct())
+    runs = RunLog(spark, str(tmp_path)).read().select("parent_run_id", "run_id").distinct()
+    study, *children = tuples(runs)
     assert [parent for parent, _ in children] == [study[1]] * 11
 
 
@@ -119,7 +125,8 @@ def test_a_plant_is_refitted_with_its_newest_winner_and_defaults(spark, fleet, t
 def test_machine_forecasts_follow_from_the_saved_models_and_add_up(spark, fleet, tmp_path):
     steps = to_pandas(training.machine_recursive_forecast(spark, fleet, str(tmp_path)))
     assert len(steps) == 2 * 672 and set(steps.n_history) == {336}
-    assert list(steps.plant_pow) == pytest.approx(list(steps.groupby("dt").hourly_pow.transform("sum")))
+    summed = steps.groupby("dt").hourly_pow.transform("sum")
+    assert list(steps.plant_pow) == pytest.approx(list(summed))
     kiln = feature_table(machine_series(spark, fleet), MACHINE).where("equipment = 'kiln'")
     expected = forecast_by_hand(saved_model(spark, tmp_path).where("equipment = 'kiln'"), kiln)
     assert list(steps[steps.equipment == "kiln"].sort_values("step").hourly_pow)[:30] == expected
@@ -174,16 +181,32 @@ def test_both_approaches_beat_the_mean_also_with_a_machine_that_starts_late(spar
     assert all(row.mae <= row.rmse < row.baseline_mae / 4 for row in rows)
 
 
+def test_the_fleet_model_serves_a_plant_without_training_rows(spark, tmp_path):
+    loads = daily_cycle(240, level=500, seed=5)
+    newcomer = [reading(at(h, HOLDOUT_START), load, plant_id=3) for h, load in enumerate(loads)]
+    folder = write_tables(tmp_path, readings=fleet_readings() + newcomer)
+    rows = sorted(experiments.fleet_model_comparison(spark, folder, f"{folder}/out").collect())
+    assert [row[:3] for row in rows] == [(1, "fleet", 144), (1, "own", 144), (3, "fleet", 72)]
+    assert all(row.smape < 3 for row in rows)
+
+    reloaded = PipelineModel.load(f"{folder}/out/current/fleet_model")
+    scored = to_pandas(reloaded.transform(plant_features(spark, folder)).drop("features"))
+    error = (scored.prediction - scored.hourly_pow).abs()[scored.plant_id == 3].mean()
+    assert error == pytest.approx(rows[-1].mae)
+
+
 def test_the_main_job_from_csv_on_the_command_line(spark, fleet, tmp_path, capsys):
     export = pd.DataFrame(fleet_readings()).astype({"local_time": "Int64"})
-    export.rename(columns={"equipment": "module(equipment)"}).to_csv(tmp_path / "all.csv", index=False)
-    output = tmp_path / "out"
-    main(["forecast", "--data", (tmp_path / "all.csv").as_uri(), "--output", str(output), "--trials", "2"])
+    data, output = tmp_path / "all.csv", tmp_path / "out"
+    export.rename(columns={"equipment": "module(equipment)"}).to_csv(data, index=False)
+    options = ["--start", "2025-05-01", "--trials", "2"]
+    main(["forecast", "--data", data.as_uri(), "--output", str(output), *options])
 
     results = current_results(spark, str(output))
     expected = forecast_by_hand(saved_model(spark, output), plant_features(spark, fleet))
     assert column(FORECAST_REPORT.read(results), "hourly_pow", ["id"])[:30] == expected
-    assert_same_rows(MACHINE_ANOMALIES.read(results), anomalies.machine_anomaly_report(spark, fleet))
+    machines = anomalies.machine_anomaly_report(spark, fleet)
+    assert_same_rows(MACHINE_ANOMALIES.read(results), machines)
     plants = anomalies.plant_anomaly_report(spark, fleet)
     assert_same_rows(PLANT_ANOMALIES.read(results), plants.drop("iso_score"))
     assert sorted(written_csv(output, "rejected_counts").reason) == ["bad_time", "no_equipment"]
@@ -194,7 +217,7 @@ def test_the_main_job_from_csv_on_the_command_line(spark, fleet, tmp_path, capsy
     assert " kWh" in capsys.readouterr().out
 
 
-def test_readings_from_the_start_on_reach_the_detectors_but_not_the_forecast(spark, fleet, tmp_path):
+def test_later_readings_reach_the_detectors_but_not_the_forecast(spark, fleet, tmp_path):
     changed = write_tables(tmp_path, readings=fleet_readings(changed_from=FORECAST_START))
     output = str(tmp_path / "out")
     ours, small = sorted(end_to_end.forecast_and_detect_baseline(spark, fleet, output).collect())
