@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.columns import Keys
@@ -31,14 +31,19 @@ class IsolationForest:
     min_rows: int = 1
     seed: int = 42
 
-    def fit(self, rows: DataFrame, keys: Keys) -> DataFrame:
-        """The nodes of each series' forest, in the layout of the ``forest_nodes`` table."""
+    def fit(self, rows: DataFrame, keys: Keys, contamination: float = CONTAMINATION) -> DataFrame:
+        """Each series' forest in the layout of ``forest_nodes``, with its score ``cutoff``."""
 
         def grow(series: pa.Table) -> pa.Table | None:
-            return self._grow(feature_matrix(series, self.features))
+            points = feature_matrix(series, self.features)
+            forest = self._grow(points)
+            if forest is None:
+                return None
+            cutoff = np.quantile(isolation_scores(points, forest, self.features), 1 - contamination)
+            return forest.append_column("cutoff", pa.repeat(cutoff, forest.num_rows))
 
         complete = rows.where(is_complete(self.features)).select(*keys, "dt", *self.features)
-        return map_series(complete, keys, grow, FOREST_NODE)
+        return map_series(complete, keys, grow, f"{FOREST_NODE}, cutoff double")
 
     def score(self, rows: DataFrame, nodes: DataFrame, keys: Keys) -> DataFrame:
         """The complete rows of the series that have a forest in ``nodes``, with ``iso_score``."""
@@ -73,16 +78,14 @@ class IsolationForest:
         return grow_forest(points, self.features, self.n_trees, self.max_samples, self.seed)
 
 
-def score_cutoff(contamination: float = CONTAMINATION) -> Column:
-    """The interpolated percentile of the scores that has the share ``contamination`` above it."""
-    return F.percentile("iso_score", 1 - contamination)
-
-
 def flag_highest_scores(
     scored: DataFrame, keys: Keys, contamination: float = CONTAMINATION
 ) -> DataFrame:
-    """Add each series' ``cutoff`` and ``iso_anomaly``, which is null for an unscored row."""
-    cutoff = score_cutoff(contamination).over(Window.partitionBy(*keys))
+    """Add each series' ``cutoff`` and ``iso_anomaly``, which is null for an unscored row.
+
+    The cutoff is the interpolated percentile that has the share ``contamination`` above it.
+    """
+    cutoff = F.percentile("iso_score", 1 - contamination).over(Window.partitionBy(*keys))
     is_above = F.expr("iso_score > cutoff")
     return scored.withColumn("cutoff", cutoff).withColumn("iso_anomaly", is_above)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from meterloom.columns import Keys
+from meterloom.sources.tables import NODE_COLUMNS
 
 _NOTHING = pa.table({})
 
@@ -53,10 +54,10 @@ def map_series_with_model(
 ) -> DataFrame:
     """Like ``map_series``, with the series' own tree nodes. A series without a model is left out.
 
-    Models are shuffled to their series and not broadcast, because they grow with the fleet. If
-    the nodes name the ``run_id`` that made them, so does the result.
+    Models are shuffled to their series and not broadcast, because they grow with the fleet.
+    Columns that describe a model as a whole, such as ``run_id``, are added to the result.
     """
-    provenance = ["run_id"] if "run_id" in nodes.columns else []
+    provenance = [name for name in nodes.columns if name not in (*keys, *NODE_COLUMNS)]
 
     def run(series: pa.Table, model: pa.Table) -> pa.Table:
         if not (series.num_rows and model.num_rows):

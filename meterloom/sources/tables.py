@@ -14,6 +14,7 @@ MEASURE_COLUMNS = ", ".join(f"{name} double" for name in MEASURES)
 _NODE = "tree_no int, node_no int, feature string, threshold double, left_node int, right_node int"
 FORECASTER_NODE = f"{_NODE}, missing_left boolean, gain double, leaf_value double"
 FOREST_NODE = f"{_NODE}, n_rows int"
+NODE_COLUMNS = {column.split()[0] for column in f"{FORECASTER_NODE}, {FOREST_NODE}".split(", ")}
 
 EXPORTED_READING = (
     "file_id bigint, line_no int, plant_id bigint, equipment string, reading_time timestamp_ntz, "

@@ -20,6 +20,8 @@ class MessageLog:
     message numbers stored under its own arrival dates.
     """
 
+    columns = ("*",)
+
     def __init__(self, spark: SparkSession, folder: str):
         arrival_date = F.to_date("received_at")
         self._table = StoredTable(spark, f"{folder}/messages", SCHEMAS["readings"], arrival_date)

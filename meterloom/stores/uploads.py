@@ -12,6 +12,7 @@ from meterloom.sources.tables import EXPORTED_READING
 from meterloom.workspace import checkpoint
 
 _FILE = ["plant_id", "file_name"]
+_NEWEST = "max(struct(uploaded_at, file_id))"
 
 
 class CurrentUploads:
@@ -31,16 +32,14 @@ class CurrentUploads:
     def apply(self, files: DataFrame) -> None:
         """Take in uploads. One that is older than its file's current upload adds no rows."""
         arrivals = files.select("file_id", *_FILE, "uploaded_at")
-        self._uploads.append_new(arrivals, ["file_id"])
-        rivals = checkpoint(self._uploads.read().join(arrivals, _FILE, "left_semi"))
-        current = checkpoint(_current(rivals).select("file_id", "uploaded_at"))
-
-        # The batch's own rows count as stale too, which is what makes a repeated batch harmless.
-        stale = rivals.join(current.join(arrivals, "file_id", "left_anti"), "file_id", "left_anti")
+        replacements = checkpoint(_replacements(self._uploads.read(), arrivals))
+        # A new upload's own rows count as stale too, which makes a repeated batch harmless.
+        stale = replacements.selectExpr("inline(array_compact(array(old, new)))")
         weeks = self._readings.periods_of(stale)
         standing = self._readings.read(weeks).join(stale, "file_id", "left_anti")
-        fresh = attach(accepted(parse_lines(files)), current, ["file_id"])
+        fresh = attach(accepted(parse_lines(files)), replacements.select("new.*"), ["file_id"])
         self._readings.replace(weeks, standing.unionByName(fresh))
+        self._uploads.append_new(arrivals, ["file_id"])
 
     def read(self) -> DataFrame:
         return self._readings.read()
@@ -65,7 +64,21 @@ class CurrentUploads:
         )
 
 
+def _replacements(known: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per file whose current upload is among the arrivals: that ``new`` one and any ``old`` one."""
+    return (
+        known.withColumn("has_arrived", F.lit(False))
+        .unionByName(arrivals.withColumn("has_arrived", F.lit(True)))
+        .groupBy(*_FILE)
+        .agg(
+            F.expr(f"{_NEWEST} FILTER (WHERE NOT has_arrived) AS old"),
+            F.expr(f"{_NEWEST} FILTER (WHERE has_arrived) AS new"),
+        )
+        .where("old IS NULL OR new >= old")
+    )
+
+
 def _current(uploads: DataFrame) -> DataFrame:
-    newest = F.expr("max(struct(uploaded_at, file_id)) AS newest")
+    newest = F.expr(f"{_NEWEST} AS newest")
     files = uploads.groupBy(*_FILE).agg(newest, F.expr("count(*) AS n_uploads"))
     return files.select(*_FILE, "newest.*", "n_uploads")
