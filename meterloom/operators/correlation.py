@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.columns import MEASURES, Keys
@@ -27,25 +27,23 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str] = MEASURES) -> D
     names = list(measures)
     moments = rows.select(*names).mapInArrow(lambda part: _task_moments(part, names), _MOMENTS)
     pair = Window.partitionBy("measure_a", "measure_b")
-    offsets = {
-        f"offset_{side}": F.col(f"mean_{side}")
-        - F.expr(f"sum(n * mean_{side})").over(pair) / F.sum("n").over(pair)
-        for side in "ab"
-    }
-    aa, bb, ab = (f"sum({x}{y} + n * offset_{x} * offset_{y})" for x, y in ("aa", "bb", "ab"))
+
+    def offset(mean: str) -> Column:
+        return F.col(mean) - F.expr(f"sum(n * {mean})").over(pair) / F.sum("n").over(pair)
+
+    # A pooled moment is the tasks' own moments plus what their differing means contribute.
+    pearson = """try_divide(
+        sum(ab + n * offset_a * offset_b),
+        sqrt(sum(aa + n * offset_a * offset_a) * sum(bb + n * offset_b * offset_b)))"""
     both_vary = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
-    every_pair = small_table(
-        rows.sparkSession,
-        [{"measure_a": a, "measure_b": b, "n": 0} for a in names for b in names],
-        _MOMENTS,
-    )
+    unseen = [{"measure_a": a, "measure_b": b, "n": 0} for a in names for b in names]
     return (
-        moments.withColumns(offsets)
-        .unionByName(every_pair, allowMissingColumns=True)
+        moments.withColumns({"offset_a": offset("mean_a"), "offset_b": offset("mean_b")})
+        .unionByName(small_table(rows.sparkSession, unseen, _MOMENTS), allowMissingColumns=True)
         .groupBy("measure_a", "measure_b")
         .agg(
             F.expr("sum(n) AS n_pairs"),
-            F.expr(f"IF({both_vary}, try_divide({ab}, sqrt({aa} * {bb})), NULL) AS correlation"),
+            F.expr(f"IF({both_vary}, {pearson}, NULL) AS correlation"),
         )
     )
 
@@ -57,9 +55,8 @@ def rank_by_correlation(
     # Spark's own corr raises an error on a constant column when ANSI mode is on.
     pearson = "try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x) * regr_syy(y, x)))"
     # Pooled moments of a constant are not always exactly zero, so the extremes decide that.
-    both_vary = " AND ".join(
-        f"min(nvl2({b}, {a}, NULL)) < max(nvl2({b}, {a}, NULL))" for a, b in ("xy", "yx")
-    )
+    x, y = "IF(y IS NULL, NULL, x)", "IF(x IS NULL, NULL, y)"
+    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
     correlations = (
         rows.select(*keys, finite(target).alias("y"), F.array(*map(finite, measures)).alias("xs"))
         .selectExpr(*keys, "y", "posexplode(xs) AS (measure, x)")

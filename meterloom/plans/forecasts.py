@@ -17,6 +17,7 @@ from meterloom.plans.inputs import FORECAST_START, plant_features, plant_series
 from meterloom.sources.reports import FORECAST_REPORT
 from meterloom.sources.results import publish
 from meterloom.sources.tables import read_table
+from meterloom.workspace import checkpoint
 
 
 def best_trial_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,12 @@ def forecast_error_by_lead_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return issued.accuracy_by_lead_day(rows, plant_series(spark, data_dir))
 
 
+def forecast_skill_over_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each issued forecast was worth its model, or repeating last week would have done."""
+    rows = issued.forecast_rows(_issued(spark, data_dir))
+    return issued.skill_by_run(rows, checkpoint(plant_series(spark, data_dir)))
+
+
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's measured load and its newest forecast on one timeline."""
     newest = issued.newest_forecasts(_issued(spark, data_dir))

@@ -94,6 +94,17 @@ SELECT plant_id, (dt::DATE - issued_at::DATE)::INTEGER AS lead_day, count(*) AS
        sqrt(avg(pow(p - y, 2))) AS rmse, avg(p - y) AS bias
 FROM pairs GROUP BY ALL"""
 
+FORECAST_SKILL_OVER_LAST_WEEK = f"""
+WITH {_PAIRS},
+known AS (
+    SELECT plant_id, isodow(dt) AS dow, hour(dt) AS hour, dt + INTERVAL 1 HOUR AS ended, hourly_pow
+    FROM plant_load)
+SELECT pairs.plant_id, run_id, count(*) AS n_hours, avg(abs(hourly_pow - y)) AS baseline_mae,
+       avg(abs(p - y)) AS mae, 1 - mae / nullif(baseline_mae, 0) AS skill
+FROM pairs JOIN known ON known.plant_id = pairs.plant_id AND dow = isodow(dt) AND hour = hour(dt)
+WHERE dt > issued_at AND ended <= issued_at AND ended > issued_at - INTERVAL 7 DAY
+GROUP BY pairs.plant_id, run_id"""
+
 HISTORY_WITH_FORECAST = f"""
 WITH {PLANT_LOAD}, {FORECASTS}
 SELECT plant_id, dt, 'actual' AS source, NULL::BIGINT AS run_id, hourly_pow FROM plant_load

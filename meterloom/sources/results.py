@@ -7,6 +7,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -30,7 +31,7 @@ CSV_OPTIONS = {
 }
 
 # With a null marker that never occurs, an empty field reads as null and "" as the empty label.
-_CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
+_CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "nullValue": uuid4().hex, "mode": "FAILFAST"}
 
 
 class Results:
