@@ -14,6 +14,7 @@ DAY = 24
 WEEK = 168
 LAGS = (1, DAY, WEEK)
 
+# The inputs of the forecaster and of the isolation forests, by the names that saved models use.
 HOUR_FEATURES = ("hour", "hour_sin", "hour_cos")
 FORECAST_FEATURES = (
     *HOUR_FEATURES,

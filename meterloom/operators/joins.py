@@ -8,35 +8,48 @@ from pyspark.sql import functions as F
 from meterloom.columns import Keys
 from meterloom.workspace import checkpoint
 
-BROADCAST_BYTES = 64 << 20
+BROADCAST_SETTING = "spark.meterloom.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
+
 N_SALTS = 64
 
+# The sieve is a bitmap of at most this many 64-bit words, whatever the number of keys.
+_SIEVE_WORDS = 1 << 21
+
 
 def attach(
     rows: DataFrame,
     summary: DataFrame,
     keys: Keys,
     how: Literal["inner", "left"] = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``rows`` with a ``summary`` of numbers and labels that has few rows per key.
 
-    The summary is measured first, so pass it checkpointed. If it fits in ``broadcast_bytes`` it is
-    broadcast, and the large side is never shuffled. Otherwise each key's rows are spread over
+    The summary is measured first, so pass it checkpointed. If it is within ``BROADCAST_SETTING``
+    it is broadcast, and the large side is never shuffled. Otherwise each key's rows are spread over
     ``N_SALTS`` partitions by a hash of their content, which a retried task reproduces.
     """
-    if size_in_bytes(summary) <= broadcast_bytes:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if _size_in_bytes(summary) <= limit:
         return rows.join(F.broadcast(summary), list(keys), how)
+    if how == "inner":
+        rows = sieve(rows, summary, keys)
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(N_SALTS)))
     repeated = summary.withColumn("salt", F.expr(f"explode(sequence(0, {N_SALTS - 1}))"))
     return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """An upper bound on the memory that rows of numbers and labels take."""
-    labels = [f"ifnull(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_size = " + ".join([str(16 * (len(rows.columns) + 1)), *labels])
-    return rows.selectExpr(f"ifnull(sum({row_size}), 0)").first()[0]
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
+    """Without a shuffle of ``rows``, drop most of those whose keys do not occur in ``wanted``.
+
+    A row whose key does occur is always kept. Key columns must have the same types on both sides.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({key_hash}, 6), {_SIEVE_WORDS})").alias("word")
+    bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "word")
+    return probed.where(bit.bitwiseAND(F.col("bits")) != 0).select(rows.columns)
 
 
 def newest_run(rows: DataFrame, keys: Keys) -> DataFrame:
@@ -49,3 +62,11 @@ def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
     """Put two summaries of at most one row each, with different columns, into a single row."""
     stacked = first.unionByName(second, allowMissingColumns=True)
     return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The labels' lengths plus 16 bytes a field, which covers padding and the lookup's overhead."""
+    n_fields = rows.schema.simpleString().count(":")
+    labels = [f"ifnull(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_size = " + ".join([str(16 * (n_fields + 1)), *labels])
+    return rows.selectExpr(f"ifnull(sum({row_size}), 0)").first()[0]

@@ -9,6 +9,7 @@ from meterloom.columns import MACHINE, Keys
 from meterloom.functions.times import hour_number
 from meterloom.operators.series import in_time_order
 
+# By default an hour is flagged if it lies over 2.5 deviations from the mean of the last day.
 WINDOW_ROWS = 24
 THRESHOLD = 2.5
 

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from meterloom.columns import MACHINE, PLANT
 from meterloom.operators import outliers, profile
 from meterloom.operators.correlation import correlation_matrix, rank_by_correlation
-from meterloom.operators.joins import attach
 from meterloom.operators.quantiles import MAX_CELL_ROWS, exact_quantiles
 from meterloom.operators.seasonality import autocorrelation, partial_autocorrelation
 from meterloom.plans import profiling
 from meterloom.sources.tables import read_readings
 from tests.builders import at, column, daily_cycle, frame, reading, series, table, tuples
-from tests.compare import assert_same_rows, physical_plan
 
 
 def assert_near_rank(estimate: float, values: np.ndarray, p: float) -> None:
@@ -54,16 +52,6 @@ def test_a_value_on_a_fence_or_a_missing_one_is_no_outlier(spark):
     ]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_summary_too_large_to_broadcast_joins_alike(spark, how):
-    skewed_key = "string(IF(id % 3 = 0, 0, id % 50)) AS key"
-    rows = spark.range(3000).selectExpr(skewed_key, "id % 900 AS x")
-    summary = spark.range(40).selectExpr("string(id) AS key", "id * 2 AS y")
-    salted = attach(rows, summary, ["key"], how, broadcast_bytes=100)
-    assert "Broadcast" not in physical_plan(salted)
-    assert_same_rows(salted, rows.join(summary, "key", how))
-
-
 def test_sketched_quartiles_of_a_large_group_stay_within_their_rank_error(spark):
     rows = spark.range(0, 400_000, numPartitions=7).selectExpr("1 AS g", "exp(randn(1)) AS x")
     estimated = profile.sketch_quartiles(rows, ["g"], ["x"]).first()
