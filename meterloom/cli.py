@@ -1,6 +1,6 @@
 """The command line: ``python -m meterloom <command>``, or the same file under ``spark-submit``."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
@@ -16,6 +16,7 @@ from meterloom.plans.loading import roll_up_folder, store_by_date
 from meterloom.session import build_session
 from meterloom.sources.readings_csv import open_readings
 from meterloom.sources.results import current_results
+from meterloom.sources.stored_table import unused_folders
 from meterloom.sources.tables import SCHEMAS
 from meterloom.stores.hourly import ForecastTracker, MachineHours, PlantHours
 from meterloom.stores.messages import MessageLog
@@ -108,6 +109,19 @@ def _stream_exports(spark: SparkSession, args: Namespace) -> None:
     follow_exports(spark, args.landing, args.output, args.interval).awaitTermination()
 
 
+def _unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of stored tables that are no longer read and may be expired."""
+    for path in unused_folders(spark, args.output):
+        print(path)
+
+
+def _clock_hour(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    if moment != datetime.combine(moment.date(), time(moment.hour)):
+        raise ArgumentTypeError("must be a full hour without a time zone")
+    return moment
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="meterloom", description="Power meter analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -120,7 +134,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, help="the folder to watch")
     stream.add_argument("--interval", help="such as '1 minute'; default: catch up and end")
 
-    moment = {"type": datetime.fromisoformat, "default": datetime.combine(date.today(), time())}
+    moment = {"type": _clock_hour, "default": datetime.combine(date.today(), time())}
 
     def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
@@ -155,6 +169,7 @@ def _parser() -> ArgumentParser:
     command("track-forecasts", _track_forecasts, stream).add_argument(
         "--forecasts", required=True, help="path or URI of the issued forecasts"
     )
+    command("unused-folders", _unused_folders)
     return parser
 
 

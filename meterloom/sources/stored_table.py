@@ -9,7 +9,7 @@ A table takes one writer at a time and any number of readers.
 import json
 import uuid
 from bisect import bisect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +32,13 @@ class _Commit:
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
 
+    def locations(self, periods: Iterable[str]) -> list[str]:
+        return [
+            f"{folder}/period={period}"
+            for period in periods
+            for folder in self.folders.get(period, [])
+        ]
+
 
 class StoredTable:
     """A table divided by ``period``, a date that follows from each row's own columns.
@@ -45,7 +52,7 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._empty = small_table(spark, [], schema)
-        self._commit = self._newest_commit()
+        self._commit = _newest_commit(self._folder)
 
     @property
     def version(self) -> int:
@@ -76,13 +83,14 @@ class StoredTable:
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The current rows, of all periods or only of the given ones."""
-        paths = self._paths(self.periods if periods is None else periods)
+        locations = self._commit.locations(self.periods if periods is None else periods)
+        paths = [self._folder / location for location in locations]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def replace(self, periods: Sequence[str], rows: DataFrame, position: int | None = None) -> None:
         """Drop what the periods hold and add ``rows``, in one step. Other periods are not read."""
         version = self.version + 1
-        folder = f"batch-{version:08d}-{uuid.uuid4().hex}"
+        folder = f"{_batch_prefix(version)}-{uuid.uuid4().hex}"
         written = self._write(folder, rows)
         kept = {name: held for name, held in self._commit.folders.items() if name not in periods}
         commit = _Commit(
@@ -132,42 +140,45 @@ class StoredTable:
             periods = source.changed_since(self.position)
             self.replace(periods, derive(source.read(periods)), source.version)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of past batches that are no longer read, for a retention job to expire."""
-        in_use = set(self._paths(self.periods))
-        next_batch = f"batch-{self.version + 1:08d}"
-        written = [
-            self._folder / f"{folder}/period={period}"
-            for folder in self._folder.names_in("")
-            if "batch-" < folder < next_batch
-            for period in self._periods_in(folder)
-        ]
-        return [path for path in written if path not in in_use]
-
-    def _paths(self, periods: Sequence[str]) -> list[str]:
-        return [
-            self._folder / f"{folder}/period={period}"
-            for period in periods
-            for folder in self._commit.folders.get(period, [])
-        ]
-
     def _write(self, folder: str, rows: DataFrame) -> list[str]:
         """Write rows to a new folder and return their periods. A large period gets many tasks."""
         divided = rows.select(*self._empty.columns, self.period.alias("period"))
         writer = divided.hint("rebalance", "period").write.partitionBy("period")
         writer.parquet(self._folder / folder)
-        return self._periods_in(folder)
-
-    def _periods_in(self, folder: str) -> list[str]:
-        names = self._folder.names_in(folder)
-        return [name.removeprefix("period=") for name in names if name.startswith("period=")]
-
-    def _newest_commit(self) -> _Commit:
-        # Versions have no gaps, so a few probes find the last one however many there are.
-        version = bisect(_VERSIONS, False, key=lambda n: not self._folder.exists(_commit_file(n)))
-        if not version:
-            return _Commit()
-        return _Commit(**json.loads(self._folder.read_text(_commit_file(version))))
+        return _periods_in(self._folder, folder)
+
+
+def unused_folders(spark: SparkSession, store_dir: str) -> Iterator[str]:
+    """What past batches wrote to a store's tables and no table reads any more.
+
+    This is for a retention job. A batch that is still being written is never listed.
+    """
+    store = Folder(spark, store_dir)
+    for name in store.names_in(""):
+        if not store.exists(f"{name}/{_commit_file(1)}"):
+            continue
+        table = Folder(spark, store / name)
+        commit = _newest_commit(table)
+        in_use = set(commit.locations(commit.folders))
+        for folder in table.names_in(""):
+            if _batch_prefix(0) < folder < _batch_prefix(commit.version + 1):
+                written = {f"{folder}/period={period}" for period in _periods_in(table, folder)}
+                yield from (table / location for location in sorted(written - in_use))
+
+
+def _newest_commit(table: Folder) -> _Commit:
+    # Versions have no gaps, so a few probes find the last one however many there are.
+    version = bisect(_VERSIONS, False, key=lambda number: not table.exists(_commit_file(number)))
+    return _Commit(**json.loads(table.read_text(_commit_file(version)))) if version else _Commit()
+
+
+def _periods_in(table: Folder, folder: str) -> list[str]:
+    names = table.names_in(folder)
+    return [name.removeprefix("period=") for name in names if name.startswith("period=")]
+
+
+def _batch_prefix(version: int) -> str:
+    return f"batch-{version:08d}"
 
 
 def _commit_file(version: int) -> str:

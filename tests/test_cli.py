@@ -21,10 +21,18 @@ def output(tmp_path):
     return f"{tmp_path}/out"
 
 
-def test_refresh_catches_up_to_the_given_arrival_date(spark, landing, output):
+def test_refresh_catches_up_to_the_given_arrival_date(spark, landing, output, capsys):
     for through, load in [("2025-03-03", 10), ("2025-03-04", 20)]:
         main(["refresh", "--data", landing, "--output", output, "--through", through])
         assert tuples(PlantHours(spark, output).read(), "hourly_pow") == [(load,)]
+    main(["unused-folders", "--output", output])
+    assert capsys.readouterr().out.count("batch-00000001") == 2
+
+
+@pytest.mark.parametrize("start", ["2025-05-01T10:30", "2025-05-01T10:00+09:00", "soon"])
+def test_a_forecast_must_start_on_a_clock_hour(start):
+    with pytest.raises(SystemExit):
+        main(["forecast", "--data", "in", "--output", "out", "--start", start])
 
 
 def test_a_reading_stream_fills_the_chosen_table(spark, landing, output):

@@ -14,7 +14,7 @@ from meterloom.operators.rollup import machine_load
 from meterloom.operators.zscore import with_zscores, zscore_alerts
 from meterloom.sources.export_folder import deliver_exports
 from meterloom.sources.filesystem import Folder
-from meterloom.sources.stored_table import StoredTable
+from meterloom.sources.stored_table import StoredTable, unused_folders
 from meterloom.stores.forecasts import CurrentForecasts
 from meterloom.stores.hourly import PlantHours
 from meterloom.stores.messages import CurrentReadings, MessageLog
@@ -64,7 +64,8 @@ def readings(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return partial(StoredTable, spark, str(tmp_path), "dt timestamp_ntz, x int", F.to_date("dt"))
+    schema = "dt timestamp_ntz, x int"
+    return partial(StoredTable, spark, f"{tmp_path}/days", schema, F.to_date("dt"))
 
 
 def days(spark, **values):
@@ -72,7 +73,7 @@ def days(spark, **values):
     return frame(spark, "dt timestamp_ntz, x int", rows)
 
 
-def test_replacing_a_period_leaves_the_files_of_others_alone(spark, open_table):
+def test_replacing_a_period_leaves_the_files_of_others_alone(spark, tmp_path, open_table):
     stored = open_table()
     stored.append(days(spark, mon=1, tue=2))
     monday, snapshot = stored.read(["2025-03-03"]).inputFiles(), stored.read()
@@ -83,7 +84,9 @@ def test_replacing_a_period_leaves_the_files_of_others_alone(spark, open_table):
     assert tuples(snapshot, "x") == [(1,), (2,)]
     assert reopened.read(["2025-03-03"]).inputFiles() == monday
     assert reopened.changed_since(1) == ["2025-03-04"]
-    [unused] = reopened.unused_folders()
+    with stopping_before_commit_of("days"):
+        reopened.append(days(spark, mon=4))
+    [unused] = unused_folders(spark, str(tmp_path))
     assert "batch-00000001" in unused and unused.endswith("2025-03-04")
 
 
@@ -144,6 +147,12 @@ def test_a_stream_resumes_after_a_stop_without_counting_twice(spark, tmp_path, r
     assert tuples(PlantHours(spark, folder).read()) == [(1, at(0), 125, 2), (1, at(999), 1, 1)]
 
 
+def test_a_stream_refuses_a_store_that_something_else_has_filled(spark, tmp_path):
+    (tmp_path / "machine_hours").mkdir()
+    with pytest.raises(ValueError, match="neither empty"):
+        follow_readings(spark, "landing", str(tmp_path), PlantHours(spark, str(tmp_path)))
+
+
 def test_the_export_stream_does_not_load_a_file_again_after_a_stop(spark, tmp_path):
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "store")
     for file_id in (1, 2):
