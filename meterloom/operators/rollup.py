@@ -5,6 +5,8 @@ per machine hour before anything is shuffled, so a meter that sends a third of a
 more afterwards than any other.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def rejected_readings(readings: DataFrame) -> DataFrame:
     return readings.where(~is_usable()).withColumn("reason", reason)
 
 
+def in_hours_before(readings: DataFrame, moment: datetime) -> DataFrame:
+    """The readings of the clock hours that start before a moment, as a filter that a scan takes."""
+    last_hour = moment - datetime.resolution
+    return readings.where(f"local_time <= {last_hour:%Y%m%d%H}5959")
+
+
 def by_machine_hour(readings: DataFrame, **aggregates: Column) -> DataFrame:
     """Aggregate the usable readings per machine and clock hour ``dt``.
 
@@ -73,11 +81,6 @@ def counted_plant_load(machine_series: DataFrame, **aggregates: Column) -> DataF
     return sum_machines(machine_series, n_machines=F.count("hourly_pow"), **aggregates)
 
 
-def plant_load(readings: DataFrame) -> DataFrame:
-    """The plant series, straight from raw readings."""
-    return sum_machines(machine_load(readings))
-
-
 def plant_sensors(readings: DataFrame) -> DataFrame:
     """The plant series with each covariate averaged over the machines' own means."""
     means = {name: stable_mean(name) for name in COVARIATES}

@@ -9,6 +9,7 @@ from meterloom.columns import Keys
 from meterloom.functions.numbers import mean_of_parts, stable_mean, sum_parts
 from meterloom.functions.times import is_weekend
 from meterloom.operators.features import DAY, LAGS
+from meterloom.operators.per_series import spread
 from meterloom.operators.series import in_time_order, whole_series, with_load
 
 # The two-sided 95% quantile of the normal distribution.
@@ -66,10 +67,10 @@ def autocorrelation(series: DataFrame, keys: Keys, max_lag: int = 200) -> DataFr
     earlier = by_lag.rowsBetween(Window.unboundedPreceding, -1)
     variance = (2 * F.expr("sum(acf * acf)").over(earlier) - 1) / F.col("n_hours")
     return (
-        _centred(series, keys)
-        .withColumn("frame", F.reverse(F.collect_list("centred").over(frame)))
-        .selectExpr(*keys, "n_hours", "centred", "posexplode(frame) AS (lag_rows, lagged)")
-        .groupBy(*keys, "n_hours", "lag_rows")
+        _centred(spread(series, keys), keys)
+        .withColumn("frame", F.collect_list("centred").over(frame))
+        .selectExpr("*", "posexplode(frame) AS (position, lagged)")
+        .groupBy(*keys, "n_hours", F.expr("size(frame) - 1 - position AS lag_rows"))
         .agg(F.expr("sum(centred * lagged) AS product"))
         .withColumn("acf", F.try_divide("product", F.first("product").over(by_lag)))
         .withColumn("band", F.coalesce(_CONFIDENCE * F.sqrt(variance), F.lit(0.0)))

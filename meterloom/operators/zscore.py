@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterloom.columns import MACHINE, Keys
 from meterloom.functions.times import hour_number
+from meterloom.operators.per_series import spread
 from meterloom.operators.series import in_time_order
 
 # By default an hour is flagged if it lies over 2.5 deviations from the mean of the last day.
@@ -79,7 +80,8 @@ def sweep_settings(
         for limit in thresholds
     )
     return (
-        machine_series.withColumns(distances)
+        spread(machine_series, MACHINE)
+        .withColumns(distances)
         .groupBy(*MACHINE)
         .agg(F.expr("count(*) AS n_hours"), F.expr(f"array({counts}) AS settings"))
         .select("plant_id", "n_hours", F.inline("settings"))

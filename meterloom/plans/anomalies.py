@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meterloom.columns import MACHINE, PLANT
 from meterloom.operators import detection, zscore
 from meterloom.operators.features import feature_table
+from meterloom.operators.per_series import spread
 from meterloom.operators.rollup import plant_sensors, sum_machines
-from meterloom.operators.series import before
 from meterloom.plans.inputs import FORECAST_START, machine_series, plant_features, plant_series
 from meterloom.sources.reports import MACHINE_ANOMALIES, PLANT_ANOMALIES
 from meterloom.sources.results import publish
@@ -96,8 +96,7 @@ def machine_anomaly_ranking(
     spark: SparkSession, data_dir: str, until: datetime = FORECAST_START
 ) -> DataFrame:
     """Each plant's machines ranked by how often they drew abnormal power before ``until``."""
-    flagged = before(_machine_zscores(spark, data_dir), until).where("zscore_anomaly")
-    return detection.rank_machines(flagged)
+    return detection.rank_machines(_machine_zscores(spark, data_dir, until).where("zscore_anomaly"))
 
 
 def top_machine_timeline(
@@ -107,8 +106,7 @@ def top_machine_timeline(
     until: datetime = FORECAST_START,
 ) -> DataFrame:
     """The hours before ``until`` of each plant's most anomalous machine, or of the named one."""
-    scored = before(_machine_zscores(spark, data_dir), until)
-    return detection.machine_timeline(scored, equipment)
+    return detection.machine_timeline(_machine_zscores(spark, data_dir, until), equipment)
 
 
 def machine_anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +143,10 @@ def machine_consensus_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.rank_machines(machine_detector_consensus(spark, data_dir))
 
 
-def _machine_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zscore.with_zscores(machine_series(spark, data_dir), MACHINE)
+def _machine_zscores(
+    spark: SparkSession, data_dir: str, until: datetime | None = None
+) -> DataFrame:
+    return zscore.with_zscores(spread(machine_series(spark, data_dir, until), MACHINE), MACHINE)
 
 
 def _saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:

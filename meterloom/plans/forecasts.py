@@ -46,7 +46,7 @@ def saved_model_recursive_forecast(
 ) -> DataFrame:
     """Each plant's forecast from ``start`` by its newest stored model, without training."""
     models = _newest_models(spark, data_dir)
-    steps = forecast(plant_features(spark, data_dir), models, PLANT, start, n_hours)
+    steps = forecast(plant_features(spark, data_dir, until=start), models, PLANT, start, n_hours)
     return steps.select("plant_id", "step", "dt", "run_id", "hourly_pow")
 
 

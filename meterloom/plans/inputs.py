@@ -1,4 +1,8 @@
-"""The series and dates that the jobs start from."""
+"""The series and dates that the jobs start from.
+
+Lags and frames only look back, so a job that needs no hours from ``until`` on says so here, and
+the scan skips them.
+"""
 
 from datetime import datetime
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterloom.columns import PLANT
 from meterloom.operators.features import feature_table
 from meterloom.operators.per_series import spread
-from meterloom.operators.rollup import machine_load, plant_load
+from meterloom.operators.rollup import in_hours_before, machine_load, sum_machines
 from meterloom.sources.tables import read_readings
 
 # Unless a job is told otherwise, models are validated on April 2025 and forecast from 1 May.
@@ -15,16 +19,17 @@ HOLDOUT_START = datetime(2025, 4, 1)
 FORECAST_START = datetime(2025, 5, 1)
 
 
-def machine_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_series(spark: SparkSession, data_dir: str, until: datetime | None = None) -> DataFrame:
     """Every machine's hourly load."""
-    return machine_load(read_readings(spark, data_dir))
+    readings = read_readings(spark, data_dir)
+    return machine_load(in_hours_before(readings, until) if until else readings)
 
 
-def plant_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_series(spark: SparkSession, data_dir: str, until: datetime | None = None) -> DataFrame:
     """Every plant's hourly load."""
-    return plant_load(read_readings(spark, data_dir))
+    return sum_machines(machine_series(spark, data_dir, until))
 
 
-def plant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_features(spark: SparkSession, data_dir: str, until: datetime | None = None) -> DataFrame:
     """Every plant's feature rows, partitioned for the model steps that follow."""
-    return feature_table(spread(plant_series(spark, data_dir), PLANT), PLANT)
+    return feature_table(spread(plant_series(spark, data_dir, until), PLANT), PLANT)

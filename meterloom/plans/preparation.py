@@ -66,8 +66,7 @@ def forecast_start_features(
     spark: SparkSession, data_dir: str, start: datetime = FORECAST_START
 ) -> DataFrame:
     """What each plant's model will be given for the first forecast hour."""
-    history = series.before(plant_features(spark, data_dir), start)
-    return features.start_features(history, PLANT, start)
+    return features.start_features(plant_features(spark, data_dir, until=start), PLANT, start)
 
 
 def train_holdout_split(

@@ -45,8 +45,8 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode=mode)
     return printed.getvalue()

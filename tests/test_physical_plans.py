@@ -29,15 +29,25 @@ from tests.compare import physical_plan
     ],
 )
 def test_series_jobs_read_four_columns_once_and_stay_in_the_jvm(spark, sample_dir, job, n_shuffles):
-    plan = physical_plan(job(spark, sample_dir))
+    result = job(spark, sample_dir)
+    plan = physical_plan(result)
+    [pushed] = re.findall("PushedFilters: (.*)", physical_plan(result, "formatted"))
     [scanned] = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", scanned) == ["plant_id", "equipment", "local_time", "active_power"]
-    assert "PushedFilters: [IsNotNull(equipment)" in plan
+    assert "IsNotNull(equipment)" in pushed and "GreaterThanOrEqual(local_time" in pushed
     assert plan.count("Exchange") == n_shuffles
     assert "HashAggregate" in plan.rpartition("Exchange")[2]
     assert not re.search("Python|Arrow|SinglePartition|Join", plan)
 
 
+@pytest.mark.parametrize(
+    "job", [anomalies.machine_anomaly_ranking, preparation.forecast_start_features]
+)
+def test_a_cut_in_time_reaches_the_scan(spark, sample_dir, job):
+    plan = physical_plan(job(spark, sample_dir), "formatted")
+    assert "LessThanOrEqual(local_time,20250430235959)" in plan
+
+
 def test_forest_features_and_fitting_share_one_shuffle(spark, sample_dir):
     plan = physical_plan(anomalies.machine_detector_counts(spark, sample_dir))
     assert (plan.count("Exchange"), plan.count("REPARTITION_BY_NUM")) == (3, 1)

@@ -18,9 +18,9 @@ def test_plant_load_is_a_sum_of_machine_means(spark):
         reading(at(0.5), 100.0, equipment="Kiln"),
         *(reading(at(1), power) for power in (None, nan, inf)),
     ]
-    rows = table(spark, "readings", readings)
-    assert column(rollup.machine_load(rows), "hourly_pow", ["dt", "equipment"]) == [100, 15, None]
-    assert tuples(rollup.plant_load(rows)) == [(1, at(0), 115), (1, at(1), 0)]
+    machines = rollup.machine_load(table(spark, "readings", readings))
+    assert column(machines, "hourly_pow", ["dt", "equipment"]) == [100, 15, None]
+    assert tuples(rollup.sum_machines(machines)) == [(1, at(0), 115), (1, at(1), 0)]
 
 
 def test_every_reading_is_either_rolled_up_or_rejected(spark):
@@ -30,6 +30,12 @@ def test_every_reading_is_either_rolled_up_or_rejected(spark):
     assert tuples(rollup.rejected_readings(rows), "reason") == [("bad_time",), ("no_equipment",)]
 
 
+@pytest.mark.parametrize("moment, n_kept", [(0, 0), (0.25, 2), (1, 2), (1.001, 3)])
+def test_a_cut_in_time_keeps_whole_hours(spark, moment, n_kept):
+    rows = table(spark, "readings", [reading(at(hour), 1.0) for hour in (0, 3599 / 3600, 1)])
+    assert rollup.in_hours_before(rows, at(moment)).count() == n_kept
+
+
 def test_features_of_a_ramp(spark):
     rows = sorted(feature_table(series(spark, range(200), range(168)), PLANT).collect())
     assert len(rows) == 32
