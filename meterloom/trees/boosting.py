@@ -32,13 +32,19 @@ class BoostingSettings:
     colsample_bytree: float = 1.0
 
 
-class Tree(NamedTuple):
-    """Per level the feature, last left bin and gain of each leaf so far, then the leaves' values.
+class Level(NamedTuple):
+    """What becomes of each leaf so far: it is split in two or carried over to the next level."""
 
-    A leaf with a gain is split in two for the next level, and any other is carried over.
-    """
+    splits: np.ndarray
+    feature: np.ndarray
+    last_left_bin: np.ndarray
+    gain: np.ndarray
+
+
+class Tree(NamedTuple):
+    """A tree's levels from the root down, and the values of its leaves from left to right."""
 
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    levels: list[Level]
     leaf_values: np.ndarray
 
 
@@ -82,14 +88,14 @@ class Booster:
             feature,
             self._cuts[feature, last_left_bin],
             left_node,
-            missing_left=(gain > 0) & (self._median_bins[feature] <= last_left_bin),
+            missing_left=(left_node != NO_NODE) & (self._median_bins[feature] <= last_left_bin),
             gain=gain,
             leaf_value=leaf_value,
         )
 
     def _grow(
         self, features: np.ndarray, residual: np.ndarray, in_sample: np.ndarray
-    ) -> tuple[list, np.ndarray]:
+    ) -> tuple[list[Level], np.ndarray]:
         """The levels of one tree, and the leaf that each row ends in."""
         bins, n_train, n_rows = self._bins[features], len(residual), self._bins.shape[1]
         width, max_leaves = len(features) * _BINS, max(2, self._settings.num_leaves)
@@ -109,7 +115,7 @@ class Booster:
                 gain[(-gain).argsort(kind="stable")[max_leaves - n_leaves :]] = 0
             splits = gain > 0
             column, last_left_bin = np.divmod(np.where(splits, slot, _BINS - 1), _BINS)
-            levels.append((features[column], last_left_bin, gain * scale**2))
+            levels.append(Level(splits, features[column], last_left_bin, gain * scale**2))
 
             goes_right = bins.take((column * n_rows)[leaf] + every_row) > last_left_bin[leaf]
             ends = (1 + splits).cumsum()
@@ -120,7 +126,8 @@ class Booster:
 def _bin(column: np.ndarray, n_train: int) -> tuple[np.ndarray, int, np.ndarray]:
     """Cuts that fill the bins equally with training rows, the median's bin, and each row's bin."""
     ordered = np.sort(column[:n_train][~np.isnan(column[:n_train])])
-    gaps = np.flatnonzero(np.diff(ordered) > 1e-12 * np.abs(ordered).max(initial=0))
+    # Values that differ only by rounding, like the sines of 01:00 and 11:00, stay together.
+    gaps = np.flatnonzero(np.diff(ordered) > 1e-12 * (1 + np.abs(ordered[1:])))
     if len(gaps) >= _BINS:
         ranks = np.arange(1, _BINS) * len(ordered) // _BINS
         gaps = np.unique(gaps[np.searchsorted(gaps, ranks).clip(max=len(gaps) - 1)])
@@ -136,6 +143,7 @@ def _best_cuts(histograms: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.nd
     left_rows = np.rint(running)
     n_rows = left_rows[:, -1:]
     balance = left_rows * (n_rows - left_rows)
+    # The product of the two sides' sizes is too small exactly when one side is.
     np.putmask(balance, balance < min_rows * np.maximum(n_rows - min_rows, min_rows), np.inf)
     gain = np.square(running - left_rows * (running[:, -1:] / n_rows)) / balance
     slot = gain.argmax(axis=1)
@@ -148,12 +156,12 @@ def _number_nodes(tree: Tree) -> tuple[np.ndarray, ...]:
     feature, last_left_bin = np.zeros((2, size), dtype=np.intp)
     left_node, gain, leaf_value = np.full(size, NO_NODE), np.zeros(size), np.zeros(size)
     leaves = np.zeros(1, dtype=np.intp)
-    for level in tree.levels:
-        feature[leaves], last_left_bin[leaves], gain[leaves] = level
-        splits = gain[leaves] > 0
-        left_node[leaves[splits]] = 2 * len(leaves) - 1 + 2 * np.arange(splits.sum())
-        successors = np.where(splits[:, None], left_node[leaves, None] + [0, 1], NO_NODE)
-        successors[~splits, 0] = leaves[~splits]
-        leaves = successors[successors != NO_NODE]
+    for splits, *attributes in tree.levels:
+        parents, n_nodes = leaves[splits], 2 * len(leaves) - 1
+        feature[parents], last_left_bin[parents], gain[parents] = (a[splits] for a in attributes)
+        children = n_nodes + np.arange(2 * len(parents))
+        left_node[parents] = children[::2]
+        leaves = leaves.repeat(1 + splits)
+        leaves[splits.repeat(1 + splits)] = children
     leaf_value[leaves] = tree.leaf_values
     return feature, last_left_bin, left_node, gain, leaf_value
