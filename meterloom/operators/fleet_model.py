@@ -22,7 +22,7 @@ _SCALE = "(abs(rolling_mean_168) + rolling_std_24 + 1)"
 
 
 def fit_fleet_model(
-    features: DataFrame, n_trees: int = 40, step_size: float = 0.1, seed: int = 42
+    features: DataFrame, n_trees: int = 20, step_size: float = 0.2, seed: int = 42
 ) -> PipelineModel:
     """Fit on the rows of ``feature_table``. The model's ``transform`` adds ``prediction`` in kW."""
     inputs = {f"relative_{name}": _relative(name) for name in _LEVELS}

@@ -21,9 +21,14 @@ def is_usable() -> Column:
 
 
 def rejected_readings(readings: DataFrame) -> DataFrame:
-    """The readings that no rollup can place, each with its ``reason``."""
-    reason = F.expr("IF(equipment IS NULL, 'no_equipment', 'bad_time')")
-    return readings.where(~is_usable()).withColumn("reason", reason)
+    """The readings that no rollup can place, each with its ``reason``.
+
+    The other measures are left in the source. Taking them along would mean reading every column of
+    every row for the sake of a few.
+    """
+    reason = "IF(equipment IS NULL, 'no_equipment', 'bad_time') AS reason"
+    rejected = readings.where(~is_usable())
+    return rejected.selectExpr("reading_id", *MACHINE, "local_time", "active_power", reason)
 
 
 def in_hours_before(readings: DataFrame, moment: datetime) -> DataFrame:

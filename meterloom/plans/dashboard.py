@@ -51,21 +51,27 @@ class Dashboard:
         )
 
     def forecast_curve(self) -> DataFrame:
+        """Each plant's forecast load by hour."""
         return self._report.select("plant_id", "dt", "hourly_pow")
 
     def zscore_alerts(self) -> DataFrame:
+        """The plant hours that the z-score flags, as surges and drops."""
         return zscore_alerts(self._plants, PLANT)
 
     def forest_alerts(self) -> DataFrame:
+        """The plant hours that the forest flags, as surges and drops."""
         return detection.forest_alerts(self._plants, PLANT)
 
     def direction_matrix(self) -> DataFrame:
+        """Each plant's surges and drops, counted by detector."""
         return detection.direction_matrix(self._plants, PLANT)
 
     def machine_ranking(self) -> DataFrame:
+        """Each plant's machines by their number of z-score alerts."""
         return detection.rank_machines(self._machines.where("zscore_anomaly"))
 
     def machine_timeline(self) -> DataFrame:
+        """The chosen machine's hours with their flags."""
         return detection.machine_timeline(self._machines, self._equipment)
 
 
