@@ -35,6 +35,15 @@ def test_a_forecast_must_start_on_a_clock_hour(start):
         main(["forecast", "--data", "in", "--output", "out", "--start", start])
 
 
+@pytest.mark.parametrize(
+    "command, result", [("explore", "machine_statistics"), ("store-by-date", "readings")]
+)
+def test_a_csv_with_only_the_required_columns_is_enough(spark, tmp_path, output, command, result):
+    (tmp_path / "meter.csv").write_text(f"{HEADER}\nkiln,20250303000000,12.5\n")
+    main([command, "--data", f"{tmp_path}/meter.csv", "--output", output])
+    assert tuples(spark.read.parquet(f"{output}/current/{result}"), "equipment") == [("kiln",)]
+
+
 def test_a_reading_stream_fills_the_chosen_table(spark, landing, output):
     main(["stream-readings", "plant-hours", "--landing", landing, "--output", output])
     assert tuples(PlantHours(spark, output).read(), "hourly_pow") == [(20,)]
