@@ -68,5 +68,15 @@ class Folder:
             self._system.delete(self._locate(name), True)
             raise
 
+    @contextmanager
+    def scratch(self, purpose: str) -> Iterator[str]:
+        """Make a new subfolder, yield its path, and remove it when the block ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self.create(name)
+        try:
+            yield self / name
+        finally:
+            self._system.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
