@@ -131,8 +131,10 @@ class _Examples:
 
     def _placeholder(self):
         name = self._phrase("_", self._random.randint(6, 14))
-        values = [self._random.choice(_PLACEHOLDERS), f"your_{name}_here", f"${{{name.upper()}}}"]
-        values += [f"settings.{name}", f"get_{name}()", name]
+        values = [self._random.choice(_PLACEHOLDERS), f"your_{name}_here", f"settings.{name}", name]
+        # A variable's name need not be in any dictionary.
+        variable = self._random.choice([name, self._string(string.ascii_lowercase + "_", len(name))])
+        values += [f"${{{variable.upper()}}}", f"{{{{{variable}}}}}", f"get_{variable}()"]
         return self._random.choice(values), _NAMED, _SETTINGS_PATHS + _SAMPLE_PATHS
 
     def _string(self, alphabet: str, length: int) -> str:
