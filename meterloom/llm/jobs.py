@@ -78,9 +78,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words each document loses to earlier ones in runs of 50, and a digest of the rest."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     spaced = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return SubstringDedup().remove_repeats(documents).select(
-        "doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"), "repeats"
-    )
+    cut = SubstringDedup().remove_repeats(documents)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

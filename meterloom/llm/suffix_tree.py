@@ -6,6 +6,7 @@ and neighbouring windows mostly share theirs, so a tree of the suffixes at ancho
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,8 @@ def first_holders(windows: Windows, doc_ids: np.ndarray) -> np.ndarray:
     holders = doc_ids[windows.texts]
     depths = (windows.starts + length - windows.anchors).astype(np.min_scalar_type(length))
     by_depth = np.argsort(depths, kind="stable")
-    for members in np.split(by_depth, run_bounds(depths[by_depth])[1:-1]):
+    for first, last in pairwise(run_bounds(depths[by_depth])):
+        members = by_depth[first:last]
         depth, suffixes = int(depths[members[0]]), suffix_of[members]
         repeats = forward.nodes(suffixes, depth) << 32 | backward.nodes(suffixes, length - depth)
         order = np.argsort(repeats)
