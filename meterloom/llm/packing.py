@@ -1,6 +1,5 @@
 """Packing tokenised documents into as few training sequences as possible."""
 
-from array import array
 from collections.abc import Iterator
 from itertools import batched
 
@@ -22,7 +21,11 @@ SEQUENCE_TOKENS = 4096
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLOTS = "length long, first long, n_slots long, each long, sequence_id long, offset long"
 
-_FRAGMENTS_PER_CALL = 2048
+_FRAGMENTS_PER_CALL = 256
+_MARK = "!"
+
+# A text with every kind of place at which ``split_fragments`` cuts.
+_PROBE = "Of it's, a 1 b.c:d;e! f?) g\nh.\nI  j \n"
 
 
 def tokenize_pieces(
@@ -35,12 +38,10 @@ def tokenize_pieces(
     its own, even if its id is null or repeated, and other columns are ignored. The tokenizer must
     split at spaces before it merges, as byte-level and word-level ones do.
     """
-    encoder = _Encoder(tokenizer_file)
-    memo = per_worker(documents, Memo(encoder.encode_each))
+    encoder = per_worker(documents, _Encoder(tokenizer_file))
 
     def cut(chunk: pa.RecordBatch) -> Columns:
-        fragments = split_fragments(chunk["text"])
-        ids, bounds = spell_out(fragments, memo().look_up(fragments.vocabulary))
+        ids, bounds = encoder().encode(chunk["text"])
         ids, n_ids = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
         n_pieces = -(-n_ids // capacity)
         rows, pieces = owners(bounds_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
@@ -101,18 +102,59 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 
 class _Encoder:
+    """Gives the ids of the ``tokenizers`` library, asking it once for each distinct fragment."""
+
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        whole, *fragments = self.encode_each(["of the, 1", "of", " the,", " 1"])
-        if self._tokenizer.pre_tokenizer is None or whole != b"".join(fragments):
+        if not self._splits_at_cuts(finely=False):
             raise ValueError("The tokenizer must split at spaces before it merges")
+        self._finely = self._splits_at_cuts(finely=True)
+        self._mark_ids = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self._memo = Memo(self._encode_each)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        fragments = split_fragments(texts, self._finely)
+        return spell_out(fragments, self._memo.look_up(fragments.vocabulary))
 
-    def encode_each(self, fragments: list[str]) -> Iterator[bytes]:
+    def _encode_each(self, fragments: list[str]) -> Iterator[bytes]:
         for some in batched(fragments, _FRAGMENTS_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+            words = [part for part in some if self._finely and part[0] == " " and part[1:].isalpha()]
+            known = dict(zip(words, self._encode_as_one_text(words)))
+            others = [part for part in some if part not in known]
+            known.update(zip(others, self._encode_separately(others)))
+            yield from map(known.get, some)
+
+    def _encode_as_one_text(self, words: list[str]) -> list[bytes]:
+        """The library's fastest way, with a mark after each word. Empty if the marks get lost."""
+        text = _MARK.join([*words, ""])
+        [found] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(found.ids, np.int32)
+        ends = np.flatnonzero(np.isin(ids, self._mark_ids))
+        return _slices(ids, np.append(0, ends + 1), ends) if len(ends) == len(words) else []
+
+    def _encode_separately(self, parts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(found.word_ids, np.arange(len(parts) + 1))
+        return _slices(np.array(found.ids, np.int32), bounds, bounds[1:])
+
+    def _splits_at_cuts(self, finely: bool) -> bool:
+        """Whether cuts part no word that the tokenizer would merge in, and no added token."""
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+        text = _PROBE + " ".join(token.content for token in added.values())
+        fragments = split_fragments(pa.array([text]), finely)
+        parts = fragments.vocabulary.take(fragments.codes).cast(pa.string()).to_pylist()
+        whole, *separately = self._encode_separately([text, *parts])
+        if splitter is None or whole != b"".join(separately):
+            return False
+        words = [span for _, span in splitter.pre_tokenize_str(_PROBE)]
+        return not any(start < cut < end for start, end in words for cut in fragments.starts)
+
+
+def _slices(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    packed, size = ids.tobytes(), ids.itemsize
+    return [packed[size * start : size * end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
 def _slots(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from meterloom.llm.arrays import as_binaries, bounds_of, bytes_of, ranges
+from meterloom.llm.arrays import as_binaries, bounds_of, bytes_of, owners, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -16,10 +16,21 @@ WHITE_SPACE = b" \t\n\v\f\r"
 _WORD_KINDS = bytes(byte not in WHITE_SPACE for byte in range(256))
 _TERM_KINDS = bytes(kind + (chr(byte) in string.punctuation) for byte, kind in enumerate(_WORD_KINDS))
 
-# U+3000 is the last white space character of Unicode.
-_MAY_END_WHITE_SPACE = np.isin(
-    np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
-)
+
+def _byte_pairs(characters: Iterable[str], at_start: bool = False) -> np.ndarray:
+    """A table of the pairs of bytes that end, or start, with one of these characters."""
+    table = np.zeros((256, 256), bool)
+    for encoded in map(str.encode, characters):
+        padded = (*encoded, slice(None))[:2] if at_start else (slice(None), *encoded)[-2:]
+        table[padded] = True
+    return table.T.ravel()
+
+
+# U+3000 is the last white space character. Below U+0800, two bytes identify a character.
+_MAY_END_WHITE_SPACE = _byte_pairs(filter(str.isspace, map(chr, range(0x3001))))
+_ENDS_LETTER = _byte_pairs(filter(str.isalpha, map(chr, range(0x800))))
+_STARTS_LETTER = _byte_pairs(filter(str.isalpha, map(chr, range(0x800))), at_start=True)
+_ENDS_CLAUSE = np.isin(np.arange(256), list(b"!,.:;?"))
 
 # The golden ratio in 64 bits, and the two multipliers of the SplitMix64 finaliser.
 _BASE = 0x9E3779B97F4A7C15
@@ -69,7 +80,10 @@ class SpanHasher:
 
 
 class Memo:
-    """Remembers what ``compute`` makes of distinct tokens, and starts afresh when it is full."""
+    """Remembers what ``compute`` makes of distinct tokens, up to ``capacity`` of them.
+
+    When it is full it forgets the newest quarter, since the commonest tokens are met first.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int = 500_000):
         self._compute = compute
@@ -78,7 +92,8 @@ class Memo:
 
     def look_up(self, vocabulary: pa.Array) -> list:
         if len(self._known) > self._capacity:
-            self._known.clear()
+            for _ in range(len(self._known) - 3 * self._capacity // 4):
+                self._known.popitem()
         tokens = vocabulary.to_numpy(zero_copy_only=False).tolist()
         results = list(map(self._known.get, tokens))
         new = [place for place, result in enumerate(results) if result is None]
@@ -97,20 +112,39 @@ def split_terms(texts: pa.Array) -> Tokens:
     return _split_by_kind(texts, _TERM_KINDS)
 
 
-def split_fragments(texts: pa.Array) -> Tokens:
+def split_fragments(texts: pa.Array, finely: bool = False) -> Tokens:
     """Cut before spaces that do not follow white space, and lose no byte.
 
     Subword tokenizers do not merge across such a cut, so they can take each fragment on its own.
+    Most also allow cutting ``finely``, which halves the distinct fragments: between a letter and
+    the mark that ends its clause, and around a single line break before a letter.
     """
     data, bounds = bytes_of(texts)
-    spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
+    places = np.flatnonzero(data[1:] <= ord("?")) + 1
+    # The two bytes before each place, as one little-endian number.
+    pairs = np.ndarray(len(data) + 3, "<u2", np.pad(data, 2), strides=1)
+    before, here = pairs[places], data[places]
+    follows_text = ~_MAY_END_WHITE_SPACE[before]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~_MAY_END_WHITE_SPACE[data[spaces - 1]]]] = True
+    is_cut[places] = follows_text & (here == ord(" "))
+    if finely:
+        is_cut[places[_ENDS_CLAUSE[here] & _ENDS_LETTER[before]]] = True
+        breaks = places[follows_text & (here == ord("\n"))]
+        breaks = breaks[_STARTS_LETTER[pairs[breaks + 3]]]
+        is_cut[breaks] = is_cut[breaks + 1] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return _encode(as_binaries(data, cuts), cuts[:-1], bounds)
 
 
+def parts_any(strings: Iterable[str], finely: bool) -> bool:
+    """Whether ``split_fragments`` may cut inside one of these strings, wherever it stands."""
+    padded = pa.array([f"a{text}a" for text in strings], pa.string())
+    fragments, bounds = split_fragments(padded, finely), bytes_of(padded)[1]
+    rows = owners(fragments.bounds)
+    return any((fragments.starts > bounds[rows] + 1) & (fragments.starts < bounds[rows + 1] - 1))
+
+
 def spell_out(fragments: Tokens, packed_ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All texts' ids and their bounds, given the 32-bit ids of each vocabulary entry as bytes."""
     ids = np.frombuffer(b"".join(packed_ids), np.int32)

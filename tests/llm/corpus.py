@@ -28,6 +28,7 @@ ODD_TEXTS = [
     "Größe ÉCOLE İstanbul ΟΔΟΣ привет мир 한국어 日本語の文 😀😀 é ́mark",
     "it's   we'll I'M 'tis 12345 3.14 a--b ((x)) $#* <b> | &%",
     "<|endoftext|> a <|endoftext|><|endoftext|>b\n <|endoftext|> <|startoftext|> <s> </s> <0x41>",
+    "Yes.No,maybe;so:what?!really...\nNext\n\nlast.'s a.\u0301\nb\n",
     "line\nline\nline\r\n \n \nline",
     "a" * 700 + " " * 70 + "=" * 300,
 ]

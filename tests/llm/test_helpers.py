@@ -28,7 +28,7 @@ def spelled(tokens):
 def test_words_and_fragments_of_a_sliced_array(texts):
     array = pa.array(["before", *texts], pa.string())[1:]
     assert spelled(split_words(array)) == list(map(brute_force.words_of, texts))
-    assert list(map("".join, spelled(split_fragments(array)))) == texts
+    assert list(map("".join, spelled(split_fragments(array, finely=True)))) == texts
 
 
 def test_a_span_hash_depends_on_content_and_order_but_not_on_place():
@@ -36,12 +36,12 @@ def test_a_span_hash_depends_on_content_and_order_but_not_on_place():
     assert hashes[0] == hashes[3] and len(set(hashes)) == 4
 
 
-def test_a_memo_computes_once_until_it_is_full():
+def test_a_memo_computes_once_and_keeps_its_oldest_entries():
     asked = []
     memo = Memo(lambda tokens: asked.extend(tokens) or map(len, tokens), capacity=2)
-    for tokens in ([b"a", b"bb"], [b"bb", b"ccc"], [b"a"]):
+    for tokens in ([b"a", b"bb"], [b"bb", b"ccc"], [b"a", b"ccc"]):
         assert memo.look_up(pa.array(tokens)) == list(map(len, tokens))
-    assert asked == ["a", "bb", "ccc", "a"]
+    assert asked == ["a", "bb", "ccc", "ccc"]
 
 
 def test_a_step_runs_once_and_sees_valid_text(spark):
