@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from meterloom.llm.arrays import bounds_of
 from meterloom.llm.batches import Columns, per_worker, with_text_columns
-from meterloom.llm.tokens import Memo, split_fragments
+from meterloom.llm.tokens import Memo, parts_any, split_fragments
 
 Ranks = dict[tuple[str, str], int]
 
@@ -30,7 +30,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     memo = per_worker(documents, Memo(counter.count_each))
 
     def count(texts: pa.Array) -> Columns:
-        fragments = split_fragments(texts)
+        fragments = split_fragments(texts, finely=True)
         counts = np.array(memo().look_up(fragments.vocabulary), np.int64)[fragments.codes]
         n_tokens = np.diff(bounds_of(counts)[fragments.bounds])
         return {"n_bytes": pc.binary_length(texts), "n_tokens": n_tokens}
@@ -95,15 +95,14 @@ def count_merges(initial: str, ranks: Ranks) -> int:
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    added = definition["added_tokens"]
     unusual = [
         model["type"] != "BPE" or any(map(model.get, model_options)),
         definition["normalizer"],
         splitter.get("type") != "ByteLevel",
         splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
-        *(
-            " " in token["content"] or token["single_word"] or token["lstrip"] or token["rstrip"]
-            for token in definition["added_tokens"]
-        ),
+        any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added),
+        parts_any((token["content"] for token in added), finely=True),
     ]
     if any(unusual):
         raise ValueError("Only a plain byte-level BPE tokenizer can be counted")
