@@ -26,21 +26,57 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str] = MEASURES) -> D
     """
     names = list(measures)
     moments = rows.select(*names).mapInArrow(lambda part: _task_moments(part, names), _MOMENTS)
-    pair = Window.partitionBy("measure_a", "measure_b")
+    unseen = [{"measure_a": a, "measure_b": b, "n": 0} for a in names for b in names]
+    moments = moments.unionByName(small_table(rows.sparkSession, unseen, _MOMENTS))
+    return _pool(moments, ["measure_a", "measure_b"])
+
+
+def rank_by_correlation(
+    rows: DataFrame, keys: Keys, target: str = "active_power", measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Per group, every measure with its signed correlation to ``target``, highest first."""
+    return rank_moments(rows.groupBy(*keys).agg(moments_with(target, measures)), keys)
+
+
+def moments_with(target: str, measures: Sequence[str] = MEASURES) -> Column:
+    """An aggregate for ``rank_moments``: each measure's moments on the rows it shares with one."""
+
+    def moments(measure: str) -> Column:
+        both = finite(measure).isNotNull() & finite(target).isNotNull()
+        a, b = (F.when(both, F.col(name).cast("double")) for name in (measure, target))
+        n = F.count(a)
+        return F.struct(
+            *(F.lit(measure), F.lit(target), n, F.avg(a), F.avg(b)),
+            *(n * F.var_pop(a), n * F.var_pop(b), n * F.covar_pop(a, b)),
+            *(F.min(a), F.max(a), F.min(b), F.max(b)),
+        ).cast(f"struct<{_MOMENTS}>")
+
+    return F.array(*map(moments, measures)).alias("moments")
+
+
+def rank_moments(parts: DataFrame, keys: Keys) -> DataFrame:
+    """``rank_by_correlation`` from the ``moments_with`` of each group, or of parts of it."""
+    moments = parts.select(*keys, F.inline("moments")).withColumnRenamed("measure_a", "measure")
+    correlations = _pool(moments.repartition(*keys), [*keys, "measure"])
+    return with_place(correlations, keys, by=F.round("correlation", 9), ties="measure")
+
+
+def _pool(moments: DataFrame, keys: Keys) -> DataFrame:
+    group = Window.partitionBy(*keys)
 
     def offset(mean: str) -> Column:
-        return F.col(mean) - F.expr(f"sum(n * {mean})").over(pair) / F.sum("n").over(pair)
+        pooled = F.try_divide(F.expr(f"sum(n * {mean})").over(group), F.sum("n").over(group))
+        return F.col(mean) - pooled
 
-    # A pooled moment is the tasks' own moments plus what their differing means contribute.
+    # A pooled moment is the parts' own moments plus what their differing means contribute.
     pearson = """try_divide(
         sum(ab + n * offset_a * offset_b),
         sqrt(sum(aa + n * offset_a * offset_a) * sum(bb + n * offset_b * offset_b)))"""
+    # Pooled moments of a constant are not always exactly zero, so the extremes decide that.
     both_vary = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
-    unseen = [{"measure_a": a, "measure_b": b, "n": 0} for a in names for b in names]
     return (
         moments.withColumns({"offset_a": offset("mean_a"), "offset_b": offset("mean_b")})
-        .unionByName(small_table(rows.sparkSession, unseen, _MOMENTS), allowMissingColumns=True)
-        .groupBy("measure_a", "measure_b")
+        .groupBy(*keys)
         .agg(
             F.expr("sum(n) AS n_pairs"),
             F.expr(f"IF({both_vary}, {pearson}, NULL) AS correlation"),
@@ -48,28 +84,6 @@ def correlation_matrix(rows: DataFrame, measures: Sequence[str] = MEASURES) -> D
     )
 
 
-def rank_by_correlation(
-    rows: DataFrame, keys: Keys, target: str = "active_power", measures: Sequence[str] = MEASURES
-) -> DataFrame:
-    """Per group, every measure with its signed correlation to ``target``, highest first."""
-    # Spark's own corr raises an error on a constant column when ANSI mode is on.
-    pearson = "try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x) * regr_syy(y, x)))"
-    # Pooled moments of a constant are not always exactly zero, so the extremes decide that.
-    x, y = "IF(y IS NULL, NULL, x)", "IF(x IS NULL, NULL, y)"
-    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    correlations = (
-        rows.select(*keys, finite(target).alias("y"), F.array(*map(finite, measures)).alias("xs"))
-        .selectExpr(*keys, "y", "posexplode(xs) AS (measure, x)")
-        .groupBy(*keys, "measure")
-        .agg(
-            F.expr("count(x, y) AS n_pairs"),
-            F.expr(f"IF({both_vary}, {pearson}, NULL) AS correlation"),
-        )
-        .withColumn("measure", F.get(F.lit(list(measures)), "measure"))
-    )
-    return with_place(correlations, keys, by=F.round("correlation", 9), ties="measure")
-
-
 def _task_moments(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     """In every matrix here, entry (a, b) describes measure a on the rows that also have b."""
     size = len(names)

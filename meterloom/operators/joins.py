@@ -29,14 +29,21 @@ def attach(
     it is broadcast, and the large side is never shuffled. Otherwise each key's rows are spread over
     ``N_SALTS`` partitions by a hash of their content, which a retried task reproduces.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(summary) <= limit:
+    if _fits_broadcast(summary):
         return rows.join(F.broadcast(summary), list(keys), how)
-    if how == "inner":
-        rows = sieve(rows, summary, keys)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(N_SALTS)))
-    repeated = summary.withColumn("salt", F.expr(f"explode(sequence(0, {N_SALTS - 1}))"))
-    return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return _join_salted(sieve(rows, summary, keys) if how == "inner" else rows, summary, keys, how)
+
+
+def attach_to_tally(values: DataFrame, summary: DataFrame, keys: Keys) -> DataFrame:
+    """Like an inner ``attach``, for rows that are only counted: each stands for ``n_alike`` rows.
+
+    Equal rows, such as a stuck meter's, would share one salt. So if there has to be a shuffle,
+    each task first reduces them to one.
+    """
+    if _fits_broadcast(summary):
+        return values.join(F.broadcast(summary), list(keys)).withColumn("n_alike", F.lit(1))
+    tally = sieve(values, summary, keys).groupBy(values.columns).agg(F.expr("count(*) AS n_alike"))
+    return _join_salted(tally, summary, keys, "inner")
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
@@ -52,6 +59,11 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     return probed.where(bit.bitwiseAND(F.col("bits")) != 0).select(rows.columns)
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose keys, the columns of ``wanted``, occur there. Few others are shuffled."""
+    return sieve(rows, wanted, wanted.columns).join(wanted, wanted.columns, "left_semi")
+
+
 def newest_run(rows: DataFrame, keys: Keys) -> DataFrame:
     """The rows of each key's highest ``run_id``."""
     newest = rows.groupBy(*keys).agg(F.max("run_id").alias("run_id"))
@@ -64,6 +76,17 @@ def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
     return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
 
 
+def _join_salted(rows: DataFrame, summary: DataFrame, keys: Keys, how: str) -> DataFrame:
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(N_SALTS)))
+    repeated = summary.withColumn("salt", F.expr(f"explode(sequence(0, {N_SALTS - 1}))"))
+    return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def _fits_broadcast(summary: DataFrame) -> bool:
+    limit = summary.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return _size_in_bytes(summary) <= int(limit)
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """The labels' lengths plus 16 bytes a field, which covers padding and the lookup's overhead."""
     n_fields = rows.schema.simpleString().count(":")

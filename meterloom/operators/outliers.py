@@ -1,57 +1,100 @@
 """Rule-based checks on raw readings: far-out power, and power drawn while idle."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.columns import MACHINE
 from meterloom.functions.numbers import count_finite, finite
 from meterloom.functions.times import unpack_time
-from meterloom.operators.joins import attach
-from meterloom.operators.quantiles import estimate, exact_quantiles, sketch
+from meterloom.operators.joins import attach, attach_to_tally
+from meterloom.operators.quantiles import (
+    count_on_grid,
+    estimate,
+    exact_quantiles,
+    grid_cell,
+    sketch,
+)
 from meterloom.workspace import checkpoint
 
 FENCE_IQRS = 3.0
 
 _OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
+_LIMITS = ("lower_fence", "upper_fence")
+_CROSSES_A_FENCE = "low < lower_fence OR high > upper_fence"
+
+
+@dataclass(frozen=True)
+class Fences:
+    """Per machine its counts, quartiles and fences; and the ``suspects`` that reach beyond them.
+
+    A suspect is a machine, or one ``cell`` of a machine's values. No other reading is looked at
+    again, so hardly any has to meet its fences in a shuffle, however large the fleet is.
+    """
+
+    machines: DataFrame
+    suspects: DataFrame
 
+    @property
+    def suspect_keys(self) -> list[str]:
+        return self.suspects.drop(*_LIMITS).columns
 
-def exact_fences(readings: DataFrame, iqrs: float = FENCE_IQRS) -> DataFrame:
-    """Per machine with a finite power, its exact quartiles and the fences ``iqrs`` beyond them."""
-    return _with_fences(exact_quantiles(readings, MACHINE, "active_power", _OUTER_QUARTILES), iqrs)
 
+def exact_fences(readings: DataFrame, iqrs: float = FENCE_IQRS) -> Fences:
+    """Each machine's exact quartiles of finite power, and the fences ``iqrs`` beyond them."""
+    grid = checkpoint(count_on_grid(readings, MACHINE, "active_power"))
+    quartiles = exact_quantiles(readings, MACHINE, "active_power", _OUTER_QUARTILES, grid=grid)
+    return fences_on_grid(grid, quartiles, iqrs)
 
-def approximate_fences(readings: DataFrame, iqrs: float = FENCE_IQRS) -> DataFrame:
+
+def fences_on_grid(grid: DataFrame, quartiles: DataFrame, iqrs: float = FENCE_IQRS) -> Fences:
+    """The fences for the machines' ``count_on_grid`` and their ``q1`` and ``q3``."""
+    counts = grid.where("equipment IS NOT NULL").groupBy(*MACHINE)
+    counts = counts.agg(
+        F.expr("sum(IF(cell IS NULL, 0, n)) AS n_values"),
+        F.expr("sum(IF(cell IS NULL, n, 0)) AS n_missing"),
+    )
+    described = counts.join(quartiles.select(*MACHINE, *_OUTER_QUARTILES), list(MACHINE), "left")
+    machines = _with_fences(described, iqrs)
+    suspects = grid.join(machines, list(MACHINE)).where(_CROSSES_A_FENCE)
+    return Fences(machines, checkpoint(suspects.select(*MACHINE, "cell", *_LIMITS)))
+
+
+def approximate_fences(readings: DataFrame, iqrs: float = FENCE_IQRS) -> Fences:
     """Like ``exact_fences``, from estimated quartiles, which take one pass instead of two."""
-    quartiles = (
+    described = (
         readings.where("equipment IS NOT NULL")
         .groupBy(*MACHINE)
-        .agg(sketch("active_power").alias("sketch"))
+        .agg(
+            count_finite("active_power").alias("n_values"),
+            (F.count("*") - count_finite("active_power")).alias("n_missing"),
+            F.min(finite("active_power")).alias("low"),
+            F.max(finite("active_power")).alias("high"),
+            sketch("active_power").alias("sketch"),
+        )
         .withColumns(estimate("sketch", _OUTER_QUARTILES))
-        .drop("sketch")
     )
-    return _with_fences(quartiles, iqrs)
+    machines = _with_fences(described.drop("sketch"), iqrs)
+    suspects = machines.where(_CROSSES_A_FENCE).select(*MACHINE, *_LIMITS)
+    return Fences(machines.drop("low", "high"), suspects)
 
 
-def outlier_readings(readings: DataFrame, fences: DataFrame) -> DataFrame:
+def outlier_readings(readings: DataFrame, fences: Fences) -> DataFrame:
     """The readings whose power lies strictly outside their machine's fences."""
-    narrow = readings.select("reading_id", *MACHINE, "local_time", "active_power")
-    fenced = attach(narrow, fences.drop("q1", "q3"), MACHINE).where(_is_outside())
-    return fenced.select(*_listed_columns(), "lower_fence", "upper_fence")
+    power = ("active_power", grid_cell("active_power"))
+    narrow = readings.select("reading_id", *MACHINE, "local_time", *power)
+    fenced = attach(narrow, fences.suspects, fences.suspect_keys).where(_is_outside())
+    return fenced.select(*_listed_columns(), *_LIMITS)
 
 
-def outlier_counts(readings: DataFrame, fences: DataFrame) -> DataFrame:
+def outlier_counts(readings: DataFrame, fences: Fences) -> DataFrame:
     """Per machine, its fences and its numbers of values, missing values and outliers."""
-    narrow = readings.where("equipment IS NOT NULL").select(*MACHINE, "active_power")
-    return (
-        attach(narrow, fences, MACHINE, how="left")
-        .groupBy(*MACHINE)
-        .agg(
-            count_finite("active_power").alias("n_values"),
-            (F.count("*") - count_finite("active_power")).alias("n_missing"),
-            *(F.expr(f"max({name}) AS {name}") for name in fences.drop(*MACHINE).columns),
-            F.count_if(_is_outside()).alias("n_outliers"),
-        )
-    )
+    values = readings.select("*", grid_cell("active_power"))
+    values = values.select(*fences.suspect_keys, "active_power")
+    outside = attach_to_tally(values, fences.suspects, fences.suspect_keys).where(_is_outside())
+    counts = outside.groupBy(*MACHINE).agg(F.expr("sum(n_alike) AS n_outliers"))
+    return fences.machines.join(counts, list(MACHINE), "left").fillna({"n_outliers": 0})
 
 
 def is_idle_consumption() -> Column:

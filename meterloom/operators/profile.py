@@ -56,27 +56,37 @@ def overview(readings: DataFrame) -> DataFrame:
 
 def missing_counts(rows: DataFrame) -> DataFrame:
     """Per column, its type and the number of rows in which it is null, NaN or infinite."""
+    return add_up_missing(rows.agg(*presence_totals(rows)))
+
+
+def presence_totals(rows: DataFrame) -> list[Column]:
+    """Aggregates for ``add_up_missing``: ``n_rows``, and how many of them have each column."""
     entries = []
     for name, kind in rows.dtypes:
         present = count_finite(f"`{name}`") if kind == "double" else F.count(f"`{name}`")
         entries.append(F.struct(F.lit(name), F.lit(kind), present))
+    return [F.expr("count(*) AS n_rows"), F.array(*entries).alias("presence")]
+
+
+def add_up_missing(parts: DataFrame) -> DataFrame:
+    """``missing_counts`` from the ``presence_totals`` of a table's parts."""
     return (
-        rows.agg(F.expr("count(*) AS n_rows"), F.array(*entries).alias("entries"))
-        .selectExpr("n_rows", "inline(entries) AS (column_name, data_type, n_present)")
-        .selectExpr("column_name", "data_type", "n_rows - n_present AS n_missing", "n_rows")
+        parts.selectExpr("n_rows", "inline(presence) AS (column_name, data_type, n_present)")
+        .groupBy("column_name", "data_type")
+        .agg(F.expr("sum(n_rows - n_present) AS n_missing"), F.expr("sum(n_rows) AS n_rows"))
     )
 
 
-def value_counts(rows: DataFrame, code: str) -> DataFrame:
-    """How often each non-null value of a code column occurs, ranked by frequency."""
-    counts = rows.where(F.isnotnull(code)).groupBy(code).agg(F.expr("count(*) AS n_rows"))
+def value_counts(rows: DataFrame, code: str, weight: str = "1") -> DataFrame:
+    """How often each non-null code occurs, ranked. A row stands for ``weight`` occurrences."""
+    counts = rows.where(F.isnotnull(code)).groupBy(code).agg(F.expr(f"sum({weight}) AS n_rows"))
     return with_place(counts, [], by="n_rows", ties=code)
 
 
 def describe_power(readings: DataFrame) -> DataFrame:
     """One row with the moments, extremes and exact quartiles of all finite power values."""
     described = side_by_side(
-        readings.agg(*_power_statistics()), exact_quantiles(readings, [], "active_power")
+        readings.agg(*power_statistics()), exact_quantiles(readings, [], "active_power")
     )
     return described.select(
         "n_values", "mean_power", "std_power", "min_power", *QUARTILES, "max_power"
@@ -85,10 +95,25 @@ def describe_power(readings: DataFrame) -> DataFrame:
 
 def describe_machines(readings: DataFrame) -> DataFrame:
     """Every machine with the level and spread of its raw power, ranked by mean in its plant."""
-    machines = readings.where("equipment IS NOT NULL").groupBy(*MACHINE).agg(*_power_statistics())
+    machines = readings.where("equipment IS NOT NULL").groupBy(*MACHINE).agg(*power_statistics())
     return with_place(machines, PLANT, by="mean_power", ties="equipment")
 
 
+def pool_power_statistics(parts: DataFrame, keys: Keys) -> DataFrame:
+    """The ``power_statistics`` of each group from those of its parts."""
+    mean = "try_divide(sum(n_values * mean_power), sum(n_values))"
+    within = "ifnull(sum((n_values - 1) * std_power * std_power), 0)"
+    between = f"sum(n_values * mean_power * mean_power) - sum(n_values) * pow({mean}, 2)"
+    variance = f"try_divide({within} + greatest({between}, 0), sum(n_values) - 1)"
+    return parts.groupBy(*keys).agg(
+        F.expr("ifnull(sum(n_values), 0) AS n_values"),
+        F.expr(f"{mean} AS mean_power"),
+        F.expr(f"sqrt({variance}) * int(min(min_power) < max(max_power)) AS std_power"),
+        F.expr("min(min_power) AS min_power"),
+        F.expr("max(max_power) AS max_power"),
+    )
+
+
 def sketch_quartiles(rows: DataFrame, keys: Keys, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Per group and measure with a finite value: exact count and extremes, estimated quartiles."""
     summaries = (
@@ -134,7 +159,8 @@ def daily_distinct_counts(readings: DataFrame) -> DataFrame:
     )
 
 
-def _power_statistics() -> list[Column]:
+def power_statistics() -> list[Column]:
+    """Aggregates for the number, mean, deviation and extremes of the finite power values."""
     power = finite("active_power")
     # Pooled moments of a stuck meter are not always exactly zero, but its range is.
     varies = (F.min(power) < F.max(power)).cast("int")

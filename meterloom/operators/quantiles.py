@@ -3,7 +3,7 @@
 Spark's ``percentile`` gathers a group's values in one task's memory. Here a first pass only counts
 the values on a coarse grid, which tells the cell that holds each wanted rank. The next pass keeps
 just the values in those cells. So a few values in a thousand are shuffled and sorted, and a cell
-that is still too full for one task is first narrowed on a finer grid.
+that is still too full for one task is narrowed on finer grids until it fits.
 """
 
 from collections.abc import Mapping
@@ -13,22 +13,34 @@ from pyspark.sql import functions as F
 
 from meterloom.columns import Keys
 from meterloom.functions.numbers import finite
-from meterloom.operators.joins import attach
+from meterloom.operators.joins import attach_to_tally
 from meterloom.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 MAX_CELL_ROWS = 2_000_000
 
-# Order-preserving grids, each a refinement of the one before: 256 steps per power of two, and the
-# 32-bit floats, of which such a step has at most 46,000.
-_FINE_GRID = "double(float(value))"
-_COARSE_GRID = f"ifnull(signum(value) * rint(256 * (log2(abs({_FINE_GRID})) + 150)), 0)"
+# A cell that is too full is cut into so many equal steps between its extremes.
+_FINE_STEPS = 4096
 
 # The size of a KLL sketch. Its rank error has a standard deviation of about 0.014% of the group.
 _SKETCH_SIZE = 8192
 
-_WANTED = ("name", "side", "weight", "rank")
+_WANTED = ("name", "side", "weight", "rank", "cell")
+
+
+def grid_cell(measure: str) -> Column:
+    """A value's ``cell`` on a grid of 256 steps per power of two; null unless it is finite."""
+    value = finite(measure)
+    step = F.signum(value) * F.rint(256 * (F.log2(F.abs(value.cast("float"))) + 150))
+    return F.coalesce(step, 0 * F.abs(value)).alias("cell")
+
+
+def count_on_grid(rows: DataFrame, keys: Keys, measure: str) -> DataFrame:
+    """The first pass: per group and ``cell``, its ``n`` rows and their ``low`` and ``high``."""
+    value = finite(measure)
+    extent = F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")
+    return rows.groupBy(*keys, grid_cell(measure)).agg(*extent)
 
 
 def exact_quantiles(
@@ -37,16 +49,26 @@ def exact_quantiles(
     measure: str,
     quantiles: Mapping[str, float] = QUARTILES,
     max_cell_rows: int = MAX_CELL_ROWS,
+    grid: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with a finite value, and a column per named quantile.
 
     Quantile p is interpolated linearly at position p * (n - 1) of the group's n sorted values.
+    A caller that needs the result of ``count_on_grid`` as well passes it as ``grid``.
     """
-    values = rows.select(*keys, finite(measure).alias("value")).dropna()
-
-    def refine(found: DataFrame, grid: str, finer_grid: str) -> DataFrame:
-        inside = attach(values.withColumn("cell", F.expr(grid)), found, [*keys, "cell"])
-        return _locate(_count_cells(inside, [*keys, *_WANTED], finer_grid), keys)
+    values = rows.select(*keys, grid_cell(measure), F.col(measure).alias("value")).dropna()
+    grid = grid or count_on_grid(rows, keys, measure)
+
+    def narrow(found: DataFrame, step: str) -> DataFrame:
+        """Find each rank's part of its cell. A cell of equal values needs no further look."""
+        open_cells = found.where("low < high")
+        parts = (
+            attach_to_tally(values, open_cells, [*keys, "cell"])
+            .where("value >= low AND value <= high")
+            .groupBy(*keys, *_WANTED, F.expr(f"{step} AS step"))
+            .agg(*map(F.expr, ("sum(n_alike) AS n", "min(value) AS low", "max(value) AS high")))
+        )
+        return _locate(parts.drop("step"), keys).unionByName(found.where("low = high"))
 
     neighbours = ", ".join(
         f"struct('{name}' AS name, '{side}' AS side, "
@@ -55,14 +77,14 @@ def exact_quantiles(
         for side in ("floor", "ceil")
     )
     cells = (
-        _count_cells(values, keys, _COARSE_GRID)
+        grid.dropna()
         .withColumn("last", F.sum("n").over(Window.partitionBy(*keys)) - 1)
-        .selectExpr(*keys, "cell", "n", f"inline(array({neighbours}))")
+        .selectExpr(*keys, "cell", "n", "low", "high", f"inline(array({neighbours}))")
     )
-    found, grid = checkpoint(_locate(cells, keys)), _COARSE_GRID
-    if found.where(F.col("n") > max_cell_rows).count():
-        found, grid = checkpoint(refine(found, grid, _FINE_GRID)), _FINE_GRID
-    return refine(found, grid, "value").groupBy(*keys).agg(*map(_interpolated, quantiles))
+    found = checkpoint(_locate(cells, keys))
+    while found.where(f"n > {max_cell_rows} AND low < high").count():
+        found = checkpoint(narrow(found, f"floor((value - low) / (high - low) * {_FINE_STEPS})"))
+    return narrow(found, "value").groupBy(*keys).agg(*map(_interpolated, quantiles))
 
 
 def sketch(measure: str) -> Column:
@@ -79,13 +101,9 @@ def estimate(sketch_name: str, quantiles: Mapping[str, float] = QUARTILES) -> di
     }
 
 
-def _count_cells(values: DataFrame, keys: Keys, grid: str) -> DataFrame:
-    return values.groupBy(*keys, F.expr(f"{grid} AS cell")).agg(F.expr("count(*) AS n"))
-
-
 def _locate(cells: DataFrame, keys: Keys) -> DataFrame:
     """Keep the cell that holds each wanted rank, and count the rank from that cell's start."""
-    order = Window.partitionBy(*keys, "name", "side").orderBy("cell")
+    order = Window.partitionBy(*keys, "name", "side").orderBy("low")
     rank_in_cell = F.expr("rank + n") - F.sum("n").over(order)
     return cells.withColumn("rank", rank_in_cell).where("rank >= 0 AND rank < n")
 
@@ -93,6 +111,6 @@ def _locate(cells: DataFrame, keys: Keys) -> DataFrame:
 def _interpolated(name: str) -> Column:
     low, high, weight = (
         f"{aggregate} FILTER (WHERE name = '{name}')"
-        for aggregate in ("min(cell)", "max(cell)", "max(weight)")
+        for aggregate in ("min(low)", "max(low)", "max(weight)")
     )
     return F.expr(f"{low} + ({high} - {low}) * {weight} AS {name}")

@@ -1,14 +1,15 @@
 """The exploration job: all profiles of the readings, and what they say about each plant."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterloom.columns import MACHINE, PLANT
 from meterloom.operators import correlation, outliers, profile, seasonality
+from meterloom.operators.joins import side_by_side
+from meterloom.operators.quantiles import count_on_grid, exact_quantiles
+from meterloom.operators.ranking import with_place
 from meterloom.operators.rollup import machine_load, sum_machines
 from meterloom.sources.results import publish
 from meterloom.sources.tables import read_readings
@@ -16,17 +17,28 @@ from meterloom.workspace import checkpoint, concurrently
 
 
 def explore(readings: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Write the profiles, and return per plant the figures that decide features and detectors."""
-    profiles = _profiles(readings)
-    with publish(readings.sparkSession, output_dir) as results:
+    """Write the profiles, and return per plant the figures that decide features and detectors.
 
-        def write(name: str) -> StructType:
-            rows = profiles[name]()
-            results.write_table(name, rows)
-            return rows.schema
-
-        schemas = concurrently(readings.sparkSession, *(partial(write, name) for name in profiles))
-    return _findings({name: results.read_table(name, s) for name, s in zip(profiles, schemas)})
+    The readings are scanned six times: for the load, for all totals, for the correlation matrix,
+    twice for all exact quartiles, and for the outliers.
+    """
+    spark = readings.sparkSession
+    machines, totals, (quartiles, fences) = concurrently(
+        spark,
+        partial(checkpoint, machine_load(readings)),
+        partial(checkpoint, _totals(readings)),
+        partial(_quartiles_and_fences, readings),
+    )
+    profiles = _load_profiles(machines) | _reading_profiles(totals)
+    profiles |= {
+        "power_distribution": side_by_side(profile.pool_power_statistics(totals, []), quartiles),
+        "outlier_counts": outliers.outlier_counts(readings, fences),
+        "sensor_correlations": correlation.correlation_matrix(readings),
+    }
+    with publish(spark, output_dir) as results:
+        concurrently(spark, *(partial(results.write_table, *named) for named in profiles.items()))
+    written = {name: results.read_table(name, rows.schema) for name, rows in profiles.items()}
+    return _findings(written)
 
 
 def exploration_report(
@@ -36,29 +48,48 @@ def exploration_report(
     return explore(read_readings(spark, data_dir), output_dir)
 
 
-def _profiles(readings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How to make each profile. Each one reads only the columns that it needs."""
-    machines = checkpoint(machine_load(readings))
+def _totals(readings: DataFrame) -> DataFrame:
+    """Per machine and operating state, everything that can be added up afterwards."""
+    return readings.groupBy(*MACHINE, "operation").agg(
+        *profile.presence_totals(readings),
+        *profile.power_statistics(),
+        F.count_if(outliers.is_idle_consumption()).alias("n_idle"),
+        correlation.moments_with("active_power"),
+    )
+
+
+def _quartiles_and_fences(readings: DataFrame) -> tuple[DataFrame, outliers.Fences]:
+    """The fleet's quartiles and the machines' fences. The fleet is one more group in their passes."""
+    keys = ["is_fleet", *MACHINE]
+    both = f"stack(2, false, plant_id, equipment, true, 0L, '') AS ({', '.join(keys)})"
+    powers = readings.selectExpr("active_power", both)
+    grid = checkpoint(count_on_grid(powers, keys, "active_power"))
+    quartiles = checkpoint(exact_quantiles(powers, keys, "active_power", grid=grid))
+    fences = outliers.fences_on_grid(grid.where("NOT is_fleet"), quartiles.where("NOT is_fleet"))
+    return quartiles.where("is_fleet").drop(*keys), fences
+
+
+def _reading_profiles(totals: DataFrame) -> dict[str, DataFrame]:
+    machines = profile.pool_power_statistics(totals.where("equipment IS NOT NULL"), MACHINE)
+    return {
+        "power_correlations": correlation.rank_moments(totals, PLANT),
+        "missing_values": profile.add_up_missing(totals),
+        "operation_counts": profile.value_counts(totals, "operation", weight="n_rows"),
+        "machine_statistics": with_place(machines, PLANT, by="mean_power", ties="equipment"),
+        "idle_counts": totals.where("n_idle > 0").select(*MACHINE, "n_idle"),
+    }
+
+
+def _load_profiles(machines: DataFrame) -> dict[str, DataFrame]:
     plants = checkpoint(sum_machines(machines))
-    idle = readings.where(outliers.is_idle_consumption())
     return {
-        "outlier_counts": lambda: outliers.outlier_counts(
-            readings, outliers.exact_fences(readings)
-        ),
-        "power_distribution": lambda: profile.describe_power(readings),
-        "sensor_correlations": lambda: correlation.correlation_matrix(readings),
-        "power_correlations": lambda: correlation.rank_by_correlation(readings, PLANT),
-        "missing_values": lambda: profile.missing_counts(readings),
-        "operation_counts": lambda: profile.value_counts(readings, "operation"),
-        "machine_statistics": lambda: profile.describe_machines(readings),
-        "idle_counts": lambda: idle.groupBy(*MACHINE).count(),
-        "machine_hour_counts": lambda: machines.groupBy(*MACHINE).count(),
-        "load_by_hour": lambda: seasonality.by_hour_of_day(plants, PLANT),
-        "load_by_weekday": lambda: seasonality.by_weekday(plants, PLANT),
-        "load_by_weekend": lambda: seasonality.by_weekend(plants, PLANT),
-        "weekday_hour_matrix": lambda: seasonality.weekday_hour_matrix(plants, PLANT),
-        "autocorrelation": lambda: seasonality.autocorrelation(plants, PLANT),
-        "partial_autocorrelation": lambda: seasonality.partial_autocorrelation(plants, PLANT),
+        "machine_hour_counts": machines.groupBy(*MACHINE).count(),
+        "load_by_hour": seasonality.by_hour_of_day(plants, PLANT),
+        "load_by_weekday": seasonality.by_weekday(plants, PLANT),
+        "load_by_weekend": seasonality.by_weekend(plants, PLANT),
+        "weekday_hour_matrix": seasonality.weekday_hour_matrix(plants, PLANT),
+        "autocorrelation": seasonality.autocorrelation(plants, PLANT),
+        "partial_autocorrelation": seasonality.partial_autocorrelation(plants, PLANT),
     }
 
 
@@ -82,7 +113,7 @@ def _findings(profiles: dict[str, DataFrame]) -> DataFrame:
             "max(acf) FILTER (WHERE lag_rows = 24) AS acf_24",
             "max(acf) FILTER (WHERE lag_rows = 168) AS acf_168",
         ),
-        per_plant("idle_counts", "sum(count) AS n_idle"),
+        per_plant("idle_counts", "sum(n_idle) AS n_idle"),
         per_plant("outlier_counts", "sum(n_outliers) AS n_iqr_outliers"),
         per_plant(
             "power_correlations",

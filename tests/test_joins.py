@@ -1,7 +1,9 @@
 import pytest
 
+from meterloom.operators import outliers
 from meterloom.operators.joins import BROADCAST_SETTING, attach, sieve
 from meterloom.plans import forecasts, forecasts_sql, profiling, profiling_sql, upkeep, upkeep_sql
+from tests.builders import tuples
 from tests.compare import assert_same_rows, physical_plan, run_sql
 
 
@@ -32,6 +34,22 @@ def test_a_large_summary_joins_alike_on_a_salted_key(skewed, no_room_to_broadcas
     assert_same_rows(salted, rows.join(summary, "key", how))
 
 
+@pytest.mark.parametrize("find_fences", [outliers.exact_fences, outliers.approximate_fences])
+def test_a_stuck_meter_is_reduced_before_any_shuffle(spark, no_room_to_broadcast, find_fences):
+    readings = spark.range(0, 9000, numPartitions=3).selectExpr(
+        "1L AS plant_id",
+        "string(IF(id % 3 = 0, 0, 1 + id % 10)) AS equipment",
+        "CASE WHEN id % 300 = 0 THEN 1e6 WHEN id % 3 = 0 THEN 5D ELSE id END AS active_power",
+    )
+    counts = outliers.outlier_counts(readings, find_fences(readings))
+    steps = physical_plan(counts).splitlines()
+    scan = next(place for place, step in enumerate(steps) if "Range (" in step)
+    first_shuffle = max(place for place in range(scan) if "Exchange hashpartitioning" in steps[place])
+    assert "partial_count" in steps[first_shuffle + 1]
+    flagged = counts.where("n_outliers > 0")
+    assert tuples(flagged, "equipment", "n_values", "n_outliers") == [("0", 3000, 30)]
+
+
 def test_the_sieve_keeps_every_wanted_key_and_few_others(spark):
     rows = spark.range(-100_000, 100_000)
     kept = sieve(rows, rows.where("id % 10 = 0"), ["id"])

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from meterloom.operators.exports import parse_lines, quarantined
-from meterloom.plans import anomalies, preparation, profiling
+from meterloom.plans import anomalies, exploration, preparation, profiling
 from meterloom.sources.tables import read_table
 from tests.compare import physical_plan
 
@@ -57,3 +57,15 @@ def test_export_lines_are_split_once_and_never_shuffled(spark, sample_dir):
     plan = physical_plan(quarantined(parse_lines(read_table(spark, sample_dir, "export_files"))))
     assert plan.count("split(line#") == 1
     assert not re.search("Python|Arrow|Exchange", plan)
+
+
+def test_the_exploration_scans_the_readings_six_times(spark, odd_dir):
+    readings, n_rows_read = read_table(spark, odd_dir, "readings"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_rows_read.add(batch.num_rows)
+            yield batch
+
+    exploration.explore(readings.mapInArrow(counting, readings.schema)).collect()
+    assert n_rows_read.value == 6 * readings.count()
