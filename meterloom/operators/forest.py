@@ -35,12 +35,8 @@ class IsolationForest:
         """Each series' forest in the layout of ``forest_nodes``, with its score ``cutoff``."""
 
         def grow(series: pa.Table) -> pa.Table | None:
-            points = feature_matrix(series, self.features)
-            forest = self._grow(points)
-            if forest is None:
-                return None
-            cutoff = np.quantile(isolation_scores(points, forest, self.features), 1 - contamination)
-            return forest.append_column("cutoff", pa.repeat(cutoff, forest.num_rows))
+            forest, cutoff = self.fit_points(feature_matrix(series, self.features), contamination)
+            return forest and forest.append_column("cutoff", pa.repeat(cutoff, forest.num_rows))
 
         complete = rows.where(is_complete(self.features)).select(*keys, "dt", *self.features)
         return map_series(complete, keys, grow, f"{FOREST_NODE}, cutoff double")
@@ -72,6 +68,16 @@ class IsolationForest:
 
         return map_series(rows, keys, add_scores, _scored(rows, keys))
 
+    def fit_points(
+        self, points: np.ndarray, contamination: float = CONTAMINATION
+    ) -> tuple[pa.Table, float] | tuple[None, None]:
+        """Inside a task: the forest and cutoff of one series' complete rows, if they suffice."""
+        forest = self._grow(points)
+        if forest is None:
+            return None, None
+        scores = isolation_scores(points, forest, self.features)
+        return forest, np.quantile(scores, 1 - contamination)
+
     def _grow(self, points: np.ndarray) -> pa.Table | None:
         if len(points) < max(1, self.min_rows):
             return None

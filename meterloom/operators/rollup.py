@@ -10,8 +10,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.columns import COVARIATES, MACHINE
-from meterloom.functions.numbers import count_finite, stable_mean, stable_sum
+from meterloom.columns import COVARIATES, MACHINE, Keys
+from meterloom.functions.numbers import (
+    count_finite,
+    mean_of_parts,
+    stable_mean,
+    stable_sum,
+    sum_parts,
+)
 from meterloom.functions.times import is_packed_time, packed_hour, unpack_valid_time
 
 
@@ -24,11 +30,18 @@ def rejected_readings(readings: DataFrame) -> DataFrame:
     """The readings that no rollup can place, each with its ``reason``.
 
     The other measures are left in the source. Taking them along would mean reading every column of
-    every row for the sake of a few.
+    every row for the sake of a few. Readings from CSV bring their reason and ``raw_line`` along.
     """
-    reason = "IF(equipment IS NULL, 'no_equipment', 'bad_time') AS reason"
+    why = ["IF(equipment IS NULL, 'no_equipment', 'bad_time') AS reason"]
+    why = ["reason", "raw_line"] if "raw_line" in readings.columns else why
     rejected = readings.where(~is_usable())
-    return rejected.selectExpr("reading_id", *MACHINE, "local_time", "active_power", reason)
+    return rejected.selectExpr("reading_id", *MACHINE, "local_time", "active_power", *why)
+
+
+def require_arrival_times(readings: DataFrame) -> None:
+    """Raise ``ValueError`` if a job that goes by arrival date would miss a usable reading."""
+    if not readings.where(F.isnull("received_at") & is_usable()).isEmpty():
+        raise ValueError("This job needs every reading's arrival time in received_at")
 
 
 def in_hours_before(readings: DataFrame, moment: datetime) -> DataFrame:
@@ -37,16 +50,16 @@ def in_hours_before(readings: DataFrame, moment: datetime) -> DataFrame:
     return readings.where(f"local_time <= {last_hour:%Y%m%d%H}5959")
 
 
-def by_machine_hour(readings: DataFrame, **aggregates: Column) -> DataFrame:
-    """Aggregate the usable readings per machine and clock hour ``dt``.
+def by_machine_hour(readings: DataFrame, *also_by: str, **aggregates: Column) -> DataFrame:
+    """Aggregate the usable readings per machine, clock hour ``dt`` and any columns ``also_by``.
 
     Rows are grouped on the packed integer, and a timestamp is built only once per group.
     """
     return (
         readings.where(is_usable())
-        .groupBy(*MACHINE, packed_hour("local_time").alias("packed_hour"))
+        .groupBy(*MACHINE, *also_by, packed_hour("local_time").alias("packed_hour"))
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .select(*MACHINE, unpack_valid_time("packed_hour").alias("dt"), *aggregates)
+        .select(*MACHINE, *also_by, unpack_valid_time("packed_hour").alias("dt"), *aggregates)
     )
 
 
@@ -55,6 +68,22 @@ def machine_load(readings: DataFrame) -> DataFrame:
     return by_machine_hour(readings, hourly_pow=stable_mean("active_power"))
 
 
+def power_totals() -> dict[str, Column]:
+    """Aggregates for ``by_machine_hour`` that give an hour's load once they are added up."""
+    high, low = sum_parts("active_power")
+    return {"n_values": count_finite("active_power"), "power_high": high, "power_low": low}
+
+
+def add_up_totals(totals: DataFrame, keys: Keys, **aggregates: Column) -> DataFrame:
+    """The series from partial ``power_totals``, the same to the last bit as from one pass."""
+    aggregates |= {name: F.sum(name) for name in power_totals()}
+    return (
+        totals.groupBy(*keys, "dt")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .withColumn("hourly_pow", mean_of_parts("power_high", "power_low", "n_values"))
+    )
+
+
 def counted_machine_load(readings: DataFrame) -> DataFrame:
     """The machine series with the number of readings and of finite values behind each hour."""
     return by_machine_hour(
@@ -71,14 +100,14 @@ def machine_sensors(readings: DataFrame) -> DataFrame:
     return by_machine_hour(readings, hourly_pow=stable_mean("active_power"), **means)
 
 
-def sum_machines(machine_series: DataFrame, **aggregates: Column) -> DataFrame:
+def sum_machines(machine_series: DataFrame, *also_by: str, **aggregates: Column) -> DataFrame:
     """The plant series: the sum of the machines' means, 0 for an hour in which none has one.
 
     Summing means, not readings, keeps a machine that reports more often from weighing more.
     """
     load = F.coalesce(stable_sum("hourly_pow"), F.lit(0.0)).alias("hourly_pow")
     others = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return machine_series.groupBy("plant_id", "dt").agg(load, *others)
+    return machine_series.groupBy("plant_id", *also_by, "dt").agg(load, *others)
 
 
 def counted_plant_load(machine_series: DataFrame, **aggregates: Column) -> DataFrame:

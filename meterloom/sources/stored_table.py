@@ -1,8 +1,9 @@
 """Parquet tables that are updated batch by batch and survive a stop at any point.
 
 Plain Parquet has no MERGE, and overwriting partitions in place loses rows if the job dies halfway.
-So each batch writes the periods (days or weeks) it touches to a new folder, and then one small file
-that names the current folders of every period. Until that file exists the batch has not happened.
+So each batch writes its rows to a new folder, divided by period (day or week), and then one small
+file that names the current folders of every period. Until that file exists the batch has not
+happened.
 A table takes one writer at a time and any number of readers.
 """
 
@@ -12,9 +13,11 @@ from bisect import bisect
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from meterloom.columns import Keys
+from meterloom.operators.joins import matching, sieve
 from meterloom.sources.filesystem import Folder
 from meterloom.sources.tables import small_table
 from meterloom.workspace import checkpoint
@@ -45,13 +48,19 @@ class StoredTable:
 
     A write may carry a ``position``: a rising number, such as a stream's batch number, that says
     how far the input has been applied. It is committed together with the rows.
+
+    With ``keys``, which must keep to one period, an appended row supersedes the stored one of its
+    key. So a batch writes only the keys that it changes, and readers take each key's newest row.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, period: Column, keys: Keys = ()
+    ):
         self.period = period.cast("string")
         self._spark = spark
+        self._keys = list(keys)
         self._folder = Folder(spark, path)
-        self._empty = small_table(spark, [], schema)
+        self._empty = small_table(spark, [], f"{schema}, written_in bigint")
         self._commit = _newest_commit(self._folder)
 
     @property
@@ -81,17 +90,20 @@ class StoredTable:
         """The periods that rows fall in. The calendar bounds their number."""
         return [row[0] for row in rows.select(self.period).distinct().collect()]
 
-    def read(self, periods: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, of all periods or only of the given ones."""
-        locations = self._commit.locations(self.periods if periods is None else periods)
-        paths = [self._folder / location for location in locations]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+    def read(
+        self, periods: Sequence[str] | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, of all periods or only of the given ones.
+
+        ``like`` has some of the key columns, and narrows the rows to the values that it holds.
+        """
+        return self._current(self.periods if periods is None else periods, like).drop("written_in")
 
     def replace(self, periods: Sequence[str], rows: DataFrame, position: int | None = None) -> None:
         """Drop what the periods hold and add ``rows``, in one step. Other periods are not read."""
         version = self.version + 1
         folder = f"{_batch_prefix(version)}-{uuid.uuid4().hex}"
-        written = self._write(folder, rows)
+        written = self._write(folder, self._stamped(rows))
         kept = {name: held for name, held in self._commit.folders.items() if name not in periods}
         commit = _Commit(
             version=version,
@@ -104,17 +116,25 @@ class StoredTable:
         self._folder.rename(draft, _commit_file(version))
         self._commit = commit
 
-    def append(self, rows: DataFrame, position: int | None = None) -> None:
-        """Add rows without comparing them with the stored ones."""
+    def append(
+        self,
+        rows: DataFrame,
+        position: int | None = None,
+        still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows. A period that is due for rewriting keeps only those ``still_needed``."""
         folders = self._commit.folders
         crowded = [name for name in folders if len(folders[name]) >= MAX_FOLDERS_PER_PERIOD]
-        self.replace(crowded, self.read(crowded).unionByName(rows), position)
+        if crowded:
+            rows = self._newest(still_needed(self._scan(crowded)).unionByName(self._stamped(rows)))
+        self.replace(crowded, rows, position)
 
     def append_new(self, rows: DataFrame, keys: Keys, position: int | None = None) -> None:
         """Add one row for each key that is not stored yet. A key must keep to one period."""
         if not self.has_reached(position):
-            stored = self.read(self.periods_of(rows))
-            new = rows.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti")
+            new = rows.dropDuplicates(list(keys))
+            if periods := sorted(set(self.periods).intersection(self.periods_of(rows))):
+                new = new.join(sieve(self.read(periods), rows, keys), list(keys), "left_anti")
             self.append(new, position)
 
     def merge(
@@ -123,26 +143,54 @@ class StoredTable:
         combine: Callable[[DataFrame], DataFrame],
         position: int | None = None,
     ) -> None:
-        """Upsert: ``combine`` reduces the changes and the rows stored beside them to new rows."""
+        """Upsert: ``combine`` reduces the changes and the stored rows of their keys to new rows."""
         if not self.has_reached(position):
-            changes = checkpoint(changes)
-            periods = self.periods_of(changes)
-            together = self.read(periods).unionByName(changes, allowMissingColumns=True)
-            self.replace(periods, combine(together), position)
+            changes = checkpoint(changes) if self.periods else changes
+            periods = self.periods and self.periods_of(changes)
+            stored = self.read(periods, like=changes.select(self._keys))
+            self.append(combine(stored.unionByName(changes, allowMissingColumns=True)), position)
 
-    def follow(self, source: "StoredTable", derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Derive anew the periods that have changed in ``source`` since this table last followed.
+    def follow(
+        self, source: "StoredTable", by: Keys, derive: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Derive anew the groups ``by`` that have changed in ``source`` since the last call.
 
         Both tables must be divided alike. A stop between the two writes is made good by the next
         call, whichever batch that belongs to.
         """
         if not self.has_reached(source.version):
-            periods = source.changed_since(self.position)
-            self.replace(periods, derive(source.read(periods)), source.version)
+            periods, changed = source.changed_since(self.position), None
+            if self.position:
+                changed = source._scan(periods).where(f"written_in > {self.position}").select(*by)
+            self.append(derive(source.read(periods, like=changed)), source.version)
+
+    def _scan(self, periods: Sequence[str]) -> DataFrame:
+        """The rows of some periods, superseded ones included."""
+        paths = [self._folder / location for location in self._commit.locations(periods)]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+
+    def _current(self, periods: Sequence[str], like: DataFrame | None) -> DataFrame:
+        most_folders = max((len(self._commit.folders.get(name, [])) for name in periods), default=0)
+        rows = self._scan(periods)
+        if like is not None and most_folders:
+            rows = matching(rows, like).select(rows.columns)
+        return self._newest(rows) if most_folders > 1 else rows
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self._keys:
+            return rows
+        age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("written_in")))
+        return rows.withColumn("age", age).where("age = 1").drop("age")
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        """The table's columns. Rows that are new to it get the number of the coming write."""
+        if "written_in" not in rows.columns:
+            rows = rows.withColumn("written_in", F.lit(self.version + 1).cast("bigint"))
+        return rows.select(self._empty.columns)
 
     def _write(self, folder: str, rows: DataFrame) -> list[str]:
         """Write rows to a new folder and return their periods. A large period gets many tasks."""
-        divided = rows.select(*self._empty.columns, self.period.alias("period"))
+        divided = rows.withColumn("period", self.period)
         writer = divided.hint("rebalance", "period").write.partitionBy("period")
         writer.parquet(self._folder / folder)
         return _periods_in(self._folder, folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterloom.columns import PLANT
 from meterloom.operators.issued import forecast_rows
 from meterloom.stores.hourly import PLANT_HOUR, weekly_table
 
@@ -16,6 +17,7 @@ class CurrentForecasts:
             f"{folder}/current_forecasts",
             f"{PLANT_HOUR}, run_id bigint, hourly_pow double, "
             "previous_run_id bigint, previous_pow double",
+            PLANT,
         )
 
     def apply(self, issued: DataFrame) -> None:

@@ -37,6 +37,7 @@ class CurrentReadings:
     """Per machine and second, the version that arrived last, and how many versions there were.
 
     A narrow ledger of the message numbers seen for each second makes the count immune to replays.
+    A batch shuffles and writes only the seconds that it has versions of.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -49,6 +50,7 @@ class CurrentReadings:
             f"{version}, received_at timestamp_ntz, operation int, {MEASURE_COLUMNS}, "
             "n_versions bigint",
             day,
+            _MEASUREMENT,
         )
 
     def apply(self, readings: DataFrame) -> None:
@@ -59,20 +61,20 @@ class CurrentReadings:
             }
         )
         self._ledger.append_new(versions.select(*_MEASUREMENT, "reading_id"), ["reading_id"])
-        days = self._table.periods_of(versions)
+        days, touched = self._table.periods_of(versions), versions.select(_MEASUREMENT)
         content = ", ".join(["received_at", "reading_id", "operation", *MEASURES])
         # Ledger rows have no arrival time, so they are counted but never win.
         winners = (
-            self._table.read(days)
+            self._table.read(days, like=touched)
             .unionByName(versions, allowMissingColumns=True)
-            .unionByName(self._ledger.read(days), allowMissingColumns=True)
+            .unionByName(self._ledger.read(days, like=touched), allowMissingColumns=True)
             .groupBy(*_MEASUREMENT)
             .agg(
                 F.expr(f"max(struct({content})) AS winner"),
                 F.expr("count_if(received_at IS NULL) AS n_versions"),
             )
         )
-        self._table.replace(days, winners.select(*_MEASUREMENT, "winner.*", "n_versions"))
+        self._table.append(winners.select(*_MEASUREMENT, "winner.*", "n_versions"))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -1,5 +1,7 @@
 """Readings from export files that plants may upload again under the same name."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ _NEWEST = "max(struct(uploaded_at, file_id))"
 class CurrentUploads:
     """The accepted lines of each file's newest upload.
 
-    Rows are stored by the week of their upload, so replacing a file rewrites only the week in
-    which its earlier version came.
+    A new upload only adds its own lines. Those of the upload that it replaces are passed over by
+    readers, and dropped when their week is next rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,17 +34,19 @@ class CurrentUploads:
     def apply(self, files: DataFrame) -> None:
         """Take in uploads. One that is older than its file's current upload adds no rows."""
         arrivals = files.select("file_id", *_FILE, "uploaded_at")
-        replacements = checkpoint(_replacements(self._uploads.read(), arrivals))
-        # A new upload's own rows count as stale too, which makes a repeated batch harmless.
-        stale = replacements.selectExpr("inline(array_compact(array(old, new)))")
-        weeks = self._readings.periods_of(stale)
-        standing = self._readings.read(weeks).join(stale, "file_id", "left_anti")
-        fresh = attach(accepted(parse_lines(files)), replacements.select("new.*"), ["file_id"])
-        self._readings.replace(weeks, standing.unionByName(fresh))
+        current = checkpoint(_current(self._uploads.read().unionByName(arrivals)))
+        new = current.join(arrivals, "file_id", "left_semi").select("file_id", "uploaded_at")
+        # Skipping the uploads whose lines are stored already makes a repeated batch harmless.
+        loaded = self._readings.read(self._readings.periods_of(new)).select("file_id").distinct()
+        new = checkpoint(new.join(loaded, "file_id", "left_anti"))
+        lines = attach(accepted(parse_lines(files)), new, ["file_id"])
+        # Until the uploads are noted below, readers still take the ones being replaced.
+        needed = current.unionByName(_current(self._uploads.read())).select("file_id").distinct()
+        self._readings.append(lines, still_needed=partial(_lines_of, needed))
         self._uploads.append_new(arrivals, ["file_id"])
 
     def read(self) -> DataFrame:
-        return self._readings.read()
+        return _lines_of(_current(self._uploads.read()), self._readings.read())
 
     def files(self) -> DataFrame:
         """Per file: its current upload, its number of uploads and a summary of its stored rows."""
@@ -64,18 +68,8 @@ class CurrentUploads:
         )
 
 
-def _replacements(known: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per file whose current upload is among the arrivals: that ``new`` one and any ``old`` one."""
-    return (
-        known.withColumn("has_arrived", F.lit(False))
-        .unionByName(arrivals.withColumn("has_arrived", F.lit(True)))
-        .groupBy(*_FILE)
-        .agg(
-            F.expr(f"{_NEWEST} FILTER (WHERE NOT has_arrived) AS old"),
-            F.expr(f"{_NEWEST} FILTER (WHERE has_arrived) AS new"),
-        )
-        .where("old IS NULL OR new >= old")
-    )
+def _lines_of(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    return attach(lines, checkpoint(uploads.select("file_id")), ["file_id"])
 
 
 def _current(uploads: DataFrame) -> DataFrame:

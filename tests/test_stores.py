@@ -1,10 +1,9 @@
 """Stored tables and streams under repeated, reordered and interrupted batches."""
 
-from contextlib import contextmanager
 from functools import partial
+from itertools import product
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterloom.columns import MACHINE
@@ -12,8 +11,8 @@ from meterloom.operators.detection import MACHINE_FOREST, isolate_machine_hours
 from meterloom.operators.features import with_detector_features
 from meterloom.operators.rollup import machine_load
 from meterloom.operators.zscore import with_zscores, zscore_alerts
+from meterloom.plans.streams import stream_forest_refit_alerts
 from meterloom.sources.export_folder import deliver_exports
-from meterloom.sources.filesystem import Folder
 from meterloom.sources.stored_table import StoredTable, unused_folders
 from meterloom.stores.forecasts import CurrentForecasts
 from meterloom.stores.hourly import PlantHours
@@ -34,27 +33,10 @@ from tests.builders import (
     table,
     tuples,
     upload,
+    write_tables,
 )
 from tests.compare import assert_same_rows
-
-
-class Stop(Exception):
-    pass
-
-
-@contextmanager
-def stopping_before_commit_of(table_name):
-    """Let a table's data be written, and fail where the batch would become visible."""
-    rename = Folder.rename
-
-    def rename_or_stop(folder, source, target):
-        if folder.path.endswith(table_name):
-            raise Stop
-        rename(folder, source, target)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises((Stop, StreamingQueryException)):
-        patch.setattr(Folder, "rename", rename_or_stop)
-        yield
+from tests.interruptions import Stop, stopping_before_commit_of
 
 
 @pytest.fixture
@@ -134,6 +116,53 @@ def test_nightly_runs_may_be_interrupted_and_repeated(spark, tmp_path, readings,
     assert machines == [(1, at(400)), (2, at(30))]
 
 
+def rows_written_by(spark, folder, table_name, version):
+    return spark.read.parquet(*map(str, folder.glob(f"{table_name}/batch-{version:08d}-*")))
+
+
+def test_a_late_reading_writes_only_its_own_machine_and_plant(spark, tmp_path, readings):
+    fleet = [
+        reading(at(hour), 10.0, plant_id=plant_id, equipment=label)
+        for plant_id, label, hour in product(range(20), ("kiln", "oven"), range(5))
+    ]
+    hours, current = PlantHours(spark, str(tmp_path)), CurrentReadings(spark, str(tmp_path))
+    for position, batch in enumerate([fleet, [reading(at(2), 30.0, plant_id=7)]]):
+        hours.apply(readings(*batch), position)
+        current.apply(readings(*batch))
+    written = partial(rows_written_by, spark, tmp_path, version=2)
+    assert tuples(written("machine_hours"), *MACHINE, "hourly_pow") == [(7, "kiln", 20)]
+    assert tuples(written("plant_hours"), "plant_id", "dt", "hourly_pow") == [(7, at(2), 30)]
+    assert tuples(written("current_readings"), "active_power", "n_versions") == [(30, 2)]
+    assert (hours.read().count(), current.read().count()) == (100, 200)
+
+
+def test_rewriting_a_period_keeps_the_newest_row_of_each_key(spark, open_table, monkeypatch):
+    monkeypatch.setattr("meterloom.sources.stored_table.MAX_FOLDERS_PER_PERIOD", 2)
+    for x in range(4):
+        open_table(["dt"]).append(days(spark, mon=x) if x else days(spark, mon=x, tue=9))
+        assert tuples(open_table(["dt"]).read(), "x") == [(x,), (9,)]
+
+
+def test_a_new_upload_writes_its_own_lines_once_and_the_old_ones_go_later(
+    spark, tmp_path, monkeypatch
+):
+    def apply(**file_ids):
+        body = f"{HEADER}\nkiln,20250303000000,1"
+        files = [upload(file_id, body, file_name=name) for name, file_id in file_ids.items()]
+        CurrentUploads(spark, str(tmp_path)).apply(table(spark, "export_files", files))
+
+    monkeypatch.setattr("meterloom.sources.stored_table.MAX_FOLDERS_PER_PERIOD", 2)
+    apply(a=1, b=2)
+    with stopping_before_commit_of("uploads"):
+        apply(a=3)
+    assert tuples(rows_written_by(spark, tmp_path, "uploaded_readings", 2), "file_id") == [(3,)]
+    assert tuples(CurrentUploads(spark, str(tmp_path)).read(), "file_id") == [(1,), (2,)]
+    for batch in ({"a": 3}, {"c": 4}, {"d": 5}):
+        apply(**batch)
+    rewritten = rows_written_by(spark, tmp_path, "uploaded_readings", 5)
+    assert tuples(rewritten, "file_id") == [(2,), (3,), (4,), (5,)]
+
+
 def test_a_stream_resumes_after_a_stop_without_counting_twice(spark, tmp_path, readings):
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "store")
 
@@ -269,7 +298,57 @@ def test_new_hours_are_judged_by_the_forest_of_the_night_before(spark, tmp_path,
     cutoff = isolate_machine_hours(machine_load(readings(*messages[:480]))).first().cutoff
     forest = MACHINE_FOREST.fit(rows.where(past), MACHINE)
     scored = MACHINE_FOREST.score(rows.where(~past), forest, MACHINE)
-    alerts = tuples(monitor.read(), "dt", "iso_score")
+    last_date = monitor.read().where(~past)
+    alerts = tuples(last_date, "dt", "iso_score")
     assert alerts == tuples(scored.where(F.col("iso_score") > cutoff), "dt", "iso_score")
     assert {at(485), at(496)} <= {dt for dt, _ in alerts}
-    assert set(tuples(monitor.read(), "fitted_through")) == {(at(479).date(),)}
+    assert set(tuples(last_date, "fitted_through")) == {(at(479).date(),)}
+
+
+@pytest.fixture(scope="module")
+def eight_dates():
+    """A spike on every date, and two readings that come days late."""
+    loads = daily_cycle(192)
+    loads[10::24] *= range(3, 11)
+    late = [reading(at(58), -9e3, received_at=at(100)), reading(at(70), 9e5, received_at=at(125))]
+    return [reading(at(hour), load) for hour, load in enumerate(loads)] + late
+
+
+@pytest.fixture(scope="module")
+def nightly_alerts(spark, eight_dates):
+    """The alerts from batch operators, run once for each date."""
+
+    def features(until):
+        known = [row for row in eight_dates if row["received_at"] < until]
+        return with_detector_features(machine_load(table(spark, "readings", known)), MACHINE)
+
+    alerts = {}
+    for start, end in [(at(24 * day), at(24 * day + 24)) for day in range(2, 8)]:
+        touched = {row["local_time"] for row in eight_dates if start <= row["received_at"] < end}
+        forest = MACHINE_FOREST.fit(features(start), MACHINE)
+        for row in MACHINE_FOREST.score(features(end), forest, MACHINE).collect():
+            if int(f"{row.dt:%Y%m%d%H%M%S}") in touched:
+                alert = (row.dt, pytest.approx(row.iso_score), at(-24, start).date())
+                alerts[row.dt] = row.iso_score > row.cutoff and alert
+    return sorted(filter(None, alerts.values()))
+
+
+@pytest.mark.parametrize("n_deliveries", [1, 3, 8])
+def test_forests_are_refitted_every_night_whatever_the_deliveries(
+    spark, tmp_path, eight_dates, nightly_alerts, n_deliveries
+):
+    data_dir = write_tables(tmp_path, readings=eight_dates)
+    alerts = stream_forest_refit_alerts(spark, data_dir, n_deliveries)
+    assert tuples(alerts, "dt", "iso_score", "fitted_through") == nightly_alerts
+    assert len({night for *_, night in nightly_alerts}) == 5
+
+
+@pytest.mark.parametrize("stopped_at", ["forests", "machine_weeks"])
+def test_a_batch_of_many_nights_may_be_interrupted(
+    spark, tmp_path, readings, eight_dates, nightly_alerts, stopped_at
+):
+    with stopping_before_commit_of(stopped_at):
+        ForestMonitor(spark, str(tmp_path)).apply(readings(*eight_dates), 0)
+    monitor = ForestMonitor(spark, str(tmp_path))
+    monitor.apply(readings(*eight_dates), 0)
+    assert tuples(monitor.read(), "dt", "iso_score", "fitted_through") == nightly_alerts
