@@ -22,10 +22,10 @@ def parse_decimal(name: str) -> Column:
     return F.expr(f"IF({name} RLIKE r'{_DECIMAL}', {_finite(f'try_cast({name} AS DOUBLE)')}, NULL)")
 
 
-def parse_integer(name: str, signed: bool = True) -> Column:
-    """A 32-bit integer written in plain digits; null for any other text."""
+def parse_integer(name: str, signed: bool = True, kind: str = "int") -> Column:
+    """An integer of that ``kind`` written in plain digits; null for any other text."""
     pattern = _INTEGER if signed else _DIGITS
-    return F.expr(f"IF({name} RLIKE r'{pattern}', try_cast({name} AS INT), NULL)")
+    return F.expr(f"IF({name} RLIKE r'{pattern}', try_cast({name} AS {kind}), NULL)")
 
 
 def sum_parts(name: str, over: WindowSpec | None = None) -> tuple[Column, Column]:

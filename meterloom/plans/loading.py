@@ -1,19 +1,31 @@
 """Getting raw exports and raw readings into typed tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.columns import MACHINE, MEASURES
+from meterloom.columns import MACHINE, MEASURES, PLANT
 from meterloom.functions.numbers import finite
 from meterloom.functions.times import calendar, is_packed_time, unpack_valid_time
 from meterloom.operators import exports
-from meterloom.operators.rollup import counted_plant_load
+from meterloom.operators.features import feature_table
+from meterloom.operators.rollup import (
+    counted_machine_load,
+    counted_plant_load,
+    rejected_readings,
+)
 from meterloom.sources.export_folder import deliver_exports, read_exports
+from meterloom.sources.filesystem import Folder
+from meterloom.sources.readings_csv import read_readings_csv
+from meterloom.sources.reports import Report
 from meterloom.sources.results import Results, publish
 from meterloom.sources.tables import EXPORT_LINE, read_readings, read_table
-from meterloom.workspace import new_folder
+from meterloom.workspace import new_folder, shared_folder
 
 EXPORT_LINES = "export_lines"
+REJECTED_COUNTS = Report("rejected_counts", "plant_id bigint, reason string, n_rows bigint")
 
 
 def ingest_folder(
@@ -38,6 +50,44 @@ def roll_up_folder(
     return results.read_table("plant_series", plants.schema)
 
 
+def prepare_large_csv(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """Load a CSV file of any size, write its rejects, both series and the features.
+
+    Returns the plants' feature rows with ``n_lines``, the accepted lines of the hour, and with the
+    whole file's numbers of malformed lines, lines without a machine and lines without a time.
+    """
+    with publish(spark, output_dir) as results, parsed_once(read_readings_csv(spark, path)) as lines:
+        set_aside_rejects(results, lines)
+        machines = results.keep("machine_series", counted_machine_load(lines))
+        plants = counted_plant_load(machines, n_lines=F.sum("n_readings"))
+        features = feature_table(results.keep("plant_series", plants).drop("n_machines"), PLANT)
+        results.write_table("features", features)
+    totals = dict(REJECTED_COUNTS.read(results).groupBy("reason").sum("n_rows").collect())
+    reasons = ("bad_fields", "no_equipment", "bad_time")
+    return results.read_table("features", features.schema).selectExpr(
+        "* EXCEPT (n_lines)", "n_lines", *(f"{totals.get(name, 0)}L AS n_{name}" for name in reasons)
+    )
+
+
+@contextmanager
+def parsed_once(readings: DataFrame) -> Iterator[DataFrame]:
+    """The columns behind the load, for a block that reads them twice. CSV is parsed only once."""
+    narrow = readings.drop("operation", "received_at", *set(MEASURES) - {"active_power"})
+    if "raw_line" not in readings.columns:
+        yield narrow
+        return
+    spark = readings.sparkSession
+    with Folder(spark, shared_folder(spark)).scratch("parsed") as folder:
+        yield Results(spark, folder).keep("readings", narrow)
+
+
+def set_aside_rejects(results: Results, readings: DataFrame) -> None:
+    """Write the readings that no rollup can place, and their counts by plant and reason."""
+    rejected = results.keep("rejected_readings", rejected_readings(readings).hint("rebalance"))
+    counts = rejected.groupBy("plant_id", "reason").agg(F.expr("count(*) AS n_rows"))
+    REJECTED_COUNTS.write(results, counts)
+
+
 def export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the archived uploads into CSV files and run ``ingest_folder`` on them."""
     return ingest_folder(spark, _unpack_uploads(spark, data_dir), output_dir)

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+STAGING_PREFIX = "_staging-"
+
 
 class Folder:
     """A folder on any Hadoop file system. Names are relative to it."""
@@ -60,7 +62,7 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Make a hidden subfolder and yield its name. If the block fails, it is removed again."""
-        name = f"_staging-{uuid.uuid4().hex}"
+        name = f"{STAGING_PREFIX}{uuid.uuid4().hex}"
         self.create(name)
         try:
             yield name

@@ -2,6 +2,7 @@
 
     <output>/current/<result>/             what the last finished run wrote
     <output>/superseded/<time>/<result>/   what earlier runs wrote; never deleted by a job
+    <output>/superseded/<time>-unfinished/ what a killed run had written so far
 """
 
 from collections.abc import Iterator
@@ -14,12 +15,18 @@ from pyspark.sql.types import StructType
 
 from meterloom.columns import Keys
 from meterloom.functions.times import TIME_FORMAT
-from meterloom.sources.filesystem import Folder
+from meterloom.sources.filesystem import STAGING_PREFIX, Folder
 from meterloom.workspace import new_folder
 
 CURRENT = "current"
 SUPERSEDED = "superseded"
 
+# The name of complete results for the moment in which they and the previous ones change places.
+_FINISHED = "_finished"
+
+# A label may hold a line break, so a result file cannot be split when it is read.
+_MAX_ROWS_PER_CSV_FILE = 1_000_000
+
 # Plain RFC 4180 files. Nothing is trimmed, because white space tells machine labels apart.
 CSV_OPTIONS = {
     "header": True,
@@ -51,7 +58,8 @@ class Results:
         self, name: str, rows: DataFrame, divide_by: Keys = (), order_by: Keys = ()
     ) -> None:
         """Write sorted CSV files with a header, in one subfolder per value of ``divide_by``."""
-        _writer(rows, divide_by, order_by).options(**CSV_OPTIONS).csv(self.location(name))
+        writer = _writer(rows, divide_by, order_by).options(**CSV_OPTIONS)
+        writer.option("maxRecordsPerFile", _MAX_ROWS_PER_CSV_FILE).csv(self.location(name))
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         return self._read(self.spark.read.format("csv").options(**_CSV_READ_OPTIONS), name, schema)
@@ -75,7 +83,8 @@ class Results:
 
 def current_results(spark: SparkSession, output_dir: str) -> Results:
     """The results of the last run that finished in an output folder."""
-    return Results(spark, f"{output_dir}/{CURRENT}")
+    folder = Folder(spark, output_dir)
+    return Results(spark, folder / (_FINISHED if folder.exists(_FINISHED) else CURRENT))
 
 
 @contextmanager
@@ -83,19 +92,34 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Results]:
     """Collect results out of sight and make them current when the block ends without error.
 
     The yielded object follows its files, so it can be read from after the block. Without an
-    ``output_dir`` the results go to a new folder in the cluster's shared folder.
+    ``output_dir`` the results go to a new folder in the cluster's shared folder. What a killed run
+    left behind is first made current if it was complete, and filed as unfinished otherwise.
     """
     folder = Folder(spark, output_dir or new_folder(spark, "results"))
+    for name in folder.names_in(""):
+        if name == _FINISHED:
+            _make_finished_current(folder)
+        elif name.startswith(STAGING_PREFIX):
+            _supersede(folder, name, "-unfinished")
     with folder.staging() as staging:
         results = Results(spark, folder / staging)
         yield results
-        if folder.exists(CURRENT):
-            folder.create(SUPERSEDED)
-            folder.rename(CURRENT, f"{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
-        folder.rename(staging, CURRENT)
+        folder.rename(staging, _FINISHED)
+    _make_finished_current(folder)
     results.path = folder / CURRENT
 
 
+def _make_finished_current(folder: Folder) -> None:
+    if folder.exists(CURRENT):
+        _supersede(folder, CURRENT)
+    folder.rename(_FINISHED, CURRENT)
+
+
+def _supersede(folder: Folder, name: str, remark: str = "") -> None:
+    folder.create(SUPERSEDED)
+    folder.rename(name, f"{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}{remark}")
+
+
 def _writer(rows: DataFrame, divide_by: Keys, order_by: Keys = ()) -> DataFrameWriter:
     if divide_by:
         # Rebalancing gives each subfolder few files, and spreads a large one over several tasks.
