@@ -1,5 +1,7 @@
 """Forecast errors, cross-validation and the early-stopping curve."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,27 +53,31 @@ def fold_errors(features: DataFrame, keys: Keys, forecaster: Forecaster = BASELI
 def stopping_curve(
     rows: DataFrame, keys: Keys, forecaster: Forecaster = EARLY_STOPPED
 ) -> DataFrame:
-    """The mean squared error over all series' holdouts after each round, until patience runs out.
+    """The mean squared error over all series' holdouts after each round, until patience runs out."""
+    return boost_until_stop(rows, keys, forecaster)[0]
+
+
+def boost_until_stop(
+    rows: DataFrame, keys: Keys, forecaster: Forecaster = EARLY_STOPPED
+) -> tuple[DataFrame, DataFrame]:
+    """The ``stopping_curve``, and the nodes of all trees that were grown for it.
 
-    The stop depends on all series together, so no task can see it coming. Rather than always
-    boosting to the limit, a short run is tried first and doubled until the stop lies within it.
+    The stop depends on all series together, so no task can see it coming. Rounds are therefore
+    run in growing blocks, each of which goes on from the predictions of the one before.
     """
     limit, patience = forecaster.settings.n_estimators, forecaster.patience
-    n_rounds = 2 * patience
-    while True:
-        n_rounds = min(2 * n_rounds, limit)
-        shortened = forecaster.with_trees(n_rounds)
-        curve = checkpoint(_pool_curves(shortened.holdout_curves(rows, keys)))
+    blocks, n_done, last_round = [], 0, None
+    while not last_round and n_done < limit:
+        n_rounds = min(max(2 * n_done, 4 * patience), limit)
+        blocks.append(forecaster.with_trees(n_rounds).boost(rows, keys, n_done))
+        rows, n_done = blocks[-1].rows, n_rounds
+        curve = checkpoint(_pool_curves(reduce(DataFrame.union, (b.curves for b in blocks))))
         stop = curve.selectExpr(f"min(IF(round_no - best_round = {patience}, round_no, NULL))")
         last_round = stop.first()[0]
-        if last_round or n_rounds == limit:
-            break
     best_round = F.max("best_round").over(Window.partitionBy("n_holdout"))
-    return (
-        curve.where(F.col("round_no") <= (last_round or limit))
-        .withColumn("is_best", F.col("round_no") == best_round)
-        .drop("best_round")
-    )
+    curve = curve.where(F.col("round_no") <= (last_round or limit))
+    curve = curve.withColumn("is_best", F.col("round_no") == best_round).drop("best_round")
+    return curve, reduce(DataFrame.union, (block.nodes for block in blocks))
 
 
 def rank_features(nodes: DataFrame, model: Keys, top: int = 10) -> DataFrame:

@@ -3,16 +3,18 @@
 A new plant has too little history for a model of its own but can borrow the fleet's. To make plants
 of any size comparable, loads enter relative to the series' own last week.
 
-MLlib runs several Spark jobs per tree, so this model uses fewer trees and larger steps than the
-per-series forecaster.
+The number of trees is the one with the lowest error on the newest training rows.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterloom.columns import PLANT, Keys
 from meterloom.operators.features import HOUR_FEATURES
+from meterloom.operators.series import in_time_order
 from meterloom.workspace import checkpoint
 
 _LEVELS = ("lag_1", "lag_24", "lag_168", "rolling_mean_24")
@@ -20,31 +22,52 @@ _LEVELS = ("lag_1", "lag_24", "lag_168", "rolling_mean_24")
 # One kW is added so that a series at rest still has a scale.
 _SCALE = "(abs(rolling_mean_168) + rolling_std_24 + 1)"
 
+# The newest share of each series on which the number of trees is chosen.
+_VALIDATION_SHARE = 0.2
+
 
 def fit_fleet_model(
-    features: DataFrame, n_trees: int = 20, step_size: float = 0.2, seed: int = 42
+    features: DataFrame,
+    keys: Keys = PLANT,
+    max_trees: int = 500,
+    step_size: float = 0.2,
+    seed: int = 42,
 ) -> PipelineModel:
-    """Fit on the rows of ``feature_table``. The model's ``transform`` adds ``prediction`` in kW."""
+    """Fit on the rows of ``feature_table``. The model's ``transform`` adds ``prediction`` in kW.
+
+    A first fit leaves out the end of each series and adds trees while the error there falls. The
+    returned model has that many trees and has seen all rows.
+    """
     inputs = {f"relative_{name}": _relative(name) for name in _LEVELS}
     inputs["relative_spread"] = f"rolling_std_24 / {_SCALE}"
-    trees = GBTRegressor(
-        labelCol="relative_load",
-        predictionCol="relative_prediction",
-        maxIter=n_trees,
-        stepSize=step_size,
-        maxDepth=5,
-        minInstancesPerNode=20,
-        seed=seed,
+    assembler = VectorAssembler(inputCols=[*HOUR_FEATURES, *inputs], outputCol="features")
+    in_kw = _adding({"prediction": f"rolling_mean_168 + relative_prediction * {_SCALE}"})
+    is_newest = F.percent_rank().over(in_time_order(keys)) > 1 - _VALIDATION_SHARE
+    labelled = features.withColumns(
+        {"relative_load": F.expr(_relative("hourly_pow")), "is_newest": is_newest}
     )
-    stages = [
-        _adding(inputs),
-        VectorAssembler(inputCols=[*HOUR_FEATURES, *inputs], outputCol=trees.getFeaturesCol()),
-        trees,
-        _adding({"prediction": f"rolling_mean_168 + relative_prediction * {_SCALE}"}),
-    ]
-    labelled = features.selectExpr("*", f"{_relative('hourly_pow')} AS relative_load")
     # Every one of MLlib's many jobs visits every partition, so none should be nearly empty.
-    return Pipeline(stages=stages).fit(checkpoint(labelled.hint("rebalance")))
+    labelled = checkpoint(labelled.hint("rebalance"))
+
+    def fit(**stopping) -> PipelineModel:
+        trees = GBTRegressor(
+            labelCol="relative_load",
+            predictionCol="relative_prediction",
+            stepSize=step_size,
+            maxDepth=5,
+            minInstancesPerNode=20,
+            seed=seed,
+            **stopping,
+        )
+        return Pipeline(stages=[_adding(inputs), assembler, trees, in_kw]).fit(labelled)
+
+    validated = fit(maxIter=max_trees, validationIndicatorCol="is_newest", validationTol=1e-9)
+    return fit(maxIter=count_trees(validated))
+
+
+def count_trees(model: PipelineModel) -> int:
+    """The number of trees of a fleet model."""
+    return model.stages[-2].getNumTrees
 
 
 def _relative(name: str) -> str:

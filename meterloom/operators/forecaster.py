@@ -8,11 +8,13 @@ layout of the ``forecaster_nodes`` table.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterloom.columns import Keys
 from meterloom.functions.numbers import stable_mean
@@ -22,16 +24,29 @@ from meterloom.operators.per_series import (
     map_series,
     map_series_with_model,
     spread,
+    stacked,
 )
+from meterloom.operators.recursion import HORIZON_HOURS, STEP, forecast_series
 from meterloom.sources.tables import FORECASTER_NODE
-from meterloom.trees.boosting import Booster, BoostingSettings, Tree
+from meterloom.trees.boosting import N_BINS, Booster, BoostingSettings, Tree
 from meterloom.trees.ensemble import Ensemble, feature_matrix
+from meterloom.workspace import checkpoint
 
 PATIENCE = 50
 
 # A fit takes far longer than starting a task, so many small tasks balance the cores best.
 _TASKS_PER_CORE = 6
 
+_CURVE = "round_no int, n_train bigint, n_holdout bigint, squared_error double"
+
+
+class Rounds(NamedTuple):
+    """Some rounds' holdout errors and tree nodes, and the ``rows`` with the predictions after them."""
+
+    curves: DataFrame
+    nodes: DataFrame
+    rows: DataFrame
+
 
 @dataclass(frozen=True)
 class Forecaster:
@@ -40,12 +55,14 @@ class Forecaster:
     ``settings`` may name a struct column, to give every series its own. Rows marked ``is_holdout``
     must come last in their series and never shape a tree. With ``patience``, boosting stops after
     that many rounds without a lower holdout error, and the model is kept as of its best round.
+    Each feature is cut into at most ``n_bins`` bins.
     """
 
     features: Sequence[str] = FORECAST_FEATURES
     settings: BoostingSettings | str = BoostingSettings()
     patience: int | None = None
     seed: int = 42
+    n_bins: int = N_BINS
 
     def with_trees(self, n_estimators: int) -> "Forecaster":
         """The same forecaster, ending after that many rounds."""
@@ -92,31 +109,65 @@ class Forecaster:
         columns = f"{columns_besides(inputs.select(kept), keys)}, prediction double"
         return map_series(inputs, keys, predict_holdout, columns, _TASKS_PER_CORE)
 
+    def fit_and_forecast(
+        self, rows: DataFrame, keys: Keys, start: Column, n_hours: int = HORIZON_HOURS
+    ) -> tuple[DataFrame, DataFrame]:
+        """The nodes of ``fit`` on the rows before ``start``, and the steps of their ``forecast``.
+
+        Both come from one task per series, so no node is shuffled. ``start`` may differ between
+        series. The steps carry ``n_history``, the number of training rows.
+        """
+
+        def run(series: pa.Table) -> pa.Table:
+            booster, holdout = self._prepare(series)
+            model = booster.nodes(self._train(booster, holdout)[0], self.features)
+            steps = forecast_series(series, model, series["start"][0].as_py(), n_hours)
+            return stacked(model, steps.append_column("n_history", pa.repeat(len(series), n_hours)))
+
+        history = rows.drop("is_holdout").withColumn("start", start).where("dt < start")
+        step = f"{STEP}, n_history bigint"
+        inputs, columns = self._inputs(history, keys, "start"), f"{FORECASTER_NODE}, {step}"
+        both = checkpoint(map_series(inputs, keys, run, columns, _TASKS_PER_CORE))
+        return _unstack(both, keys, FORECASTER_NODE), _unstack(both, keys, step)
+
     def holdout_curves(self, rows: DataFrame, keys: Keys) -> DataFrame:
         """Per series with training rows and ``round_no``, the holdout's summed squared error."""
+        return self.boost(rows, keys).curves
 
-        def trace(series: pa.Table) -> pa.Table | None:
+    def boost(self, rows: DataFrame, keys: Keys, n_done: int = 0) -> Rounds:
+        """Run the rounds after ``n_done``, going on from the ``rows`` that those have left."""
+
+        def run(series: pa.Table) -> pa.Table | None:
             booster, holdout = self._prepare(series)
             if not booster:
                 return None
-            actual = holdout["hourly_pow"].to_numpy()
-            errors = [np.square(prediction - actual).sum() for _, prediction in booster.rounds()]
-            return pa.table(
-                {
-                    "round_no": np.arange(1, len(errors) + 1, dtype=np.int32),
-                    "n_train": np.full(len(errors), series.num_rows - holdout.num_rows),
-                    "n_holdout": np.full(len(errors), holdout.num_rows),
-                    "squared_error": errors,
-                }
-            )
-
-        columns = "round_no int, n_train bigint, n_holdout bigint, squared_error double"
-        return map_series(self._inputs(rows, keys), keys, trace, columns, _TASKS_PER_CORE)
-
-    def _inputs(self, rows: DataFrame, keys: Keys) -> DataFrame:
+            if n_done:
+                booster.prediction = series["prediction"].to_numpy()
+                series = series.drop_columns("prediction")
+            trees, errors, actual = [], [], holdout["hourly_pow"].to_numpy()
+            for tree, prediction in booster.rounds(n_done):
+                trees.append(tree)
+                errors.append(np.square(prediction - actual).sum())
+            curve = {
+                "round_no": n_done + np.arange(1, len(errors) + 1, dtype=np.int32),
+                "n_train": np.full(len(errors), series.num_rows - holdout.num_rows),
+                "n_holdout": np.full(len(errors), holdout.num_rows),
+                "squared_error": errors,
+            }
+            after = series.drop_columns(keys).append_column("prediction", [booster.prediction])
+            return stacked(pa.table(curve), booster.nodes(trees, self.features), after)
+
+        inputs = self._inputs(rows, keys)
+        row = f"{columns_besides(inputs, keys)}, prediction double"
+        columns = f"{_CURVE}, {FORECASTER_NODE}, {row}"
+        block = checkpoint(map_series(rows if n_done else inputs, keys, run, columns, _TASKS_PER_CORE))
+        nodes = _unstack(block.withColumn("tree_no", F.col("tree_no") + n_done), keys, FORECASTER_NODE)
+        return Rounds(_unstack(block, keys, _CURVE), nodes, _unstack(block, keys, row))
+
+    def _inputs(self, rows: DataFrame, keys: Keys, *others: str) -> DataFrame:
         holdout = "is_holdout" if "is_holdout" in rows.columns else "false AS is_holdout"
-        own_settings = [self.settings] if isinstance(self.settings, str) else []
-        return rows.selectExpr(*keys, "dt", "hourly_pow", *self.features, holdout, *own_settings)
+        others += (self.settings,) if isinstance(self.settings, str) else ()
+        return rows.selectExpr(*keys, "dt", "hourly_pow", *self.features, holdout, *others)
 
     def _prepare(self, series: pa.Table) -> tuple[Booster | None, pa.Table]:
         """A booster for the series, None if it has no training rows, and its holdout rows."""
@@ -127,7 +178,8 @@ class Forecaster:
         settings = self.settings
         if isinstance(settings, str):
             settings = BoostingSettings(**series[settings][0].as_py())
-        return Booster(feature_matrix(series, self.features), target, settings, self.seed), holdout
+        points = feature_matrix(series, self.features)
+        return Booster(points, target, settings, self.seed, self.n_bins), holdout
 
     def _train(self, booster: Booster, holdout: pa.Table) -> tuple[list[Tree], np.ndarray]:
         """The trees worth keeping and their predictions for the holdout."""
@@ -155,3 +207,9 @@ def with_baseline(rows: DataFrame, keys: Keys) -> DataFrame:
     return rows.withColumns(
         {"n_train": F.expr(f"count({load})").over(whole), "baseline": stable_mean(load, whole)}
     )
+
+
+def _unstack(outputs: DataFrame, keys: Keys, columns: str) -> DataFrame:
+    """One of the ``stacked`` results, known by its first column."""
+    names = StructType.fromDDL(columns).names
+    return outputs.where(F.isnotnull(names[0])).select(*keys, *names)

@@ -77,6 +77,11 @@ def columns_besides(rows: DataFrame, keys: Keys) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes if name not in keys)
 
 
+def stacked(*outputs: pa.Table) -> pa.Table:
+    """Several results of one step as one table. Each one's rows are null in the others' columns."""
+    return pa.concat_tables(outputs, promote_options="default")
+
+
 def _fields(rows: DataFrame, names: Keys) -> list[StructField]:
     return [rows.schema[name] for name in names]
 

@@ -5,16 +5,17 @@ from datetime import datetime
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterloom.columns import Keys
-from meterloom.functions.times import add_hours, hour_number, wall_clock
 from meterloom.operators.features import DAY, FORECAST_FEATURES, LAGS, WEEK
 from meterloom.operators.per_series import map_series_with_model
 from meterloom.operators.series import before, tail
 from meterloom.trees.ensemble import Ensemble
 
 HORIZON_HOURS = 672
+STEP = "step int, hourly_pow double, dt timestamp_ntz"
+
+_HOUR = np.timedelta64(1, "h")
 
 
 def forecast(
@@ -28,18 +29,25 @@ def forecast(
     """
 
     def run(recent: pa.Table, model: pa.Table) -> pa.Table:
-        loads = _recurse(recent, model, start.hour, n_hours)
-        return pa.table({"step": np.arange(1, n_hours + 1, dtype=np.int32), "hourly_pow": loads})
+        return forecast_series(recent, model, start, n_hours)
 
     recent = tail(before(history, start).select(*keys, "dt", "hourly_pow"), keys, WEEK)
-    recent = recent.withColumn("hours_back", hour_number(wall_clock(start)) - hour_number("dt"))
-    steps = map_series_with_model(recent, nodes, keys, run, "step int, hourly_pow double")
-    return steps.withColumn("dt", add_hours(wall_clock(start), F.expr("step - 1")))
+    return map_series_with_model(recent, nodes, keys, run, STEP)
+
+
+def forecast_series(history: pa.Table, model: pa.Table, start: datetime, n_hours: int) -> pa.Table:
+    """Inside a task: the steps of one series, from its rows before ``start`` in time order."""
+    recent, first = history[-WEEK:], np.datetime64(start, "us")
+    hours_back = (first - recent["dt"].to_numpy()) // _HOUR
+    loads = _recurse(recent["hourly_pow"].to_numpy(), hours_back, model, start.hour, n_hours)
+    ahead = np.arange(n_hours, dtype=np.int32)
+    return pa.table({"step": ahead + 1, "hourly_pow": loads, "dt": first + ahead * _HOUR})
 
 
-def _recurse(recent: pa.Table, model: pa.Table, first_hour: int, n_hours: int) -> np.ndarray:
+def _recurse(
+    loads: np.ndarray, hours_back: np.ndarray, model: pa.Table, first_hour: int, n_hours: int
+) -> np.ndarray:
     ensemble, leaf_values = Ensemble(model, FORECAST_FEATURES), model["leaf_value"].to_numpy()
-    loads, hours_back = recent["hourly_pow"].to_numpy(), recent["hours_back"].to_numpy()
 
     # Lags are looked up by clock hour, but the trailing statistics count rows.
     by_clock = np.full(WEEK + n_hours, np.nan)

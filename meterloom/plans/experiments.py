@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.columns import COVARIATES, MACHINE, PLANT
-from meterloom.functions.numbers import stable_sum
+from meterloom.functions.numbers import stable_mean, stable_sum
 from meterloom.operators.energy import priced_report
 from meterloom.operators.evaluation import metrics, rank_features
 from meterloom.operators.features import (
+    FORECAST_FEATURES,
     HOUR_FEATURES,
     feature_table,
     is_complete,
     with_forecast_features,
 )
-from meterloom.operators.fleet_model import fit_fleet_model
+from meterloom.operators.fleet_model import count_trees, fit_fleet_model
 from meterloom.operators.forecaster import BASELINE, EARLY_STOPPED, Forecaster, with_baseline
 from meterloom.operators.per_series import spread
 from meterloom.operators.recursion import forecast
 from meterloom.operators.rollup import plant_sensors, sum_machines
-from meterloom.operators.series import before
+from meterloom.operators.series import before, whole_series
 from meterloom.operators.splits import having_holdout, split_at
 from meterloom.plans.inputs import FORECAST_START, HOLDOUT_START, machine_series, plant_features
 from meterloom.sources.results import Results, publish
@@ -134,12 +135,15 @@ def bottom_up_forecast_comparison(
 ) -> DataFrame:
     """Whether predicting each machine and summing beats predicting the plant's load directly.
 
-    A machine in its first week, or without training rows, is predicted by its previous load.
+    A machine in its first week is predicted by its previous load. One that has no training rows
+    shares its plant's model after that week.
     """
     machines = checkpoint(machine_series(spark, data_dir))
-    plant_rows = split_at(feature_table(sum_machines(machines), PLANT), cutoff)
+    plant_rows = checkpoint(split_at(feature_table(sum_machines(machines), PLANT), cutoff))
+    plant_nodes = checkpoint(BASELINE.fit(having_holdout(plant_rows, PLANT), PLANT))
     machine_rows = split_at(with_forecast_features(spread(machines, MACHINE), MACHINE), cutoff)
-    modelled = BASELINE.validate(machine_rows.where("is_warm"), MACHINE)
+    machine_rows = checkpoint(machine_rows)
+    modelled = predict_machines(machine_rows.where("is_warm"), plant_rows, plant_nodes)
     summed = (
         machine_rows.where("is_holdout")
         .select(*MACHINE, "dt", "lag_1")
@@ -149,7 +153,7 @@ def bottom_up_forecast_comparison(
     )
     approaches = "stack(2, 'direct', prediction, 'bottom_up', ifnull(machine_sum, 0))"
     return (
-        BASELINE.validate(plant_rows, PLANT)
+        _holdout_predictions(plant_rows, plant_nodes, BASELINE)
         .join(summed, ["plant_id", "dt"], "left")
         .selectExpr("plant_id", "hourly_pow", "baseline", f"{approaches} AS (approach, prediction)")
         .groupBy("plant_id", "approach")
@@ -157,29 +161,59 @@ def bottom_up_forecast_comparison(
     )
 
 
+def predict_machines(rows: DataFrame, plant_rows: DataFrame, plant_nodes: DataFrame) -> DataFrame:
+    """Predict the machines' holdout rows, each by its own model or else by its plant's.
+
+    For the plant's model a machine's loads are scaled up to the plant's level, and the prediction
+    is scaled back.
+    """
+    is_untrained = F.min("is_holdout").over(whole_series(MACHINE))
+    late = checkpoint(rows.withColumn("is_untrained", is_untrained).where("is_untrained"))
+    training = plant_rows.where("NOT is_holdout")
+    levels = training.groupBy(*PLANT).agg(stable_mean("hourly_pow").alias("level"))
+    loads = [name for name in FORECAST_FEATURES if name not in HOUR_FEATURES]
+    # A series at rest counts as one watt, so that it still has a scale.
+    scale = "greatest(abs(level), 1e-3) / greatest(abs(rolling_mean_168), 1e-3)"
+    scaled = (
+        late.join(levels, "plant_id")
+        .withColumn("scale", F.expr(scale))
+        .withColumns({name: F.col(name) * F.col("scale") for name in loads})
+    )
+    lent_nodes = plant_nodes.join(late.select(*MACHINE).distinct(), "plant_id")
+    shared = BASELINE.predict(scaled, lent_nodes, MACHINE)
+    own = BASELINE.validate(rows, MACHINE).select(*MACHINE, "dt", "prediction")
+    return own.union(shared.selectExpr(*MACHINE, "dt", "prediction / scale"))
+
+
 def fleet_model_comparison(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     cutoff: datetime = HOLDOUT_START,
+    max_trees: int = BASELINE.settings.n_estimators,
 ) -> DataFrame:
     """Whether a plant is predicted better by its own model or by one trained on the whole fleet.
 
     One row per plant with holdout rows and ``model``: 'fleet', and 'own' if the plant has training
-    rows. The fleet model is saved as an MLlib pipeline.
+    rows. An own model has ``max_trees`` trees. The fleet model takes as many of that number as help
+    on its newest training rows, and is saved as an MLlib pipeline.
     """
     rows = checkpoint(split_at(plant_features(spark, data_dir), cutoff))
     outcome = ("plant_id", "hourly_pow", "prediction")
-    predictions = BASELINE.validate(rows, PLANT).selectExpr(*outcome, "'own' AS model")
+    own = BASELINE.with_trees(max_trees).validate(rows, PLANT)
+    predictions = own.selectExpr(*outcome, "'own' AS model", f"{max_trees} AS n_trees")
     training = rows.where("NOT is_holdout")
     if training.count():
-        model = fit_fleet_model(training)
+        model = fit_fleet_model(training, PLANT, max_trees)
         with publish(spark, output_dir) as results:
             model.save(results.location("fleet_model"))
         shared = model.transform(rows.where("is_holdout"))
-        predictions = predictions.union(shared.selectExpr(*outcome, "'fleet' AS model"))
+        shared = shared.select(*outcome, F.lit("fleet"), F.lit(count_trees(model)))
+        predictions = predictions.union(shared)
     errors = (F.expr("count(*) AS n_holdout"), *metrics("mae", "rmse", "smape"))
-    return predictions.groupBy("plant_id", "model").agg(*errors)
+    return predictions.groupBy("plant_id", "model", "n_trees").agg(*errors).select(
+        "plant_id", "model", "n_holdout", "mae", "rmse", "smape", "n_trees"
+    )
 
 
 def _write_report(results: Results, predicted_load: DataFrame) -> None:

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from meterloom.trees.ensemble import NO_NODE, node_table
 
-_BINS = 64
+N_BINS = 64
 
 # A cut lies just off the middle of a gap. Meter values fall on a grid, so a later value would
 # now and then hit an exact midpoint, and rounding would decide its side.
@@ -54,27 +54,39 @@ class Booster:
     A missing value takes the side of its feature's training median.
     """
 
-    def __init__(self, rows: np.ndarray, target: np.ndarray, settings: BoostingSettings, seed: int):
-        self._target, self._settings, self._seed = target, settings, seed
-        binned = [_bin(column, len(target)) for column in rows.T]
+    def __init__(
+        self,
+        rows: np.ndarray,
+        target: np.ndarray,
+        settings: BoostingSettings,
+        seed: int,
+        n_bins: int = N_BINS,
+    ):
+        self._target, self._settings, self._seed, self._n_bins = target, settings, seed, n_bins
+        binned = [_bin(column, len(target), n_bins) for column in rows.T]
         self._cuts, self._median_bins, self._bins = map(np.array, zip(*binned))
+        self.prediction = np.full(len(rows), target.mean())
 
-    def rounds(self) -> Iterator[tuple[Tree, np.ndarray]]:
-        """Each new tree with the holdout's predictions so far. The first tree carries the mean."""
+    def rounds(self, n_done: int = 0) -> Iterator[tuple[Tree, np.ndarray]]:
+        """Each new tree with the holdout's predictions so far. The first tree carries the mean.
+
+        To go on after ``n_done`` rounds, first set ``prediction`` to what it was after them.
+        """
         settings, n_train = self._settings, len(self._target)
         random = np.random.default_rng(self._seed)
         n_drawn = max(1, round(len(self._bins) * min(1, settings.colsample_bytree)))
         base = self._target.mean()
-        prediction = np.full(self._bins.shape[1], base)
         for tree_no in range(settings.n_estimators):
             features = np.sort(random.permutation(len(self._bins))[:n_drawn])
             in_sample = (random.random(n_train) < settings.subsample).astype(float)
-            residual = (self._target - prediction[:n_train]) * in_sample
+            if tree_no < n_done:
+                continue
+            residual = (self._target - self.prediction[:n_train]) * in_sample
             levels, leaf = self._grow(features, residual, in_sample)
             sizes = np.bincount(leaf[:n_train], in_sample).clip(min=1)
             values = settings.learning_rate * np.bincount(leaf[:n_train], residual) / sizes
-            prediction = prediction + values[leaf]
-            yield Tree(levels, values if tree_no else values + base), prediction[n_train:]
+            self.prediction = self.prediction + values[leaf]
+            yield Tree(levels, values if tree_no else values + base), self.prediction[n_train:]
 
     def nodes(self, trees: Sequence[Tree], feature_names: Sequence[str]) -> pa.Table:
         """The trees as rows of a node table."""
@@ -98,8 +110,9 @@ class Booster:
     ) -> tuple[list[Level], np.ndarray]:
         """The levels of one tree, and the leaf that each row ends in."""
         bins, n_train, n_rows = self._bins[features], len(residual), self._bins.shape[1]
-        width, max_leaves = len(features) * _BINS, max(2, self._settings.num_leaves)
-        slots = bins[:, :n_train] + np.arange(0, width, _BINS)[:, None]
+        n_bins = self._n_bins
+        width, max_leaves = len(features) * n_bins, max(2, self._settings.num_leaves)
+        slots = bins[:, :n_train] + np.arange(0, width, n_bins)[:, None]
         # Residuals are scaled so that no sum of them reaches a half. One histogram then holds both
         # the row counts, as its whole part, and the residual sums.
         scale = 4 * np.abs(residual).sum() or 1.0
@@ -109,12 +122,12 @@ class Booster:
         levels, leaf, n_leaves = [], np.zeros(n_rows, dtype=np.intp), 1
         for _ in range((max_leaves - 1).bit_length() if in_sample.any() else 0):
             cells = (slots + leaf[:n_train] * width).ravel()
-            histograms = np.bincount(cells, weights, n_leaves * width).reshape(n_leaves, -1, _BINS)
+            histograms = np.bincount(cells, weights, n_leaves * width).reshape(n_leaves, -1, n_bins)
             slot, gain = _best_cuts(histograms, self._settings.min_child_samples)
             if 2 * n_leaves > max_leaves:
                 gain[(-gain).argsort(kind="stable")[max_leaves - n_leaves :]] = 0
             splits = gain > 0
-            column, last_left_bin = np.divmod(np.where(splits, slot, _BINS - 1), _BINS)
+            column, last_left_bin = np.divmod(np.where(splits, slot, n_bins - 1), n_bins)
             levels.append(Level(splits, features[column], last_left_bin, gain * scale**2))
 
             goes_right = bins.take((column * n_rows)[leaf] + every_row) > last_left_bin[leaf]
@@ -123,15 +136,15 @@ class Booster:
         return levels, leaf
 
 
-def _bin(column: np.ndarray, n_train: int) -> tuple[np.ndarray, int, np.ndarray]:
+def _bin(column: np.ndarray, n_train: int, n_bins: int) -> tuple[np.ndarray, int, np.ndarray]:
     """Cuts that fill the bins equally with training rows, the median's bin, and each row's bin."""
     ordered = np.sort(column[:n_train][~np.isnan(column[:n_train])])
     # Values that differ only by rounding, like the sines of 01:00 and 11:00, stay together.
     gaps = np.flatnonzero(np.diff(ordered) > 1e-12 * (1 + np.abs(ordered[1:])))
-    if len(gaps) >= _BINS:
-        ranks = np.arange(1, _BINS) * len(ordered) // _BINS
+    if len(gaps) >= n_bins:
+        ranks = np.arange(1, n_bins) * len(ordered) // n_bins
         gaps = np.unique(gaps[np.searchsorted(gaps, ranks).clip(max=len(gaps) - 1)])
-    cuts = np.full(_BINS, np.inf)
+    cuts = np.full(n_bins, np.inf)
     cuts[: len(gaps)] = ordered[gaps] + (ordered[gaps + 1] - ordered[gaps]) * _CUT_POSITION
     median_bin = np.searchsorted(gaps, len(ordered) // 2)
     return cuts, median_bin, np.where(np.isnan(column), median_bin, np.searchsorted(cuts, column))

@@ -6,7 +6,7 @@ import pytest
 from meterloom.columns import PLANT
 from meterloom.operators import tuning
 from meterloom.operators.energy import priced_report
-from meterloom.operators.evaluation import fold_errors, metrics, stopping_curve
+from meterloom.operators.evaluation import boost_until_stop, fold_errors, metrics, stopping_curve
 from meterloom.operators.features import feature_table
 from meterloom.operators.forecaster import Forecaster
 from meterloom.operators.recursion import forecast
@@ -82,6 +82,19 @@ def test_the_pooled_curve_ends_where_patience_or_the_trees_run_out(rows, n_estim
     assert tuples(curve.where("is_best"), "round_no", "n_train", "n_holdout") == [(best, 764, 220)]
 
 
+def test_boosting_in_blocks_grows_the_trees_of_one_run(rows):
+    forecaster = Forecaster(settings=BoostingSettings(30, 0.1, subsample=0.8), patience=2)
+    curve, nodes = boost_until_stop(rows, PLANT, forecaster)
+    assert curve.count() == 30
+    assert_same_rows(nodes, replace(forecaster, patience=None).fit(rows, PLANT), tolerance=0)
+
+
+def test_the_number_of_bins_bounds_a_features_thresholds(features):
+    splits = replace(QUICK, n_bins=4).fit(features, PLANT).where("left_node != -1")
+    cuts = splits.select("plant_id", "feature", "threshold").distinct()
+    assert max(tuples(cuts.groupBy("plant_id", "feature").count(), "count")) == (3,)
+
+
 @pytest.mark.parametrize(
     "hours", [range(300), [*range(100), *range(280, 295)], [5]], ids=["whole", "gappy", "one row"]
 )
