@@ -7,12 +7,15 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.functions.pricing import STANDARD_TARIFF, Tariff
+from meterloom.operators.detection import STANDARD_SETTINGS, DetectorSettings
 from meterloom.operators.recursion import HORIZON_HOURS
 from meterloom.operators.tuning import N_RANDOM_TRIALS
+from meterloom.plans.anomalies import detect
 from meterloom.plans.dashboard import Dashboard
 from meterloom.plans.end_to_end import RUN_SUMMARY, forecast_and_detect
 from meterloom.plans.exploration import explore
-from meterloom.plans.loading import roll_up_folder, store_by_date
+from meterloom.plans.inputs import FORECAST_START
+from meterloom.plans.loading import prepare_large_csv, roll_up_folder, store_by_date
 from meterloom.session import build_session
 from meterloom.sources.readings_csv import open_readings
 from meterloom.sources.results import current_results
@@ -21,6 +24,8 @@ from meterloom.sources.tables import SCHEMAS
 from meterloom.stores.hourly import ForecastTracker, MachineHours, PlantHours
 from meterloom.stores.messages import MessageLog
 from meterloom.stores.monitors import ForestMonitor, ZScoreMonitor
+from meterloom.stores.nightly_forecasts import NightlyForecasts
+from meterloom.stores.run_log import DEFAULT_EXPERIMENT
 from meterloom.streaming.feeds import follow_exports, follow_readings
 
 LIVE_TABLES = {
@@ -34,11 +39,14 @@ LIVE_TABLES = {
 PANELS = {
     "headline": Dashboard.headline,
     "forecast": Dashboard.forecast_curve,
+    "plant-timeline": Dashboard.plant_timeline,
     "zscore-alerts": Dashboard.zscore_alerts,
     "forest-alerts": Dashboard.forest_alerts,
     "directions": Dashboard.direction_matrix,
     "machine-ranking": Dashboard.machine_ranking,
     "machine-timeline": Dashboard.machine_timeline,
+    "consensus-ranking": Dashboard.consensus_ranking,
+    "consensus-timeline": Dashboard.consensus_timeline,
 }
 
 
@@ -60,10 +68,25 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
         n_trials=args.trials,
         n_hours=args.hours,
         tariff=Tariff(args.won_per_kwh, args.kg_co2_per_kwh),
+        detectors=DetectorSettings(args.window, args.threshold, args.contamination),
+        experiment=args.experiment,
     )
     return RUN_SUMMARY.read(results)
 
 
+def _detect(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run both detectors for plants and machines, and show the hours on which they agree."""
+    settings = DetectorSettings(args.window, args.threshold, args.contamination)
+    readings = open_readings(spark, args.data, args.format)
+    return detect(readings, args.output, settings, args.alert_rate).where("both_anomaly")
+
+
+def _nightly(spark: SparkSession, args: Namespace) -> None:
+    """Retrain and add a forecast to the archive for every night that is not done yet."""
+    store = NightlyForecasts(spark, args.output, args.experiment)
+    store.catch_up(open_readings(spark, args.data, args.format), args.first, args.through)
+
+
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write profiles of the readings: cycles, correlations, outliers and missing values."""
     return explore(open_readings(spark, args.data, args.format), args.output)
@@ -81,7 +104,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load a folder of CSV uploads into readings, a quarantine and the hourly series."""
+    """Load CSV uploads or one large CSV file into a quarantine and the hourly series."""
+    if args.data:
+        return prepare_large_csv(spark, args.data, args.output)
     return roll_up_folder(spark, args.exports, args.output)
 
 
@@ -134,7 +159,15 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, help="the folder to watch")
     stream.add_argument("--interval", help="such as '1 minute'; default: catch up and end")
 
-    moment = {"type": _clock_hour, "default": datetime.combine(date.today(), time())}
+    detectors = ArgumentParser(add_help=False)
+    detectors.add_argument("--window", type=int, default=STANDARD_SETTINGS.window_rows)
+    detectors.add_argument("--threshold", type=float, default=STANDARD_SETTINGS.threshold)
+    detectors.add_argument("--contamination", type=float, default=STANDARD_SETTINGS.contamination)
+
+    logged = ArgumentParser(add_help=False)
+    logged.add_argument("--experiment", default=DEFAULT_EXPERIMENT, help="the name to log under")
+
+    moment = {"type": _clock_hour, "default": FORECAST_START}
 
     def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
@@ -143,10 +176,10 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    forecast = command("forecast", _forecast, readings)
+    forecast = command("forecast", _forecast, readings, detectors, logged)
     forecast.add_argument("--baseline", action="store_true", help="fixed settings, no search")
     forecast.add_argument("--trials", type=int, default=N_RANDOM_TRIALS)
-    forecast.add_argument("--start", **moment, help="the first forecast hour; default: today 00:00")
+    forecast.add_argument("--start", **moment, help="the first forecast hour; default: %(default)s")
     forecast.add_argument("--hours", type=int, default=HORIZON_HOURS)
     forecast.add_argument("--won-per-kwh", type=float, default=STANDARD_TARIFF.won_per_kwh)
     forecast.add_argument("--kg-co2-per-kwh", type=float, default=STANDARD_TARIFF.kg_co2_per_kwh)
@@ -154,10 +187,20 @@ def _parser() -> ArgumentParser:
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("panel", choices=PANELS)
     dashboard.add_argument("--equipment", help="the timeline's machine; default: the most flagged")
-    dashboard.add_argument("--until", **moment, help="end of machine panels; default: today 00:00")
+    dashboard.add_argument("--until", **moment, help="end of machine panels; default: %(default)s")
+
+    nightly = command("nightly", _nightly, readings, logged)
+    nightly.add_argument("--first", type=date.fromisoformat, default=FORECAST_START.date())
+    nightly.add_argument("--through", required=True, type=date.fromisoformat, help="the last night")
 
+    source = command("ingest", _ingest).add_mutually_exclusive_group(required=True)
+    source.add_argument("--exports", help="a folder of small uploads, whose headers may differ")
+    source.add_argument("--data", help="a CSV file of any size, or several with one header")
+
+    command("detect", _detect, readings, detectors).add_argument(
+        "--alert-rate", type=float, help="choose each plant's settings for this share of alerts"
+    )
     command("explore", _explore, readings)
-    command("ingest", _ingest).add_argument("--exports", required=True, help="the uploads' folder")
     command("store-by-date", _store_by_date, readings).add_argument(
         "--strict", action="store_true", help="fail on a malformed time"
     )

@@ -1,16 +1,24 @@
 """Both detectors on the same rows, and the views that compare them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.columns import COVARIATES, MACHINE, PLANT, Keys
 from meterloom.functions.numbers import stable_mean
 from meterloom.operators.features import DETECTOR_FEATURES, with_detector_features
-from meterloom.operators.forest import IsolationForest, flag_highest_scores
-from meterloom.operators.joins import newest_run
+from meterloom.operators.forest import CONTAMINATION, IsolationForest, flag_highest_scores
+from meterloom.operators.joins import attach, newest_run
 from meterloom.operators.per_series import spread
 from meterloom.operators.ranking import with_place
-from meterloom.operators.zscore import with_zscores, zscore_direction
+from meterloom.operators.zscore import (
+    THRESHOLD,
+    WINDOW_ROWS,
+    with_own_zscores,
+    with_zscores,
+    zscore_direction,
+)
 from meterloom.workspace import checkpoint
 
 PLANT_FOREST = IsolationForest()
@@ -19,25 +27,67 @@ SENSOR_FOREST = IsolationForest(features=("hourly_pow", *COVARIATES))
 
 FLAGS = ("zscore_anomaly", "iso_anomaly")
 
+_HAS_FOREST = "count(iso_anomaly) > 0"
 _MATRIX_LINES = {"surge": "('surge')", "drop": "('drop')", "total": "('surge', 'drop')"}
 
 
-def detect_in_plants(features: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class DetectorSettings:
+    """The z-score's window and threshold, and the share of each series that its forest flags.
+
+    ``per_plant``, a checkpointed result of ``choose_settings``, takes the place of the first two.
+    """
+
+    window_rows: int = WINDOW_ROWS
+    threshold: float = THRESHOLD
+    contamination: float = CONTAMINATION
+    per_plant: DataFrame | None = None
+
+    def __post_init__(self):
+        if self.window_rows < 2 or not 0 <= self.contamination <= 1:
+            raise ValueError("A window needs two rows, and the contamination is a share")
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """Add the ``window_rows`` and ``threshold`` that hold for each row's plant."""
+        if self.per_plant is not None:
+            return attach(rows, self.per_plant, PLANT)
+        fixed = {"window_rows": F.lit(self.window_rows), "threshold": F.lit(float(self.threshold))}
+        return rows.withColumns(fixed)
+
+    def with_zscores(self, rows: DataFrame, keys: Keys) -> DataFrame:
+        """Score rows that have passed through ``beside``."""
+        if self.per_plant is not None:
+            return with_own_zscores(rows, keys)
+        return with_zscores(rows, keys, self.window_rows, self.threshold)
+
+
+STANDARD_SETTINGS = DetectorSettings()
+
+
+def detect_in_plants(
+    features: DataFrame, settings: DetectorSettings = STANDARD_SETTINGS
+) -> DataFrame:
     """The plants' feature rows with the scores and flags of both detectors."""
-    rows = with_zscores(features.select(*PLANT, "dt", *DETECTOR_FEATURES), PLANT)
-    return flag_highest_scores(PLANT_FOREST.fit_and_score(rows, PLANT), PLANT)
+    rows = settings.beside(features.select(*PLANT, "dt", *DETECTOR_FEATURES))
+    scored = PLANT_FOREST.fit_and_score(settings.with_zscores(rows, PLANT), PLANT)
+    return flag_highest_scores(scored, PLANT, settings.contamination)
 
 
-def isolate_machine_hours(machine_series: DataFrame) -> DataFrame:
+def isolate_machine_hours(
+    machine_series: DataFrame, contamination: float = CONTAMINATION
+) -> DataFrame:
     """Every machine hour with its forest score and flag. An unscored hour is not flagged."""
     rows = with_detector_features(spread(machine_series, MACHINE), MACHINE)
-    scored = flag_highest_scores(MACHINE_FOREST.fit_and_score(rows, MACHINE), MACHINE)
-    return scored.fillna({"iso_anomaly": False})
+    scored = MACHINE_FOREST.fit_and_score(rows, MACHINE)
+    return flag_highest_scores(scored, MACHINE, contamination).fillna({"iso_anomaly": False})
 
 
-def detect_in_machines(machine_series: DataFrame) -> DataFrame:
+def detect_in_machines(
+    machine_series: DataFrame, settings: DetectorSettings = STANDARD_SETTINGS
+) -> DataFrame:
     """Every machine hour with both detectors' results. They share a row, so no join is needed."""
-    return with_zscores(isolate_machine_hours(machine_series), MACHINE)
+    isolated = isolate_machine_hours(settings.beside(machine_series), settings.contamination)
+    return settings.with_zscores(isolated, MACHINE)
 
 
 def isolate_sensor_hours(plant_sensors: DataFrame) -> DataFrame:
@@ -80,26 +130,34 @@ def forest_alerts(scored: DataFrame, keys: Keys) -> DataFrame:
     return flagged.select(*keys, "dt", "hourly_pow", "mean_load", "direction")
 
 
-def direction_matrix(scored: DataFrame, keys: Keys) -> DataFrame:
-    """Per series, the surges, drops and totals of each detector and of their agreement.
+def with_directions(scored: DataFrame, keys: Keys) -> DataFrame:
+    """Add ``mean_load``, and 'surge' or 'drop' for each detector and for both where they flag.
 
     An hour that both flag takes its direction from the z-score.
     """
     _require_flags(scored)
+    directions = {
+        "z_direction": F.when(F.col("zscore_anomaly"), zscore_direction()),
+        "forest_direction": F.when(F.col("iso_anomaly"), F.col("direction")),
+        "both_direction": F.when(F.expr("zscore_anomaly AND iso_anomaly"), zscore_direction()),
+    }
+    return _with_forest_direction(scored, keys).withColumns(directions).drop("direction")
+
+
+def direction_matrix(scored: DataFrame, keys: Keys) -> DataFrame:
+    """Per series, the surges, drops and totals of ``with_directions``.
+
+    For a series that no forest has scored, the two counts that need one are null.
+    """
     lines = ", ".join(
         f"""struct('{line}' AS direction,
-            count_if(zscore_anomaly AND z_direction IN {counted}) AS z_count,
-            count_if(iso_anomaly AND direction IN {counted}) AS forest_count,
-            count_if(zscore_anomaly AND iso_anomaly AND z_direction IN {counted}) AS both_count)"""
+            count_if(z_direction IN {counted}) AS z_count,
+            IF({_HAS_FOREST}, count_if(forest_direction IN {counted}), NULL) AS forest_count,
+            IF({_HAS_FOREST}, count_if(both_direction IN {counted}), NULL) AS both_count)"""
         for line, counted in _MATRIX_LINES.items()
     )
-    return (
-        _with_forest_direction(scored, keys)
-        .withColumn("z_direction", zscore_direction())
-        .groupBy(*keys)
-        .agg(F.expr(f"array({lines}) AS lines"))
-        .select(*keys, F.inline("lines"))
-    )
+    counts = with_directions(scored, keys).groupBy(*keys).agg(F.expr(f"array({lines}) AS lines"))
+    return counts.select(*keys, F.inline("lines"))
 
 
 def rank_machines(flagged_hours: DataFrame) -> DataFrame:
@@ -108,13 +166,15 @@ def rank_machines(flagged_hours: DataFrame) -> DataFrame:
     return with_place(counts, PLANT, by="anomaly_count", ties="equipment")
 
 
-def machine_timeline(machine_scores: DataFrame, equipment: str | None = None) -> DataFrame:
+def machine_timeline(
+    machine_scores: DataFrame, equipment: str | None = None, flag: str = "zscore_anomaly"
+) -> DataFrame:
     """All hours of the machines with that label, or else of each plant's most flagged machine."""
-    hours = machine_scores.select(*MACHINE, "dt", "hourly_pow", "z_score", "zscore_anomaly")
+    hours = machine_scores.select(*MACHINE, "dt", "hourly_pow", "z_score", flag)
     if equipment is not None:
         return hours.where(F.col("equipment") == equipment)
     hours = checkpoint(hours)
-    top = rank_machines(hours.where("zscore_anomaly")).where("place = 1")
+    top = rank_machines(hours.where(flag)).where("place = 1")
     return hours.join(top.select(*MACHINE), list(MACHINE))
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import finite, parse_decimal, parse_integer
@@ -73,5 +73,35 @@ def newest_best_settings(runs: DataFrame) -> DataFrame:
     return best_trials(runs).groupBy("plant_id").agg(F.expr(newest)).select("plant_id", "newest.*")
 
 
+def compare_runs(runs: DataFrame, nodes: DataFrame, accuracy: DataFrame) -> DataFrame:
+    """Every run without a parent, with its validation error, its model's size and its later error.
+
+    A run with trials has the ``val_mae`` of its best one. ``place`` ranks a plant's finished runs
+    by that error, the earliest first on a tie. ``accuracy`` is the result of ``accuracy_by_run``,
+    and ``error_ratio`` says how many times larger the forecast's error was than the validation's.
+    """
+    trials = runs.where("parent_run_id IS NOT NULL").groupBy(F.expr("parent_run_id AS run_id"))
+    winners = best_trials(runs).selectExpr("study_id AS run_id", "val_mae AS best_mae")
+    sizes = nodes.groupBy("run_id").agg(F.expr("count(DISTINCT tree_no) AS n_trees"))
+    ranking = Window.partitionBy("plant_id", "is_ranked").orderBy("val_mae", "run_id")
+    return (
+        runs.where("parent_run_id IS NULL")
+        .selectExpr(*RUN_COLUMNS, _last_entry("metrics", "val_mae"))
+        .join(trials.agg(F.expr("count(*) AS n_trials")), "run_id", "left")
+        .join(winners, "run_id", "left")
+        .join(sizes, "run_id", "left")
+        .join(accuracy, ["plant_id", "run_id"], "left")
+        .fillna(0, ["n_trials", "n_trees", "n_hours"])
+        .withColumn("val_mae", finite("IF(n_trials > 0, best_mae, val_mae)"))
+        .withColumn("is_ranked", F.expr("status = 'FINISHED' AND val_mae IS NOT NULL"))
+        .withColumn("place", F.when(F.col("is_ranked"), F.row_number().over(ranking)))
+        .selectExpr(
+            *("run_id", "plant_id", "run_name", "status", "n_trials", "val_mae", "place"),
+            *("n_trees", "n_hours", "mae AS forecast_mae"),
+            "try_divide(mae, val_mae) AS error_ratio",
+        )
+    )
+
+
 def _last_entry(entries: str, name: str) -> str:
     return f"try_element_at(filter({entries}, e -> e.name = '{name}'), -1).value AS {name}"

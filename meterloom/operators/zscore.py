@@ -1,6 +1,7 @@
 """The rolling z-score detector and the views of its flags."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from meterloom.operators.series import in_time_order
 WINDOW_ROWS = 24
 THRESHOLD = 2.5
 
+# The settings among which a plant may choose.
+SWEPT_WINDOWS = (12, 24, 168)
+SWEPT_THRESHOLDS = (2.0, 2.5, 3.0)
+
 
 def with_zscores(
     series: DataFrame, keys: Keys, window_rows: int = WINDOW_ROWS, threshold: float = THRESHOLD
@@ -23,12 +28,19 @@ def with_zscores(
     Adds ``rolling_mean``, ``rolling_std``, ``z_score`` and ``zscore_anomaly``. Frames are shorter
     at the start. A null load or a frame without spread has no score and is not flagged.
     """
-    mean, std = _rolling_stats(in_time_order(keys), window_rows)
-    return (
-        series.withColumns({"rolling_mean": mean, "rolling_std": std})
-        .withColumn("z_score", F.expr("try_divide(hourly_pow - rolling_mean, rolling_std)"))
-        .withColumn("zscore_anomaly", F.coalesce(F.abs("z_score") > threshold, F.lit(False)))
-    )
+    return _scored(series, *_rolling_stats(in_time_order(keys), window_rows), F.lit(threshold))
+
+
+def with_own_zscores(
+    series: DataFrame, keys: Keys, windows: Sequence[int] = SWEPT_WINDOWS
+) -> DataFrame:
+    """Like ``with_zscores``, by each row's ``threshold`` and ``window_rows``, one of ``windows``."""
+    choices = [
+        [F.when(F.col("window_rows") == n, stat) for stat in _rolling_stats(in_time_order(keys), n)]
+        for n in windows
+    ]
+    mean, std = (F.coalesce(*stats) for stats in zip(*choices))
+    return _scored(series, mean, std, F.col("threshold"))
 
 
 def zscore_direction() -> Column:
@@ -62,8 +74,8 @@ def alert_episodes(alerts: DataFrame, keys: Keys) -> DataFrame:
 
 def sweep_settings(
     machine_series: DataFrame,
-    windows: Sequence[int] = (12, 24, 168),
-    thresholds: Sequence[float] = (2.0, 2.5, 3.0),
+    windows: Sequence[int] = SWEPT_WINDOWS,
+    thresholds: Sequence[float] = SWEPT_THRESHOLDS,
 ) -> DataFrame:
     """Per plant, window and threshold, the machine hours and machines that would be flagged.
 
@@ -94,6 +106,17 @@ def sweep_settings(
     )
 
 
+def choose_settings(sweep: DataFrame, alert_rate: float) -> DataFrame:
+    """Per plant, the swept ``window_rows`` and ``threshold`` that come nearest to an alert rate.
+
+    Distances are exact, and a tie goes to the higher threshold and then to the shorter window.
+    """
+    flagged, hours = Fraction(alert_rate).limit_denominator(1_000_000).as_integer_ratio()
+    order = f"struct(abs({hours} * n_flagged - {flagged} * n_hours), -threshold, window_rows)"
+    nearest = F.expr(f"min_by(struct(window_rows, threshold), {order}) AS nearest")
+    return sweep.groupBy("plant_id").agg(nearest).select("plant_id", "nearest.*")
+
+
 def attribute_alerts(plant_alerts: DataFrame, machine_scores: DataFrame) -> DataFrame:
     """Name for each plant alert the machine that left its own mean furthest in that direction."""
     candidates = machine_scores.where("hourly_pow IS NOT NULL").selectExpr(
@@ -116,6 +139,14 @@ def attribute_alerts(plant_alerts: DataFrame, machine_scores: DataFrame) -> Data
     )
 
 
+def _scored(series: DataFrame, mean: Column, std: Column, threshold: Column) -> DataFrame:
+    return (
+        series.withColumns({"rolling_mean": mean, "rolling_std": std})
+        .withColumn("z_score", F.expr("try_divide(hourly_pow - rolling_mean, rolling_std)"))
+        .withColumn("zscore_anomaly", F.coalesce(F.abs("z_score") > threshold, F.lit(False)))
+    )
+
+
 def _rolling_stats(order: WindowSpec, n_rows: int) -> tuple[Column, Column]:
     frame = order.rowsBetween(1 - n_rows, 0)
     return F.avg("hourly_pow").over(frame), F.stddev_samp("hourly_pow").over(frame)

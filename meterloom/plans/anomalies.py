@@ -1,24 +1,103 @@
 """Unusual hours of plants and machines, by rolling z-score, by isolation forest and by both."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterloom.columns import MACHINE, PLANT
+from meterloom.columns import MACHINE, PLANT, Keys
 from meterloom.operators import detection, zscore
+from meterloom.operators.detection import STANDARD_SETTINGS, DetectorSettings
 from meterloom.operators.features import feature_table
 from meterloom.operators.per_series import spread
-from meterloom.operators.rollup import plant_sensors, sum_machines
+from meterloom.operators.rollup import machine_load, plant_sensors, sum_machines
 from meterloom.plans.inputs import FORECAST_START, machine_series, plant_features, plant_series
-from meterloom.sources.reports import MACHINE_ANOMALIES, PLANT_ANOMALIES
-from meterloom.sources.results import publish
+from meterloom.sources.reports import (
+    DETECTOR_SETTINGS,
+    MACHINE_ANOMALIES,
+    MACHINE_CONSENSUS,
+    PLANT_ANOMALIES,
+    PLANT_CONSENSUS,
+    Report,
+)
+from meterloom.sources.results import Results, publish
 from meterloom.sources.tables import read_readings, read_table
-from meterloom.workspace import checkpoint
+from meterloom.workspace import checkpoint, concurrently
+
+ALERT_RATE = 0.02
 
 _IS_SCORED = "iso_score IS NOT NULL AS is_scored"
 _FOREST_SCORE = ("dt", "hourly_pow", _IS_SCORED, "iso_score", "iso_anomaly")
 
 
+def deliver_anomalies(
+    results: Results,
+    machines: DataFrame,
+    features: DataFrame,
+    settings: DetectorSettings = STANDARD_SETTINGS,
+) -> tuple[DataFrame, DataFrame]:
+    """The detection job on a checkpointed machine series and the plants' feature rows.
+
+    Writes each level's scores and the hours on which the detectors agree, and each plant's
+    settings. Returns the scored rows of plants and of machines.
+    """
+
+    def deliver(scored: DataFrame, keys: Keys, scores: Report, agreed: Report) -> DataFrame:
+        scored = checkpoint(scored)
+        scores.write(results, scored)
+        agreed.write(results, detection.consensus(scored, keys))
+        return scored
+
+    plant_rows = detection.detect_in_plants(features, settings)
+    machine_rows = detection.detect_in_machines(machines, settings)
+    used = settings.beside(machines.select("plant_id").distinct())
+    used = used.withColumn("contamination", F.lit(settings.contamination))
+    machine_rows, plant_rows, _ = concurrently(
+        results.spark,
+        partial(deliver, machine_rows, MACHINE, MACHINE_ANOMALIES, MACHINE_CONSENSUS),
+        partial(deliver, plant_rows, PLANT, PLANT_ANOMALIES, PLANT_CONSENSUS),
+        partial(DETECTOR_SETTINGS.write, results, used),
+    )
+    return plant_rows, machine_rows
+
+
+def detect(
+    readings: DataFrame,
+    output_dir: str | None = None,
+    settings: DetectorSettings = STANDARD_SETTINGS,
+    alert_rate: float | None = None,
+) -> DataFrame:
+    """Publish ``deliver_anomalies`` and return the scored hours of both levels in one table.
+
+    An ``alert_rate`` replaces ``settings``. Forests then flag that share, and each plant gets the
+    z-score settings under which its machines come nearest to it.
+    """
+    machines = checkpoint(machine_load(readings))
+    if alert_rate is not None:
+        chosen = checkpoint(zscore.choose_settings(zscore.sweep_settings(machines), alert_rate))
+        settings = DetectorSettings(contamination=alert_rate, per_plant=chosen)
+    features = feature_table(spread(sum_machines(machines), PLANT), PLANT)
+    with publish(readings.sparkSession, output_dir) as results:
+        plant_rows, machine_rows = deliver_anomalies(results, machines, features, settings)
+    verdicts = (
+        *("dt", "window_rows", "threshold", "hourly_pow", "z_score", "zscore_anomaly"),
+        *("iso_score", "iso_anomaly", "zscore_anomaly AND iso_anomaly AS both_anomaly"),
+    )
+    plant_rows = plant_rows.selectExpr("plant_id", "'plant' AS level", "'' AS equipment", *verdicts)
+    return plant_rows.union(machine_rows.selectExpr("plant_id", "'machine'", "equipment", *verdicts))
+
+
+def calibrate_and_detect(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    alert_rate: float = ALERT_RATE,
+) -> DataFrame:
+    """Run ``detect`` with the settings that give each plant about the wished share of alerts."""
+    return detect(read_readings(spark, data_dir), output_dir, alert_rate=alert_rate)
+
+
 def plant_zscore_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plant hour, first week included, with its rolling z-score."""
     return zscore.with_zscores(plant_series(spark, data_dir), PLANT)

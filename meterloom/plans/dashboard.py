@@ -1,5 +1,6 @@
-"""The tables behind a monitoring page, computed from the three CSV results alone."""
+"""The tables behind a monitoring page, computed from the CSV results alone."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -8,16 +9,23 @@ from pyspark.sql import functions as F
 
 from meterloom.columns import MACHINE, PLANT
 from meterloom.functions.pricing import headline_texts
-from meterloom.functions.times import parse_time
+from meterloom.functions.times import parse_time, wall_clock
 from meterloom.operators import detection
 from meterloom.operators.energy import priced_report
 from meterloom.operators.features import feature_table
 from meterloom.operators.issued import RUN, newest_forecasts
+from meterloom.operators.per_series import spread
 from meterloom.operators.rollup import sum_machines
 from meterloom.operators.series import before
 from meterloom.operators.zscore import with_zscores, zscore_alerts
+from meterloom.plans.anomalies import deliver_anomalies
 from meterloom.plans.inputs import FORECAST_START, machine_series
-from meterloom.sources.reports import FORECAST_REPORT, MACHINE_ANOMALIES, PLANT_ANOMALIES
+from meterloom.sources.reports import (
+    FORECAST_REPORT,
+    MACHINE_ANOMALIES,
+    MACHINE_CONSENSUS,
+    PLANT_ANOMALIES,
+)
 from meterloom.sources.results import Results, publish
 from meterloom.sources.tables import read_table
 from meterloom.workspace import checkpoint, concurrently
@@ -26,24 +34,26 @@ from meterloom.workspace import checkpoint, concurrently
 class Dashboard:
     """One method per panel.
 
-    The machine panels cover the hours before ``until``. The timeline shows the machines labelled
-    ``equipment``, or else each plant's most flagged one.
+    The machine panels cover the hours before ``until``. A timeline shows the machines labelled
+    ``equipment``, or else each plant's most flagged one. If no forest was run for the results,
+    its counts are null and the panels that list its alerts raise ``ValueError``.
     """
 
     def __init__(
         self, results: Results, until: datetime = FORECAST_START, equipment: str | None = None
     ):
-        self._equipment = equipment
-        self._report = FORECAST_REPORT.read(results).withColumn("dt", parse_time("id"))
+        self._results, self._until, self._equipment = results, until, equipment
         self._plants = PLANT_ANOMALIES.read(results)
         self._machines = before(MACHINE_ANOMALIES.read(results), until)
+        self._agreed = before(MACHINE_CONSENSUS.read(results), until).select(*MACHINE, "dt")
 
     def headline(self) -> DataFrame:
         """Per plant with a forecast: its totals, its z-score alert count, and display texts."""
         totals = ("agg_pow", "may_bill", "may_carbon")
         alerts = self.zscore_alerts().groupBy("plant_id").agg(F.expr("count(*) AS anomaly_count"))
         return (
-            self._report.select(*RUN, *totals)
+            FORECAST_REPORT.read(self._results)
+            .select(*RUN, *totals)
             .distinct()
             .join(alerts, "plant_id", "left")
             .fillna({"anomaly_count": 0})
@@ -52,7 +62,18 @@ class Dashboard:
 
     def forecast_curve(self) -> DataFrame:
         """Each plant's forecast load by hour."""
-        return self._report.select("plant_id", "dt", "hourly_pow")
+        report = FORECAST_REPORT.read(self._results)
+        return report.select("plant_id", parse_time("id").alias("dt"), "hourly_pow")
+
+    def plant_timeline(self) -> DataFrame:
+        """Every plant hour with both flags, their directions, and the machines that both flag."""
+        agreed = self._agreed.groupBy("plant_id", "dt").agg(F.expr("count(*) AS n_machines_both"))
+        is_covered = (F.col("dt") < wall_clock(self._until)) & F.isnotnull("iso_anomaly")
+        return (
+            detection.with_directions(self._plants, PLANT)
+            .join(agreed, ["plant_id", "dt"], "left")
+            .withColumn("n_machines_both", F.when(is_covered, F.expr("ifnull(n_machines_both, 0)")))
+        )
 
     def zscore_alerts(self) -> DataFrame:
         """The plant hours that the z-score flags, as surges and drops."""
@@ -60,11 +81,13 @@ class Dashboard:
 
     def forest_alerts(self) -> DataFrame:
         """The plant hours that the forest flags, as surges and drops."""
+        self._require_forests()
         return detection.forest_alerts(self._plants, PLANT)
 
     def direction_matrix(self) -> DataFrame:
         """Each plant's surges and drops, counted by detector."""
-        return detection.direction_matrix(self._plants, PLANT)
+        status = "IF(forest_count IS NULL, 'not run', 'run') AS forest_status"
+        return detection.direction_matrix(self._plants, PLANT).selectExpr("*", status)
 
     def machine_ranking(self) -> DataFrame:
         """Each plant's machines by their number of z-score alerts."""
@@ -74,6 +97,46 @@ class Dashboard:
         """The chosen machine's hours with their flags."""
         return detection.machine_timeline(self._machines, self._equipment)
 
+    def consensus_ranking(self) -> DataFrame:
+        """Each plant's machines by the number of hours on which the detectors agree."""
+        self._require_forests()
+        return detection.rank_machines(self._agreed)
+
+    def consensus_timeline(self) -> DataFrame:
+        """The chosen machine's hours, with ``both_anomaly`` where the detectors agree."""
+        self._require_forests()
+        marks = self._agreed.withColumn("both_anomaly", F.lit(True))
+        hours = self._machines.join(marks, [*MACHINE, "dt"], "left").fillna({"both_anomaly": False})
+        return detection.machine_timeline(hours, self._equipment, flag="both_anomaly")
+
+    def _require_forests(self) -> None:
+        if self._plants.where("iso_anomaly IS NOT NULL").isEmpty() and not self._plants.isEmpty():
+            raise ValueError("The isolation forests were not run for these results")
+
+
+def dashboard_anomaly_panels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, equipment: str | None = None
+) -> DataFrame:
+    """Run both detectors, deliver all anomaly panels, and return the plants' timelines."""
+    machines = checkpoint(machine_series(spark, data_dir))
+    features = feature_table(spread(sum_machines(machines), PLANT), PLANT)
+    with publish(spark, output_dir) as results:
+        deliver_anomalies(results, machines, features)
+        dashboard = Dashboard(results, equipment=equipment)
+
+        def deliver(panel: Callable[[], DataFrame], order: str) -> None:
+            results.write_csv(panel.__name__, panel(), order_by=["plant_id", order])
+
+        concurrently(
+            spark,
+            partial(deliver, dashboard.direction_matrix, "direction"),
+            partial(deliver, dashboard.zscore_alerts, "dt"),
+            partial(deliver, dashboard.forest_alerts, "dt"),
+            partial(deliver, dashboard.consensus_ranking, "place"),
+            partial(deliver, dashboard.consensus_timeline, "dt"),
+        )
+    return Dashboard(results).plant_timeline()
+
 
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -8,26 +8,24 @@ from pyspark.sql import functions as F
 
 from meterloom.columns import MACHINE, PLANT
 from meterloom.functions.pricing import STANDARD_TARIFF, Tariff
-from meterloom.operators.detection import (
-    consensus,
-    detect_in_machines,
-    detect_in_plants,
-    detector_counts,
-)
+from meterloom.operators.detection import STANDARD_SETTINGS, DetectorSettings, detector_counts
 from meterloom.operators.energy import priced_report
 from meterloom.operators.features import feature_table
 from meterloom.operators.forecaster import BASELINE
 from meterloom.operators.issued import RUN
 from meterloom.operators.per_series import spread
 from meterloom.operators.recursion import HORIZON_HOURS, forecast
-from meterloom.operators.rollup import machine_load, rejected_readings, sum_machines
+from meterloom.operators.rollup import machine_load, sum_machines
 from meterloom.operators.series import before
 from meterloom.operators.tuning import N_RANDOM_TRIALS
+from meterloom.plans.anomalies import deliver_anomalies
 from meterloom.plans.inputs import FORECAST_START
+from meterloom.plans.loading import parsed_once, set_aside_rejects
 from meterloom.plans.training import cross_validate, save_model, training_run, tune
-from meterloom.sources.reports import FORECAST_REPORT, MACHINE_ANOMALIES, PLANT_ANOMALIES, Report
+from meterloom.sources.reports import FORECAST_REPORT, Report
 from meterloom.sources.results import Results
 from meterloom.sources.tables import read_readings
+from meterloom.stores.run_log import DEFAULT_EXPERIMENT
 from meterloom.workspace import checkpoint, concurrently
 
 RUN_SUMMARY = Report(
@@ -46,6 +44,8 @@ def forecast_and_detect(
     n_trials: int = N_RANDOM_TRIALS,
     n_hours: int = HORIZON_HOURS,
     tariff: Tariff = STANDARD_TARIFF,
+    detectors: DetectorSettings = STANDARD_SETTINGS,
+    experiment: str = DEFAULT_EXPERIMENT,
 ) -> Results:
     """Run the whole job and publish its results together, in place of the previous run's.
 
@@ -53,7 +53,8 @@ def forecast_and_detect(
     only cross-validated. Readings from ``start`` on reach the detectors but never the forecast.
     """
     spark = readings.sparkSession
-    with training_run(spark, "baseline" if baseline else "study", output_dir) as (run, results):
+    tracked = training_run(spark, "baseline" if baseline else "study", output_dir, experiment)
+    with tracked as (run, results), parsed_once(readings) as readings:
         machines = checkpoint(machine_load(readings))
         features = checkpoint(feature_table(spread(sum_machines(machines), PLANT), PLANT))
         history = before(features, start)
@@ -69,14 +70,14 @@ def forecast_and_detect(
             FORECAST_REPORT.write(results, priced_report(steps, RUN, tariff))
             return _forecast_figures(history, errors, FORECAST_REPORT.read(results))
 
-        forecast_figures, machine_figures, plant_figures, _ = concurrently(
+        forecast_figures, (plant_rows, machine_rows), _ = concurrently(
             spark,
             deliver_forecast,
-            partial(_deliver_machine_anomalies, results, machines),
-            partial(_deliver_plant_anomalies, results, features),
-            partial(_set_aside_rejects, results, readings),
+            partial(deliver_anomalies, results, machines, features, detectors),
+            partial(set_aside_rejects, results, readings),
         )
-        summary = machine_figures.join(plant_figures, "plant_id", "left")
+        by_machine = results.keep("machine_detector_counts", detector_counts(machine_rows, MACHINE))
+        summary = _machine_figures(by_machine).join(_plant_figures(plant_rows), "plant_id", "left")
         summary = summary.join(forecast_figures, "plant_id", "left")
         counts = [name for name, kind in summary.dtypes if kind == "bigint"]
         RUN_SUMMARY.write(results, summary.fillna(0, counts))
@@ -100,16 +101,7 @@ def forecast_and_detect_baseline(
     return RUN_SUMMARY.read(results)
 
 
-def _set_aside_rejects(results: Results, readings: DataFrame) -> None:
-    rejected = results.keep("rejected_readings", rejected_readings(readings).hint("rebalance"))
-    counts = rejected.groupBy("plant_id", "reason").agg(F.expr("count(*) AS n_rows"))
-    results.write_csv("rejected_counts", counts)
-
-
-def _deliver_plant_anomalies(results: Results, features: DataFrame) -> DataFrame:
-    scored = checkpoint(detect_in_plants(features))
-    PLANT_ANOMALIES.write(results, scored)
-    results.write_csv("plant_consensus", consensus(scored, PLANT))
+def _plant_figures(scored: DataFrame) -> DataFrame:
     return detector_counts(scored, PLANT).selectExpr(
         "plant_id",
         "n_hours AS n_feature_rows",
@@ -119,11 +111,7 @@ def _deliver_plant_anomalies(results: Results, features: DataFrame) -> DataFrame
     )
 
 
-def _deliver_machine_anomalies(results: Results, machines: DataFrame) -> DataFrame:
-    scored = checkpoint(detect_in_machines(machines))
-    MACHINE_ANOMALIES.write(results, scored)
-    results.write_csv("machine_consensus", consensus(scored, MACHINE))
-    counts = results.keep("machine_detector_counts", detector_counts(scored, MACHINE))
+def _machine_figures(counts: DataFrame) -> DataFrame:
     return counts.groupBy("plant_id").agg(
         F.expr("count(*) AS n_machines"),
         F.expr("sum(n_hours) AS n_machine_hours"),

@@ -12,7 +12,7 @@ from meterloom.operators.evaluation import rank_features
 from meterloom.operators.forecaster import BASELINE
 from meterloom.operators.joins import newest_run
 from meterloom.operators.recursion import HORIZON_HOURS, forecast
-from meterloom.operators.runs import best_trials
+from meterloom.operators.runs import best_trials, compare_runs
 from meterloom.plans.inputs import FORECAST_START, plant_features, plant_series
 from meterloom.sources.reports import FORECAST_REPORT
 from meterloom.sources.results import publish
@@ -76,6 +76,12 @@ def issued_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return issued.accuracy_by_run(rows, plant_series(spark, data_dir))
 
 
+def experiment_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's baselines and studies side by side: as validated, as stored and as it turned out."""
+    runs, nodes = (read_table(spark, data_dir, name) for name in ("training_runs", "forecaster_nodes"))
+    return compare_runs(runs, nodes, issued_forecast_accuracy(spark, data_dir))
+
+
 def forecast_error_by_lead_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each plant's forecast error changes with the number of days ahead."""
     rows = issued.forecast_rows(_issued(spark, data_dir))

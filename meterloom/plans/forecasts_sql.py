@@ -1,7 +1,7 @@
 """What the jobs on saved models, logged studies and issued forecasts return, in DuckDB SQL."""
 
 from meterloom.operators.features import FORECAST_FEATURES
-from meterloom.plans.inputs_sql import FEATURES, FORECASTS, PLANT_LOAD
+from meterloom.plans.inputs_sql import FEATURES, FORECASTS, PLANT_LOAD, finite
 from meterloom.plans.loading_sql import DECIMAL, number
 
 
@@ -87,6 +87,22 @@ SELECT plant_id, run_id, count(*) AS n_hours, avg(abs(p - y)) AS mae,
        100 * avg(2 * abs(p - y) / nullif(abs(p) + abs(y), 0)) AS smape
 FROM pairs GROUP BY ALL"""
 
+EXPERIMENT_RUN_COMPARISON = f"""
+WITH runs AS (
+    SELECT run.run_id, run.plant_id, run_name, status,
+           (SELECT count(*) FROM training_runs WHERE parent_run_id = run.run_id) AS n_children,
+           if(n_children > 0, best.val_mae, {finite(_last("metrics", "val_mae"))}) AS val_mae
+    FROM training_runs run LEFT JOIN ({BEST_TRIAL_PER_STUDY}) best ON study_id = run.run_id
+    WHERE parent_run_id IS NULL),
+places AS (
+    SELECT run_id, row_number() OVER (PARTITION BY plant_id ORDER BY val_mae, run_id) AS place
+    FROM runs WHERE status = 'FINISHED' AND val_mae IS NOT NULL)
+SELECT run_id, plant_id, run_name, status, n_children AS n_trials, val_mae, place::INTEGER AS place,
+       (SELECT count(DISTINCT tree_no) FROM forecaster_nodes WHERE run_id = runs.run_id) AS n_trees,
+       coalesce(n_hours, 0) AS n_hours, mae AS forecast_mae, mae / nullif(val_mae, 0) AS error_ratio
+FROM runs LEFT JOIN places USING (run_id)
+LEFT JOIN ({ISSUED_FORECAST_ACCURACY}) USING (plant_id, run_id)"""
+
 FORECAST_ERROR_BY_LEAD_DAY = f"""
 WITH {_PAIRS}
 SELECT plant_id, (dt::DATE - issued_at::DATE)::INTEGER AS lead_day, count(*) AS n_pairs,

@@ -3,6 +3,8 @@
 import pytest
 
 from meterloom.cli import main
+from meterloom.sources.reports import DETECTOR_SETTINGS
+from meterloom.sources.results import current_results
 from meterloom.sources.tables import read_table
 from meterloom.stores.hourly import ForecastTracker, PlantHours
 from meterloom.streaming.feeds import read_streamed_lines
@@ -21,7 +23,8 @@ def output(tmp_path):
     return f"{tmp_path}/out"
 
 
-def test_refresh_catches_up_to_the_given_arrival_date(spark, landing, output, capsys):
+def test_refresh_catches_up_to_the_given_arrival_date(spark, landing, output, capsys, monkeypatch):
+    monkeypatch.setattr("meterloom.sources.stored_table.MAX_FOLDERS_PER_PERIOD", 1)
     for through, load in [("2025-03-03", 10), ("2025-03-04", 20)]:
         main(["refresh", "--data", landing, "--output", output, "--through", through])
         assert tuples(PlantHours(spark, output).read(), "hourly_pow") == [(load,)]
@@ -29,6 +32,26 @@ def test_refresh_catches_up_to_the_given_arrival_date(spark, landing, output, ca
     assert capsys.readouterr().out.count("batch-00000001") == 2
 
 
+def test_a_refresh_without_arrival_times_fails_and_records_nothing(spark, tmp_path, output):
+    (tmp_path / "meter.csv").write_text(f"{HEADER}\nkiln,20250303000000,12.5\n")
+    options = ["--output", output, "--through", "2025-03-04"]
+    with pytest.raises(ValueError, match="received_at"):
+        main(["refresh", "--data", f"{tmp_path}/meter.csv", *options])
+    assert PlantHours(spark, output).machines.table.position is None
+
+
+@pytest.mark.parametrize(
+    "options, used",
+    [
+        (["--window", "6", "--threshold", "1.5", "--contamination", "0.1"], (6, 1.5, 0.1)),
+        (["--alert-rate", "0.05"], (12, 3.0, 0.05)),
+    ],
+)
+def test_detection_records_the_settings_it_was_given(spark, landing, output, options, used):
+    main(["detect", "--data", landing, "--output", output, *options])
+    assert tuples(DETECTOR_SETTINGS.read(current_results(spark, output))) == [(1, *used)]
+
+
 @pytest.mark.parametrize("start", ["2025-05-01T10:30", "2025-05-01T10:00+09:00", "soon"])
 def test_a_forecast_must_start_on_a_clock_hour(start):
     with pytest.raises(SystemExit):
@@ -36,7 +59,8 @@ def test_a_forecast_must_start_on_a_clock_hour(start):
 
 
 @pytest.mark.parametrize(
-    "command, result", [("explore", "machine_statistics"), ("store-by-date", "readings")]
+    "command, result",
+    [("explore", "machine_statistics"), ("store-by-date", "readings"), ("ingest", "machine_series")],
 )
 def test_a_csv_with_only_the_required_columns_is_enough(spark, tmp_path, output, command, result):
     (tmp_path / "meter.csv").write_text(f"{HEADER}\nkiln,20250303000000,12.5\n")

@@ -2,6 +2,7 @@
 
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -11,17 +12,29 @@ from pyspark.sql import functions as F
 from meterloom.cli import PANELS, main
 from meterloom.columns import MACHINE, PLANT
 from meterloom.operators.features import feature_table
+from meterloom.operators.fleet_model import count_trees
+from meterloom.operators.forecaster import BASELINE
+from meterloom.operators.rollup import machine_load, sum_machines
 from meterloom.operators.series import before
-from meterloom.plans import anomalies, end_to_end, experiments, forecasts, training
+from meterloom.operators.splits import split_at
+from meterloom.plans import anomalies, end_to_end, experiments, forecasts, training, upkeep
 from meterloom.plans.inputs import FORECAST_START, HOLDOUT_START, machine_series, plant_features
-from meterloom.sources.reports import FORECAST_REPORT, MACHINE_ANOMALIES, PLANT_ANOMALIES
+from meterloom.sources.reports import (
+    FORECAST_REPORT,
+    MACHINE_ANOMALIES,
+    MACHINE_CONSENSUS,
+    PLANT_ANOMALIES,
+    PLANT_CONSENSUS,
+)
 from meterloom.sources.results import current_results
 from meterloom.sources.tables import read_table
+from meterloom.stores.nightly_forecasts import NightlyForecasts
 from meterloom.stores.run_log import RunLog
 from meterloom.trees.boosting import BoostingSettings
 from tests import brute_force, odd_tables
-from tests.builders import at, column, daily_cycle, reading, tuples, write_tables
+from tests.builders import at, column, daily_cycle, reading, series, table, tuples, write_tables
 from tests.compare import assert_same_rows
+from tests.interruptions import stopping_before_commit_of
 
 FIRST_HOUR = datetime(2025, 3, 15)
 
@@ -113,6 +126,19 @@ def test_a_study_logs_its_trials_and_refits_the_best(spark, fleet, tmp_path):
     assert [parent for parent, _ in children] == [study[1]] * 11
 
 
+def test_the_trials_of_a_study_that_fails_later_stay_in_the_log(spark, fleet, tmp_path, monkeypatch):
+    def fail(*_):
+        assert ("trial_1", "val_mae") in logged(spark, tmp_path)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr("meterloom.operators.tuning.N_RANDOM_TRIALS", 2)
+    monkeypatch.setattr("meterloom.operators.tuning.propose", fail)
+    with pytest.raises(RuntimeError, match="stopped"):
+        training.parameter_search_trials(spark, fleet, str(tmp_path), n_trials=3)
+    statuses = set(tuples(RunLog(spark, str(tmp_path)).read(), "run_name", "status"))
+    assert statuses == {("study", "FAILED"), ("trial_0", "FINISHED"), ("trial_1", "FINISHED")}
+
+
 def test_a_plant_is_refitted_with_its_newest_winner_and_defaults(spark, fleet, tmp_path):
     [row] = training.refit_best_logged_trial(spark, fleet, str(tmp_path)).collect()
     assert row[:5] == (1, 7, 384, 20, 0.2)
@@ -166,7 +192,10 @@ def test_the_lag_experiment_beats_the_mean_and_writes_a_forecast(spark, fleet, t
 
 def test_a_backtest_does_not_see_the_hours_that_it_forecasts(spark, fleet, tmp_path):
     changed = write_tables(tmp_path, readings=fleet_readings(changed_from=HOLDOUT_START))
-    ours, theirs = (experiments.recursive_backtest(spark, folder) for folder in (fleet, changed))
+    ours = experiments.recursive_backtest(spark, fleet, f"{tmp_path}/out")
+    theirs = experiments.recursive_backtest(spark, changed)
+    [error] = ours.selectExpr("avg(abs(recursive_pred - hourly_pow))").first()
+    assert list(written_csv(tmp_path / "out", "backtest_errors").recursive_mae) == pytest.approx([error])
     assert column(ours, "step") == list(range(1, 49))
     assert column(ours, "recursive_pred") == column(theirs, "recursive_pred")
     assert column(ours, "one_step_pred") != column(theirs, "one_step_pred")
@@ -181,6 +210,16 @@ def test_both_approaches_beat_the_mean_also_with_a_machine_that_starts_late(spar
     assert all(row.mae <= row.rmse < row.baseline_mae / 4 for row in rows)
 
 
+def test_a_machine_without_training_rows_shares_its_plants_model(spark, fleet):
+    plant_rows = split_at(plant_features(spark, fleet), HOLDOUT_START)
+    late = series(spark, daily_cycle(240, level=40, seed=9), start=HOLDOUT_START)
+    rows = split_at(feature_table(late.withColumn("equipment", F.lit("new")), MACHINE), HOLDOUT_START)
+    predicted = experiments.predict_machines(rows, plant_rows, BASELINE.fit(plant_rows, PLANT))
+    both = to_pandas(predicted.join(rows, "dt").select("prediction", "lag_1", "hourly_pow"))
+    errors = both.sub(both.hourly_pow, axis=0).abs().mean()
+    assert len(both) == 72 and errors.prediction < errors.lag_1 / 3
+
+
 def test_the_fleet_model_serves_a_plant_without_training_rows(spark, tmp_path):
     loads = daily_cycle(240, level=500, seed=5)
     newcomer = [reading(at(h, HOLDOUT_START), load, plant_id=3) for h, load in enumerate(loads)]
@@ -193,13 +232,16 @@ def test_the_fleet_model_serves_a_plant_without_training_rows(spark, tmp_path):
     scored = to_pandas(reloaded.transform(plant_features(spark, folder)).drop("features"))
     error = (scored.prediction - scored.hourly_pow).abs()[scored.plant_id == 3].mean()
     assert error == pytest.approx(rows[-1].mae)
+    assert count_trees(reloaded) == rows[0].n_trees < rows[1].n_trees == 500
 
 
 def test_the_main_job_from_csv_on_the_command_line(spark, fleet, tmp_path, capsys):
     export = pd.DataFrame(fleet_readings()).astype({"local_time": "Int64"})
     data, output = tmp_path / "all.csv", tmp_path / "out"
     export.rename(columns={"equipment": "module(equipment)"}).to_csv(data, index=False)
-    options = ["--start", "2025-05-01", "--trials", "2"]
+    # One made-up line with a field too many.
+    data.write_text(data.read_text() + "1," * len(export.columns) + "\n")
+    options = ["--trials", "2", "--experiment", "spring"]
     main(["forecast", "--data", data.as_uri(), "--output", str(output), *options])
 
     results = current_results(spark, str(output))
@@ -209,7 +251,9 @@ def test_the_main_job_from_csv_on_the_command_line(spark, fleet, tmp_path, capsy
     assert_same_rows(MACHINE_ANOMALIES.read(results), machines)
     plants = anomalies.plant_anomaly_report(spark, fleet)
     assert_same_rows(PLANT_ANOMALIES.read(results), plants.drop("iso_score"))
-    assert sorted(written_csv(output, "rejected_counts").reason) == ["bad_time", "no_equipment"]
+    reasons = sorted(written_csv(output, "rejected_counts").reason)
+    assert reasons == ["bad_fields", "bad_time", "no_equipment"]
+    assert set(tuples(RunLog(spark, str(output)).read(), "experiment")) == {("spring",)}
     assert ("trial_1", "val_mae") in logged(spark, output)
 
     for panel in PANELS:
@@ -217,6 +261,46 @@ def test_the_main_job_from_csv_on_the_command_line(spark, fleet, tmp_path, capsy
     assert " kWh" in capsys.readouterr().out
 
 
+def test_the_tuned_job_delivers_both_agreements(spark, tmp_path):
+    surge = [reading(at(hour, FIRST_HOUR), 1e5) for hour in (299, 300)]
+    folder = write_tables(tmp_path, readings=fleet_readings() + surge)
+    report = end_to_end.forecast_and_detect_tuned(spark, folder, f"{folder}/out")
+    assert (report.count(), min(tuples(report, "id"))) == (672, ("2025-05-01 00:00:00",))
+    for written, job in [
+        (PLANT_CONSENSUS, anomalies.plant_detector_consensus),
+        (MACHINE_CONSENSUS, anomalies.machine_detector_consensus),
+    ]:
+        agreed = written.read(current_results(spark, f"{folder}/out"))
+        assert (at(300, FIRST_HOUR),) in tuples(agreed, "dt")
+        assert_same_rows(agreed, job(spark, folder))
+
+
+def test_each_night_forecasts_from_what_had_arrived_by_then(spark, tmp_path):
+    late = reading(at(-5, FORECAST_START), 9e4, received_at=at(30, FORECAST_START))
+    folder, store_dir = write_tables(tmp_path, readings=[*fleet_readings(), late]), f"{tmp_path}/s"
+    catch_up = partial(upkeep.nightly_retrain_and_forecast, spark, folder, experiment="may")
+    first = catch_up(store_dir, FORECAST_START.date())
+    with stopping_before_commit_of("archive"):
+        catch_up(store_dir)
+    archive = catch_up(store_dir)
+    files = set(tmp_path.glob("s/**/*"))
+    assert_same_rows(catch_up(store_dir), catch_up(), tolerance=0)
+    assert set(tmp_path.glob("s/**/*")) == files
+
+    nights = archive.groupBy("issued_at", "n_history").count()
+    assert tuples(nights) == [(at(24 * n, FORECAST_START), 336 + 24 * n, 672) for n in range(3)]
+    store = NightlyForecasts(spark, store_dir)
+    known = feature_table(sum_machines(machine_load(table(spark, "readings", fleet_readings()))), PLANT)
+    expected = forecast_by_hand(store.models.read(["2025-05-01"]), known)
+    assert column(first, "hourly_pow")[:30] == expected
+    [mean] = before(known, FORECAST_START).selectExpr("avg(hourly_pow)").first()
+    assert first.first().history_mean == pytest.approx(mean)
+    assert tuples(store.log.read().where("name = 'seed'"), "experiment") == [("may",)] * 3
+    report = FORECAST_REPORT.read(current_results(spark, store_dir))
+    newest = archive.where("day(issued_at) = 3")
+    assert column(report, "hourly_pow", ["id"]) == column(newest, "hourly_pow")
+
+
 def test_later_readings_reach_the_detectors_but_not_the_forecast(spark, fleet, tmp_path):
     changed = write_tables(tmp_path, readings=fleet_readings(changed_from=FORECAST_START))
     output = str(tmp_path / "out")
