@@ -6,7 +6,7 @@ and hardly on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,12 +80,21 @@ class SumIndex:
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[Pattern]:
-    """Fill sequences exactly wherever the lengths allow it, and place the rest by best fit."""
+    """Fill sequences exactly where the lengths allow it, and place the rest by best fit.
+
+    If short pieces are scarce, spending several on one gap can leave long ones without partners.
+    A second plan therefore closes gaps with single pieces only, and wins if it is shorter.
+    """
+    plans = (_plan(counts, capacity, fill) for fill in (_fill_exactly, _fill_with_one))
+    return min(plans, key=lambda plan: sum(pattern.n_sequences for pattern in plan))
+
+
+def _plan(counts: dict[int, int], capacity: int, fill: Callable) -> list[Pattern]:
     index = SumIndex(counts, capacity)
     exact, residuals = [], {}
     for longest in sorted(counts, reverse=True):
         while index.counts[longest]:
-            pieces = _fill_exactly(index, longest, capacity)
+            pieces = fill(index, longest, capacity)
             if pieces:
                 exact.append(Pattern(pieces, index.n_available(pieces), capacity))
                 index.consume(pieces, exact[-1].n_sequences)
@@ -125,3 +134,8 @@ def _fill_exactly(index: SumIndex, longest: int, capacity: int) -> Counter | Non
         taken[length] += 1
         gap -= length
     return taken + closing
+
+
+def _fill_with_one(index: SumIndex, longest: int, capacity: int) -> Counter | None:
+    pieces = Counter(filter(None, [longest, capacity - longest]))
+    return pieces if index.n_available(pieces) else None

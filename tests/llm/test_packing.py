@@ -54,6 +54,13 @@ def test_exact_fills_save_a_sequence_that_best_fit_needs():
     assert len(brute_force.best_fit_decreasing(lengths, 10)) == 3
 
 
+@pytest.mark.parametrize("shortest, longest", [(1, 4096), (900, 2300), (1, 900)])
+def test_a_plan_is_no_longer_than_best_fit_alone(shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest, 1000).tolist()
+    plan = plan_sequences(Counter(lengths), 4096)
+    assert len(sequences_of(plan)) <= len(brute_force.best_fit_decreasing(lengths, 4096))
+
+
 def test_billions_of_pieces_give_a_small_plan_that_wastes_next_to_nothing():
     lengths = np.arange(1, 4097)
     counts = (1e10 * np.exp(-np.square(np.log(lengths / 600)) / 2) / lengths).astype(int) + 1
