@@ -88,11 +88,12 @@ SELECT plant_id, run_id, count(*) AS n_hours, avg(abs(p - y)) AS mae,
 FROM pairs GROUP BY ALL"""
 
 EXPERIMENT_RUN_COMPARISON = f"""
-WITH runs AS (
-    SELECT run.run_id, run.plant_id, run_name, status,
-           (SELECT count(*) FROM training_runs WHERE parent_run_id = run.run_id) AS n_children,
+WITH children AS (SELECT parent_run_id AS study, count(*) AS n FROM training_runs GROUP BY ALL),
+runs AS (
+    SELECT run.run_id, run.plant_id, run_name, status, coalesce(n, 0) AS n_children,
            if(n_children > 0, best.val_mae, {finite(_last("metrics", "val_mae"))}) AS val_mae
-    FROM training_runs run LEFT JOIN ({BEST_TRIAL_PER_STUDY}) best ON study_id = run.run_id
+    FROM training_runs run LEFT JOIN children ON study = run.run_id
+    LEFT JOIN ({BEST_TRIAL_PER_STUDY}) best ON study_id = run.run_id
     WHERE parent_run_id IS NULL),
 places AS (
     SELECT run_id, row_number() OVER (PARTITION BY plant_id ORDER BY val_mae, run_id) AS place
