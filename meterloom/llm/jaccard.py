@@ -1,6 +1,7 @@
 """An exact Jaccard self-join of documents on word shingles, and the groups that its links form.
 
-1. Shingles are ordered from rare to common. Two similar sets then share one of their first tokens.
+1. Shingles are ordered from rare to common. Two similar sets then share one of their first tokens,
+   and one more for each further token looked at. A set that shares fewer with all others is done.
 2. Equal sets are reduced to one, so copies cost nothing further.
 3. The sets that share such a token meet in a *cell*, named after the smallest id among them. Near
    copies share many tokens but few cells, so a text is sent to few places, and most texts to none.
@@ -43,6 +44,9 @@ _TILE_PAIR = ["cell", "low_tile", "high_tile"]
 # What a set weighs in a tile besides its shingles. It bounds the number of sets there.
 _SET_WEIGHT = 250
 
+# A prefix is extended by one token in so many, to tell similar sets from chance meetings.
+_EXTENSION_ONE_IN = 4
+
 _LEVEL_SHIFT = 56
 _TOP_LEVEL = 255
 
@@ -116,39 +120,60 @@ class JaccardJoin:
             return stored(linked.union(wordless.selectExpr(*_TEXT_KEY, "0L", "doc_id", "0L")))
 
     def _profiles(self, texts: DataFrame, shingler: "_Shingler") -> DataFrame:
-        """Each text's set in brief: its digest, its size and its first tokens."""
+        """Each text's set in brief: its digest, its size and its extended ``prefix``.
+
+        A similar set shares one of the first ``n_core`` of those tokens, and ``n_needed`` in all.
+        """
 
         def profile(chunk: pa.RecordBatch) -> Columns:
             tokens, bounds = shingler.sets(chunk["text"])
-            lengths = prefix_lengths(np.diff(bounds), self._ratio)
+            sizes = np.diff(bounds)
+            n_core = prefix_lengths(sizes, self._ratio)
+            lengths = np.minimum(n_core + n_core // _EXTENSION_ONE_IN, sizes)
+            smallest_partner = sizes - n_core + 1
+            its_extension = prefix_lengths(smallest_partner, self._ratio) // _EXTENSION_ONE_IN
             prefixes = tokens[ranges(bounds[:-1], lengths)].view(np.int64)
             return {
                 "doc_id": chunk["doc_id"],
                 "version": chunk["version"],
                 "digest": [xxhash.xxh3_128_digest(tokens[a:b]) for a, b in pairwise(bounds)],
-                "n_shingles": np.diff(bounds),
+                "n_shingles": sizes,
+                "n_core": n_core,
+                "n_needed": np.minimum(1 + its_extension, smallest_partner),
                 "prefix": as_lists(prefixes, bounds_of(lengths)),
             }
 
-        columns = "digest binary, n_shingles bigint, prefix array<bigint>"
+        columns = "digest binary, n_shingles bigint, n_core int, n_needed int, prefix array<bigint>"
         return map_chunks(texts, profile, f"doc_id bigint, version bigint, {columns}")
 
     def _cell_entries(self, profiles: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
         """One row per set and cell, with the cell's number of tiles and the set's earlier cells."""
         distinct = profiles.join(sets, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)
-        postings = distinct.select("doc_id", "n_shingles", F.explode("prefix").alias("token"))
+        postings = distinct.selectExpr("*", "posexplode(prefix) AS (place, token)").selectExpr(
+            "doc_id", "token", "n_needed", "place < n_core AS is_core"
+        )
         lists = postings.groupBy("token").agg(
-            F.count("*").alias("n_rows"), F.min("doc_id").alias("cell")
+            F.expr("count(*) AS n_rows"),
+            F.expr("if(count_if(is_core) > 1, min(doc_id), NULL) AS cell"),
         )
         shared = join_counted(postings, store(lists.where("n_rows > 1")), "token", "doc_id")
-        placed = shared.groupBy("doc_id").agg(F.collect_set("cell").alias("cells"))
+        placed = shared.groupBy("doc_id").agg(
+            F.expr("collect_set(if(is_core, cell, NULL)) AS cells"),
+            F.expr("count(*) >= max(n_needed) AS may_link"),
+        )
+        placed = placed.where("may_link")
         placed = store(placed.join(sets.withColumnRenamed("n_rows", "n_copies"), "doc_id"))
         entries = placed.withColumn("cell", F.explode("cells"))
         weight = F.least(F.col("n_shingles") + _SET_WEIGHT, F.lit(self.tile_shingles))
         cells = entries.groupBy("cell").agg(
             F.count("*").alias("n_rows"),
             F.ceil(F.sum(weight) / self.tile_shingles).alias("n_tiles"),
+            F.expr("min(array_min(cells)) AS first_home"),
+            F.expr("max(array_min(cells)) AS last_home"),
         )
+        # If all members of a cell have the same earlier one first, their pairs are found there.
+        cells = cells.where("first_home < last_home OR first_home = cell")
+        cells = cells.select("cell", "n_rows", "n_tiles")
         entries = entries.selectExpr(
             *_TEXT_KEY, "n_copies", "cell", "filter(cells, other -> other < cell) AS earlier"
         )
