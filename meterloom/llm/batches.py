@@ -20,6 +20,9 @@ Columns = dict[str, np.ndarray | pa.Array | list]
 # A step's working memory is some tens of times this, plus as much for one text that is longer.
 CHUNK_BYTES = 2 << 20
 
+# What identifies a text. ``version`` tells rows apart that share an id.
+TEXT_KEY = ["doc_id", "version"]
+
 _COUNTERS_PER_SLICE = 1 << 14
 
 
@@ -28,6 +31,11 @@ def clean_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
+def text_key() -> list[Column]:
+    """The columns of ``TEXT_KEY`` for a table of documents."""
+    return [F.col("doc_id").cast("bigint"), F.xxhash64(clean_text()).alias("version")]
+
+
 def per_worker[T](rows: DataFrame, value: T) -> Callable[[], T]:
     """Broadcast a value with its code, and return a function that gives a task its worker's copy.
 

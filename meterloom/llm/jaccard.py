@@ -5,8 +5,7 @@
 2. Equal sets are reduced to one, so copies cost nothing further.
 3. The sets that share such a token meet in a *cell*, named after the smallest id among them. Near
    copies share many tokens but few cells, so a text is sent to few places, and most texts to none.
-4. A large cell is cut into tiles, and ``SkipJoin`` takes two tiles at a time. A task returns a
-   spanning forest and link counts, never the pairs.
+4. ``CellJoin`` runs the skipping join in each cell, and gives spanning forests and link counts.
 5. Connected components unite the forests.
 """
 
@@ -16,40 +15,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.llm.arrays import as_lists, bounds_of, owners, ranges, run_bounds
-from meterloom.llm.batches import (
-    Columns,
-    clean_text,
-    count_buckets,
-    group_bounds,
-    map_chunks,
-    map_whole_groups,
-)
+from meterloom.llm.arrays import as_lists, bounds_of, ranges
+from meterloom.llm.batches import TEXT_KEY, Columns, clean_text, map_chunks, text_key
+from meterloom.llm.cell_join import CellJoin
 from meterloom.llm.components import smallest_reachable
+from meterloom.llm.shingles import Shingler
 from meterloom.llm.shuffles import Store, join_counted, scratch_tables, stored
-from meterloom.llm.skip_join import SkipJoin, prefix_lengths
-from meterloom.llm.tokens import SpanHasher, split_words
-from meterloom.operators.joins import sieve
-
-# ``version`` is a hash of the text. It tells rows apart that share an id.
-_TEXT_KEY = ["doc_id", "version"]
-_TILE_PAIR = ["cell", "low_tile", "high_tile"]
-
-# What a set weighs in a tile besides its shingles. It bounds the number of sets there.
-_SET_WEIGHT = 250
+from meterloom.llm.skip_join import prefix_lengths
 
 # A prefix is extended by one token in so many, to tell similar sets from chance meetings.
 _EXTENSION_ONE_IN = 4
 
-_LEVEL_SHIFT = 56
-_TOP_LEVEL = 255
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -83,8 +63,8 @@ class JaccardJoin:
     def keep_one_per_group(self, documents: DataFrame) -> DataFrame:
         """The row with the smallest id of each group, once, and all rows that have no id."""
         firsts = self._groups(documents).where("doc_id = component_id")
-        rows = documents.select("doc_id", _version(), F.struct("*").alias("row"))
-        kept = rows.join(firsts, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)
+        rows = documents.select(*text_key(), F.struct("*").alias("row"))
+        kept = rows.join(firsts, TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
         return kept.select("row.*").union(documents.where("doc_id IS NULL"))
 
     @property
@@ -92,16 +72,16 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def _groups(self, documents: DataFrame) -> DataFrame:
-        texts = documents.select(F.col("doc_id").cast("bigint"), _version(), clean_text())
-        texts = texts.where("doc_id IS NOT NULL")
-        shingler = _Shingler.fit(texts, self.shingle_words, self.n_counters)
+        texts = documents.select(*text_key(), clean_text()).where("doc_id IS NOT NULL")
+        shingler = Shingler.fit(texts, self.shingle_words, self.n_counters)
         with scratch_tables(documents.sparkSession) as store:
             profiles = store(self._profiles(texts, shingler))
             chosen = F.max(F.struct("version", "digest", "n_shingles")).alias("text")
             members = store(profiles.groupBy("doc_id").agg(chosen).select("doc_id", "text.*"))
             sets = store(_distinct_sets(members))
-            entries = self._cell_entries(profiles, sets, store)
-            found = store(self._join_tiles(entries, texts, shingler))
+            placed = store(_place_in_cells(profiles, sets, store))
+            cells = CellJoin(texts, shingler, self._ratio, self.tile_shingles, store)
+            found = store(cells.links(placed))
 
             edges = found.where("root < doc_id").selectExpr("doc_id AS node", "root AS other")
             roots = smallest_reachable(edges, store).toDF("doc_id", "root")
@@ -115,11 +95,11 @@ class JaccardJoin:
             )
             linked = join_counted(
                 members.where("n_shingles > 0"), store(outcomes.drop("doc_id")), "digest", "doc_id"
-            ).select(*_TEXT_KEY, "n_shingles", "component_id", "n_links")
+            ).select(*TEXT_KEY, "n_shingles", "component_id", "n_links")
             wordless = members.where("n_shingles = 0")
-            return stored(linked.union(wordless.selectExpr(*_TEXT_KEY, "0L", "doc_id", "0L")))
+            return stored(linked.union(wordless.selectExpr(*TEXT_KEY, "0L", "doc_id", "0L")))
 
-    def _profiles(self, texts: DataFrame, shingler: "_Shingler") -> DataFrame:
+    def _profiles(self, texts: DataFrame, shingler: Shingler) -> DataFrame:
         """Each text's set in brief: its digest, its size and its extended ``prefix``.
 
         A similar set shares one of the first ``n_core`` of those tokens, and ``n_needed`` in all.
@@ -146,156 +126,27 @@ class JaccardJoin:
         columns = "digest binary, n_shingles bigint, n_core int, n_needed int, prefix array<bigint>"
         return map_chunks(texts, profile, f"doc_id bigint, version bigint, {columns}")
 
-    def _cell_entries(self, profiles: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
-        """One row per set and cell, with the cell's number of tiles and the set's earlier cells."""
-        distinct = profiles.join(sets, _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY)
-        postings = distinct.selectExpr("*", "posexplode(prefix) AS (place, token)").selectExpr(
-            "doc_id", "token", "n_needed", "place < n_core AS is_core"
-        )
-        lists = postings.groupBy("token").agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("if(count_if(is_core) > 1, min(doc_id), NULL) AS cell"),
-        )
-        shared = join_counted(postings, store(lists.where("n_rows > 1")), "token", "doc_id")
-        placed = shared.groupBy("doc_id").agg(
-            F.expr("collect_set(if(is_core, cell, NULL)) AS cells"),
-            F.expr("count(*) >= max(n_needed) AS may_link"),
-        )
-        placed = placed.where("may_link")
-        placed = store(placed.join(sets.withColumnRenamed("n_rows", "n_copies"), "doc_id"))
-        entries = placed.withColumn("cell", F.explode("cells"))
-        weight = F.least(F.col("n_shingles") + _SET_WEIGHT, F.lit(self.tile_shingles))
-        cells = entries.groupBy("cell").agg(
-            F.count("*").alias("n_rows"),
-            F.ceil(F.sum(weight) / self.tile_shingles).alias("n_tiles"),
-            F.expr("min(array_min(cells)) AS first_home"),
-            F.expr("max(array_min(cells)) AS last_home"),
-        )
-        # If all members of a cell have the same earlier one first, their pairs are found there.
-        cells = cells.where("first_home < last_home OR first_home = cell")
-        cells = cells.select("cell", "n_rows", "n_tiles")
-        entries = entries.selectExpr(
-            *_TEXT_KEY, "n_copies", "cell", "filter(cells, other -> other < cell) AS earlier"
-        )
-        return store(join_counted(entries, store(cells), "cell", "doc_id").drop("n_rows"))
-
-    def _join_tiles(self, entries: DataFrame, texts: DataFrame, shingler: "_Shingler") -> DataFrame:
-        """For each set and pair of tiles: the smallest id it reaches there, and its links there."""
-        wanted = sieve(texts, entries, ["doc_id"]).dropDuplicates(_TEXT_KEY)
-        rows = (
-            entries.join(wanted, _TEXT_KEY)
-            .withColumn("tile", F.pmod(F.xxhash64("doc_id"), "n_tiles"))
-            .withColumn("turn", F.expr("explode(sequence(1, greatest(n_tiles - 1, 1)))"))
-            .withColumn("low_tile", F.expr("least(tile, (tile + turn) % n_tiles)"))
-            .withColumn("high_tile", F.expr("greatest(tile, (tile + turn) % n_tiles)"))
-        )
-
-        def join(chunk: pa.RecordBatch) -> Columns:
-            tokens, bounds = shingler.sets(chunk["text"])
-            sizes, ids = np.diff(bounds), chunk["doc_id"].to_numpy()
-            facts = chunk.drop_columns("text")
-            roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
-            for start, end in pairwise(group_bounds(chunk, _TILE_PAIR)):
-                order = start + np.argsort(sizes[start:end], kind="stable")
-                ordered = tokens[ranges(bounds[order], sizes[order])]
-                index = SkipJoin(ordered, bounds_of(sizes[order]), self._ratio)
-                roots[order], n_links[order] = _link(index, facts.take(order))
-            linked = n_links > 0
-            return {"doc_id": ids[linked], "root": roots[linked], "n_links": n_links[linked]}
-
-        return map_whole_groups(rows, _TILE_PAIR, join, "doc_id bigint, root bigint, n_links bigint")
-
-
-@dataclass(frozen=True)
-class _Shingler:
-    """Turns texts into sorted sets of 64-bit tokens, whose top byte says how common a shingle is.
-
-    Any order gives the same links. A shingle is taken to be as common as its words suggest, or as
-    its own counter says if that stands out, which sends boilerplate to the back.
-    """
-
-    n_words: int
-    levels: Broadcast
-
-    @classmethod
-    def fit(cls, texts: DataFrame, n_words: int, n_counters: int) -> "_Shingler":
-        for_words = n_counters // 8
-
-        def buckets(chunk: pa.RecordBatch) -> np.ndarray:
-            words, _, _, shingles, _ = _shingles(chunk["text"], n_words)
-            both = [words % for_words, for_words + shingles % (n_counters - for_words)]
-            return np.concatenate(both).view(np.int64)
-
-        counts = count_buckets(texts.select("text"), buckets, n_counters).astype(np.float32)
-        total = counts[:for_words].sum() + 1
-        usual = np.median(counts[for_words:])
-        counts[for_words:] -= usual + 4 * np.sqrt(usual) + 2
-        bits = np.where(counts >= 1, np.log2(total / np.maximum(counts, 1)), _TOP_LEVEL)
-        levels = np.split(bits.astype(np.uint8), [for_words])
-        return cls(n_words, texts.sparkSession.sparkContext.broadcast(levels))
-
-    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        word_bits, shingle_bits = self.levels.value
-        words, starts, lengths, shingles, bounds = _shingles(texts, self.n_words)
-        summed = bounds_of(word_bits[(words % len(word_bits)).view(np.int64)])
-        counted = shingle_bits[(shingles % len(shingle_bits)).view(np.int64)]
-        rarity = np.minimum(summed[starts + lengths] - summed[starts], counted).view(np.uint64)
-        tokens = (_TOP_LEVEL - rarity) << _LEVEL_SHIFT | shingles >> (64 - _LEVEL_SHIFT)
-        for start, end in pairwise(bounds.tolist()):
-            tokens[start:end].sort()
-        firsts = run_bounds(tokens, owners(bounds))[:-1]
-        return tokens[firsts], np.searchsorted(firsts, bounds)
-
-
-def _shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, ...]:
-    """The words' hashes; each shingle's first word, length and hash; and their bounds by text."""
-    words = split_words(pc.ascii_lower(texts))
-    length = np.minimum(words.counts, n_words)
-    n_shingles = np.where(length > 0, words.counts - length + 1, 0)
-    starts, lengths = ranges(words.bounds[:-1], n_shingles), np.repeat(length, n_shingles)
-    hashes = words.hashes()
-    return hashes, starts, lengths, SpanHasher(hashes)(starts, lengths), bounds_of(n_shingles)
-
-
-def _version():
-    return F.xxhash64(clean_text()).alias("version")
-
 
 def _distinct_sets(members: DataFrame) -> DataFrame:
     """Each non-empty set once, under its smallest id, with its number of documents."""
-    first = F.min(F.struct(*_TEXT_KEY, "n_shingles")).alias("first")
-    sets = members.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("n_rows"))
-    return sets.select("digest", "first.*", "n_rows")
-
-
-def _link(index: SkipJoin, sets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Fold the answers for a pair of tiles into each set's root and number of linked documents."""
-    own_pairs = _own_pairs(sets)
-    n_copies = sets["n_copies"].to_numpy()
-    roots, n_links = sets["doc_id"].to_numpy().copy(), np.zeros(len(sets), np.int64)
-    for one, similar in index.answers(own_pairs.any(axis=1)):
-        linked = similar[own_pairs[one, similar]]
-        n_links[one] += n_copies[linked].sum()
-        n_links[linked] += n_copies[one]
-        apart = roots[linked][roots[linked] != roots[one]]
-        if len(apart):
-            united = np.append(apart, roots[one])
-            roots[np.isin(roots, united)] = united.min()
-    return roots, n_links
-
-
-def _own_pairs(sets: pa.RecordBatch) -> np.ndarray:
-    """Which pairs count here: a pair belongs to its first common cell and its first turn there."""
-    met_before: dict[tuple[str, int], list[int]] = {}
-    for place, row in enumerate(sets.select(["earlier", "tile", "turn"]).to_pylist()):
-        for cell in row["earlier"]:
-            met_before.setdefault(("cell", cell), []).append(place)
-        if row["turn"] > 1:
-            met_before.setdefault(("tile", row["tile"]), []).append(place)
-    own = ~np.tri(len(sets), dtype=bool)
-    for places in met_before.values():
-        if len(places) > 1:
-            strangers = np.ones(len(sets), bool)
-            strangers[places] = False
-            own[places] &= strangers
-    return own
+    first = F.min(F.struct(*TEXT_KEY, "n_shingles")).alias("first")
+    copies = members.where("n_shingles > 0").groupBy("digest")
+    return copies.agg(first, F.expr("count(*) AS n_rows")).select("digest", "first.*", "n_rows")
+
+
+def _place_in_cells(profiles: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+    """The sets that may have a link, with their cells and how widely their tokens are shared."""
+    distinct = profiles.join(sets, TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
+    postings = distinct.selectExpr("*", "posexplode(prefix) AS (place, token)").selectExpr(
+        "doc_id", "token", "n_needed", "place < n_core AS is_core"
+    )
+    lists = postings.groupBy("token").agg(
+        F.expr("count(*) AS n_rows"), F.expr("if(count_if(is_core) > 1, min(doc_id), NULL) AS cell")
+    )
+    shared = join_counted(postings, store(lists.where("n_rows > 1")), "token", "doc_id")
+    placed = shared.groupBy("doc_id").agg(
+        F.expr("collect_set(if(is_core, cell, NULL)) AS cells"),
+        F.expr("sum(n_rows) AS centrality"),
+        F.expr("count(*) >= max(n_needed) AS may_link"),
+    )
+    return placed.where("may_link").join(sets.withColumnRenamed("n_rows", "n_copies"), "doc_id")

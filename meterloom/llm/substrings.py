@@ -32,10 +32,12 @@ from meterloom.llm.arrays import (
     run_bounds,
 )
 from meterloom.llm.batches import (
+    TEXT_KEY,
     Columns,
     clean_text,
     map_chunks,
     map_whole_groups,
+    text_key,
     with_text_columns,
 )
 from meterloom.llm.shuffles import Store, join_counted, scratch_tables, stored
@@ -43,9 +45,7 @@ from meterloom.llm.suffix_tree import Windows, first_holders, prefix_lengths
 from meterloom.llm.tokens import split_words
 from meterloom.operators.joins import attach, sieve
 
-# ``version`` is a hash of the text. It tells rows apart that share an id.
-_TEXT_KEY = ["doc_id", "version"]
-_SPAN_NAMES = [*_TEXT_KEY, "start", "end"]
+_SPAN_NAMES = [*TEXT_KEY, "start", "end"]
 _SPAN = "doc_id bigint, version bigint, start bigint, end bigint"
 _STRETCH = f"{_SPAN}, prefix bigint, text string"
 _RESULT = (
@@ -79,16 +79,13 @@ class SubstringDedup:
         with these names are replaced. Rows that share an id take nothing from each other, and a
         row without an id neither loses words nor costs another row any.
         """
-        version = F.xxhash64(clean_text()).alias("version")
-        rows = documents.select(
-            F.col("doc_id").cast("bigint"), version, F.struct("*").alias("row")
-        )
-        texts = documents.select(F.col("doc_id").cast("bigint"), version, clean_text())
+        rows = documents.select(*text_key(), F.struct("*").alias("row"))
+        texts = documents.select(*text_key(), clean_text())
         with scratch_tables(documents.sparkSession) as store:
             spans = self._repeated_spans(texts.where("doc_id IS NOT NULL"), store)
             listed = F.collect_set(F.struct("start", "end")).alias("spans")
-            by_text = stored(spans.groupBy(*_TEXT_KEY).agg(listed))
-        marked = rows.join(by_text, _TEXT_KEY, "left")
+            by_text = stored(spans.groupBy(*TEXT_KEY).agg(listed))
+        marked = rows.join(by_text, TEXT_KEY, "left")
         marked = marked.select(F.col("row").withField("repeats", F.col("spans")).alias("row"))
         return with_text_columns(marked.select("row.*"), _cut_out, _RESULT, F.col("repeats"))
 
