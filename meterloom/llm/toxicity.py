@@ -20,6 +20,10 @@ STEM_LENGTHS = (4, 5, 6)
 # The G statistic that chance exceeds once in a thousand features.
 _LEAST_EVIDENCE = 10.83
 
+# A feature must multiply the odds of being toxic by this. In a large sample, common words pass
+# the test with odds that mean nothing, and would fill the matrix.
+_LEAST_ODDS_RATIO = 3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -112,7 +116,8 @@ class ToxicityTrainer:
         counts = map_chunks(examples, count_holders, "feature long, n_toxic long, n_other long")
         totals = counts.groupBy("feature").sum("n_toxic", "n_other").toDF(*counts.columns)
         evidence = surprise("n_toxic", share) + surprise("n_other", 1 - share)
-        telling = totals.where((surprise("n_toxic", share) > 0) & (evidence >= _LEAST_EVIDENCE))
+        raises_odds = F.col("n_toxic") * (1 - share) >= F.col("n_other") * share * _LEAST_ODDS_RATIO
+        telling = totals.where(raises_odds & (evidence >= _LEAST_EVIDENCE))
         best = telling.orderBy(evidence.desc(), "feature").take(self.max_features)
         return np.array([row.feature for row in best], np.int64)
 
