@@ -19,6 +19,7 @@ from meterloom.llm.secret_candidates import (
     find_candidates,
 )
 from meterloom.llm.secret_examples import starter_findings
+from meterloom.llm.shuffles import first_rows
 from meterloom.sources.filesystem import Folder
 from meterloom.workspace import checkpoint, shared_folder
 
@@ -41,7 +42,8 @@ def common_words(documents: DataFrame, n_words: int = 30_000) -> frozenset[str]:
     runs = F.regexp_extract_all(clean_text(), F.lit(f"[A-Za-z]{{{MIN_WORD_LETTERS},}}"), 0)
     words = documents.select(F.explode(runs).alias("word")).select(F.lower("word").alias("word"))
     counts = words.where(F.octet_length("word") <= MAX_WORD_LETTERS).groupBy("word").count()
-    return frozenset(row.word for row in counts.orderBy(F.desc("count"), "word").take(n_words))
+    commonest = first_rows(counts, n_words, F.desc("count"), "word")
+    return frozenset(row.word for row in commonest.collect())
 
 
 @dataclass(frozen=True)
@@ -167,7 +169,7 @@ def _examples(findings: DataFrame, dictionary: frozenset[str], limit: int) -> Da
     rows = with_text_columns(usable, step, "features array<double>", *spans).selectExpr(
         "xxhash64(text, start) AS draw", "features", "double(is_secret) AS label"
     )
-    rows = rows.orderBy("draw").limit(limit).repartition(_TRAINING_PARTITIONS)
+    rows = first_rows(rows, limit, "draw").repartition(_TRAINING_PARTITIONS)
     rows = rows.sortWithinPartitions("draw")
     return checkpoint(rows.select(array_to_vector("features").alias("features"), "label"))
 

@@ -1,10 +1,11 @@
 """Intermediate tables, joins on hot keys and bounded samples of labels."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterloom.operators.joins import attach
@@ -59,6 +60,19 @@ def join_counted(rows: DataFrame, summary: DataFrame, key: str, salt_by: str) ->
     return salted.join(repeated, [key, "salt"]).drop("salt")
 
 
+def first_rows(rows: DataFrame, n_rows: int, *order: Column | str) -> DataFrame:
+    """The first ``n_rows`` in some order.
+
+    Spark's own top-n brings that many rows of every partition to one place. Here the rows
+    first meet in heats, so only as many lists as the root of their number arrive there.
+    """
+    n_heats = math.isqrt(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    heat = F.pmod(F.hash(*rows.columns), F.lit(n_heats))
+    place = F.row_number().over(Window.partitionBy("heat").orderBy(*order))
+    placed = rows.withColumn("heat", heat).withColumn("place", place)
+    return placed.where(F.col("place") <= n_rows).select(rows.columns).orderBy(*order).limit(n_rows)
+
+
 def sample_labels(documents: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
     """``doc_id`` and ``label`` for at most ``limit`` of the documents, chosen by a hash of the id.
 
@@ -67,4 +81,4 @@ def sample_labels(documents: DataFrame, labels: DataFrame, column: str, limit: i
     """
     known = labels.groupBy("doc_id").agg(F.max(column).cast("int").alias("label")).dropna()
     present = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    return F.broadcast(stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)))
+    return F.broadcast(stored(first_rows(present, limit, F.xxhash64("doc_id"), "doc_id")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterloom.llm.batches import count_buckets, group_bounds, map_whole_groups, with_text_columns
 from meterloom.llm.components import smallest_reachable
-from meterloom.llm.shuffles import join_counted, sample_labels, scratch_tables
+from meterloom.llm.shuffles import first_rows, join_counted, sample_labels, scratch_tables
 from meterloom.llm.tokens import Memo, SpanHasher, split_fragments, split_words
 from tests.builders import frame, tuples
 from tests.compare import assert_same_rows, physical_plan
@@ -83,6 +83,16 @@ def test_scratch_tables_go_when_their_block_ends(spark):
     assert not file.parents[1].exists() and file.parents[2].exists()
 
 
+def test_the_first_rows_from_heats_are_those_of_a_full_sort(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 16)
+    try:
+        first = first_rows(spark.range(500), 3, F.expr("id % 100"), F.desc("id")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert first == [(400,), (300,), (200,)]
+
+
 def test_a_sample_of_labels_is_bounded_and_names_only_given_documents(spark):
     labels = frame(spark, "doc_id bigint, grade int", [(0, 0), (0, 2), (1, None), (2, 1), (9, 1)])
     docs = documents(spark, "abc")
