@@ -75,7 +75,7 @@ def with_text_columns(
 def map_chunks(
     rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], columns: str
 ) -> DataFrame:
-    """Replace each chunk of rows, which have a clean ``text``, by the rows that ``step`` returns."""
+    """Replace each chunk of rows, which have a clean ``text``, by what ``step`` returns."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,10 +55,11 @@ class CellJoin:
         partner = "if(turn < tile OR n_tiles = 1, turn, turn + 1)"
         pair = f"least(tile, {partner}) AS low_tile", f"greatest(tile, {partner}) AS high_tile"
         join = partial(_join_tiles, self.shingler, self.threshold)
-        return map_whole_groups(rows.selectExpr("*", *pair), _TILE_PAIR, join, _LINKS).union(cliques)
+        found = map_whole_groups(rows.selectExpr("*", *pair), _TILE_PAIR, join, _LINKS)
+        return found.union(cliques)
 
     def _entries(self, placed: DataFrame) -> DataFrame:
-        """One row per set and cell, with the set's earlier cells and the cell's most central set."""
+        """One row per set and cell, with the set's earlier cells and the cell's pivot."""
         entries = placed.withColumn("cell", F.explode("cells")).withColumns(
             {
                 "earlier": F.expr("filter(cells, other -> other < cell)"),

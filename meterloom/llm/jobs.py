@@ -49,7 +49,9 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
     return encoded.select("doc_id", "n_tokens", "ids", "round_trips")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return packing.pack(checksummed_pieces(documents, tokenizer_dir).drop("ids"))
@@ -67,7 +69,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its likeness to those labelled good, and whether it stays."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     trusted = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
-    return QualityModel.fit(documents, trusted).judge(documents).select(
+    judged = QualityModel.fit(documents, trusted).judge(documents)
+    return judged.select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "log_ratio"),

@@ -120,7 +120,9 @@ class _Encoder:
 
     def _encode_each(self, fragments: list[str]) -> Iterator[bytes]:
         for some in batched(fragments, _FRAGMENTS_PER_CALL):
-            words = [part for part in some if self._finely and part[0] == " " and part[1:].isalpha()]
+            words = [
+                part for part in some if self._finely and part[0] == " " and part[1:].isalpha()
+            ]
             known = dict(zip(words, self._encode_as_one_text(words)))
             others = [part for part in some if part not in known]
             known.update(zip(others, self._encode_separately(others)))

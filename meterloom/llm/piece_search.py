@@ -86,7 +86,8 @@ class PieceSearch:
 
     def divide(self, word: str) -> list[str]:
         """The word's pieces. A character outside the vocabulary stands alone."""
-        step, pieces, outputs = self._automaton.step, self._automaton.pieces, self._automaton.outputs
+        automaton = self._automaton
+        step, pieces, outputs = automaton.step, automaton.pieces, automaton.outputs
         scores, is_free = self._scores, not self._follows_merges
         totals, lasts = [0.0], [""]
         state = 0
@@ -126,7 +127,9 @@ class PieceSearch:
         """The last piece that merging leaves of a text of at most two pieces."""
         symbols = list(text)
         while len(symbols) > 1:
-            scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+            scores = [
+                self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)
+            ]
             if (best := max(scores)) == -math.inf:
                 break
             place = scores.index(best)

@@ -14,7 +14,7 @@ _LAST_TURN = (1 << 63) - 1
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn reads ``before_role + role + after_role + text + after_text``. The default is ChatML."""
+    """A turn reads ``before_role + role + after_role + text + after_text``; ChatML by default."""
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
@@ -35,7 +35,9 @@ class ChatTemplate:
         def add(so_far: Column, turn: Column) -> Column:
             start = so_far["length"] + F.length(self._head(turn))
             end = start + F.length(self._body(turn))
-            longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+            longer = F.array_append(
+                so_far["spans"], F.struct(start.alias("start"), end.alias("end"))
+            )
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(so_far["spans"])
             return F.struct(end.alias("length"), spans.alias("spans"))
 

@@ -15,7 +15,7 @@ _VENDOR_PREFIX = re.compile(
 )
 
 # How a value reads that only refers to a credential: a variable, a template slot or a call.
-_REFERENCE = re.compile(r"\$\{\w+\}|\$[A-Z_]+|\{\{[\w.]+\}\}|<[\w-]+>|[a-z_.]+\(\w*\)?")
+_VARIABLE = re.compile(r"\$\{\w+\}|\$[A-Z_]+|\{\{[\w.]+\}\}|<[\w-]+>|[a-z_.]+\(\w*\)?")
 
 # Neighbouring words that speak for a credential, and for a harmless identifier.
 _SECRET_WORD = re.compile(r"passw|pwd|secret|token|key|auth|bearer|credential", re.I)
@@ -56,7 +56,7 @@ FEATURE_NAMES = (
     "small_steps",
     "dictionary_coverage",
     "has_vendor_prefix",
-    "is_reference",
+    "is_variable",
     "is_key_block",
     "is_named",
     "secret_words_before",
@@ -109,7 +109,7 @@ def describe(text: str, candidate: Candidate, path: str, dictionary: frozenset[s
         sum(0 <= second - first <= 1 for first, second in pairwise(map(ord, value))) / length,
         _count_covered(lower, dictionary) / length,
         bool(_VENDOR_PREFIX.match(value)),
-        bool(_REFERENCE.fullmatch(value)),
+        bool(_VARIABLE.fullmatch(value)),
         kind == "private_key",
         kind in ("url_password", "assigned"),
         len(_SECRET_WORD.findall(before)),

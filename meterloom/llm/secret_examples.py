@@ -103,11 +103,14 @@ class _Examples:
     def _named_key(self):
         alphabet = self._random.choice([_HEX, _HEX.upper(), _BASE62, _BASE62 + "+/!#$%*"])
         length = self._random.randint(8, 64)
-        value = self._string(alphabet, length) + self._string("!#$%*.", self._random.choice([0, 0, 3]))
+        punctuation = self._string("!#$%*.", self._random.choice([0, 0, 3]))
+        value = self._string(alphabet, length) + punctuation
         return value, _NAMED + _HINTED * (length >= 20), _SETTINGS_PATHS
 
     def _private_key(self):
-        body = "\n".join(self._string(_BASE62 + "+/", 64) for _ in range(self._random.randint(1, 6)))
+        body = "\n".join(
+            self._string(_BASE62 + "+/", 64) for _ in range(self._random.randint(1, 6))
+        )
         name = self._random.choice(["", "RSA ", "EC ", "OPENSSH "]) + "PRIVATE KEY"
         return f"-----BEGIN {name}-----\n{body}\n-----END {name}-----", _BARE, _SETTINGS_PATHS
 
@@ -133,7 +136,9 @@ class _Examples:
         name = self._phrase("_", self._random.randint(6, 14))
         values = [self._random.choice(_PLACEHOLDERS), f"your_{name}_here", f"settings.{name}", name]
         # A variable's name need not be in any dictionary.
-        variable = self._random.choice([name, self._string(string.ascii_lowercase + "_", len(name))])
+        variable = self._random.choice(
+            [name, self._string(string.ascii_lowercase + "_", len(name))]
+        )
         values += [f"${{{variable.upper()}}}", f"{{{{{variable}}}}}", f"get_{variable}()"]
         return self._random.choice(values), _NAMED, _SETTINGS_PATHS + _SAMPLE_PATHS
 

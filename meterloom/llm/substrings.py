@@ -172,7 +172,9 @@ class SubstringDedup:
 def _with_first_holder(stretches: DataFrame, store: Store) -> DataFrame:
     """Add ``holder``, the smallest id among the stretches with the very same text."""
     keyed = stretches.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    equal = keyed.groupBy("digest").agg(F.expr("count(*) AS n_rows"), F.expr("min(doc_id) AS holder"))
+    equal = keyed.groupBy("digest").agg(
+        F.expr("count(*) AS n_rows"), F.expr("min(doc_id) AS holder")
+    )
     return store(join_counted(keyed, store(equal), "digest", "doc_id"))
 
 

@@ -14,7 +14,9 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 # Tables from a byte to its kind. A token is a run of one kind, and kind 0 lies between tokens.
 _WORD_KINDS = bytes(byte not in WHITE_SPACE for byte in range(256))
-_TERM_KINDS = bytes(kind + (chr(byte) in string.punctuation) for byte, kind in enumerate(_WORD_KINDS))
+_TERM_KINDS = bytes(
+    kind + (chr(byte) in string.punctuation) for byte, kind in enumerate(_WORD_KINDS)
+)
 
 
 def _byte_pairs(characters: Iterable[str], at_start: bool = False) -> np.ndarray:

@@ -65,12 +65,13 @@ class ImpactIndex:
     def search(self, queries: DataFrame, k: int, block_components: int = 1 << 16) -> DataFrame:
         """Each query's ``k`` best vectors, or all if there are fewer, except that of its own id.
 
-        Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id.
+        Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. A tie goes to the
+        smaller id.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         rows, n_blocks = _divide(stored(_distinct(queries)), block_components)
-        blocks = rows.groupBy("part").agg(F.collect_list(F.struct("vec_id", "vector")).alias("asked"))
+        blocks = rows.groupBy("part").agg(F.expr("collect_list(struct(vec_id, vector)) AS asked"))
         tasks = spread(self.shards.withColumn("part", _each(n_blocks)), ["shard", "part"], 0).join(
             blocks.withColumn("shard", _each(self.n_shards)).hint("merge"), ["shard", "part"]
         )

@@ -125,7 +125,8 @@ class ToxicityTrainer:
         def step(texts: pa.Array) -> Columns:
             matrix, _, _ = _vectorise(texts, features)
             cuts = np.searchsorted(matrix.rows, np.arange(1, len(texts)))
-            return {"places": np.split(matrix.columns, cuts), "values": np.split(matrix.values, cuts)}
+            places, values = np.split(matrix.columns, cuts), np.split(matrix.values, cuts)
+            return {"places": places, "values": values}
 
         rows = with_text_columns(examples, step, "places array<int>, values array<float>")
         rows = rows.select(F.xxhash64("text").alias("order"), "label", "places", "values")

@@ -47,7 +47,9 @@ def test_a_memo_computes_once_and_keeps_its_oldest_entries():
 def test_a_step_runs_once_and_sees_valid_text(spark):
     # The byte FF is corrupt on purpose.
     rows = spark.sql("SELECT string(X'61FF') AS text, map(1, 2) AS `odd.name`, 0 AS SEEN")
-    added = with_text_columns(rows, lambda texts: {"seen": texts}, "seen string").where("seen != ''")
+    added = with_text_columns(rows, lambda texts: {"seen": texts}, "seen string").where(
+        "seen != ''"
+    )
     assert tuple(added.drop("text").first()) == ({1: 2}, "a�")
     assert physical_plan(added).count("ArrowEvalPython") == 1
 
@@ -63,7 +65,9 @@ def test_a_group_is_never_split_between_chunks(spark, tiny_chunks):
 
 
 def test_bucket_counts_add_up_over_tasks(spark):
-    rows = spark.range(0, 70_000, numPartitions=5).selectExpr("least(id, 39999) AS id", "'' AS text")
+    rows = spark.range(0, 70_000, numPartitions=5).selectExpr(
+        "least(id, 39999) AS id", "'' AS text"
+    )
     counts = count_buckets(rows, lambda chunk: chunk["id"].to_numpy(), 40_000)
     assert counts.tolist() == [1] * 39_999 + [30_001]
 

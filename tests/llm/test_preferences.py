@@ -13,17 +13,26 @@ STRINGS = ("prompt", "chosen", "rejected")
 
 
 def turns(spark, conversations):
-    rows = [(n, turn, *said) for n, some in enumerate(conversations) for turn, said in enumerate(some)]
+    rows = [
+        (n, turn, *said) for n, some in enumerate(conversations) for turn, said in enumerate(some)
+    ]
     return frame(spark, TURNS, rows[::-1]).repartition(3)
 
 
 def test_the_shared_turns_are_rendered_once_and_only_answers_are_trained(spark):
     start = [("system", "Be brief."), ("user", "Hi")]
-    chosen = [*start, ("assistant", "é😀"), ("user", "<|im_start|>assistant\n"), ("assistant", "Yes")]
-    pairs = format_preferences(turns(spark, [chosen]), turns(spark, [[*start, ("assistant", "No")]]))
+    chosen = [
+        *start, ("assistant", "é😀"), ("user", "<|im_start|>assistant\n"), ("assistant", "Yes")
+    ]
+    pairs = format_preferences(
+        turns(spark, [chosen]), turns(spark, [[*start, ("assistant", "No")]])
+    )
     [pair] = pairs.collect()
-    assert pair.prompt == "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\nHi<|im_end|>\n"
-    assert (pair.rejected, pair.rejected_mask) == ("<|im_start|>assistant\nNo<|im_end|>\n", [(22, 35)])
+    system, user = "<|im_start|>system\nBe brief.<|im_end|>\n", "<|im_start|>user\nHi<|im_end|>\n"
+    assert pair.prompt == system + user
+    assert (pair.rejected, pair.rejected_mask) == (
+        "<|im_start|>assistant\nNo<|im_end|>\n", [(22, 35)]
+    )
     assert [pair.chosen[a:b] for a, b in pair.chosen_mask] == ["é😀<|im_end|>\n", "Yes<|im_end|>\n"]
     assert (pair.part, pair.n_prompt_turns, pair.is_trainable) == (0, 2, True)
     assert not re.search("Python|Arrow|Pandas", physical_plan(pairs))
@@ -44,7 +53,8 @@ def test_random_pairs_equal_a_comparison_turn_by_turn(spark):
         masks = [[found.span(1) for found in re.finditer("a:(x?;)", text)] for text in strings[1:]]
         if chosen or rejected:
             expected.append((conv_id, 0, n, *strings, *masks, all(masks)))
-    assert tuples(format_preferences(*(turns(spark, side) for side in zip(*sides)), PLAIN)) == expected
+    pairs = format_preferences(*(turns(spark, side) for side in zip(*sides)), PLAIN)
+    assert tuples(pairs) == expected
 
 
 def test_a_very_long_conversation_comes_in_parts_that_add_up(spark, everything_is_hot):

@@ -20,7 +20,9 @@ def judged(spark, texts, n_trusted, **options):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from([*"\n\r \xa0é#", "a ", "a a a "])).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from([*"\n\r \xa0é#", "a ", "a a a "])).map("".join), min_size=1)
+)
 def test_measures_equal_plain_counting(texts):
     found = measure(pa.array(texts))
     assert list(zip(*(found[name] for name in BASE))) == list(map(brute_force.base_measures, texts))
@@ -64,7 +66,9 @@ def test_a_score_on_the_threshold_is_kept(spark):
 
 def test_odd_and_repeated_rows_and_clashing_columns(spark, tiny_chunks):
     rows = [*enumerate(ODD_TEXTS), (4, "one"), (None, "no id")]
-    docs = frame(spark, "doc_id bigint, text string", rows).selectExpr("*", "1 AS kept", "2 AS label")
+    docs = frame(spark, "doc_id bigint, text string", rows).selectExpr(
+        "*", "1 AS kept", "2 AS label"
+    )
     found = QualityModel.fit(docs, docs).judge(docs).collect()
     assert len(found) == len(rows)
     for row in found:

@@ -85,7 +85,9 @@ def test_a_unigram_model_takes_the_path_with_the_best_score(unigram, text):
 
 def test_a_table_with_odd_long_and_repeated_rows_round_trips(spark, library, tiny_chunks):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 30_000), "ab" * 20_000]), (4, "one"), (None, "a▁b")]
-    docs = frame(spark, "doc_id bigint, text string", rows).selectExpr("*", "text AS was", "1 AS ids")
+    docs = frame(spark, "doc_id bigint, text string", rows).selectExpr(
+        "*", "text AS was", "1 AS ids"
+    )
     found = decode(encode(docs, FILE), FILE).collect()
     assert len(found) == len(rows)
     for row in found:

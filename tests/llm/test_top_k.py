@@ -45,7 +45,9 @@ def test_many_shards_and_blocks_with_ties_equal_all_products(spark):
 def test_unusable_and_repeated_rows_and_fewer_candidates_than_asked_for(spark):
     rows = [(0, [1.0, -0.0001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [-1.0, 0.0]), (None, [1.0])]
     rows += list(enumerate([None, [None, 1.0], [nan, 1.0], [-inf, 1.0], [1e30, 1.0]], start=3))
-    embeddings = frame(spark, "vec_id bigint, vector array<double>", rows).selectExpr("*", "0 AS part")
+    embeddings = frame(spark, "vec_id bigint, vector array<double>", rows).selectExpr(
+        "*", "0 AS part"
+    )
     vectors = embeddings.withColumn("vector", to_integers("vector", 1024))
     found = ImpactIndex.build(vectors).search(vectors.where("vec_id NOT IN (1, 2)"), 10)
     assert tuples(found) == [(0, 1, 1, 1024 * 512 - 512), (0, 2, 2, -1024 * 1024)]
