@@ -53,7 +53,7 @@ def fold_errors(features: DataFrame, keys: Keys, forecaster: Forecaster = BASELI
 def stopping_curve(
     rows: DataFrame, keys: Keys, forecaster: Forecaster = EARLY_STOPPED
 ) -> DataFrame:
-    """The mean squared error over all series' holdouts after each round, until patience runs out."""
+    """The mean squared error over all series' holdouts after each round, up to the stop."""
     return boost_until_stop(rows, keys, forecaster)[0]
 
 

@@ -41,7 +41,7 @@ _CURVE = "round_no int, n_train bigint, n_holdout bigint, squared_error double"
 
 
 class Rounds(NamedTuple):
-    """Some rounds' holdout errors and tree nodes, and the ``rows`` with the predictions after them."""
+    """Some rounds' holdout errors and tree nodes, and the ``rows`` with their predictions."""
 
     curves: DataFrame
     nodes: DataFrame
@@ -160,9 +160,10 @@ class Forecaster:
         inputs = self._inputs(rows, keys)
         row = f"{columns_besides(inputs, keys)}, prediction double"
         columns = f"{_CURVE}, {FORECASTER_NODE}, {row}"
-        block = checkpoint(map_series(rows if n_done else inputs, keys, run, columns, _TASKS_PER_CORE))
-        nodes = _unstack(block.withColumn("tree_no", F.col("tree_no") + n_done), keys, FORECASTER_NODE)
-        return Rounds(_unstack(block, keys, _CURVE), nodes, _unstack(block, keys, row))
+        inputs = rows if n_done else inputs
+        block = checkpoint(map_series(inputs, keys, run, columns, _TASKS_PER_CORE))
+        block = block.withColumn("tree_no", F.col("tree_no") + n_done)
+        return Rounds(*(_unstack(block, keys, part) for part in (_CURVE, FORECASTER_NODE, row)))
 
     def _inputs(self, rows: DataFrame, keys: Keys, *others: str) -> DataFrame:
         holdout = "is_holdout" if "is_holdout" in rows.columns else "false AS is_holdout"

@@ -34,7 +34,7 @@ def with_zscores(
 def with_own_zscores(
     series: DataFrame, keys: Keys, windows: Sequence[int] = SWEPT_WINDOWS
 ) -> DataFrame:
-    """Like ``with_zscores``, by each row's ``threshold`` and ``window_rows``, one of ``windows``."""
+    """Like ``with_zscores``, by each row's ``threshold`` and ``window_rows`` in ``windows``."""
     choices = [
         [F.when(F.col("window_rows") == n, stat) for stat in _rolling_stats(in_time_order(keys), n)]
         for n in windows

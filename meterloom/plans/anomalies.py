@@ -85,7 +85,9 @@ def detect(
         *("iso_score", "iso_anomaly", "zscore_anomaly AND iso_anomaly AS both_anomaly"),
     )
     plant_rows = plant_rows.selectExpr("plant_id", "'plant' AS level", "'' AS equipment", *verdicts)
-    return plant_rows.union(machine_rows.selectExpr("plant_id", "'machine'", "equipment", *verdicts))
+    return plant_rows.union(
+        machine_rows.selectExpr("plant_id", "'machine'", "equipment", *verdicts)
+    )
 
 
 def calibrate_and_detect(

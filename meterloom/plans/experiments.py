@@ -211,9 +211,8 @@ def fleet_model_comparison(
         shared = shared.select(*outcome, F.lit("fleet"), F.lit(count_trees(model)))
         predictions = predictions.union(shared)
     errors = (F.expr("count(*) AS n_holdout"), *metrics("mae", "rmse", "smape"))
-    return predictions.groupBy("plant_id", "model", "n_trees").agg(*errors).select(
-        "plant_id", "model", "n_holdout", "mae", "rmse", "smape", "n_trees"
-    )
+    size = F.expr("max(n_trees) AS n_trees")
+    return predictions.groupBy("plant_id", "model").agg(*errors, size)
 
 
 def _write_report(results: Results, predicted_load: DataFrame) -> None:

@@ -59,7 +59,7 @@ def _totals(readings: DataFrame) -> DataFrame:
 
 
 def _quartiles_and_fences(readings: DataFrame) -> tuple[DataFrame, outliers.Fences]:
-    """The fleet's quartiles and the machines' fences. The fleet is one more group in their passes."""
+    """The fleet's quartiles and the machines' fences. The fleet is just one more group."""
     keys = ["is_fleet", *MACHINE]
     both = f"stack(2, false, plant_id, equipment, true, 0L, '') AS ({', '.join(keys)})"
     powers = readings.selectExpr("active_power", both)

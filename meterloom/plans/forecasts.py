@@ -77,8 +77,9 @@ def issued_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plant's baselines and studies side by side: as validated, as stored and as it turned out."""
-    runs, nodes = (read_table(spark, data_dir, name) for name in ("training_runs", "forecaster_nodes"))
+    """Each plant's baselines and studies side by side, with their forecasts' later errors."""
+    runs = read_table(spark, data_dir, "training_runs")
+    nodes = read_table(spark, data_dir, "forecaster_nodes")
     return compare_runs(runs, nodes, issued_forecast_accuracy(spark, data_dir))
 
 

@@ -56,7 +56,8 @@ def prepare_large_csv(spark: SparkSession, path: str, output_dir: str | None = N
     Returns the plants' feature rows with ``n_lines``, the accepted lines of the hour, and with the
     whole file's numbers of malformed lines, lines without a machine and lines without a time.
     """
-    with publish(spark, output_dir) as results, parsed_once(read_readings_csv(spark, path)) as lines:
+    readings = read_readings_csv(spark, path)
+    with publish(spark, output_dir) as results, parsed_once(readings) as lines:
         set_aside_rejects(results, lines)
         machines = results.keep("machine_series", counted_machine_load(lines))
         plants = counted_plant_load(machines, n_lines=F.sum("n_readings"))
@@ -64,9 +65,9 @@ def prepare_large_csv(spark: SparkSession, path: str, output_dir: str | None = N
         results.write_table("features", features)
     totals = dict(REJECTED_COUNTS.read(results).groupBy("reason").sum("n_rows").collect())
     reasons = ("bad_fields", "no_equipment", "bad_time")
-    return results.read_table("features", features.schema).selectExpr(
-        "* EXCEPT (n_lines)", "n_lines", *(f"{totals.get(name, 0)}L AS n_{name}" for name in reasons)
-    )
+    counts = (f"{totals.get(name, 0)}L AS n_{name}" for name in reasons)
+    written = results.read_table("features", features.schema)
+    return written.selectExpr("* EXCEPT (n_lines)", "n_lines", *counts)
 
 
 @contextmanager

@@ -21,7 +21,9 @@ def machines(spark, **loads):
         for label, some in loads.items()
         for hour, load in (some.items() if isinstance(some, dict) else enumerate(some))
     ]
-    return frame(spark, "plant_id long, equipment string, dt timestamp_ntz, hourly_pow double", rows)
+    return frame(
+        spark, "plant_id long, equipment string, dt timestamp_ntz, hourly_pow double", rows
+    )
 
 
 def forecasts(spark, *rows):
@@ -78,7 +80,9 @@ def test_a_plant_sums_its_machines_power_but_averages_their_currents(spark):
 
 def test_calendar_profiles_at_the_edges_of_a_weekend(spark):
     monday, friday_night, saturday, sunday_night, next_monday = 0, 119, 120, 167, 168
-    loads = series(spark, {monday: 1, friday_night: 8, saturday: 20, sunday_night: 40, next_monday: 3})
+    loads = series(
+        spark, {monday: 1, friday_night: 8, saturday: 20, sunday_night: 40, next_monday: 3}
+    )
     assert tuples(seasonality.by_hour_of_day(loads, PLANT)) == [(1, 0, 3, 8), (1, 23, 2, 24)]
     assert tuples(seasonality.by_weekend(loads, PLANT)) == [(1, 0, 3, 4), (1, 1, 2, 30)]
     weekdays = tuples(seasonality.by_weekday(loads, PLANT), "dow", "n_hours", "mean_load")
@@ -151,7 +155,9 @@ def test_skill_is_measured_against_the_last_week_before_the_issue(spark):
 
 
 def test_an_hour_both_measured_and_forecast_is_on_the_timeline_twice(spark):
-    both = issued.on_one_timeline(series(spark, [5]), forecasts(spark, forecast_row(3, at(0), 6)), PLANT)
+    both = issued.on_one_timeline(
+        series(spark, [5]), forecasts(spark, forecast_row(3, at(0), 6)), PLANT
+    )
     assert tuples(both) == [(1, at(0), "actual", None, 5), (1, at(0), "forecast", 3, 6)]
 
 
@@ -161,9 +167,13 @@ def test_runs_side_by_side(spark):
         return named | {"metrics": [{"name": "val_mae", "value": error}]}
 
     runs = [run(1, 2.0), run(2, 0.1), run(3, 2.0, 2), run(4, 1.0, 2, "KILLED"), run(5, 0.0)]
-    runs += [run(6, 1.0, status="FAILED"), run(7, nan), run(8, 1.0), run(9, inf, 8), run(11, 1.0, 10)]
+    runs += [
+        run(6, 1.0, status="FAILED"), run(7, nan), run(8, 1.0), run(9, inf, 8), run(11, 1.0, 10)
+    ]
     nodes = frame(spark, "run_id long, tree_no int", [(1, 0), (1, 0), (1, 5)])
-    later = frame(spark, "plant_id long, run_id long, n_hours long, mae double", [(1, 1, 9, 5), (1, 5, 9, 5)])
+    later = frame(
+        spark, "plant_id long, run_id long, n_hours long, mae double", [(1, 1, 9, 5), (1, 5, 9, 5)]
+    )
     compared = compare_runs(table(spark, "training_runs", runs), nodes, later)
     assert tuples(compared, "run_id", "n_trials", "val_mae", "place", "n_trees", "error_ratio") == [
         (1, 0, 2, 2, 2, 2.5),

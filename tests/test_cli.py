@@ -60,7 +60,11 @@ def test_a_forecast_must_start_on_a_clock_hour(start):
 
 @pytest.mark.parametrize(
     "command, result",
-    [("explore", "machine_statistics"), ("store-by-date", "readings"), ("ingest", "machine_series")],
+    [
+        ("explore", "machine_statistics"),
+        ("store-by-date", "readings"),
+        ("ingest", "machine_series"),
+    ],
 )
 def test_a_csv_with_only_the_required_columns_is_enough(spark, tmp_path, output, command, result):
     (tmp_path / "meter.csv").write_text(f"{HEADER}\nkiln,20250303000000,12.5\n")

@@ -25,13 +25,17 @@ def test_a_refresh_delivers_its_lists_and_reports_the_forest_as_not_run(spark, o
         expected = job(spark, odd_dir)
         assert_same_rows(results.read_csv(name, expected.schema), expected)
     counts = Dashboard(results).direction_matrix()
-    assert set(tuples(counts, "forest_count", "both_count", "forest_status")) == {(None, None, "not run")}
+    assert set(tuples(counts, "forest_count", "both_count", "forest_status")) == {
+        (None, None, "not run")
+    }
     with pytest.raises(ValueError, match="not run"):
         Dashboard(results).forest_alerts()
 
 
 def test_the_timeline_by_hand_and_without_machine_results(spark, tmp_path):
-    hours = [(10, -3, True, True), (4, 0, False, True), (1, 3, True, False), (1, None, False, False)]
+    hours = [
+        (10, -3, True, True), (4, 0, False, True), (1, 3, True, False), (1, None, False, False)
+    ]
     rows = [(1, at(hour), *values) for hour, values in enumerate(hours)]
     with publish(spark, str(tmp_path)) as results:
         PLANT_ANOMALIES.write(results, frame(spark, PLANT_ANOMALIES.schema, rows))
@@ -66,17 +70,22 @@ def test_the_anomaly_panels_follow_from_both_detectors(spark, odd_dir, tmp_path)
 def test_each_plant_is_judged_by_its_own_calibrated_settings(spark, odd_dir, tmp_path):
     detected = anomalies.calibrate_and_detect(spark, odd_dir, str(tmp_path))
     sweep = anomalies.zscore_setting_sweep(spark, odd_dir).collect()
-    sweep.sort(key=lambda row: (abs(50 * row.n_flagged - row.n_hours), -row[2], row[1]), reverse=True)
+    sweep.sort(
+        key=lambda row: (abs(50 * row.n_flagged - row.n_hours), -row[2], row[1]), reverse=True
+    )
     chosen = sorted({row.plant_id: (*row[:3], 0.02) for row in sweep}.values())
     assert tuples(DETECTOR_SETTINGS.read(current_results(spark, str(tmp_path)))) == chosen
     assert len({settings[1:] for settings in chosen}) > 1
 
-    machines, names = detected.where("level = 'machine'"), [*MACHINE, "dt", "z_score", "zscore_anomaly"]
+    machines = detected.where("level = 'machine'")
+    names = [*MACHINE, "dt", "z_score", "zscore_anomaly"]
     for plant_id, window_rows, threshold, _ in chosen:
         expected = with_zscores(machine_series(spark, odd_dir), MACHINE, window_rows, threshold)
         own = f"plant_id = {plant_id}"
         assert_same_rows(machines.where(own).select(names), expected.where(own).select(names))
     names = [*MACHINE, "dt", "iso_score"]
-    assert_same_rows(machines.select(names), anomalies.machine_forest_scores(spark, odd_dir).select(names))
+    assert_same_rows(
+        machines.select(names), anomalies.machine_forest_scores(spark, odd_dir).select(names)
+    )
     flags = column(detected.where("level = 'plant' AND plant_id = 1"), "iso_anomaly")
     assert sum(flags) == -(-(len(flags) - 1) // 50)

@@ -44,7 +44,9 @@ def test_a_stuck_meter_is_reduced_before_any_shuffle(spark, no_room_to_broadcast
     counts = outliers.outlier_counts(readings, find_fences(readings))
     steps = physical_plan(counts).splitlines()
     scan = next(place for place, step in enumerate(steps) if "Range (" in step)
-    first_shuffle = max(place for place in range(scan) if "Exchange hashpartitioning" in steps[place])
+    first_shuffle = max(
+        place for place in range(scan) if "Exchange hashpartitioning" in steps[place]
+    )
     assert "partial_count" in steps[first_shuffle + 1]
     flagged = counts.where("n_outliers > 0")
     assert tuples(flagged, "equipment", "n_values", "n_outliers") == [("0", 3000, 30)]

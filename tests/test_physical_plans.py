@@ -60,7 +60,8 @@ def test_export_lines_are_split_once_and_never_shuffled(spark, sample_dir):
 
 
 def test_the_exploration_scans_the_readings_six_times(spark, odd_dir):
-    readings, n_rows_read = read_table(spark, odd_dir, "readings"), spark.sparkContext.accumulator(0)
+    readings = read_table(spark, odd_dir, "readings")
+    n_rows_read = spark.sparkContext.accumulator(0)
 
     def counting(batches):
         for batch in batches:

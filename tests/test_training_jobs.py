@@ -126,7 +126,9 @@ def test_a_study_logs_its_trials_and_refits_the_best(spark, fleet, tmp_path):
     assert [parent for parent, _ in children] == [study[1]] * 11
 
 
-def test_the_trials_of_a_study_that_fails_later_stay_in_the_log(spark, fleet, tmp_path, monkeypatch):
+def test_the_trials_of_a_study_that_fails_later_stay_in_the_log(
+    spark, fleet, tmp_path, monkeypatch
+):
     def fail(*_):
         assert ("trial_1", "val_mae") in logged(spark, tmp_path)
         raise RuntimeError("stopped")
@@ -195,7 +197,8 @@ def test_a_backtest_does_not_see_the_hours_that_it_forecasts(spark, fleet, tmp_p
     ours = experiments.recursive_backtest(spark, fleet, f"{tmp_path}/out")
     theirs = experiments.recursive_backtest(spark, changed)
     [error] = ours.selectExpr("avg(abs(recursive_pred - hourly_pow))").first()
-    assert list(written_csv(tmp_path / "out", "backtest_errors").recursive_mae) == pytest.approx([error])
+    [written] = written_csv(tmp_path / "out", "backtest_errors").recursive_mae
+    assert written == pytest.approx(error)
     assert column(ours, "step") == list(range(1, 49))
     assert column(ours, "recursive_pred") == column(theirs, "recursive_pred")
     assert column(ours, "one_step_pred") != column(theirs, "one_step_pred")
@@ -213,7 +216,9 @@ def test_both_approaches_beat_the_mean_also_with_a_machine_that_starts_late(spar
 def test_a_machine_without_training_rows_shares_its_plants_model(spark, fleet):
     plant_rows = split_at(plant_features(spark, fleet), HOLDOUT_START)
     late = series(spark, daily_cycle(240, level=40, seed=9), start=HOLDOUT_START)
-    rows = split_at(feature_table(late.withColumn("equipment", F.lit("new")), MACHINE), HOLDOUT_START)
+    rows = split_at(
+        feature_table(late.withColumn("equipment", F.lit("new")), MACHINE), HOLDOUT_START
+    )
     predicted = experiments.predict_machines(rows, plant_rows, BASELINE.fit(plant_rows, PLANT))
     both = to_pandas(predicted.join(rows, "dt").select("prediction", "lag_1", "hourly_pow"))
     errors = both.sub(both.hourly_pow, axis=0).abs().mean()
@@ -290,7 +295,9 @@ def test_each_night_forecasts_from_what_had_arrived_by_then(spark, tmp_path):
     nights = archive.groupBy("issued_at", "n_history").count()
     assert tuples(nights) == [(at(24 * n, FORECAST_START), 336 + 24 * n, 672) for n in range(3)]
     store = NightlyForecasts(spark, store_dir)
-    known = feature_table(sum_machines(machine_load(table(spark, "readings", fleet_readings()))), PLANT)
+    known = feature_table(
+        sum_machines(machine_load(table(spark, "readings", fleet_readings()))), PLANT
+    )
     expected = forecast_by_hand(store.models.read(["2025-05-01"]), known)
     assert column(first, "hourly_pow")[:30] == expected
     [mean] = before(known, FORECAST_START).selectExpr("avg(hourly_pow)").first()
