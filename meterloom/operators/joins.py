@@ -49,8 +49,9 @@ def attach_to_tally(values: DataFrame, summary: DataFrame, keys: Keys) -> DataFr
 def sieve(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     """Without a shuffle of ``rows``, drop most of those whose keys do not occur in ``wanted``.
 
-    A row whose key does occur is always kept. Key columns must have the same types on both sides.
+    A row whose key does occur is always kept.
     """
+    wanted = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     key_hash = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"pmod(shiftright({key_hash}, 6), {_SIEVE_WORDS})").alias("word")
     bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
@@ -61,7 +62,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose keys, the columns of ``wanted``, occur there. Few others are shuffled."""
-    return sieve(rows, wanted, wanted.columns).join(wanted, wanted.columns, "left_semi")
+    return sieve(rows, wanted, wanted.columns).join(wanted.distinct(), wanted.columns, "left_semi")
 
 
 def newest_run(rows: DataFrame, keys: Keys) -> DataFrame:

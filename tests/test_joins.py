@@ -54,7 +54,7 @@ def test_a_stuck_meter_is_reduced_before_any_shuffle(spark, no_room_to_broadcast
 
 def test_the_sieve_keeps_every_wanted_key_and_few_others(spark):
     rows = spark.range(-100_000, 100_000)
-    kept = sieve(rows, rows.where("id % 10 = 0"), ["id"])
+    kept = sieve(rows, rows.where("id % 10 = 0").selectExpr("int(id)"), ["id"])
     assert kept.where("id % 10 = 0").count() == 20_000
     assert kept.count() < 20_200
 
