@@ -34,6 +34,9 @@ _ENDS_LETTER = _byte_pairs(filter(str.isalpha, map(chr, range(0x800))))
 _STARTS_LETTER = _byte_pairs(filter(str.isalpha, map(chr, range(0x800))), at_start=True)
 _ENDS_CLAUSE = np.isin(np.arange(256), list(b"!,.:;?"))
 
+# Longer tokens, such as the sentences of a script without spaces, hardly recur.
+_LONGEST_REMEMBERED = 64
+
 # The golden ratio in 64 bits, and the two multipliers of the SplitMix64 finaliser.
 _BASE = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -100,7 +103,9 @@ class Memo:
         results = list(map(self._known.get, tokens))
         new = [place for place, result in enumerate(results) if result is None]
         for place, result in zip(new, self._compute([tokens[place].decode() for place in new])):
-            results[place] = self._known[tokens[place]] = result
+            results[place] = result
+            if len(tokens[place]) <= _LONGEST_REMEMBERED:
+                self._known[tokens[place]] = result
         return results
 
 

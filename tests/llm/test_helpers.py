@@ -44,6 +44,14 @@ def test_a_memo_computes_once_and_keeps_its_oldest_entries():
     assert asked == ["a", "bb", "ccc", "ccc"]
 
 
+def test_a_memo_spends_no_memory_on_long_tokens():
+    asked = []
+    memo = Memo(lambda tokens: asked.extend(tokens) or map(len, tokens))
+    for _ in range(2):
+        assert memo.look_up(pa.array([b"a" * 500])) == [500]
+    assert len(asked) == 2
+
+
 def test_a_step_runs_once_and_sees_valid_text(spark):
     # The byte FF is corrupt on purpose.
     rows = spark.sql("SELECT string(X'61FF') AS text, map(1, 2) AS `odd.name`, 0 AS SEEN")
