@@ -307,10 +307,10 @@ def test_new_hours_are_judged_by_the_forest_of_the_night_before(spark, tmp_path,
 
 @pytest.fixture(scope="module")
 def eight_dates():
-    """A spike on every date, and two readings that come days late."""
+    """An ever higher surge on every date, and two readings that come days late."""
     loads = daily_cycle(192)
-    loads[10::24] *= range(3, 11)
-    late = [reading(at(58), -9e3, received_at=at(100)), reading(at(70), 9e5, received_at=at(125))]
+    loads.reshape(8, 24)[:, 10:12] *= 4.0 ** np.arange(1, 9)[:, None]
+    late = [reading(at(58), -9e3, received_at=at(100)), reading(at(70), 9e3, received_at=at(125))]
     return [reading(at(hour), load) for hour, load in enumerate(loads)] + late
 
 
