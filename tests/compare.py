@@ -9,17 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meterloom.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in an in-process DuckDB in which the folder's tables are views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
