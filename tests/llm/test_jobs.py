@@ -1,22 +1,17 @@
 """The ready-made jobs on the sample corpus."""
 
-import duckdb
 import pytest
 
 from meterloom.llm import jobs, jobs_sql
-from meterloom.llm.inputs import SCHEMAS, read_corpus_table
-from meterloom.sources.tables import table_path
-from tests.compare import assert_same_rows
+from meterloom.llm.inputs import read_corpus_table
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize(
     "job", [jobs.nearest_vectors, jobs.repeated_passages, jobs.similar_document_groups]
 )
 def test_a_job_returns_what_its_statement_does(spark, sample_dir, job):
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(sample_dir, name)}'")
-        expected = connection.sql(getattr(jobs_sql, job.__name__.upper())).to_arrow_table()
+    expected = run_sql(getattr(jobs_sql, job.__name__.upper()), sample_dir)
     assert_same_rows(job(spark, sample_dir), expected)
 
 
