@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from meterloom.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of, count_marked
 from meterloom.llm.batches import Columns, per_worker, with_text_columns
 from meterloom.llm.piece_search import PieceSearch
-from meterloom.llm.tokens import Memo, spell_out, split_fragments
+from meterloom.llm.tokens import Memo, parts_any, spell_out, split_fragments
 
 SPACE_MARK = "▁"
 
@@ -66,14 +66,18 @@ class PieceCodec:
         pieces = [library.id_to_piece(n).replace(SPACE_MARK, " ") for n in range(len(kinds))]
         normal = {piece: n for n, piece in enumerate(pieces) if kinds[n] == _NORMAL}
         if model_type not in (_UNIGRAM, _BPE) or set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
-            raise ValueError("Only unigram and BPE models without user-defined pieces are supported")
-        if any(" " in piece.lstrip(" ") for piece in normal):
+            raise ValueError(
+                "Only unigram and BPE models without user-defined pieces are supported"
+            )
+        if parts_any(normal, finely=False):
             raise ValueError("Pieces that span words are not supported")
 
         byte_ids = {int(piece[1:-1], 16): n for n, piece in enumerate(pieces) if kinds[n] == _BYTE}
         scores = [library.get_score(n) for n in range(len(kinds))]
         search = PieceSearch(normal, scores, byte_ids, library.unk_id(), model_type == _BPE)
         self._memo = Memo(search.encode_each)
+        # Without byte pieces, unknown characters on both sides of a cut would be one token.
+        self._finely = bool(byte_ids) and not parts_any(normal, finely=True)
 
         surfaces = {n: piece.encode() for piece, n in normal.items()}
         surfaces |= {n: bytes([byte]) for byte, n in byte_ids.items()}
@@ -88,7 +92,7 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         normalised = map(self._library.normalize, texts.to_pylist())
         spaced = pa.array([text.replace(SPACE_MARK, " ") for text in normalised], pa.large_string())
-        fragments = split_fragments(spaced)
+        fragments = split_fragments(spaced, self._finely)
         return as_lists(*spell_out(fragments, self._memo.look_up(fragments.vocabulary)))
 
     def decode(self, lists: pa.Array) -> pa.Array:
