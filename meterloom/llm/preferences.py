@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm.batches import clean_text
-from meterloom.llm.shuffles import join_counted, stored
+from meterloom.llm.shuffles import join_counted, scratch_tables, stored
+from meterloom.operators.joins import attach, sieve
 
 _SIDES = ("chosen", "rejected")
+_TURN = ["conv_id", "turn"]
 _LAST_TURN = (1 << 63) - 1
 
 
@@ -66,45 +68,36 @@ def format_preferences(
     ``chosen_mask`` and ``rejected_mask``, and ``is_trainable``: both completions have a turn of
     the trained role. That is false for equal sides, and for a missing side, which is empty.
 
-    A pair is one row, ``part`` 0, unless it has more than ``turns_per_row`` turns. Then each so
-    many turn numbers make a part, and its strings are those of its parts end to end.
+    A pair is one row, with ``part`` and ``slice`` 0, unless it has more than ``turns_per_row``
+    messages. Then it is cut between turns into parts of at most so many, and a turn that alone has
+    more is dealt into slices. Its strings are those of its rows end to end, by part and slice.
 
     Rows without ``conv_id`` are left out, repeated rows count once and other columns are ignored.
     A null text is empty, a null role is "unknown", and a null turn comes last. Different messages
-    with one number are a single turn, ordered by role and text.
-    """
-    messages = _messages(chosen, "chosen").union(_messages(rejected, "rejected"))
-    turns = messages.groupBy("conv_id", "turn").agg(
-        *(_sorted_set(F.col("side") == side, F.col("message")).alias(side) for side in _SIDES)
-    )
-
-    def last_trained_turn(side: str) -> Column:
-        is_trained = F.array_contains(f"{side}.role", template.trained_role)
-        return F.max(F.when(is_trained, F.col("turn")))
-
-    turns = stored(turns)
-    fork = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn")))
-    is_trainable = (last_trained_turn("chosen") >= fork) & (last_trained_turn("rejected") >= fork)
-    pairs = turns.groupBy("conv_id").agg(
-        F.count("*").alias("n_rows"),
-        F.min("turn").alias("first_turn"),
-        fork.alias("fork"),
-        F.coalesce(is_trainable, F.lit(False)).alias("is_trainable"),
-    )
+    with one number are a single turn, ordered by slice, role and text.
 
-    distance = f"(CAST(turn AS decimal(20)) - first_turn) DIV {turns_per_row}"
-    part = F.expr(f"if(n_rows > {turns_per_row}, {distance}, 0) AS part")
-    is_shared = F.coalesce(F.col("turn") < F.col("fork"), F.lit(True))
-    placed = join_counted(turns, stored(pairs), "conv_id", "turn")
-    parts = placed.groupBy("conv_id", part, "is_trainable").agg(
-        F.count_if(is_shared).alias("n_prompt_turns"),
-        _in_turn_order(is_shared, "chosen").alias("prompt"),
-        *(_in_turn_order(~is_shared, side).alias(side) for side in _SIDES),
+    The sides are compared by digests. Texts are then shuffled once, and most of the rejected
+    side's copies of the prompt not at all.
+    """
+    chosen, rejected = _messages(chosen, "chosen"), _messages(rejected, "rejected")
+    with scratch_tables(chosen.sparkSession) as store:
+        turns = store(_compare_turns(chosen.union(rejected), template.trained_role))
+        pairs = stored(_find_forks(turns))
+        forked = join_counted(turns.select(_TURN), pairs, "conv_id", "turn").where("turn >= fork")
+        messages = chosen.union(sieve(rejected, stored(forked.select(_TURN)), _TURN))
+
+    def is_shared(message: Column) -> Column:
+        return F.coalesce(message["turn"] < F.col("fork"), F.lit(True))
+
+    parts = _gather(messages, pairs, turns_per_row).withColumns(
+        {"prompt": F.filter("chosen", is_shared)}
+        | {side: F.filter(side, lambda message: ~is_shared(message)) for side in _SIDES}
     )
     return parts.select(
         "conv_id",
         "part",
-        "n_prompt_turns",
+        "slice",
+        F.expr("bigint(size(array_distinct(prompt.turn))) AS n_prompt_turns"),
         *(template.render(F.col(name)).alias(name) for name in ("prompt", *_SIDES)),
         *(template.loss_mask(F.col(side)).alias(f"{side}_mask") for side in _SIDES),
         "is_trainable",
@@ -112,18 +105,62 @@ def format_preferences(
 
 
 def _messages(turns: DataFrame, side: str) -> DataFrame:
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role")
     return turns.where("conv_id IS NOT NULL").select(
         "conv_id",
         F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
-        F.struct(role, clean_text()).alias("message"),
+        F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
+        clean_text(),
         F.lit(side).alias("side"),
     )
 
 
-def _sorted_set(condition: Column, value: Column) -> Column:
-    return F.sort_array(F.collect_set(F.when(condition, value)))
+def _compare_turns(messages: DataFrame, trained_role: str) -> DataFrame:
+    """Per turn: whether the sides differ, which are trained on, and the most messages of either."""
+    digest = F.expr("unhex(sha2(concat(length(role), ':', role, text), 256)) AS digest")
+    is_trained = (F.col("role") == trained_role).alias("is_trained")
+    distinct = messages.groupBy(*_TURN, digest, is_trained).agg(
+        *(F.bool_or(F.col("side") == side).alias(side) for side in _SIDES)
+    )
+    return distinct.groupBy(_TURN).agg(
+        F.expr("bool_or(chosen != rejected) AS differs"),
+        F.expr("greatest(count_if(chosen), count_if(rejected)) AS width"),
+        *(F.expr(f"bool_or({side} AND is_trained) AS trains_{side}") for side in _SIDES),
+    )
+
 
+def _find_forks(turns: DataFrame) -> DataFrame:
+    """Per pair: its size, and the ``fork``, which is the first turn that differs."""
+    fork = F.expr("min(if(differs, turn, NULL))")
+    chosen, rejected = (F.expr(f"max(if(trains_{side}, turn, NULL))") >= fork for side in _SIDES)
+    return turns.groupBy("conv_id").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("sum(width) AS n_messages"),
+        F.expr("max(width) AS widest"),
+        F.expr("min(turn) AS first_turn"),
+        fork.alias("fork"),
+        F.coalesce(chosen & rejected, F.lit(False)).alias("is_trainable"),
+    )
 
-def _in_turn_order(condition: Column, side: str) -> Column:
-    return F.flatten(_sorted_set(condition, F.struct("turn", side))[side])
+
+def _gather(messages: DataFrame, pairs: DataFrame, limit: int) -> DataFrame:
+    """Each side's messages in order, in rows of bounded size that also have their pair's fork.
+
+    Only long pairs are joined to their messages. The others' summaries are simply further rows of
+    the same grouping, which thins out repeated messages before they are shuffled.
+    """
+    is_long = F.col("n_messages") > limit
+    rows = attach(messages, pairs.where(is_long), ["conv_id"], "left")
+    rows = rows.unionByName(pairs.where(~is_long), allowMissingColumns=True)
+    distance = f"least(CAST(turn AS decimal(20)) - first_turn, {_LAST_TURN})"
+    places = {
+        "part": f"{distance} DIV greatest({limit} DIV widest, 1)",
+        "slice": f"pmod(xxhash64(role, text), ceil(widest / {limit}))",
+    }
+    keys = (F.when(is_long, F.expr(sql)).otherwise(0).alias(name) for name, sql in places.items())
+
+    def in_order(side: str) -> Column:
+        message = F.when(F.col("side") == side, F.struct("turn", "role", "text"))
+        return F.sort_array(F.collect_set(message)).alias(side)
+
+    summary = (F.max(name).alias(name) for name in ("fork", "is_trainable"))
+    return rows.groupBy("conv_id", *keys).agg(*map(in_order, _SIDES), *summary)

@@ -52,7 +52,7 @@ def test_random_pairs_equal_a_comparison_turn_by_turn(spark):
         strings = ["".join(f"{role}:{text};" for role, text in part) for part in parts]
         masks = [[found.span(1) for found in re.finditer("a:(x?;)", text)] for text in strings[1:]]
         if chosen or rejected:
-            expected.append((conv_id, 0, n, *strings, *masks, all(masks)))
+            expected.append((conv_id, 0, 0, n, *strings, *masks, all(masks)))
     pairs = format_preferences(*(turns(spark, side) for side in zip(*sides)), PLAIN)
     assert tuples(pairs) == expected
 
@@ -66,6 +66,23 @@ def test_a_very_long_conversation_comes_in_parts_that_add_up(spark, everything_i
     assert tuple("".join(part[name] for part in parts) for name in STRINGS) == whole
 
 
+def test_a_crowd_of_messages_without_a_turn_number_is_dealt_into_slices(spark):
+    crowd = [(1, None, "a", str(n)) for n in range(400)]
+    chosen = frame(spark, TURNS, [(1, -3, "u", "q"), *crowd, *crowd[:50]])
+    rejected = frame(spark, TURNS, [(1, -3, "u", "q"), *crowd[1:]])
+    rows = sorted(format_preferences(chosen, rejected, PLAIN, turns_per_row=20).collect())
+    assert (rows[0].prompt, rows[0].chosen) == ("u:q;", "")
+    assert all(row.is_trainable and len(row.chosen_mask) <= 40 for row in rows)
+    for side, first in (("chosen", 0), ("rejected", 1)):
+        answers = [row[side][a : b - 1] for row in rows for a, b in row[f"{side}_mask"]]
+        assert sorted(map(int, answers)) == list(range(first, 400))
+
+
+def test_moving_a_letter_from_role_to_text_is_a_difference(spark):
+    sides = turns(spark, [[("a", "bc")]]), turns(spark, [[("ab", "c")]])
+    assert tuples(format_preferences(*sides, PLAIN), *STRINGS) == [("", "a:bc;", "ab:c;")]
+
+
 def test_nulls_repeats_ties_and_clashing_columns(spark):
     shared = [(1, -5, None, "q"), (1, 7, "u", None), (1, 7, "s", "tie"), (None, 0, "u", "lost")]
     chosen = frame(spark, TURNS, [*shared, *shared, (1, None, "a", "yes")])
