@@ -3,7 +3,8 @@
 A task takes two tiles of a cell and returns a spanning forest and link counts, never the pairs.
 Before that, a crowd of near copies is settled in linear time: Jaccard distance is a metric, so the
 sets within half the allowed distance of one pivot are all linked. They form a *clique*, and its
-tiles only have to meet those of the cell's other sets.
+tiles only have to meet those of the cell's other sets. Where links need not be counted, the whole
+allowed distance will do, since those sets all reach each other through the pivot.
 """
 
 from dataclasses import dataclass
@@ -33,13 +34,17 @@ _SET_WEIGHT = 250
 
 @dataclass(frozen=True)
 class CellJoin:
-    """The texts behind the sets, and how to compare them."""
+    """The texts behind the sets, and how to compare them.
+
+    Without ``counts_links`` the roots are still exact, but ``n_links`` may be too high.
+    """
 
     texts: DataFrame
     shingler: Shingler
     threshold: Fraction
     tile_shingles: int
     store: Store
+    counts_links: bool
 
     def links(self, placed: DataFrame) -> DataFrame:
         """Rows of ``doc_id``, an id ``root`` that it reaches, and a part of its ``n_links``.
@@ -89,7 +94,8 @@ class CellJoin:
         pivots = sets.groupBy("pivot").agg(F.expr("count(*) AS n_rows")).select("*", "pivot.*")
         pivots = self._with_texts(pivots).selectExpr("pivot", "n_rows", "text AS pivot_text")
         paired = join_counted(self._with_texts(sets), self.store(pivots), "pivot", "doc_id")
-        find_close = partial(_close_to_pivot, self.shingler, (1 - self.threshold) / 2)
+        radius = (1 - self.threshold) / (2 if self.counts_links else 1)
+        find_close = partial(_close_to_pivot, self.shingler, radius)
         close = self.store(map_chunks(paired, find_close, "doc_id long, n_copies long, pivot long"))
         totals = close.groupBy("pivot").agg(
             *map(F.expr, ("count(*) AS n_rows", "min(doc_id) AS root", "sum(n_copies) AS n_all"))

@@ -58,11 +58,11 @@ class JaccardJoin:
         linked documents, copies included. Rows without an id are left out and other columns are
         ignored. Rows that share an id are one document, with the text that has the highest hash.
         """
-        return self._groups(documents).drop("version")
+        return self._groups(documents, counts_links=True).drop("version")
 
     def keep_one_per_group(self, documents: DataFrame) -> DataFrame:
         """The row with the smallest id of each group, once, and all rows that have no id."""
-        firsts = self._groups(documents).where("doc_id = component_id")
+        firsts = self._groups(documents, counts_links=False).where("doc_id = component_id")
         rows = documents.select(*text_key(), F.struct("*").alias("row"))
         kept = rows.join(firsts, TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
         return kept.select("row.*").union(documents.where("doc_id IS NULL"))
@@ -71,7 +71,7 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _groups(self, documents: DataFrame) -> DataFrame:
+    def _groups(self, documents: DataFrame, counts_links: bool) -> DataFrame:
         texts = documents.select(*text_key(), clean_text()).where("doc_id IS NOT NULL")
         shingler = Shingler.fit(texts, self.shingle_words, self.n_counters)
         with scratch_tables(documents.sparkSession) as store:
@@ -80,7 +80,7 @@ class JaccardJoin:
             members = store(profiles.groupBy("doc_id").agg(chosen).select("doc_id", "text.*"))
             sets = store(_distinct_sets(members))
             placed = store(_place_in_cells(profiles, sets, store))
-            cells = CellJoin(texts, shingler, self._ratio, self.tile_shingles, store)
+            cells = CellJoin(texts, shingler, self._ratio, self.tile_shingles, store, counts_links)
             found = store(cells.links(placed))
 
             edges = found.where("root < doc_id").selectExpr("doc_id AS node", "root AS other")
