@@ -5,15 +5,22 @@ the last return the columns of ``documents``; any other column is dropped, whate
 pass through unless a stage says otherwise, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.llm import jobs, packing
+from meterloom.llm.cli import folder_arguments
 from meterloom.llm.inputs import read_corpus_table
 from meterloom.llm.jaccard import JaccardJoin
 from meterloom.llm.secret_scan import SecretScanner
 from meterloom.llm.shuffles import scratch_tables, stored
 from meterloom.llm.substrings import SubstringDedup
+from meterloom.session import build_session
+from meterloom.sources.filesystem import Folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -74,8 +81,50 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last(spark, docs, sf_dir))
 
 
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's table, under its name, and add ``sequences``.
+
+    A table gets its name only once it is whole, and a table that is there is not made again. So a
+    stopped run goes on where it was, and other input needs another folder. Returns the sequences.
+    """
+    folder = Folder(spark, output_dir)
+    assembly = ("sequences", lambda spark, pieces, sf_dir: packing.assemble(pieces))
+    rows = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in [*STAGES, assembly]:
+        if not folder.exists(name):
+            with folder.staging() as staging:
+                stage(spark, rows, sf_dir).write.parquet(folder / staging, "append")
+                folder.rename(staging, name)
+        rows = spark.read.parquet(folder / name)
+    return rows
+
+
+def stage_yields(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """The documents and characters that went into ``run_into`` and left each cleaning stage."""
+    tables = {"input": read_corpus_table(spark, sf_dir, "documents")}
+    tables |= {name: spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES[:-1]}
+    totals = ("count(*) AS n_documents", "ifnull(sum(length(text)), 0) AS n_chars")
+    yields = (
+        docs.selectExpr(f"{step} AS step", f"'{name}' AS stage", *totals)
+        for step, (name, docs) in enumerate(tables.items())
+    )
+    return reduce(DataFrame.union, yields).orderBy("step")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print what each stage kept."""
+    args = ArgumentParser(description=main.__doc__, parents=[folder_arguments()]).parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    run_into(spark, args.data, args.output)
+    stage_yields(spark, args.data, args.output).show()
+
+
 def _rewritten(rows: DataFrame, is_changed: Column, new_text: str) -> DataFrame:
     """The documents with a new text and length where they changed, and as they were elsewhere."""
     text = F.when(is_changed, F.col(new_text)).otherwise(F.col("text"))
     n_chars = F.when(is_changed, F.length(new_text)).otherwise(F.col("n_chars"))
     return rows.withColumns({"text": text, "n_chars": n_chars}).select(DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()

@@ -71,5 +71,25 @@ def test_a_whole_run_packs_what_the_stages_leave(spark, corpus, outputs):
     assert found == {n: [*library.encode(text or "").ids, 1] for n, text in texts}
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, corpus, tmp_path, monkeypatch):
+    def first_three(spark, docs, sf_dir):
+        return docs.where("doc_id < 3")
+
+    def broken(spark, docs, sf_dir):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("few", first_three), ("packed", broken)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(spark, corpus, str(tmp_path))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["few"]
+
+    mended = [("few", broken), ("packed", corpus_pipeline.pack_sequences)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", mended)
+    [sequence] = corpus_pipeline.run_into(spark, corpus, str(tmp_path)).collect()
+    assert sorted(sequence.doc_ids) == [0, 1, 2]
+    _, kept = tuples(corpus_pipeline.stage_yields(spark, corpus, str(tmp_path)))
+    assert kept == (1, "few", 3, len(CLEAN[0] + CLEAN[1] + CLEAN[2]))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
