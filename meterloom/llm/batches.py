@@ -162,6 +162,8 @@ def _chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Reco
         offsets = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for start, end in pairwise(run_bounds(offsets // n_bytes)):
             yield batch[start:end]
+    # A worker outlives its task, and Arrow would hold on to the freed memory while it idles.
+    pa.default_memory_pool().release_unused()
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
