@@ -111,7 +111,7 @@ class _Encoder:
         if not self._splits_at_cuts(finely=False):
             raise ValueError("The tokenizer must split at spaces before it merges")
         self._finely = self._splits_at_cuts(finely=True)
-        self._mark_ids = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self._mark, self._ends_word = self._word_ends()
         self._memo = Memo(self._encode_each)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,9 +120,7 @@ class _Encoder:
 
     def _encode_each(self, fragments: list[str]) -> Iterator[bytes]:
         for some in batched(fragments, _FRAGMENTS_PER_CALL):
-            words = [
-                part for part in some if self._finely and part[0] == " " and part[1:].isalpha()
-            ]
+            words = [part for part in some if self._finely and part.removeprefix(" ").isalpha()]
             known = dict(zip(words, self._encode_as_one_text(words)))
             others = [part for part in some if part not in known]
             known.update(zip(others, self._encode_separately(others)))
@@ -130,17 +128,33 @@ class _Encoder:
 
     def _encode_as_one_text(self, words: list[str]) -> list[bytes]:
         """The library's fastest way, with a mark after each word. Empty if the marks get lost."""
-        text = _MARK.join([*words, ""])
+        text = self._mark.join([*words, ""])
         [found] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ids = np.array(found.ids, np.int32)
-        ends = np.flatnonzero(np.isin(ids, self._mark_ids))
-        return _slices(ids, np.append(0, ends + 1), ends) if len(ends) == len(words) else []
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return []
+        return _slices(ids, np.append(0, ends + 1), ends if self._mark == _MARK else ends + 1)
 
     def _encode_separately(self, parts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(found.word_ids, np.arange(len(parts) + 1))
         return _slices(np.array(found.ids, np.int32), bounds, bounds[1:])
 
+    def _word_ends(self) -> tuple[str, np.ndarray]:
+        """The mark to put after words, and for each id whether it then ends one.
+
+        A space will do, and adds no token, if the vocabulary itself says where words end.
+        """
+        vocabulary = self._tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if suffix and not self._tokenizer.encode(" ", add_special_tokens=False).ids:
+            ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+            return " ", ends_word
+        ends_word[self._tokenizer.encode(_MARK, add_special_tokens=False).ids] = True
+        return _MARK, ends_word
+
     def _splits_at_cuts(self, finely: bool) -> bool:
         """Whether cuts part no word that the tokenizer would merge in, and no added token."""
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
