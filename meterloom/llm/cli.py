@@ -19,6 +19,9 @@ JOBS = {
     "encode": jobs.piece_ids,
     "pack": jobs.packed_pieces,
     "nearest-vectors": jobs.nearest_vectors,
+    "shard": jobs.shard_slots,
+    "spelling-variants": jobs.spelling_variants,
+    "whiten": jobs.whitened_embeddings,
 }
 
 

@@ -1,17 +1,22 @@
 """Each corpus operator, with its usual settings, over the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.llm import packing, sentence_pieces
+from meterloom.llm.batches import clean_text
 from meterloom.llm.inputs import read_corpus_table, tokenizer_path
 from meterloom.llm.jaccard import JaccardJoin
 from meterloom.llm.quality import QualityModel
 from meterloom.llm.secret_scan import SecretScanner
+from meterloom.llm.sharding import ShardTree, with_slots
+from meterloom.llm.shuffles import stored
+from meterloom.llm.spelling import SpellingGrouper, letter_runs
 from meterloom.llm.substrings import SubstringDedup
 from meterloom.llm.token_counts import count_tokens
 from meterloom.llm.top_k import ImpactIndex, to_integers
 from meterloom.llm.toxicity import ToxicityTrainer
+from meterloom.llm.whitening import VectorGroups, Whitening, identity_error
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -26,6 +31,14 @@ N_NEIGHBOURS = 10
 # Mild, marked and severe.
 N_TOXIC_GRADES = 3
 
+SHARD_TREE = ShardTree.regular(n_regions=2, racks_per_region=4, shards_per_rack=5)
+RECORD_HEADER_BYTES = 16
+
+# Embeddings are whitened as fixed-point numbers: so many steps to one, with zero at this number.
+GRID_STEPS = 64
+GRID_ZERO = 1_000_000
+N_WHITENED = 16
+
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, and its text with them masked."""
@@ -99,6 +112,56 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def shard_slots(spark: SparkSession, data_dir: str, tree: ShardTree = SHARD_TREE) -> DataFrame:
+    """Each document's shard and slot, and its shard if the last rack got one more.
+
+    The ``law`` is 'key': the id and the tree decide, and a new shard takes rows only into itself.
+    """
+    records = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(clean_text()).cast("bigint") + RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(clean_text()).alias("text_crc32"),
+    )
+    extra = tree.leaves[-1]._replace(shard=max(leaf.shard for leaf in tree.leaves) + 1)
+    return with_slots(tree.place(records)).select(
+        *records.columns,
+        *(F.lit("key").alias("law"), "shard", "slot"),
+        tree.grown(extra).leaf_of()["shard"].alias("grown_shard"),
+        *("region", "rack"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word that recurs, with the far commoner word that it may be a misspelling of."""
+    documents, grouper = read_corpus_table(spark, data_dir, "documents"), SpellingGrouper()
+    return grouper.group(letter_runs(documents, grouper.min_letters))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened coordinates of each embedding on a grid, one row for each.
+
+    The fit takes each of the ``n`` occupied grid points once. ``deviation`` is a vector's squared
+    distance from their mean, times ``n`` squared: exact, or null if it does not fit in 64 bits.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    points = embeddings.select("vec_id", F.transform("embedding", _on_grid).alias("point"))
+    groups = VectorGroups.of(points, "point")
+    model = Whitening.fit(groups, N_WHITENED, count_copies=False)
+    results = model.transform(groups).withColumn("deviation", _deviation(model))
+    results = stored(results.drop("vector"))
+    error = identity_error(results, len(model.variances), count_copies=False)
+    rows = groups.join_back(results, "vec_id").select("*", F.posexplode("whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(int(model.weight)).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
 def with_toxicity(documents: DataFrame, data_dir: str) -> DataFrame:
     """Grade documents with a model fitted on the folder's yes-or-no labels for them."""
     labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
@@ -110,3 +173,19 @@ def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.tokenize_pieces(documents, tokenizer, END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _on_grid(entry: Column) -> Column:
+    """An entry's place on the grid, a whole number; null unless the entry is finite."""
+    steps = F.floor(entry * GRID_STEPS).cast("double")
+    return F.when(F.abs(entry) < float("inf"), steps + GRID_ZERO)
+
+
+def _deviation(model: Whitening) -> Column:
+    def square(entry: Column, total: Column) -> Column:
+        scaled = F.try_multiply(entry.try_cast("bigint"), F.lit(int(model.weight)))
+        distance = F.try_subtract(scaled, total.try_cast("bigint"))
+        return F.try_multiply(distance, distance)
+
+    squares = F.zip_with("vector", F.lit(model.sums), square)
+    return F.aggregate(squares, F.lit(0).cast("bigint"), lambda so_far, x: F.try_add(so_far, x))

@@ -57,3 +57,34 @@ SELECT doc_id, n_shingles,
        (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
        (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes"""
+
+LETTER_RUNS = f"""
+SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]+')) AS word FROM documents"""
+
+# The groups of a relation ``occurrences``. Near words meet on what is left around one letter.
+SPELLING_GROUPS = """
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 7 GROUP BY word HAVING n >= 2),
+gaps AS (
+    SELECT word, left(word, place - 1) AS head, substring(word, place + 1) AS tail
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)),
+shorter AS (SELECT gaps.word, words.word AS other FROM gaps JOIN words ON head || tail = words.word),
+near AS (
+    SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (head, tail) WHERE a.word != b.word
+    UNION SELECT word, other FROM shorter
+    UNION SELECT other, word FROM shorter),
+best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other,
+           max(n) AS other_n
+    FROM near JOIN words ON other = words.word GROUP BY near.word),
+forms AS (
+    SELECT word, if(other_n >= 10 * n, other, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(other_n >= 10 * n, other_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)),
+chains AS (
+    SELECT word, word AS root, form AS next FROM forms
+    UNION ALL
+    SELECT chains.word, next, form FROM chains JOIN forms ON forms.word = next)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word) WHERE next IS NULL"""
+
+SPELLING_VARIANTS = f"WITH occurrences AS ({LETTER_RUNS}) FROM ({SPELLING_GROUPS})"

@@ -1,7 +1,7 @@
 """Saving a fitted model, so that later deliveries of a corpus are judged by the same one.
 
-This serves ``ToxicityModel``, ``QualityModel`` and ``SecretScanner``. Their settings bound their
-size, so a model is one JSON file. Loading it runs no code from the file.
+This serves ``ToxicityModel``, ``QualityModel``, ``SecretScanner`` and ``Whitening``. Their settings
+bound their size, so a model is one JSON file. Loading it runs no code from the file.
 """
 
 import json
@@ -31,16 +31,16 @@ def load_model[T](spark: SparkSession, kind: type[T], folder: str) -> T:
     return _restored(kind, content["model"])
 
 
-def _as_plain(value: object) -> dict | list:
-    """A dataclass, an array or a set of words, as what JSON can hold."""
+def _as_plain(value: object) -> dict | list | float:
+    """A dataclass, an array, a set of words or a number, as what JSON can hold."""
     if is_dataclass(value):
         return {field.name: _as_plain(getattr(value, field.name)) for field in fields(value)}
     if isinstance(value, np.ndarray):
         return {"dtype": value.dtype.name, "values": value.tolist()}
-    return sorted(value)
+    return sorted(value) if isinstance(value, frozenset) else value
 
 
-def _restored[T](kind: type[T], plain: dict | list) -> T:
+def _restored[T](kind: type[T], plain: dict | list | float) -> T:
     if is_dataclass(kind):
         return kind(*(_restored(field.type, plain[field.name]) for field in fields(kind)))
     if kind is np.ndarray:

@@ -8,7 +8,13 @@ from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.nearest_vectors, jobs.repeated_passages, jobs.similar_document_groups]
+    "job",
+    [
+        jobs.nearest_vectors,
+        jobs.repeated_passages,
+        jobs.similar_document_groups,
+        jobs.spelling_variants,
+    ],
 )
 def test_a_job_returns_what_its_statement_does(spark, sample_dir, job):
     expected = run_sql(getattr(jobs_sql, job.__name__.upper()), sample_dir)
@@ -24,6 +30,8 @@ def test_a_job_returns_what_its_statement_does(spark, sample_dir, job):
         (jobs.toxicity_grades, "severity BETWEEN 0 AND 3"),
         (jobs.quality_verdicts, "NOT (base_failed AND kept)"),
         (jobs.token_counts, "n_bytes = octet_length(text) AND over_limit = (n_tokens > 512)"),
+        (jobs.shard_slots, "size = octet_length(text) + 16 AND text_crc32 = crc32(text)"),
+        (jobs.shard_slots, "shard BETWEEN 0 AND 39 AND grown_shard IN (shard, 40)"),
     ],
 )
 def test_a_job_covers_every_document(spark, sample_dir, job, rule):
