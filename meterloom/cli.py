@@ -17,6 +17,7 @@ from meterloom.plans.exploration import explore
 from meterloom.plans.inputs import FORECAST_START
 from meterloom.plans.loading import prepare_large_csv, roll_up_folder, store_by_date
 from meterloom.session import build_session
+from meterloom.sources.arrivals import land_readings, open_arrivals
 from meterloom.sources.readings_csv import open_readings
 from meterloom.sources.results import current_results
 from meterloom.sources.stored_table import unused_folders
@@ -84,7 +85,8 @@ def _detect(spark: SparkSession, args: Namespace) -> DataFrame:
 def _nightly(spark: SparkSession, args: Namespace) -> None:
     """Retrain and add a forecast to the archive for every night that is not done yet."""
     store = NightlyForecasts(spark, args.output, args.experiment)
-    store.catch_up(open_readings(spark, args.data, args.format), args.first, args.through)
+    readings = open_arrivals(spark, args.data, store.done_through(args.first), args.format)
+    store.catch_up(readings, args.first, args.through)
 
 
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -97,10 +99,15 @@ def _store_by_date(spark: SparkSession, args: Namespace) -> None:
     store_by_date(open_readings(spark, args.data, args.format), args.output, args.strict)
 
 
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Add readings to a table divided by arrival date, of which a nightly job reads one night."""
+    land_readings(open_readings(spark, args.data, args.format), args.output, args.through)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge newly arrived readings into the stored machine and plant hours."""
-    readings = open_readings(spark, args.data, args.format)
-    PlantHours(spark, args.output).catch_up(readings, args.through)
+    store = PlantHours(spark, args.output)
+    store.catch_up(open_arrivals(spark, args.data, store.done_through, args.format), args.through)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -204,9 +211,10 @@ def _parser() -> ArgumentParser:
     command("store-by-date", _store_by_date, readings).add_argument(
         "--strict", action="store_true", help="fail on a malformed time"
     )
-    command("refresh", _refresh, readings).add_argument(
-        "--through", required=True, type=date.fromisoformat, help="last complete arrival date"
-    )
+    for name, run in (("land", _land), ("refresh", _refresh)):
+        command(name, run, readings).add_argument(
+            "--through", required=True, type=date.fromisoformat, help="last complete arrival date"
+        )
     command("stream-readings", _stream_readings, stream).add_argument("table", choices=LIVE_TABLES)
     command("stream-exports", _stream_exports, stream)
     command("track-forecasts", _track_forecasts, stream).add_argument(

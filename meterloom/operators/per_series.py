@@ -7,7 +7,7 @@ the model's settings the second, whatever the number of readings, machines or pl
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from meterloom.columns import Keys
@@ -23,9 +23,13 @@ def spread(rows: DataFrame, keys: Keys, tasks_per_core: int = 1) -> DataFrame:
     task, so the number is given. Windows and groups on the same keys reuse this partitioning, and
     spreading again in the same way costs nothing.
     """
-    spark = rows.sparkSession
+    return rows.repartition(count_tasks(rows.sparkSession, tasks_per_core), *keys)
+
+
+def count_tasks(spark: SparkSession, tasks_per_core: int) -> int:
+    """The usual number of partitions, and so many more for each core of the cluster."""
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(usual + tasks_per_core * spark.sparkContext.defaultParallelism, *keys)
+    return usual + tasks_per_core * spark.sparkContext.defaultParallelism
 
 
 def map_series(

@@ -38,12 +38,6 @@ def rejected_readings(readings: DataFrame) -> DataFrame:
     return rejected.selectExpr("reading_id", *MACHINE, "local_time", "active_power", *why)
 
 
-def require_arrival_times(readings: DataFrame) -> None:
-    """Raise ``ValueError`` if a job that goes by arrival date would miss a usable reading."""
-    if not readings.where(F.isnull("received_at") & is_usable()).isEmpty():
-        raise ValueError("This job needs every reading's arrival time in received_at")
-
-
 def in_hours_before(readings: DataFrame, moment: datetime) -> DataFrame:
     """The readings of the clock hours that start before a moment, as a filter that a scan takes."""
     last_hour = moment - datetime.resolution

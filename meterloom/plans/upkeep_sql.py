@@ -2,6 +2,7 @@
 
 from meterloom.plans.inputs_sql import FORECASTS, TIMED, finite
 from meterloom.plans.loading_sql import PARSED_LINES
+from meterloom.plans.preparation_sql import PLANT_HOURLY_LOAD
 
 NIGHTLY_HOURLY_REFRESH = f"""
 WITH {TIMED}
@@ -9,6 +10,8 @@ SELECT plant_id, equipment, dt, avg(power) AS hourly_pow, count(*) AS n_readings
        max(received_at) AS last_received_at
 FROM usable GROUP BY ALL"""
 
+NIGHTLY_LOAD_FROM_ARRIVALS = PLANT_HOURLY_LOAD
+
 READINGS_CORRECTION_UPSERT = f"""
 WITH {TIMED}
 SELECT plant_id, equipment, reading_time, reading_id, received_at, operation,

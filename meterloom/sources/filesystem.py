@@ -70,6 +70,13 @@ class Folder:
             self._system.delete(self._locate(name), True)
             raise
 
+    @contextmanager
+    def adding(self, name: str) -> Iterator[str]:
+        """Yield the path of an empty subfolder, which gets this name once the block succeeds."""
+        with self.staging() as staging:
+            yield self / staging
+            self.rename(staging, name)
+
     @contextmanager
     def scratch(self, purpose: str) -> Iterator[str]:
         """Make a new subfolder, yield its path, and remove it when the block ends."""

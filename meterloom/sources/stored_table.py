@@ -15,10 +15,12 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterloom.columns import Keys
 from meterloom.operators.joins import matching, sieve
 from meterloom.sources.filesystem import Folder
+from meterloom.sources.skipping import SMALL_PAGES, SeriesOrder
 from meterloom.sources.tables import small_table
 from meterloom.workspace import checkpoint
 
@@ -35,11 +37,12 @@ class _Commit:
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
 
-    def locations(self, periods: Iterable[str]) -> list[str]:
+    def locations(self, periods: Iterable[str], after_version: int = 0) -> list[str]:
         return [
             f"{folder}/period={period}"
             for period in periods
             for folder in self.folders.get(period, [])
+            if folder > _batch_prefix(after_version + 1)
         ]
 
 
@@ -51,16 +54,25 @@ class StoredTable:
 
     With ``keys``, which must keep to one period, an appended row supersedes the stored one of its
     key. So a batch writes only the keys that it changes, and readers take each key's newest row.
+
+    With an ``order`` the files are sorted, and a read that names its keys skips the other pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, period: Column, keys: Keys = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        period: Column,
+        keys: Keys = (),
+        order: SeriesOrder | None = None,
     ):
-        self.period = period.cast("string")
+        self.period, self.order = period.cast("string"), order
         self._spark = spark
         self._keys = list(keys)
         self._folder = Folder(spark, path)
-        self._empty = small_table(spark, [], f"{schema}, written_in bigint")
+        self._fields = StructType.fromDDL(f"{schema}, written_in bigint, hour_no int")
+        self._columns = self._fields.names[:-1]
         self._commit = _newest_commit(self._folder)
 
     @property
@@ -91,20 +103,35 @@ class StoredTable:
         return [row[0] for row in rows.select(self.period).distinct().collect()]
 
     def read(
-        self, periods: Sequence[str] | None = None, like: DataFrame | None = None
+        self,
+        periods: Sequence[str] | None = None,
+        like: DataFrame | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
         """The current rows, of all periods or only of the given ones.
 
         ``like`` has some of the key columns, and narrows the rows to the values that it holds.
+        ``where`` is a condition on the keys that goes straight to the scan.
         """
-        return self._current(self.periods if periods is None else periods, like).drop("written_in")
+        periods = self.periods if periods is None else periods
+        return self._current(self._commit.locations(periods), like, where)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that were written after that version. No older folder is opened."""
+        locations = self._commit.locations(self.periods, version)
+        return self._current(locations, where=F.col("written_in") > version)
+
+    def highest(self, column: str) -> object:
+        """The highest value in a column that no later row of a key lowers. Nothing is shuffled."""
+        return self._scan(self._commit.locations(self.periods)).agg(F.max(column)).first()[0]
 
     def replace(self, periods: Sequence[str], rows: DataFrame, position: int | None = None) -> None:
         """Drop what the periods hold and add ``rows``, in one step. Other periods are not read."""
         version = self.version + 1
         folder = f"{_batch_prefix(version)}-{uuid.uuid4().hex}"
         written = self._write(folder, self._stamped(rows))
-        kept = {name: held for name, held in self._commit.folders.items() if name not in periods}
+        dropped = set(periods)
+        kept = {name: held for name, held in self._commit.folders.items() if name not in dropped}
         commit = _Commit(
             version=version,
             position=self.position if position is None else position,
@@ -126,7 +153,8 @@ class StoredTable:
         folders = self._commit.folders
         crowded = [name for name in folders if len(folders[name]) >= MAX_FOLDERS_PER_PERIOD]
         if crowded:
-            rows = self._newest(still_needed(self._scan(crowded)).unionByName(self._stamped(rows)))
+            held = still_needed(self._scan(self._commit.locations(crowded)))
+            rows = self._newest(held.unionByName(self._stamped(rows)))
         self.replace(crowded, rows, position)
 
     def append_new(self, rows: DataFrame, keys: Keys, position: int | None = None) -> None:
@@ -161,20 +189,27 @@ class StoredTable:
         if not self.has_reached(source.version):
             periods, changed = source.changed_since(self.position), None
             if self.position:
-                changed = source._scan(periods).where(f"written_in > {self.position}").select(*by)
+                changed = source.written_since(self.position).select(*by)
             self.append(derive(source.read(periods, like=changed)), source.version)
 
-    def _scan(self, periods: Sequence[str]) -> DataFrame:
-        """The rows of some periods, superseded ones included."""
-        paths = [self._folder / location for location in self._commit.locations(periods)]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+    def _scan(self, locations: Sequence[str], where: Column | None = None) -> DataFrame:
+        """The rows in some folders, superseded ones included."""
+        paths = [self._folder / location for location in locations]
+        reader = self._spark.read.schema(self._fields)
+        rows = reader.parquet(*paths) if paths else small_table(self._spark, [], self._fields)
+        return (rows if where is None else rows.where(where)).select(self._columns)
 
-    def _current(self, periods: Sequence[str], like: DataFrame | None) -> DataFrame:
-        most_folders = max((len(self._commit.folders.get(name, [])) for name in periods), default=0)
-        rows = self._scan(periods)
-        if like is not None and most_folders:
-            rows = matching(rows, like).select(rows.columns)
-        return self._newest(rows) if most_folders > 1 else rows
+    def _current(
+        self, locations: Sequence[str], like: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        is_narrowed = like is not None and bool(locations)
+        if is_narrowed and self.order and where is None:
+            where = self.order.scan_filter(like)
+        rows = self._scan(locations, where)
+        if is_narrowed:
+            rows = matching(rows, like).select(self._columns)
+        n_periods = len({location.partition("/")[2] for location in locations})
+        return (self._newest(rows) if len(locations) > n_periods else rows).drop("written_in")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self._keys:
@@ -186,13 +221,15 @@ class StoredTable:
         """The table's columns. Rows that are new to it get the number of the coming write."""
         if "written_in" not in rows.columns:
             rows = rows.withColumn("written_in", F.lit(self.version + 1).cast("bigint"))
-        return rows.select(self._empty.columns)
+        return rows.select(self._columns)
 
     def _write(self, folder: str, rows: DataFrame) -> list[str]:
         """Write rows to a new folder and return their periods. A large period gets many tasks."""
-        divided = rows.withColumn("period", self.period)
-        writer = divided.hint("rebalance", "period").write.partitionBy("period")
-        writer.parquet(self._folder / folder)
+        divided = rows.withColumn("period", self.period).hint("rebalance", "period")
+        writer = divided.write
+        if self.order:
+            writer = self.order.arrange(divided, "period").write.options(**SMALL_PAGES)
+        writer.parquet(self._folder / folder, partitionBy="period")
         return _periods_in(self._folder, folder)
 
 

@@ -58,7 +58,9 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
-def small_table(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, records: Sequence[dict], schema: StructType | str
+) -> DataFrame:
     """A few records, or none, as a DataFrame that needs no Python worker to be read."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -7,6 +7,7 @@ from meterloom.columns import MACHINE, MEASURES
 from meterloom.functions.numbers import finite
 from meterloom.functions.times import unpack_valid_time
 from meterloom.operators.rollup import is_usable
+from meterloom.sources.skipping import SeriesOrder
 from meterloom.sources.stored_table import StoredTable
 from meterloom.sources.tables import MEASURE_COLUMNS, SCHEMAS
 
@@ -42,8 +43,8 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, folder: str):
         version = "plant_id bigint, equipment string, reading_time timestamp_ntz, reading_id bigint"
-        day = F.to_date("reading_time")
-        self._ledger = StoredTable(spark, f"{folder}/reading_versions", version, day)
+        day, order = F.to_date("reading_time"), SeriesOrder(MACHINE, "reading_time")
+        self._ledger = StoredTable(spark, f"{folder}/reading_versions", version, day, order=order)
         self._table = StoredTable(
             spark,
             f"{folder}/current_readings",
@@ -51,6 +52,7 @@ class CurrentReadings:
             "n_versions bigint",
             day,
             _MEASUREMENT,
+            order,
         )
 
     def apply(self, readings: DataFrame) -> None:
