@@ -23,6 +23,7 @@ from meterloom.sources.results import current_results
 from meterloom.sources.stored_table import unused_folders
 from meterloom.sources.tables import SCHEMAS
 from meterloom.stores.hourly import ForecastTracker, MachineHours, PlantHours
+from meterloom.stores.machine_panels import MachinePanels
 from meterloom.stores.messages import MessageLog
 from meterloom.stores.monitors import ForestMonitor, ZScoreMonitor
 from meterloom.stores.nightly_forecasts import NightlyForecasts
@@ -119,8 +120,21 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show one panel of the dashboard from the results of the last forecast run."""
-    dashboard = Dashboard(current_results(spark, args.output), args.until, args.equipment)
-    return PANELS[args.panel](dashboard)
+    results = current_results(spark, args.output)
+    return PANELS[args.panel](Dashboard(results, args.until, args.equipment, args.plant))
+
+
+def _publish_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Revise the machine panels of the plants that have new or replaced CSV uploads."""
+    MachinePanels(spark, args.output, args.until).apply(args.exports)
+
+
+def _machine_panel(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a plant's ranking or a machine's timeline, as published from its uploads."""
+    panels = MachinePanels(spark, args.output, FORECAST_START)
+    if args.panel == "ranking":
+        return panels.ranking(args.plant)
+    return panels.timeline(args.plant, args.equipment)
 
 
 def _stream_readings(spark: SparkSession, args: Namespace) -> None:
@@ -193,15 +207,26 @@ def _parser() -> ArgumentParser:
 
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("panel", choices=PANELS)
-    dashboard.add_argument("--equipment", help="the timeline's machine; default: the most flagged")
-    dashboard.add_argument("--until", **moment, help="end of machine panels; default: %(default)s")
+    dashboard.add_argument("--plant", type=int, help="default: all plants")
+
+    uploads = command("publish-uploads", _publish_uploads)
+    uploads.add_argument("--exports", required=True, help="path or URI of a folder of uploads")
+
+    panel = command("machine-panel", _machine_panel)
+    panel.add_argument("panel", choices=["ranking", "timeline"])
+    panel.add_argument("--plant", type=int, required=True)
+
+    for sub in (dashboard, panel):
+        sub.add_argument("--equipment", help="the timeline's machine; default: the most flagged")
+    for sub in (dashboard, uploads):
+        sub.add_argument("--until", **moment, help="end of machine panels; default: %(default)s")
 
     nightly = command("nightly", _nightly, readings, logged)
     nightly.add_argument("--first", type=date.fromisoformat, default=FORECAST_START.date())
     nightly.add_argument("--through", required=True, type=date.fromisoformat, help="the last night")
 
     source = command("ingest", _ingest).add_mutually_exclusive_group(required=True)
-    source.add_argument("--exports", help="a folder of small uploads, whose headers may differ")
+    source.add_argument("--exports", help="a folder of uploads, whose headers may differ")
     source.add_argument("--data", help="a CSV file of any size, or several with one header")
 
     command("detect", _detect, readings, detectors).add_argument(

@@ -1,4 +1,4 @@
-"""Uploaded CSV exports, given as one row per file with its text in ``body``.
+"""Uploaded CSV exports, given as one row per file with its text in ``body``, or line by line.
 
 Spark's CSV reader binds all files to one header by position, and neither numbers lines nor says why
 one is bad. Uploads differ in their columns, so here each file's header is resolved once into field
@@ -13,6 +13,7 @@ from meterloom.functions.csv_text import field_at, split_fields, split_lines, un
 from meterloom.functions.numbers import parse_decimal, parse_integer, stable_mean
 from meterloom.functions.times import hour_start, parse_packed_text
 
+FILE = ("plant_id", "file_name")
 LINE = ("file_id", "line_no", "plant_id")
 READING = ("equipment", "reading_time", "operation", *MEASURES)
 
@@ -23,7 +24,7 @@ def audit_headers(files: DataFrame) -> DataFrame:
     unknown = F.filter("names", lambda name: ~name.isin(*EXPORT_HEADERS))
     status = "IF(n_lines = 0, 'empty', IF(missing_required != '', 'unusable', 'ok'))"
     return (
-        _with_header(files)
+        _with_names(_with_lines(files))
         .select(
             "file_id",
             "plant_id",
@@ -38,34 +39,49 @@ def audit_headers(files: DataFrame) -> DataFrame:
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
+    """``type_lines`` for files that are each one row."""
+    return type_lines(split_bodies(files))
+
+
+def split_bodies(files: DataFrame) -> DataFrame:
+    """Every ``line`` of these files with its ``line_no``, beside what ``bind_header`` gives."""
+    return (
+        bind_header(_with_lines(files))
+        .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (position, line)")
+        .selectExpr("* EXCEPT (position)", "position + 1L AS line_no")
+    )
+
+
+def bind_header(rows: DataFrame) -> DataFrame:
+    """Replace the text ``header`` by its number of fields and the known columns' positions."""
+    positions = [
+        f"int(nullif(array_position(names, '{header}'), 0)) AS at_{column}"
+        for header, column in EXPORT_HEADERS.items()
+    ]
+    sizes = ["size(names) AS n_columns", "size(missing) > 0 AS lacks_column"]
+    return _with_names(rows).selectExpr("* EXCEPT (header, names, missing)", *sizes, *positions)
+
+
+def type_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty line after a header, typed by its own file's header.
 
     ``reason`` is null for a line that makes a reading. Otherwise it names the first fault, and
     ``raw_line`` keeps the text for repair. An unreadable measure is null and no fault.
     """
     columns = EXPORT_HEADERS.values()
-    positions = [
-        f"int(nullif(array_position(names, '{header}'), 0)) AS at_{column}"
-        for header, column in EXPORT_HEADERS.items()
-    ]
     reason = """CASE
         WHEN lacks_column THEN 'missing_column'
         WHEN fields IS NULL OR size(fields) != n_columns THEN 'bad_fields'
         WHEN equipment = '' THEN 'no_equipment'
         WHEN reading_time IS NULL THEN 'bad_time'
     END"""
-    per_file = ["size(names) AS n_columns", "size(missing) > 0 AS lacks_column", *positions]
     return (
-        _with_header(files)
-        .selectExpr("file_id", "plant_id", "lines", *per_file)
-        .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (position, line)")
-        .where("position > 0 AND line != ''")
+        lines.where("line_no > 1 AND line != ''")
         # As a generator the split runs once; a projection would be copied into every later filter.
         .withColumn("fields", F.explode(F.array(split_fields("line"))))
         .withColumns({column: field_at("fields", f"at_{column}") for column in columns})
         .withColumns(
             {
-                "line_no": F.expr("position + 1"),
                 "reading_time": parse_packed_text("local_time"),
                 "operation": parse_integer("operation"),
                 **{measure: parse_decimal(measure) for measure in MEASURES},
@@ -81,9 +97,9 @@ def accepted(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NULL").select(*LINE, *READING)
 
 
-def quarantined(lines: DataFrame) -> DataFrame:
+def quarantined(lines: DataFrame, *others: str) -> DataFrame:
     """The parsed lines that are not readings."""
-    return lines.where("reason IS NOT NULL").select(*LINE, "reason", "raw_line")
+    return lines.where("reason IS NOT NULL").select(*LINE, "reason", "raw_line", *others)
 
 
 def with_destination(lines: DataFrame) -> DataFrame:
@@ -98,11 +114,22 @@ def exported_machine_load(readings: DataFrame) -> DataFrame:
     )
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Split into ``lines``, with the header's ``names`` and the required ones ``missing``."""
+def current_uploads(uploads: DataFrame) -> DataFrame:
+    """Per plant and file name: ``n_uploads``, and the latest upload, the highest id on a tie."""
+    newest = F.expr("max(struct(uploaded_at, file_id)) AS newest")
+    files = uploads.groupBy(*FILE).agg(newest, F.expr("count(*) AS n_uploads"))
+    return files.select(*FILE, "newest.*", "n_uploads")
+
+
+def _with_lines(files: DataFrame) -> DataFrame:
+    lines = files.select("file_id", "plant_id", split_lines("body").alias("lines"))
+    return lines.withColumn("header", F.expr("lines[0]"))
+
+
+def _with_names(rows: DataFrame) -> DataFrame:
+    """Add the ``names`` in the text ``header``, and the required ones that are ``missing``."""
     return (
-        files.select("file_id", "plant_id", split_lines("body").alias("lines"))
-        .withColumn("header", F.expr("nullif(lines[0], '')"))
+        rows.withColumn("header", F.expr("nullif(header, '')"))
         .withColumn("header", split_fields("header"))
         .withColumn("names", F.coalesce(unquote_all("header"), F.array()))
         .withColumn("missing", F.array_except(F.lit(list(REQUIRED_HEADERS)), "names"))

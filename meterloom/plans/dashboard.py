@@ -20,15 +20,19 @@ from meterloom.operators.series import before
 from meterloom.operators.zscore import with_zscores, zscore_alerts
 from meterloom.plans.anomalies import deliver_anomalies
 from meterloom.plans.inputs import FORECAST_START, machine_series
+from meterloom.sources.export_folder import add_to_catalogue, deliver_exports
 from meterloom.sources.reports import (
     FORECAST_REPORT,
     MACHINE_ANOMALIES,
     MACHINE_CONSENSUS,
     PLANT_ANOMALIES,
+    Report,
 )
 from meterloom.sources.results import Results, publish
 from meterloom.sources.tables import read_table
-from meterloom.workspace import checkpoint, concurrently
+from meterloom.stores.machine_panels import MachinePanels
+from meterloom.streaming.replay import N_DELIVERIES, in_batches
+from meterloom.workspace import checkpoint, concurrently, new_folder
 
 
 class Dashboard:
@@ -36,23 +40,29 @@ class Dashboard:
 
     The machine panels cover the hours before ``until``. A timeline shows the machines labelled
     ``equipment``, or else each plant's most flagged one. If no forest was run for the results,
-    its counts are null and the panels that list its alerts raise ``ValueError``.
+    its counts are null and the panels that list its alerts raise ``ValueError``. With a
+    ``plant_id`` the panels show that plant, and read only its files.
     """
 
     def __init__(
-        self, results: Results, until: datetime = FORECAST_START, equipment: str | None = None
+        self,
+        results: Results,
+        until: datetime = FORECAST_START,
+        equipment: str | None = None,
+        plant_id: int | None = None,
     ):
-        self._results, self._until, self._equipment = results, until, equipment
-        self._plants = PLANT_ANOMALIES.read(results)
-        self._machines = before(MACHINE_ANOMALIES.read(results), until)
-        self._agreed = before(MACHINE_CONSENSUS.read(results), until).select(*MACHINE, "dt")
+        self._until, self._equipment = until, equipment
+        self._read = partial(Report.read, results=results, plant_id=plant_id)
+        self._plants = self._read(PLANT_ANOMALIES)
+        self._machines = before(self._read(MACHINE_ANOMALIES), until)
+        self._agreed = before(self._read(MACHINE_CONSENSUS), until).select(*MACHINE, "dt")
 
     def headline(self) -> DataFrame:
         """Per plant with a forecast: its totals, its z-score alert count, and display texts."""
         totals = ("agg_pow", "may_bill", "may_carbon")
         alerts = self.zscore_alerts().groupBy("plant_id").agg(F.expr("count(*) AS anomaly_count"))
         return (
-            FORECAST_REPORT.read(self._results)
+            self._read(FORECAST_REPORT)
             .select(*RUN, *totals)
             .distinct()
             .join(alerts, "plant_id", "left")
@@ -62,7 +72,7 @@ class Dashboard:
 
     def forecast_curve(self) -> DataFrame:
         """Each plant's forecast load by hour."""
-        report = FORECAST_REPORT.read(self._results)
+        report = self._read(FORECAST_REPORT)
         return report.select("plant_id", parse_time("id").alias("dt"), "hourly_pow")
 
     def plant_timeline(self) -> DataFrame:
@@ -161,3 +171,22 @@ def dashboard_refresh(
         results.write_csv("machine_ranking", dashboard.machine_ranking())
         results.write_csv("plant_alerts", dashboard.zscore_alerts())
     return Dashboard(results).headline()
+
+
+def uploads_to_machine_panels(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    n_deliveries: int = N_DELIVERIES,
+) -> DataFrame:
+    """Unpack the archived uploads into CSV files in several deliveries, bring the machine panels
+    up to date after each, and return what is published in the end.
+    """
+    panels = MachinePanels(spark, store_dir or new_folder(spark, "store"), FORECAST_START)
+    archive = read_table(spark, data_dir, "export_files")
+    for delivery in in_batches(archive, F.col("file_id"), n_deliveries):
+        exports_dir = new_folder(spark, "exports")
+        deliver_exports(delivery, exports_dir)
+        add_to_catalogue(delivery, exports_dir)
+        panels.apply(exports_dir)
+    return panels.read()

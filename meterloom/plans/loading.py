@@ -16,7 +16,7 @@ from meterloom.operators.rollup import (
     counted_plant_load,
     rejected_readings,
 )
-from meterloom.sources.export_folder import deliver_exports, read_exports
+from meterloom.sources.export_folder import deliver_exports, read_export_lines
 from meterloom.sources.filesystem import Folder
 from meterloom.sources.readings_csv import read_readings_csv
 from meterloom.sources.reports import Report
@@ -91,7 +91,7 @@ def set_aside_rejects(results: Results, readings: DataFrame) -> None:
 
 def export_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the archived uploads into CSV files and run ``ingest_folder`` on them."""
-    return ingest_folder(spark, _unpack_uploads(spark, data_dir), output_dir)
+    return _of_archive(ingest_folder(spark, _unpack_uploads(spark, data_dir), output_dir))
 
 
 def export_to_hourly_load(
@@ -108,7 +108,7 @@ def export_quarantine(
     rejected = exports.quarantined(exports.parse_lines(read_table(spark, data_dir, "export_files")))
     with publish(spark, output_dir) as results:
         results.write_table("quarantine", rejected)
-    return results.read_table("quarantine", rejected.schema)
+    return _of_archive(results.read_table("quarantine", rejected.schema))
 
 
 def export_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +147,11 @@ def readings_calendar_table(
     return stored.select("reading_id", *MACHINE, "reading_time", *calendar_columns, "active_power")
 
 
+def _of_archive(lines: DataFrame) -> DataFrame:
+    """An archived upload is one string, so its line numbers fit in 32 bits."""
+    return lines.withColumn("line_no", F.col("line_no").cast("int"))
+
+
 def _unpack_uploads(spark: SparkSession, data_dir: str) -> str:
     exports_dir = new_folder(spark, "exports")
     deliver_exports(read_table(spark, data_dir, "export_files"), exports_dir)
@@ -154,7 +159,7 @@ def _unpack_uploads(spark: SparkSession, data_dir: str) -> str:
 
 
 def _write_lines(results: Results, exports_dir: str) -> None:
-    lines = exports.with_destination(exports.parse_lines(read_exports(results.spark, exports_dir)))
+    lines = exports.with_destination(read_export_lines(results.spark, exports_dir))
     lines.write.parquet(results.location(EXPORT_LINES), partitionBy="destination")
 
 

@@ -20,9 +20,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def uri(self) -> str:
-        """The folder's address with its scheme spelled out."""
-        return self._system.makeQualified(self._locate("")).toUri().toASCIIString()
+    def qualified(self) -> str:
+        """The folder's path as a listing spells it, with its scheme."""
+        return self._system.makeQualified(self._locate("")).toString()
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))

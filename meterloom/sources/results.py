@@ -61,8 +61,11 @@ class Results:
         writer = _writer(rows, divide_by, order_by).options(**CSV_OPTIONS)
         writer.option("maxRecordsPerFile", _MAX_ROWS_PER_CSV_FILE).csv(self.location(name))
 
-    def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
-        return self._read(self.spark.read.format("csv").options(**_CSV_READ_OPTIONS), name, schema)
+    def read_csv(self, name: str, schema: StructType | str, subfolder: str = "") -> DataFrame:
+        """Read a CSV result, or one of its subfolders without listing the others."""
+        reader = self.spark.read.format("csv").options(**_CSV_READ_OPTIONS)
+        reader = reader.option("basePath", self.location(name))
+        return self._read(reader, f"{name}/{subfolder}", schema)
 
     def write_table(self, name: str, rows: DataFrame, divide_by: Keys = ()) -> None:
         """Write a Parquet table, in one subfolder per value of ``divide_by``."""

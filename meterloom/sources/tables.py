@@ -16,9 +16,10 @@ FORECASTER_NODE = f"{_NODE}, missing_left boolean, gain double, leaf_value doubl
 FOREST_NODE = f"{_NODE}, n_rows int"
 NODE_COLUMNS = {column.split()[0] for column in f"{FORECASTER_NODE}, {FOREST_NODE}".split(", ")}
 
+UPLOAD = "file_id bigint, plant_id bigint, file_name string, uploaded_at timestamp_ntz"
 EXPORTED_READING = (
-    "file_id bigint, line_no int, plant_id bigint, equipment string, reading_time timestamp_ntz, "
-    f"operation int, {MEASURE_COLUMNS}"
+    "file_id bigint, line_no bigint, plant_id bigint, equipment string, "
+    f"reading_time timestamp_ntz, operation int, {MEASURE_COLUMNS}"
 )
 EXPORT_LINE = f"{EXPORTED_READING}, reason string, raw_line string, destination string"
 
@@ -27,9 +28,7 @@ SCHEMAS = {
         "reading_id bigint, plant_id bigint, equipment string, local_time bigint, operation int, "
         f"{MEASURE_COLUMNS}, received_at timestamp_ntz"
     ),
-    "export_files": (
-        "file_id bigint, plant_id bigint, file_name string, uploaded_at timestamp_ntz, body string"
-    ),
+    "export_files": f"{UPLOAD}, body string",
     "training_runs": (
         "run_id bigint, parent_run_id bigint, plant_id bigint, run_name string, status string, "
         "started_at timestamp_ntz, params array<struct<name:string,value:string>>, "

@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import stable_mean
 from meterloom.functions.times import week_start
-from meterloom.operators.exports import accepted, parse_lines
+from meterloom.operators.exports import FILE, accepted, current_uploads, parse_lines
 from meterloom.operators.joins import attach
 from meterloom.sources.stored_table import StoredTable
-from meterloom.sources.tables import EXPORTED_READING
+from meterloom.sources.tables import EXPORTED_READING, UPLOAD
 from meterloom.workspace import checkpoint
 
-_FILE = ["plant_id", "file_name"]
-_NEWEST = "max(struct(uploaded_at, file_id))"
-
 
 class CurrentUploads:
     """The accepted lines of each file's newest upload.
@@ -26,27 +23,27 @@ class CurrentUploads:
 
     def __init__(self, spark: SparkSession, folder: str):
         week = week_start("uploaded_at")
-        upload = "file_id bigint, plant_id bigint, file_name string, uploaded_at timestamp_ntz"
         reading = f"{EXPORTED_READING}, uploaded_at timestamp_ntz"
-        self._uploads = StoredTable(spark, f"{folder}/uploads", upload, week)
+        self._uploads = StoredTable(spark, f"{folder}/uploads", UPLOAD, week)
         self._readings = StoredTable(spark, f"{folder}/uploaded_readings", reading, week)
 
     def apply(self, files: DataFrame) -> None:
         """Take in uploads. One that is older than its file's current upload adds no rows."""
-        arrivals = files.select("file_id", *_FILE, "uploaded_at")
-        current = checkpoint(_current(self._uploads.read().unionByName(arrivals)))
+        arrivals = files.select("file_id", *FILE, "uploaded_at")
+        current = checkpoint(current_uploads(self._uploads.read().unionByName(arrivals)))
         new = current.join(arrivals, "file_id", "left_semi").select("file_id", "uploaded_at")
         # Skipping the uploads whose lines are stored already makes a repeated batch harmless.
         loaded = self._readings.read(self._readings.periods_of(new)).select("file_id").distinct()
         new = checkpoint(new.join(loaded, "file_id", "left_anti"))
         lines = attach(accepted(parse_lines(files)), new, ["file_id"])
         # Until the uploads are noted below, readers still take the ones being replaced.
-        needed = current.unionByName(_current(self._uploads.read())).select("file_id").distinct()
+        replaced = current_uploads(self._uploads.read())
+        needed = current.unionByName(replaced).select("file_id").distinct()
         self._readings.append(lines, still_needed=partial(_lines_of, needed))
         self._uploads.append_new(arrivals, ["file_id"])
 
     def read(self) -> DataFrame:
-        return _lines_of(_current(self._uploads.read()), self._readings.read())
+        return _lines_of(current_uploads(self._uploads.read()), self._readings.read())
 
     def files(self) -> DataFrame:
         """Per file: its current upload, its number of uploads and a summary of its stored rows."""
@@ -61,18 +58,12 @@ class CurrentUploads:
             )
         )
         return (
-            _current(self._uploads.read())
+            current_uploads(self._uploads.read())
             .join(stored, "file_id", "left")
             .fillna({"n_rows": 0})
-            .select(*_FILE, "file_id", "n_uploads", *stored.drop("file_id").columns)
+            .select(*FILE, "file_id", "n_uploads", *stored.drop("file_id").columns)
         )
 
 
 def _lines_of(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return attach(lines, checkpoint(uploads.select("file_id")), ["file_id"])
-
-
-def _current(uploads: DataFrame) -> DataFrame:
-    newest = F.expr(f"{_NEWEST} AS newest")
-    files = uploads.groupBy(*_FILE).agg(newest, F.expr("count(*) AS n_uploads"))
-    return files.select(*_FILE, "newest.*", "n_uploads")

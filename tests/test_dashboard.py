@@ -89,3 +89,20 @@ def test_each_plant_is_judged_by_its_own_calibrated_settings(spark, odd_dir, tmp
     )
     flags = column(detected.where("level = 'plant' AND plant_id = 1"), "iso_anomaly")
     assert sum(flags) == -(-(len(flags) - 1) // 50)
+
+
+def test_one_plants_panels_read_only_its_files(spark, odd_dir, tmp_path):
+    dashboard_refresh(spark, odd_dir, str(tmp_path))
+    results = current_results(spark, str(tmp_path))
+    panels = ("headline", "plant_timeline", "zscore_alerts", "machine_ranking", "machine_timeline")
+    expected = [getattr(Dashboard(results), name)().where("plant_id = 1") for name in panels]
+    expected = [rows.toArrow() for rows in expected]
+    # The other plants' files are spoilt on purpose.
+    for file in tmp_path.glob("current/*/plant_id=[!1]/**/*.csv"):
+        file.write_text("no,longer\na,result")
+    for name, rows in zip(panels, expected):
+        assert rows.num_rows
+        assert_same_rows(getattr(Dashboard(results, plant_id=1), name)(), rows)
+    assert Dashboard(results, plant_id=404).machine_timeline().isEmpty()
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        Dashboard(results).machine_ranking().collect()
