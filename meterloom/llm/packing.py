@@ -62,8 +62,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Only the number of pieces of each length is collected. The plan made from it has a numbered
     slot for each piece of a length, and pieces take their numbers block by block, so that no task
-    sees all pieces of a common length. A length that is null or outside 1 to ``capacity`` is an
-    error.
+    sees all pieces of a common length. Pieces of equal length are tied: the plan is the same
+    whichever of them takes a slot, and an earlier partition's come first. A length that is null or
+    outside 1 to ``capacity`` is an error.
     """
     row = F.struct("*").alias("row")
     rows = pieces.drop("sequence_id", "offset").select("length", row)

@@ -1,6 +1,7 @@
 """Cutting many texts into tokens at once, so that Python code sees each distinct token only."""
 
 import string
+import unicodedata
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -28,10 +29,16 @@ def _byte_pairs(characters: Iterable[str], at_start: bool = False) -> np.ndarray
     return table.T.ravel()
 
 
+def _stays_letters(character: str) -> bool:
+    """Not so for "İ", say, whose lower case ends in a dot that merges with punctuation."""
+    forms = (unicodedata.normalize(form, character) for form in ("NFC", "NFKC", "NFKD"))
+    return all((form + form.lower()).isalpha() for form in forms)
+
+
 # U+3000 is the last white space character. Below U+0800, two bytes identify a character.
 _MAY_END_WHITE_SPACE = _byte_pairs(filter(str.isspace, map(chr, range(0x3001))))
-_ENDS_LETTER = _byte_pairs(filter(str.isalpha, map(chr, range(0x800))))
-_STARTS_LETTER = _byte_pairs(filter(str.isalpha, map(chr, range(0x800))), at_start=True)
+_ENDS_LETTER = _byte_pairs(filter(_stays_letters, map(chr, range(0x800))))
+_STARTS_LETTER = _byte_pairs(filter(_stays_letters, map(chr, range(0x800))), at_start=True)
 _ENDS_CLAUSE = np.isin(np.arange(256), list(b"!,.:;?"))
 
 # Longer tokens, such as the sentences of a script without spaces, hardly recur.
