@@ -1,16 +1,18 @@
 """Exact top-k search by inner product, score at a time over an impact-ordered index.
 
 See Anh and Moffat, "Pruned Query Evaluation Using Pre-Computed Impacts" (SIGIR 2006). The index is
-cut into shards and the queries into blocks. A task searches one shard for one block, and Spark
-merges the shards' best results.
+cut into shards, which stay where they are stored. The queries are broadcast past them in blocks of
+bounded size, and Spark merges the tasks' best results.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,65 +29,80 @@ _CHECKPOINTS = (0.25, 0.5, 0.75, 0.9)
 # A proof suffices if it leaves at most one vector in so many, besides the best k, to be rescored.
 _RESCORED_ONE_IN = 16
 
-_SHARD_ARRAYS = ("ids", "components", "postings", "bounds", "dimensions", "impacts")
+# What a bound is widened by, relative to the query's size, for the rounding of huge sums.
+_ROUNDING = 1e-6
 
+_SHARD_ARRAYS = {
+    "ids": "bigint",
+    "components": "double",
+    "postings": "int",
+    "bounds": "int",
+    "dimensions": "int",
+    "impacts": "tinyint",
+}
 
-def to_integers(vector: Column | str, scale: float) -> Column:
-    """``floor(scale * x)`` for each component.
+# ``excess`` is the sign of a score that does not fit in 64 bits, and otherwise 0.
+_FOUND = "query_id bigint, vec_id bigint, score bigint, excess bigint"
 
-    The result is null if the vector is null, has a null or non-finite component, or is so large
-    that its inner product with itself would not fit in 64 bits.
-    """
+# The negated score and the id of each of a query's best vectors so far, best first.
+Leaders = list[tuple[int, int]]
+
+
+def to_integers(vector: Column | str, scale: float) -> Column:
+    """``floor(scale * x)`` for each component, as a double, which holds it exactly at any size."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    return F.when(square < 2.0**63, F.transform(scaled, lambda x: F.floor(x)))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x)).otherwise(x))
 
 
 @dataclass(frozen=True)
 class ImpactIndex:
     """A stored index of integer vectors, one row per shard.
 
-    Tables of vectors have ``vec_id`` and ``vector``, as ``to_integers`` gives it. Rows in which
-    either is null take no part, other columns are ignored, and of rows that share an id the
-    greatest vector counts. A shorter vector is taken to end in zeros.
+    Tables of vectors have ``vec_id`` and ``vector``: whole numbers that a double holds exactly, as
+    ``to_integers`` gives them. A row takes no part if either is null or a component is null or not
+    finite. Other columns are ignored, and of rows that share an id the greatest vector counts. A
+    shorter vector is taken to end in zeros.
     """
 
     shards: DataFrame
-    n_shards: int
 
     @classmethod
     def build(cls, vectors: DataFrame, shard_components: int = 1 << 18) -> "ImpactIndex":
         """Index every vector, in shards of about ``shard_components`` numbers."""
-        columns = ", ".join(["part long", *(f"{name} array<long>" for name in _SHARD_ARRAYS)])
+        columns = ", ".join(f"{name} array<{kind}>" for name, kind in _SHARD_ARRAYS.items())
         with scratch_tables(vectors.sparkSession) as store:
-            rows, n_shards = _divide(store(_distinct(vectors)), shard_components)
+            rows, _ = _divide(store(_distinct(vectors)), shard_components)
             shards = spread(rows, ["part"], 0).groupBy("part").applyInArrow(_index_shard, columns)
-            return cls(stored(shards.withColumnRenamed("part", "shard")), n_shards)
+            return cls(stored(shards))
 
-    def search(self, queries: DataFrame, k: int, block_components: int = 1 << 16) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, block_components: int = 1 << 21) -> DataFrame:
         """Each query's ``k`` best vectors, or all if there are fewer, except that of its own id.
 
         Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. A tie goes to the
-        smaller id.
+        smaller id. Scores are exact however large the vectors are, and the search fails only if
+        one that it has to return does not fit in 64 bits. A block has about ``block_components``
+        numbers of 8 bytes.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        rows, n_blocks = _divide(stored(_distinct(queries)), block_components)
-        blocks = rows.groupBy("part").agg(F.expr("collect_list(struct(vec_id, vector)) AS asked"))
-        tasks = spread(self.shards.withColumn("part", _each(n_blocks)), ["shard", "part"], 0).join(
-            blocks.withColumn("shard", _each(self.n_shards)).hint("merge"), ["shard", "part"]
-        )
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for task in batch.to_struct_array():
-                    shard = Shard(*(task[name].values.to_numpy() for name in _SHARD_ARRAYS))
-                    yield shard.search_block(task["asked"].values, k)
-
-        found = tasks.mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(best_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        with scratch_tables(queries.sparkSession) as store:
+            rows, n_blocks = _divide(store(_distinct(queries)), block_components)
+            rows = store(rows.repartition("part").sortWithinPartitions("part"))
+            blocks = (rows.where(F.col("part") == part).toArrow() for part in range(n_blocks))
+            return reduce(DataFrame.union, [self._search_block(block, k) for block in blocks])
+
+    def _search_block(self, queries: pa.Table, k: int) -> DataFrame:
+        asked = queries["vec_id"].to_numpy(), _as_matrix(queries["vector"].combine_chunks())
+        block = self.shards.sparkSession.sparkContext.broadcast(asked)
+        found = self.shards.mapInArrow(partial(_search_shards, block, k), _FOUND)
+        order = Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "vec_id")
+        best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        complaint = "raise_error('A score of query ' || query_id || ' does not fit in 64 bits')"
+        score = f"IF(excess = 0, score, {complaint}) AS score"
+        try:
+            return stored(best.selectExpr("query_id", "rank", "vec_id", score))
+        finally:
+            block.destroy()
 
 
 @dataclass(frozen=True)
@@ -105,42 +122,42 @@ class Shard:
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray) -> "Shard":
-        step = max(math.ceil(np.abs(vectors).max() / _TOP_IMPACT), 1)
-        rounded = (2 * vectors + step) // (2 * step)
+        rounded = np.rint(vectors / _step(vectors)).astype(np.int8)
         holders, dimensions = np.nonzero(rounded)
         impacts = rounded[holders, dimensions]
         order = np.lexsort((-impacts, dimensions))
         bounds = run_bounds(dimensions[order], impacts[order])
         heads = order[bounds[:-1]]
-        return cls(ids, vectors.ravel(), holders[order], bounds, dimensions[heads], impacts[heads])
+        places = (part.astype(np.int32) for part in (holders[order], bounds, dimensions[heads]))
+        return cls(ids, vectors.ravel().astype(float), *places, impacts[heads])
 
-    def search_block(self, queries: pa.StructArray, k: int) -> pa.RecordBatch:
+    @cached_property
+    def step(self) -> float:
+        return _step(self.components)
+
+    def improve(self, leaders: Leaders, query_id: int, query: np.ndarray, k: int) -> Leaders:
+        """The ``k`` best of a query's leaders so far and this shard's vectors."""
         vectors = self.components.reshape(len(self.ids), -1)
-        query_ids = queries.field("vec_id").to_numpy()
-        asked = _as_matrix(queries.field("vector"), vectors.shape[1])[:, : vectors.shape[1]]
-        ids, scores = [], []
-        for query_id, query in zip(query_ids, asked):
-            members = self.possible_members(query, np.flatnonzero(self.ids != query_id), k)
-            exact = vectors[members] @ query
-            best = np.lexsort((self.ids[members], -exact))[:k]
-            ids.append(self.ids[members[best]])
-            scores.append(exact[best])
-        askers = np.repeat(query_ids, [len(some) for some in ids])
-        columns = [askers, np.concatenate(ids), np.concatenate(scores)]
-        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-    def possible_members(self, query: np.ndarray, members: np.ndarray, k: int) -> np.ndarray:
+        query = np.append(query, np.zeros(vectors.shape[1]))[: vectors.shape[1]]
+        to_beat = -leaders[-1][0] if len(leaders) == k else -math.inf
+        members = self.possible_members(query, np.flatnonzero(self.ids != query_id), k, to_beat)
+        scores = _exact_products(vectors[members], query)
+        return sorted(leaders + list(zip((-scores).tolist(), self.ids[members].tolist())))[:k]
+
+    def possible_members(
+        self, query: np.ndarray, members: np.ndarray, k: int, to_beat: float = -math.inf
+    ) -> np.ndarray:
         """Add up segments, weightiest first, until all but a few members are proved to lose.
 
-        A vector is out once the k-th accumulator leads it by more than the unread segments and
-        the rounding of impacts could make up. All of this is counted in steps, in integers.
+        A vector is out once the unread segments and the rounding of impacts cannot lift it to
+        what the k-th accumulator is sure of, or to the score ``to_beat`` from earlier shards.
         """
         gains = query[self.dimensions] * self.impacts
         order = np.argsort(-np.abs(gains))[: np.count_nonzero(gains)]
         starts, sizes = self.bounds[order], np.diff(self.bounds)[order]
         gains, dimensions = gains[order], self.dimensions[order]
         read = bounds_of(sizes)
-        accumulators = np.zeros(len(self.ids), np.int64)
+        accumulators, rounding = np.zeros(len(self.ids)), (0.5 + _ROUNDING) * np.abs(query).sum()
         done = 0
         for stop in [*np.searchsorted(read, np.multiply(_CHECKPOINTS, read[-1])), len(order)]:
             if len(members) <= k + len(self.ids) // _RESCORED_ONE_IN:
@@ -151,15 +168,51 @@ class Shard:
             may_gain, may_lose = np.zeros_like(query), np.zeros_like(query)
             np.maximum.at(may_gain, dimensions[done:], gains[done:])
             np.maximum.at(may_lose, dimensions[done:], -gains[done:])
-            doubt = may_gain.sum() + may_lose.sum() + np.abs(query).sum()
-            partial = accumulators[members]
-            members = members[partial + doubt >= np.partition(partial, -k)[-k]]
+            so_far = accumulators[members]
+            assured = np.partition(so_far, -k)[-k] - may_lose.sum() - rounding
+            at_best = so_far + may_gain.sum() + rounding
+            members = members[at_best >= max(assured, to_beat / self.step)]
         return members
 
 
+def _search_shards(
+    block: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task: the best vectors of all its shards for each query of the block."""
+    query_ids, queries = block.value
+    leaders = [[] for _ in query_ids]
+    for batch in batches:
+        for row in batch.to_struct_array():
+            shard = Shard(*(row[name].values.to_numpy() for name in _SHARD_ARRAYS))
+            leaders = [shard.improve(*asked, k) for asked in zip(leaders, query_ids, queries)]
+    rows = [
+        (query_id, vec_id, *_narrowed(-negated))
+        for query_id, best in zip(query_ids, leaders)
+        for negated, vec_id in best
+    ]
+    columns = np.array(rows, np.int64).reshape(-1, 4).T
+    yield pa.record_batch(list(columns), ["query_id", "vec_id", "score", "excess"])
+
+
+def _step(components: np.ndarray) -> float:
+    return max(np.ceil(np.abs(components).max() / _TOP_IMPACT), 1.0)
+
+
+def _exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """In doubles where no sum can be rounded, and otherwise in integers of any width."""
+    if np.abs(vectors).max(initial=0) * np.abs(query).sum() < 2**52:
+        return (vectors @ query).astype(np.int64)
+    widened = np.frompyfunc(int, 1, 1)
+    return widened(vectors) @ widened(query)
+
+
+def _narrowed(score: int) -> tuple[int, int]:
+    return (score, 0) if -(1 << 63) <= score < 1 << 63 else (0, 1 if score > 0 else -1)
+
+
 def _distinct(vectors: DataFrame) -> DataFrame:
-    usable = vectors.selectExpr("bigint(vec_id)", "CAST(vector AS array<bigint>)").where(
-        "vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
+    usable = vectors.selectExpr("bigint(vec_id)", "CAST(vector AS array<double>)").where(
+        "vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('Infinity'))"
     )
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
@@ -171,20 +224,15 @@ def _divide(vectors: DataFrame, n_components: int) -> tuple[DataFrame, int]:
     return vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))), n_parts
 
 
-def _each(n_parts: int) -> Column:
-    return F.expr(f"explode(sequence(0L, {n_parts - 1}L))")
-
-
 def _index_shard(rows: pa.Table) -> pa.Table:
-    shard = Shard.build(rows["vec_id"].to_numpy(), _as_matrix(rows["vector"].combine_chunks(), 1))
+    shard = Shard.build(rows["vec_id"].to_numpy(), _as_matrix(rows["vector"].combine_chunks()))
     arrays = {name: getattr(shard, name) for name in _SHARD_ARRAYS}
-    lists = {name: as_lists(values, np.array([0, len(values)])) for name, values in arrays.items()}
-    return pa.table({"part": rows["part"][:1], **lists})
+    return pa.table({name: as_lists(some, [0, len(some)]) for name, some in arrays.items()})
 
 
-def _as_matrix(vectors: pa.ListArray, least_width: int) -> np.ndarray:
+def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), least_width)), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=1)))
     columns = ranges(np.zeros_like(lengths), lengths)
     matrix[owners(bounds_of(lengths)), columns] = vectors.flatten().to_numpy()
     return matrix

@@ -3,6 +3,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from meterloom.llm import top_k
 from meterloom.llm.top_k import ImpactIndex, Shard, to_integers
 from tests.builders import frame, tuples
 from tests.compare import physical_plan
@@ -31,20 +32,43 @@ def test_a_clear_lead_ends_the_search_before_the_weak_segments():
     assert shard.possible_members(np.full(4, 9), np.arange(640), 5).tolist() == [0, 1, 2, 3, 4]
 
 
-def test_many_shards_and_blocks_with_ties_equal_all_products(spark):
+def test_many_shards_and_blocks_with_ties_equal_all_products(spark, monkeypatch):
     random = np.random.default_rng(2)
     vectors = {n: random.integers(-300, 300, 8).tolist() for n in range(-100, 500)}
     vectors |= dict.fromkeys(range(0, 500, 3), [200] * 8)
     vectors |= {20: [0] * 8, 40: [], 80: [5, -7], 100: [9] * 11}
     rows = frame(spark, VECTORS, vectors.items())
-    found = ImpactIndex.build(rows, 1500).search(rows.where("vec_id % 20 = 0"), 10, 100)
+    index, plans, store = ImpactIndex.build(rows, 1500), [], top_k.stored
+    monkeypatch.setattr(top_k, "stored", lambda df: plans.append(physical_plan(df)) or store(df))
+    found = index.search(rows.where("vec_id % 20 = 0"), 10, 100)
     assert tuples(found) == brute_force.nearest(vectors, list(range(-100, 500, 20)), 10)
-    assert "NestedLoop" not in physical_plan(found) and "Cartesian" not in physical_plan(found)
+    assert len(plans) == 4
+    for plan in plans:
+        assert "Join" not in plan and "Exchange" not in plan.partition("MapInArrow")[2]
+
+
+def test_a_score_from_an_earlier_shard_rules_out_a_weak_shard():
+    vectors = np.random.default_rng(3).integers(1, 60, (640, 4))
+    shard, query = Shard.build(np.arange(640), vectors), np.full(4, 9)
+    assert len(shard.possible_members(query, np.arange(640), 5, to_beat=9 * 4 * 130)) == 0
+    best = (vectors @ query).argmax()
+    assert best in shard.possible_members(query, np.arange(640), 5, vectors[best] @ query)
+
+
+def test_large_finite_vectors_take_part_with_exact_scores(spark):
+    embeddings = [[1.0, 0.0, 1.0], [3e6, 0.0], [1e30, 5.0, -1e30], [0.5, 1e300], [-1e30, 1.0]]
+    rows = frame(spark, "vec_id bigint, vector array<double>", enumerate(embeddings))
+    vectors = rows.withColumn("vector", to_integers("vector", 1024))
+    index, query = ImpactIndex.build(vectors), vectors.where("vec_id = 0")
+    expected = [(0, 1, 1, 3_145_728_000_000), (0, 2, 3, 1024 * 512), (0, 3, 2, 0)]
+    assert tuples(index.search(query, 3)) == expected
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        index.search(query, 4)
 
 
 def test_unusable_and_repeated_rows_and_fewer_candidates_than_asked_for(spark):
     rows = [(0, [1.0, -0.0001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [-1.0, 0.0]), (None, [1.0])]
-    rows += list(enumerate([None, [None, 1.0], [nan, 1.0], [-inf, 1.0], [1e30, 1.0]], start=3))
+    rows += list(enumerate([None, [None, 1.0], [nan, 1.0], [-inf, 1.0], [inf, 1.0]], start=3))
     embeddings = frame(spark, "vec_id bigint, vector array<double>", rows).selectExpr(
         "*", "0 AS part"
     )
