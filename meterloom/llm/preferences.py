@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm.batches import clean_text
-from meterloom.llm.shuffles import join_counted, scratch_tables, stored
-from meterloom.operators.joins import attach, sieve
+from meterloom.llm.shuffles import stored
+from meterloom.operators.joins import sieve
 
 _SIDES = ("chosen", "rejected")
 _TURN = ["conv_id", "turn"]
+_SPANS = "array<struct<start:int,end:int>>"
 _LAST_TURN = (1 << 63) - 1
 
+# Appending copies an array, so a long mask is built in parts of so many turns and then shifted.
+_TURNS_PER_PART = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -34,18 +38,30 @@ class ChatTemplate:
         They come from lengths, so a text that imitates the template cannot shift them.
         """
 
+        def part(number: Column) -> Column:
+            return self._spans(F.slice(turns, number * _TURNS_PER_PART + 1, _TURNS_PER_PART))
+
+        def add(so_far: Column, own: Column) -> Column:
+            shift = so_far["length"]
+            moved = F.transform(own["spans"], lambda s: _span(shift + s["start"], shift + s["end"]))
+            return _measured(shift + own["length"], F.array_append(so_far["spans"], moved))
+
+        last_part = (F.size(turns) / _TURNS_PER_PART).cast("int")
+        parts = F.transform(F.sequence(F.lit(0), last_part), part)
+        nothing = _measured(F.lit(0), F.array().cast(f"array<{_SPANS}>"))
+        return F.flatten(F.aggregate(parts, nothing, add)["spans"])
+
+    def _spans(self, turns: Column) -> Column:
+        """The rendered ``length`` of a few turns, and the trained ``spans`` from their start."""
+
         def add(so_far: Column, turn: Column) -> Column:
             start = so_far["length"] + F.length(self._head(turn))
             end = start + F.length(self._body(turn))
-            longer = F.array_append(
-                so_far["spans"], F.struct(start.alias("start"), end.alias("end"))
-            )
-            spans = F.when(turn["role"] == self.trained_role, longer).otherwise(so_far["spans"])
-            return F.struct(end.alias("length"), spans.alias("spans"))
+            longer = F.array_append(so_far["spans"], _span(start, end))
+            is_trained = turn["role"] == self.trained_role
+            return _measured(end, F.when(is_trained, longer).otherwise(so_far["spans"]))
 
-        no_spans = F.array().cast("array<struct<start:int,end:int>>")
-        nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
-        return F.aggregate(turns, nothing, add)["spans"]
+        return F.aggregate(turns, _measured(F.lit(0), F.array().cast(_SPANS)), add)
 
     def _head(self, turn: Column) -> Column:
         return F.concat(F.lit(self.before_role), turn["role"], F.lit(self.after_role))
@@ -55,52 +71,45 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_row: int = 1024,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """Render the turns with which two conversations both begin once, and the rest of each apart.
 
-    Both tables have ``conv_id``, ``turn``, ``role`` and ``text``, and a pair shares its id. The
-    prompt ends before the first turn number at which the sides differ. A pair gives ``conv_id``,
-    ``part``, ``n_prompt_turns``, ``prompt``, the completions ``chosen`` and ``rejected``, their
-    ``chosen_mask`` and ``rejected_mask``, and ``is_trainable``: both completions have a turn of
-    the trained role. That is false for equal sides, and for a missing side, which is empty.
-
-    A pair is one row, with ``part`` and ``slice`` 0, unless it has more than ``turns_per_row``
-    messages. Then it is cut between turns into parts of at most so many, and a turn that alone has
-    more is dealt into slices. Its strings are those of its rows end to end, by part and slice.
+    Both tables have ``conv_id``, ``turn``, ``role`` and ``text``, and a pair shares its id. Turn
+    numbers only order a side. The prompt ends before the first position at which the sides differ
+    in role or text. A pair of any length gives one row: ``conv_id``, ``n_prompt_turns``,
+    ``prompt``, the completions ``chosen`` and ``rejected``, their ``chosen_mask`` and
+    ``rejected_mask``, and ``is_trainable``: both completions have a turn of the trained role. That
+    is false for equal sides, and for a missing side, which is empty.
 
     Rows without ``conv_id`` are left out, repeated rows count once and other columns are ignored.
     A null text is empty, a null role is "unknown", and a null turn comes last. Different messages
-    with one number are a single turn, ordered by slice, role and text.
+    with one number are ordered by role and then by a hash of the text.
 
-    The sides are compared by digests. Texts are then shuffled once, and most of the rejected
-    side's copies of the prompt not at all.
+    The sides are compared by digests. Texts are then shuffled once, after each task has dropped
+    its repeats, and most of the rejected side's copies of the prompt not at all. So no task
+    gathers more of a conversation than the row that it has to write.
     """
     chosen, rejected = _messages(chosen, "chosen"), _messages(rejected, "rejected")
-    with scratch_tables(chosen.sparkSession) as store:
-        turns = store(_compare_turns(chosen.union(rejected), template.trained_role))
-        pairs = stored(_find_forks(turns))
-        forked = join_counted(turns.select(_TURN), pairs, "conv_id", "turn").where("turn >= fork")
-        messages = chosen.union(sieve(rejected, stored(forked.select(_TURN)), _TURN))
-
-    def is_shared(message: Column) -> Column:
-        return F.coalesce(message["turn"] < F.col("fork"), F.lit(True))
-
-    parts = _gather(messages, pairs, turns_per_row).withColumns(
-        {"prompt": F.filter("chosen", is_shared)}
-        | {side: F.filter(side, lambda message: ~is_shared(message)) for side in _SIDES}
+    forks = stored(_find_forks(chosen.union(rejected)))
+    forked = forks.select("conv_id", F.explode("rejected_turns").alias("turn"))
+    sizes = forks.selectExpr("conv_id", "n_shared", "size(rejected_turns) AS n_rejected")
+    # A pair's sizes are simply one more row of its group, which spares a join.
+    rows = chosen.union(sieve(rejected, forked, _TURN)).unionByName(sizes, True)
+    pairs = rows.groupBy("conv_id").agg(
+        *_in_order("text"), *(F.max(name).alias(name) for name in ("n_shared", "n_rejected"))
     )
-    return parts.select(
-        "conv_id",
-        "part",
-        "slice",
-        F.expr("bigint(size(array_distinct(prompt.turn))) AS n_prompt_turns"),
+    divided = pairs.selectExpr(
+        *("conv_id", "bigint(n_shared) AS n_prompt_turns", "slice(chosen, 1, n_shared) AS prompt"),
+        "slice(chosen, n_shared + 1, size(chosen)) AS chosen",
+        "slice(rejected, size(rejected) - n_rejected + 1, n_rejected) AS rejected",
+    )
+    masks = {f"{side}_mask": template.loss_mask(F.col(side)) for side in _SIDES}
+    return divided.withColumns(masks).select(
+        *("conv_id", "n_prompt_turns"),
         *(template.render(F.col(name)).alias(name) for name in ("prompt", *_SIDES)),
-        *(template.loss_mask(F.col(side)).alias(f"{side}_mask") for side in _SIDES),
-        "is_trainable",
+        *masks,
+        F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0 AS is_trainable"),
     )
 
 
@@ -114,53 +123,29 @@ def _messages(turns: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _compare_turns(messages: DataFrame, trained_role: str) -> DataFrame:
-    """Per turn: whether the sides differ, which are trained on, and the most messages of either."""
-    digest = F.expr("unhex(sha2(concat(length(role), ':', role, text), 256)) AS digest")
-    is_trained = (F.col("role") == trained_role).alias("is_trained")
-    distinct = messages.groupBy(*_TURN, digest, is_trained).agg(
-        *(F.bool_or(F.col("side") == side).alias(side) for side in _SIDES)
-    )
-    return distinct.groupBy(_TURN).agg(
-        F.expr("bool_or(chosen != rejected) AS differs"),
-        F.expr("greatest(count_if(chosen), count_if(rejected)) AS width"),
-        *(F.expr(f"bool_or({side} AND is_trained) AS trains_{side}") for side in _SIDES),
-    )
+def _in_order(content: Column | str) -> list[Column]:
+    """Aggregates for each side's distinct messages, in order, with this as their content."""
+    message = F.struct("turn", "role", F.xxhash64("text").alias("draw"), content)
+    return [
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, message))).alias(side)
+        for side in _SIDES
+    ]
 
 
-def _find_forks(turns: DataFrame) -> DataFrame:
-    """Per pair: its size, and the ``fork``, which is the first turn that differs."""
-    fork = F.expr("min(if(differs, turn, NULL))")
-    chosen, rejected = (F.expr(f"max(if(trains_{side}, turn, NULL))") >= fork for side in _SIDES)
-    return turns.groupBy("conv_id").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("sum(width) AS n_messages"),
-        F.expr("max(width) AS widest"),
-        F.expr("min(turn) AS first_turn"),
-        fork.alias("fork"),
-        F.coalesce(chosen & rejected, F.lit(False)).alias("is_trainable"),
+def _find_forks(messages: DataFrame) -> DataFrame:
+    """Per pair: ``n_shared``, the length of the common prefix, and the later ``rejected_turns``."""
+    sides = messages.groupBy("conv_id").agg(*_in_order(F.expr("unhex(sha2(text, 256)) AS digest")))
+    agree = "zip_with(chosen, rejected, (a, b) -> a.role <=> b.role AND a.digest <=> b.digest)"
+    n_shared = F.expr(f"int(array_position({agree} || array(false), false)) - 1")
+    return sides.withColumn("n_shared", n_shared).selectExpr(
+        *("conv_id", "n_shared"),
+        "slice(rejected.turn, n_shared + 1, size(rejected)) AS rejected_turns",
     )
 
 
-def _gather(messages: DataFrame, pairs: DataFrame, limit: int) -> DataFrame:
-    """Each side's messages in order, in rows of bounded size that also have their pair's fork.
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
-    Only long pairs are joined to their messages. The others' summaries are simply further rows of
-    the same grouping, which thins out repeated messages before they are shuffled.
-    """
-    is_long = F.col("n_messages") > limit
-    rows = attach(messages, pairs.where(is_long), ["conv_id"], "left")
-    rows = rows.unionByName(pairs.where(~is_long), allowMissingColumns=True)
-    distance = f"least(CAST(turn AS decimal(20)) - first_turn, {_LAST_TURN})"
-    places = {
-        "part": f"{distance} DIV greatest({limit} DIV widest, 1)",
-        "slice": f"pmod(xxhash64(role, text), ceil(widest / {limit}))",
-    }
-    keys = (F.when(is_long, F.expr(sql)).otherwise(0).alias(name) for name, sql in places.items())
-
-    def in_order(side: str) -> Column:
-        message = F.when(F.col("side") == side, F.struct("turn", "role", "text"))
-        return F.sort_array(F.collect_set(message)).alias(side)
-
-    summary = (F.max(name).alias(name) for name in ("fork", "is_trainable"))
-    return rows.groupBy("conv_id", *keys).agg(*map(in_order, _SIDES), *summary)
+
+def _measured(length: Column, spans: Column) -> Column:
+    return F.struct(length.alias("length"), spans.alias("spans"))

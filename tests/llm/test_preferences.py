@@ -2,6 +2,7 @@
 
 import random
 import re
+from os.path import commonprefix
 
 from meterloom.llm.preferences import ChatTemplate, format_preferences
 from tests.builders import frame, tuples
@@ -19,6 +20,18 @@ def turns(spark, conversations):
     return frame(spark, TURNS, rows[::-1]).repartition(3)
 
 
+def compared_turn_by_turn(sides):
+    expected = []
+    for conv_id, (chosen, rejected) in enumerate(sides):
+        n = len(commonprefix([chosen, rejected]))
+        parts = chosen[:n], chosen[n:], rejected[n:]
+        strings = ["".join(f"{role}:{text};" for role, text in part) for part in parts]
+        masks = [[found.span(1) for found in re.finditer("a:(.*?;)", text)] for text in strings[1:]]
+        if chosen or rejected:
+            expected.append((conv_id, n, *strings, *masks, all(masks)))
+    return expected
+
+
 def test_the_shared_turns_are_rendered_once_and_only_answers_are_trained(spark):
     start = [("system", "Be brief."), ("user", "Hi")]
     chosen = [
@@ -34,7 +47,7 @@ def test_the_shared_turns_are_rendered_once_and_only_answers_are_trained(spark):
         "<|im_start|>assistant\nNo<|im_end|>\n", [(22, 35)]
     )
     assert [pair.chosen[a:b] for a, b in pair.chosen_mask] == ["é😀<|im_end|>\n", "Yes<|im_end|>\n"]
-    assert (pair.part, pair.n_prompt_turns, pair.is_trainable) == (0, 2, True)
+    assert (pair.n_prompt_turns, pair.is_trainable) == (2, True)
     assert not re.search("Python|Arrow|Pandas", physical_plan(pairs))
 
 
@@ -45,37 +58,26 @@ def test_random_pairs_equal_a_comparison_turn_by_turn(spark):
         return [(draw.choice("au"), draw.choice(["x", ""])) for _ in range(draw.randrange(4))]
 
     sides = [(start + talk(), start + talk()) for start in (talk() for _ in range(200))]
-    expected = []
-    for conv_id, (chosen, rejected) in enumerate(sides):
-        n = max(n for n in range(len(chosen) + 1) if chosen[:n] == rejected[:n])
-        parts = chosen[:n], chosen[n:], rejected[n:]
-        strings = ["".join(f"{role}:{text};" for role, text in part) for part in parts]
-        masks = [[found.span(1) for found in re.finditer("a:(x?;)", text)] for text in strings[1:]]
-        if chosen or rejected:
-            expected.append((conv_id, 0, 0, n, *strings, *masks, all(masks)))
     pairs = format_preferences(*(turns(spark, side) for side in zip(*sides)), PLAIN)
-    assert tuples(pairs) == expected
+    assert tuples(pairs) == compared_turn_by_turn(sides)
 
 
-def test_a_very_long_conversation_comes_in_parts_that_add_up(spark, everything_is_hot):
-    chosen = [("ua"[n % 2], str(n) * (50_000 if n == 3 else 1)) for n in range(50)]
-    sides = turns(spark, [chosen]), turns(spark, [[*chosen[:21], ("a", "no")]])
-    [whole] = tuples(format_preferences(*sides, PLAIN), *STRINGS)
-    parts = sorted(format_preferences(*sides, PLAIN, turns_per_row=8).collect())
-    assert [part.part for part in parts] == list(range(7))
-    assert tuple("".join(part[name] for part in parts) for name in STRINGS) == whole
+def test_a_very_long_pair_is_one_row_however_its_sides_are_numbered(spark):
+    chosen = [("ua"[n % 2], str(n) * (50_000 if n == 3 else 1)) for n in range(5000)]
+    sides = [(chosen, [*chosen[:n], ("a", "no"), *chosen[n : n + 512]]) for n in (1029, 4999)]
+    ours, theirs = (turns(spark, side) for side in zip(*sides))
+    ours = ours.selectExpr("* EXCEPT (turn)", "5000 * turn AS turn")
+    theirs = theirs.selectExpr("* EXCEPT (turn)", "turn + 1 AS turn")
+    assert tuples(format_preferences(ours, theirs, PLAIN)) == compared_turn_by_turn(sides)
 
 
-def test_a_crowd_of_messages_without_a_turn_number_is_dealt_into_slices(spark):
+def test_a_crowd_of_messages_without_a_turn_number_has_one_order_on_both_sides(spark):
     crowd = [(1, None, "a", str(n)) for n in range(400)]
     chosen = frame(spark, TURNS, [(1, -3, "u", "q"), *crowd, *crowd[:50]])
-    rejected = frame(spark, TURNS, [(1, -3, "u", "q"), *crowd[1:]])
-    rows = sorted(format_preferences(chosen, rejected, PLAIN, turns_per_row=20).collect())
-    assert (rows[0].prompt, rows[0].chosen) == ("u:q;", "")
-    assert all(row.is_trainable and len(row.chosen_mask) <= 40 for row in rows)
-    for side, first in (("chosen", 0), ("rejected", 1)):
-        answers = [row[side][a : b - 1] for row in rows for a, b in row[f"{side}_mask"]]
-        assert sorted(map(int, answers)) == list(range(first, 400))
+    rejected = frame(spark, TURNS, [(1, -3, "u", "q"), *crowd[:0:-1]])
+    [pair] = format_preferences(chosen, rejected, PLAIN).collect()
+    assert pair.prompt.startswith("u:q;") and pair.chosen == f"a:0;{pair.rejected}"
+    assert sorted(map(int, re.findall(r"\d+", pair.prompt + pair.chosen))) == list(range(400))
 
 
 def test_moving_a_letter_from_role_to_text_is_a_difference(spark):
@@ -88,7 +90,7 @@ def test_nulls_repeats_ties_and_clashing_columns(spark):
     chosen = frame(spark, TURNS, [*shared, *shared, (1, None, "a", "yes")])
     rejected = frame(spark, TURNS, [*shared, (1, None, "a", "no")])
     pairs = format_preferences(chosen.selectExpr("*", "0 AS side", "1 AS prompt"), rejected, PLAIN)
-    assert tuples(pairs, "part", *STRINGS) == [(0, "unknown:q;s:tie;u:;", "a:yes;", "a:no;")]
+    assert tuples(pairs, *STRINGS) == [("unknown:q;s:tie;u:;", "a:yes;", "a:no;")]
 
 
 def test_no_turns_give_no_pairs(spark):
