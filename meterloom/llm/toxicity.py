@@ -61,12 +61,11 @@ class ToxicityModel:
 class ToxicityTrainer:
     """Fits a ``ToxicityModel`` on the whole texts of at most ``max_examples`` labelled documents.
 
-    Spark finds the ``max_features`` words and stems that are most telling of toxic texts, and
-    only their counts are collected. ``l1`` and ``l2`` penalise the weights.
+    Spark finds all words and stems of that sample that are telling of toxic texts, and only
+    their counts are collected. ``l1`` and ``l2`` penalise the weights.
     """
 
     max_examples: int = 40_000
-    max_features: int = 2_000
     l1: float = 0.5
     l2: float = 0.02
 
@@ -118,8 +117,7 @@ class ToxicityTrainer:
         evidence = surprise("n_toxic", share) + surprise("n_other", 1 - share)
         raises_odds = F.col("n_toxic") * (1 - share) >= F.col("n_other") * share * _LEAST_ODDS_RATIO
         telling = totals.where(raises_odds & (evidence >= _LEAST_EVIDENCE))
-        best = telling.orderBy(evidence.desc(), "feature").take(self.max_features)
-        return np.array([row.feature for row in best], np.int64)
+        return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
     def _collect(self, examples: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
         def step(texts: pa.Array) -> Columns:
