@@ -31,13 +31,24 @@ _KEY_BLOCK = re.compile(
     r"-----BEGIN[A-Z ]{0,20} PRIVATE KEY[A-Z ]{0,10}-----"
     r"(?:(?:[\w\s+/=:,\\]|-(?!--))*+-----END[A-Z ]{1,50}-----|(?:\s+[A-Za-z0-9+/=]{16,})*)"
 )
-_URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]{3,}+)@")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@]*+:([^\s/"']{3,})@""")
 # The pattern starts at the rare sign and looks back for the name, which keeps the search fast.
 _ASSIGNMENT = re.compile(r"""[:=]>?[ \t]*+(?=[^\s=])""")
-_ASSIGNED_NAME = re.compile(
-    r"""(?:passw(?:or)?d|pwd|secret|token|key|credentials?)["']?[ \t]*:?$""", re.I
+# Names for what a person makes up, and for keys that only address data.
+_PASSWORD = r"passw(?:or)?d|passphrase|passcode|pwd|(?<![a-z])pass|(?-i:Pass)"
+_LOOKUP_KEY = r"(?:cache|sort|primary|foreign|partition|lookup|group|row|index|object|label).?key"
+_NAME_END = r"""["']?[ \t]*:?"""
+_ASSIGNED_NAME = re.compile(rf"(?:{_PASSWORD}|secret|token|key|credentials?){_NAME_END}$", re.I)
+_AFTER_PASSWORD, _AFTER_LOOKUP_KEY = (
+    re.compile(rf"""(?:{name}){_NAME_END}[:=]>?[ \t]*["']?$""", re.I)
+    for name in (rf"{_PASSWORD}|://[^\s:/@]*", _LOOKUP_KEY)
+)
+# A quoted value runs to its closing quote. A bare one runs over a comma, semicolon or ampersand
+# unless nothing or another assignment follows, as in a query or connection string.
+_ASSIGNED_VALUE = re.compile(
+    r""""((?:[^"\\\n]|\\.){6,}+)"|'((?:[^'\\\n]|\\.){6,}+)'"""
+    r"""|((?:[^\s"',;&]|[,;&](?![\s"']|$|[A-Za-z_][\w.-]{0,32}(?: [A-Z]\w{0,16})?=)){6,}+)"""
 )
-_ASSIGNED_VALUE = re.compile(r""""([^"\s]{6,}+)"|'([^'\s]{6,}+)'|([^\s"',;&]{6,}+)""")
 _LONG_STRING = re.compile(
     r"(?<![A-Za-z0-9+/_-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[A-Za-z0-9+/_-]{20,}+={0,2})", re.ASCII
 )
@@ -59,6 +70,10 @@ FEATURE_NAMES = (
     "is_variable",
     "is_key_block",
     "is_named",
+    "is_named_password",
+    "is_named_lookup_key",
+    "has_spaces",
+    "secret_words_inside",
     "secret_words_before",
     "harmless_words_before",
     "secret_words_after",
@@ -112,6 +127,10 @@ def describe(text: str, candidate: Candidate, path: str, dictionary: frozenset[s
         bool(_VARIABLE.fullmatch(value)),
         kind == "private_key",
         kind in ("url_password", "assigned"),
+        bool(_AFTER_PASSWORD.search(before)),
+        bool(_AFTER_LOOKUP_KEY.search(before)),
+        " " in value,
+        len(_SECRET_WORD.findall(value)),
         len(_SECRET_WORD.findall(before)),
         len(_HARMLESS_WORD.findall(before)),
         len(_SECRET_WORD.findall(after)),

@@ -23,18 +23,23 @@ _BASE62 = string.ascii_letters + string.digits
 _PLAIN_WORDS = "user account service request handler default value local client manager".split()
 
 # How values are set down. The mark stands for the value.
-_NAMED = (
+_QUOTED_PASSWORD = ('password = "§"', "DB_PASSWORD='§'", '"passphrase": "§",')
+_PASSWORD = (
+    *_QUOTED_PASSWORD,
     "password=§",
-    'password = "§"',
     "passwd: §",
-    "DB_PASSWORD='§'",
+    "SMTP_PASS=§",
+    "postgres://admin:§@db.invalid/main",
+)
+_NAMED = (
+    *_PASSWORD,
     'token = "§"',
     "access_token=§",
     '"api_key": "§",',
     "SECRET_KEY=§",
     "client_secret: §",
-    "postgres://admin:§@db.invalid/main",
 )
+_LOOKUP = ('cache_key = "§"', "sortKey: §", '"partition_key": "§",', "key=§", 'key: "§"')
 _HINTED = ("Authorization: Bearer §", "use the key §", "my token is §")
 _HARMLESS = (
     "commit §",
@@ -50,6 +55,11 @@ _BARE = ("§", "§.", "(§)", '"§"')
 
 _PLACEHOLDERS = ("changeme", "<password>", "********", "xxxxxxxxxxxxxxxx", "REDACTED", "undefined")
 
+_MESSAGES = ("Enter your password", "The password § is wrong", "§ your password?", "New password")
+
+# Letters, and the look-alikes that people put in their place in a password.
+_LOOK_ALIKES = {"a": "4@", "e": "3", "i": "1!", "o": "0", "s": "5$", "t": "7"}
+
 _SETTINGS_PATHS = (".env", "config/production.yml", "deploy/settings.py", "home/credentials")
 _SAMPLE_PATHS = ("tests/fixtures/data.json", "package-lock.json", "docs/example.md")
 _OTHER_PATHS = ("", "", "web", "forum/thread.html", "src/main.py", "notes.txt")
@@ -71,9 +81,11 @@ class _Examples:
     def finding(self, is_secret: bool) -> dict:
         pick = self._random.choice
         if is_secret:
-            maker = pick([self._vendor_key] * 4 + [self._named_key] * 5 + [self._private_key])
+            makers = [self._vendor_key] * 4 + [self._named_key] * 4 + [self._password] * 2
+            maker = pick([*makers, self._passphrase, self._passphrase, self._private_key])
         else:
-            maker = pick([self._digest, self._encoded_data, self._long_name, self._placeholder])
+            makers = [self._digest, self._encoded_data, self._long_name, self._placeholder] * 2
+            maker = pick([*makers, self._lookup_key, self._message])
         value, settings, paths = maker()
         before, after = pick(settings).split("§")
         before, after = f"{self._phrase(' ', 20)} {before}", f"{after} {self._phrase(' ', 20)}"
@@ -107,6 +119,22 @@ class _Examples:
         value = self._string(alphabet, length) + punctuation
         return value, _NAMED + _HINTED * (length >= 20), _SETTINGS_PATHS
 
+    def _password(self):
+        pick = self._random.choice
+        word = pick([str.lower, str.title])(self._phrase(" ", pick([5, 6, 9]))).replace(" ", "")
+        if pick([True, False]):
+            word = "".join(pick(letter + _LOOK_ALIKES.get(letter, "")) for letter in word)
+        digits, signs = self._string(string.digits, pick([1, 2, 4])), self._string("!#$%&*?@", 2)
+        value = word + pick(["", "", signs[0]]) + digits + pick(["", signs[1]])
+        return pick([value, value, self._string(_BASE62, len(value))]), _PASSWORD, _SETTINGS_PATHS
+
+    def _passphrase(self):
+        """Its words need not be of the corpus's language."""
+        pick = self._random.choice
+        foreign = [self._string(string.ascii_lowercase + "aeiou" * 2, n) for n in range(3, 9)]
+        words = self._random.choices(pick([self._words, _PLAIN_WORDS, foreign]), k=pick([3, 4, 5]))
+        return " ".join(words), _QUOTED_PASSWORD, _SETTINGS_PATHS
+
     def _private_key(self):
         body = "\n".join(
             self._string(_BASE62 + "+/", 64) for _ in range(self._random.randint(1, 6))
@@ -132,6 +160,16 @@ class _Examples:
         value = words.replace(" ", self._random.choice(["", "", "", "_", "-", "/"]))
         return value, _BARE * 3 + _HINTED, _SETTINGS_PATHS + _SAMPLE_PATHS
 
+    def _lookup_key(self):
+        pick = self._random.choice
+        separator, number = pick("_-:./"), self._string(string.digits, pick([1, 2, 4]))
+        ending = pick(["", f"{separator}v{number[0]}", separator + number])
+        return self._phrase(separator, pick([6, 10, 16])) + ending, _LOOKUP, _SETTINGS_PATHS
+
+    def _message(self):
+        value = self._random.choice(_MESSAGES).replace("§", self._phrase(" ", 6))
+        return value, _QUOTED_PASSWORD, _SETTINGS_PATHS + _SAMPLE_PATHS
+
     def _placeholder(self):
         name = self._phrase("_", self._random.randint(6, 14))
         values = [self._random.choice(_PLACEHOLDERS), f"your_{name}_here", f"settings.{name}", name]

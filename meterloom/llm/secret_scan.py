@@ -1,6 +1,7 @@
 """Finding and masking credentials. Patterns propose, and a random forest drops the false alarms."""
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,15 @@ from meterloom.llm.secret_candidates import (
     find_candidates,
 )
 from meterloom.llm.secret_examples import starter_findings
-from meterloom.llm.shuffles import first_rows
+from meterloom.llm.shuffles import first_rows, scratch_tables
 from meterloom.sources.filesystem import Folder
 from meterloom.workspace import checkpoint, shared_folder
 
 MASK = "[SECRET]"
 
+# A word is ordinary if it makes up two in a million of a corpus's words.
+LEAST_WORD_SHARE = 2e-6
+
 _RESULT = (
     "n_candidates bigint, n_secrets bigint, "
     "secrets array<struct<start:bigint,end:bigint,kind:string,probability:double>>, "
@@ -37,13 +41,20 @@ _TRAINING_PARTITIONS = 4
 _CANDIDATES_PER_WALK = 4096
 
 
-def common_words(documents: DataFrame, n_words: int = 30_000) -> frozenset[str]:
-    """The most frequent runs of ASCII letters in all texts, in lower case; ties alphabetically."""
+def common_words(documents: DataFrame, least_share: float = LEAST_WORD_SHARE) -> frozenset[str]:
+    """The words that make up at least this share of the words in all texts, in lower case.
+
+    A word is a run of 4 to 12 ASCII letters. There can be at most ``1 / least_share`` of these.
+    """
     runs = F.regexp_extract_all(clean_text(), F.lit(f"[A-Za-z]{{{MIN_WORD_LETTERS},}}"), 0)
-    words = documents.select(F.explode(runs).alias("word")).select(F.lower("word").alias("word"))
-    counts = words.where(F.octet_length("word") <= MAX_WORD_LETTERS).groupBy("word").count()
-    commonest = first_rows(counts, n_words, F.desc("count"), "word")
-    return frozenset(row.word for row in commonest.collect())
+    words = documents.select(F.explode(runs).alias("run"))
+    lowered = F.translate("run", ascii_uppercase, ascii_lowercase).alias("word")
+    counts = words.where(F.octet_length("run") <= MAX_WORD_LETTERS).groupBy(lowered).count()
+    with scratch_tables(documents.sparkSession) as store:
+        counts = store(counts)
+        n_words = counts.selectExpr("ifnull(sum(count), 0)").first()[0]
+        common = counts.where(F.col("count") >= least_share * n_words).select("word")
+        return frozenset(common.toArrow()["word"].to_pylist())
 
 
 @dataclass(frozen=True)
@@ -96,9 +107,11 @@ class SecretScanner:
     forest: Forest
 
     @classmethod
-    def for_corpus(cls, documents: DataFrame) -> "SecretScanner":
+    def for_corpus(
+        cls, documents: DataFrame, least_share: float = LEAST_WORD_SHARE
+    ) -> "SecretScanner":
         """A scanner with this corpus's dictionary that has learnt from the starter findings."""
-        dictionary = common_words(documents)
+        dictionary = common_words(documents, least_share)
         return cls.fit(starter_findings(documents.sparkSession, dictionary), dictionary)
 
     @classmethod
