@@ -4,7 +4,8 @@ A task takes two tiles of a cell and returns a spanning forest and link counts,
 Before that, a crowd of near copies is settled in linear time: Jaccard distance is a metric, so the
 sets within half the allowed distance of one pivot are all linked. They form a *clique*, and its
 tiles only have to meet those of the cell's other sets. Where links need not be counted, the whole
-allowed distance will do, since those sets all reach each other through the pivot.
+allowed distance will do, since those sets all reach each other through the pivot. So will any sets
+that are known to be connected, and most of a wider crowd is after each tile has met the next.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from meterloom.llm.arrays import bounds_of, ranges
 from meterloom.llm.batches import TEXT_KEY, Columns, group_bounds, map_chunks, map_whole_groups
+from meterloom.llm.components import smallest_reachable
 from meterloom.llm.shingles import Shingler
 from meterloom.llm.shuffles import Store, join_counted
 from meterloom.llm.skip_join import SkipJoin
@@ -31,6 +33,9 @@ _TILE_PAIR = ["cell", "low_tile", "high_tile"]
 # What a set weighs in a tile besides its shingles. It bounds the number of sets there.
 _SET_WEIGHT = 250
 
+# Meeting the neighbouring tiles first sends each text twice, which pays beyond so many tiles.
+_FEW_TILES = 4
+
 
 @dataclass(frozen=True)
 class CellJoin:
@@ -53,15 +58,29 @@ class CellJoin:
         """
         entries = self._entries(placed)
         cliques = self._cliques(entries.where(F.col("cell_weight") > 2 * self.tile_shingles))
-        entries = entries.join(cliques.selectExpr("doc_id", "root AS clique"), "doc_id", "left")
-        rows = self._with_texts(self._tiled(entries)).selectExpr(
+        tiled = self._tiled(entries, cliques)
+        wide = tiled.where(F.col("n_outer") > _FEW_TILES)
+        if not (self.counts_links or wide.isEmpty()):
+            cliques = self._connect_neighbours(wide, cliques)
+            tiled = self._tiled(entries, cliques)
+        rows = self._with_texts(tiled).selectExpr(
             "* EXCEPT (n_partners)", "explode(sequence(0, n_partners - 1)) AS turn"
         )
-        partner = "if(turn < tile OR n_tiles = 1, turn, turn + 1)"
+        return self._meet(rows, "if(turn < tile OR n_tiles = 1, turn, turn + 1)").union(cliques)
+
+    def _meet(self, rows: DataFrame, partner: str) -> DataFrame:
         pair = f"least(tile, {partner}) AS low_tile", f"greatest(tile, {partner}) AS high_tile"
         join = partial(_join_tiles, self.shingler, self.threshold)
-        found = map_whole_groups(rows.selectExpr("*", *pair), _TILE_PAIR, join, _LINKS)
-        return found.union(cliques)
+        return map_whole_groups(rows.selectExpr("*", *pair), _TILE_PAIR, join, _LINKS)
+
+    def _connect_neighbours(self, tiled: DataFrame, cliques: DataFrame) -> DataFrame:
+        """Let each tile meet the one before and after it, and grow the cliques into components."""
+        rows = self._with_texts(tiled).selectExpr("*", "0 AS turn", "explode(array(-1, 1)) AS side")
+        found = self._meet(rows, "pmod(tile + side, n_tiles)").union(cliques)
+        edges = found.where("root < doc_id").selectExpr("doc_id AS node", "root AS other")
+        stars = smallest_reachable(edges, self.store)
+        members = stars.union(stars.selectExpr("other AS node", "other").distinct())
+        return self.store(members.selectExpr("node AS doc_id", "other AS root", "1L AS n_links"))
 
     def _entries(self, placed: DataFrame) -> DataFrame:
         """One row per set and cell, with the set's earlier cells and the cell's pivot."""
@@ -103,7 +122,7 @@ class CellJoin:
         members = join_counted(close, self.store(totals), "pivot", "doc_id")
         return self.store(members.selectExpr("doc_id", "root", "n_all - n_copies AS n_links"))
 
-    def _tiled(self, entries: DataFrame) -> DataFrame:
+    def _tiled(self, entries: DataFrame, cliques: DataFrame) -> DataFrame:
         """Give each entry its ``tile``, and the number of the cell's first tiles that it must meet.
 
         The cell's heaviest clique fills the last tiles, which need not meet each other.
@@ -112,6 +131,7 @@ class CellJoin:
         def n_tiles(weight: str) -> Column:
             return F.ceil(F.expr(weight) / self.tile_shingles)
 
+        entries = entries.join(cliques.selectExpr("doc_id", "root AS clique"), "doc_id", "left")
         heaviest = "max(if(clique IS NULL, NULL, struct(weight, clique)))"
         parts = entries.groupBy("cell", "clique").agg(
             F.expr("count(*) AS n_rows"), F.expr("sum(weight) AS weight")
@@ -125,7 +145,7 @@ class CellJoin:
         kept = [*TEXT_KEY, "n_copies", "cell", "earlier", "clique"]
         cells = self.store(cells.where("n_outer > 0"))
         return join_counted(entries.select(kept), cells, "cell", "doc_id").selectExpr(
-            *kept,
+            *(*kept, "n_outer"),
             "n_outer + n_inner AS n_tiles",
             """if(clique = inner_clique, n_outer + pmod(xxhash64(doc_id), n_inner),
                   pmod(xxhash64(doc_id), n_outer)) AS tile""",

@@ -51,14 +51,17 @@ class JaccardJoin:
         if self.shingle_words < 1 or not 0 < self._ratio <= 1:
             raise ValueError("A shingle needs a word, and the threshold must lie in (0, 1]")
 
-    def groups(self, documents: DataFrame) -> DataFrame:
-        """Per id: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    def groups(self, documents: DataFrame, count_links: bool = True) -> DataFrame:
+        """Per id: ``doc_id``, ``n_shingles``, ``component_id`` and, if asked for, ``n_links``.
 
         ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the directly
-        linked documents, copies included. Rows without an id are left out and other columns are
-        ignored. Rows that share an id are one document, with the text that has the highest hash.
+        linked documents, copies included. Counting has to compare all pairs in a crowd of texts
+        near the threshold, whereas the groups alone, which are just as exact, need few of them.
+        Rows without an id are left out and other columns are ignored. Rows that share an id are
+        one document, with the text that has the highest hash.
         """
-        return self._groups(documents, counts_links=True).drop("version")
+        groups = self._groups(documents, count_links).drop("version")
+        return groups if count_links else groups.drop("n_links")
 
     def keep_one_per_group(self, documents: DataFrame) -> DataFrame:
         """The row with the smallest id of each group, once, and all rows that have no id."""
