@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from meterloom.llm import jobs
+from meterloom.llm.shuffles import CORPUS_SETTINGS
 from meterloom.session import build_session
 from meterloom.sources.results import publish
 
@@ -28,7 +29,7 @@ JOBS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job over a data folder, publish its table and print where it lies."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(overrides=CORPUS_SETTINGS)
     with publish(spark, args.output) as results:
         results.write_table(args.job.__name__, args.job(spark, args.data))
     print(results.location(args.job.__name__))

@@ -17,6 +17,9 @@ DEFAULT_ROWS_PER_SALT = 50_000
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# What a session for corpus jobs should be built with.
+CORPUS_SETTINGS = {_FREE_SHUFFLES_SETTING: "true"}
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -24,6 +27,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` as a new table in the shared folder and read them from there.
 
     The table outlasts any executor, so Spark may free the shuffle files that led to it at once.
+    A session without ``CORPUS_SETTINGS`` gets them for the time of the write.
     """
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
