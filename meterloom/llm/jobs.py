@@ -56,10 +56,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's SentencePiece ids, and whether they decode to its text."""
+    """Each document's SentencePiece ids, its best-scoring ones, and whether both decode to it."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = sentence_pieces.encode(documents, tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    return encoded.select("doc_id", "n_tokens", "ids", "round_trips")
+    return encoded.select("doc_id", "n_tokens", "ids", "best_ids", "best_score", "round_trips")
 
 
 def packed_pieces(
@@ -99,9 +99,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links at a similarity of 0.9 on three-word shingles."""
+    """Each document's group at a similarity of 0.9 on three-word shingles."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return JaccardJoin(shingle_words=3, threshold=0.9).groups(documents)
+    return JaccardJoin(shingle_words=3, threshold=0.9).groups(documents, count_links=False)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

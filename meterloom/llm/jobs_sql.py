@@ -54,8 +54,7 @@ reach AS (
     UNION
     SELECT reach.doc_id, other FROM reach JOIN links ON links.doc_id = reached)
 SELECT doc_id, n_shingles,
-       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes"""
 
 LETTER_RUNS = f"""

@@ -49,11 +49,12 @@ class Automaton:
 
 
 class PieceSearch:
-    """Finds the path of pieces with the highest total score.
+    """Finds the path of pieces with the highest total score. On a tie the longer last piece wins.
 
     The scores of a BPE model are merge priorities, and their best sum is not what merging gives.
-    With ``follows_merges`` a piece may therefore only follow one from which merging would keep it
-    apart. Exactly one path to each character obeys that rule, and it is the result of merging.
+    With ``follows_merges`` the same pass therefore also traces the model's own path, on which a
+    piece may only follow one from which merging would keep it apart. Exactly one path to each
+    character obeys that rule. Otherwise the model's path is the best one.
     """
 
     def __init__(
@@ -66,54 +67,55 @@ class PieceSearch:
     ):
         self._ids, self._byte_ids, self._unknown_id = ids, byte_ids, unknown_id
         self._scores = {piece: scores[number] for piece, number in ids.items()}
-        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
+        self.unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._follows_merges = follows_merges
         self._stay_apart: dict[tuple[str, str], bool] = {}
         self._automaton = Automaton(list(ids))
 
     def encode_each(self, words: list[str]) -> Iterator[bytes]:
-        """Each word's ids as 32-bit integers."""
+        """Per word, as 32-bit integers: the model's ids, and then the best path's, inverted."""
         for word in words:
-            ids = array("i")
-            for piece in self.divide(word):
-                if piece in self._ids:
-                    ids.append(self._ids[piece])
-                elif self._byte_ids:
-                    ids.extend(self._byte_ids[byte] for byte in piece.encode())
-                elif not ids or ids[-1] != self._unknown_id:
-                    ids.append(self._unknown_id)
-            yield ids.tobytes()
-
-    def divide(self, word: str) -> list[str]:
-        """The word's pieces. A character outside the vocabulary stands alone."""
+            own, best = map(self._ids_of, self.divide(word))
+            yield array("i", own + [~number for number in best]).tobytes()
+
+    def divide(self, word: str) -> tuple[list[str], list[str]]:
+        """The model's path and the best one. A character outside the vocabulary stands alone."""
         automaton = self._automaton
         step, pieces, outputs = automaton.step, automaton.pieces, automaton.outputs
-        scores, is_free = self._scores, not self._follows_merges
-        totals, lasts = [0.0], [""]
+        scores, follows_merges = self._scores, self._follows_merges
+        totals, best_lasts, merged_lasts = [0.0], [""], [""]
         state = 0
         for end, character in enumerate(word, start=1):
             state = step(state, character)
-            best, last = -math.inf, ""
+            best, last, merged = -math.inf, "", ""
             match = state if pieces[state] else outputs[state]
             while match:
                 piece = pieces[match]
                 start = end - len(piece)
                 total = totals[start] + scores[piece]
-                if total > best and (is_free or self._may_follow(lasts[start], piece)):
+                if total > best:
                     best, last = total, piece
-                    if not is_free:
-                        break
+                if follows_merges and not merged and self._may_follow(merged_lasts[start], piece):
+                    merged = piece
                 match = outputs[match]
-            if character not in scores and totals[-1] + self._unknown_score > best:
-                best, last = totals[-1] + self._unknown_score, character
+            if character not in scores and totals[-1] + self.unknown_score > best:
+                best, last = totals[-1] + self.unknown_score, character
             totals.append(best)
-            lasts.append(last or character)
-
-        path, end = [], len(word)
-        while end:
-            path.append(lasts[end])
-            end -= len(lasts[end])
-        return path[::-1]
+            best_lasts.append(last)
+            merged_lasts.append(merged or character)
+        best_path = _trace_back(best_lasts)
+        return _trace_back(merged_lasts) if follows_merges else best_path, best_path
+
+    def _ids_of(self, path: list[str]) -> list[int]:
+        ids = []
+        for piece in path:
+            if piece in self._ids:
+                ids.append(self._ids[piece])
+            elif self._byte_ids:
+                ids.extend(self._byte_ids[byte] for byte in piece.encode())
+            elif not ids or ids[-1] != self._unknown_id:
+                ids.append(self._unknown_id)
+        return ids
 
     def _may_follow(self, before: str, piece: str) -> bool:
         verdict = self._stay_apart.get((before, piece))
@@ -135,3 +137,12 @@ class PieceSearch:
             place = scores.index(best)
             symbols[place] += symbols.pop(place + 1)
         return symbols[-1]
+
+
+def _trace_back(lasts: list[str]) -> list[str]:
+    """The path to a word's end, given the last piece of the path to each of its characters."""
+    path, end = [], len(lasts) - 1
+    while end:
+        path.append(lasts[end])
+        end -= len(lasts[end])
+    return path[::-1]

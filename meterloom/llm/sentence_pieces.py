@@ -22,24 +22,36 @@ _PIECES, _TRAINER_SPEC, _PIECE_TYPE, _MODEL_TYPE = 1, 2, 3, 3
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
+_ENCODED = (
+    "ids array<int>, n_tokens long, best_ids array<int>, best_score double, round_trips boolean"
+)
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
-    """Add ``ids``, ``n_tokens`` and ``round_trips`` to every row, replacing such columns.
-
-    The ids are those of the ``sentencepiece`` library, without begin or end. ``round_trips`` says
-    whether they decode to the very text, which normalisation or a literal "▁" can prevent. Null
-    and empty texts have no ids. Rows are independent, so ``doc_id`` may be null or repeated.
+    """Add ``ids``, ``n_tokens``, ``best_ids``, ``best_score`` and ``round_trips`` to every row.
+
+    ``best_ids`` is the Viterbi path, whose pieces' scores add up to ``best_score``; of equally good
+    paths it is the one whose last piece is longest, and so on backwards. ``ids`` are those of the
+    ``sentencepiece`` library, without begin or end. The two differ only for a BPE model.
+    ``round_trips`` says whether both decode to the very text, which normalisation or a literal "▁"
+    can prevent. Null and empty texts have no ids and a score of 0. Rows are independent, so
+    ``doc_id`` may be null or repeated, and columns of these names are replaced.
     """
     codec = per_worker(documents, PieceCodec(model_file))
 
     def step(texts: pa.Array) -> Columns:
-        ids = codec().encode(texts)
-        same = pc.equal(codec().decode(ids), texts)
-        return {"ids": ids, "n_tokens": pc.list_value_length(ids), "round_trips": same}
+        ids, best_ids = codec().both_paths(texts)
+        same = (pc.equal(codec().decode(path), texts) for path in (ids, best_ids))
+        return {
+            "ids": ids,
+            "n_tokens": pc.list_value_length(ids),
+            "best_ids": best_ids,
+            "best_score": codec().score(best_ids),
+            "round_trips": pc.and_(*same),
+        }
 
-    return with_text_columns(documents, step, "ids array<int>, n_tokens long, round_trips boolean")
+    return with_text_columns(documents, step, _ENCODED)
 
 
 def decode(rows: DataFrame, model_file: str) -> DataFrame:
@@ -76,6 +88,10 @@ class PieceCodec:
         scores = [library.get_score(n) for n in range(len(kinds))]
         search = PieceSearch(normal, scores, byte_ids, library.unk_id(), model_type == _BPE)
         self._memo = Memo(search.encode_each)
+        # A character that is spelt in bytes is charged once, on its first byte.
+        first_bytes = [n for byte, n in byte_ids.items() if byte >> 6 != 0b10]
+        self._scores = np.array(scores)
+        self._scores[[library.unk_id(), *first_bytes]] = search.unknown_score
         # Without byte pieces, unknown characters on both sides of a cut would be one token.
         self._finely = bool(byte_ids) and not parts_any(normal, finely=True)
 
@@ -89,11 +105,20 @@ class PieceCodec:
         self._surfaces = pa.array(inner + leading, pa.large_binary())
         self._is_visible = np.array(kinds) != _CONTROL
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def both_paths(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The texts' ids as the model has them, and along the path with the best score."""
         normalised = map(self._library.normalize, texts.to_pylist())
         spaced = pa.array([text.replace(SPACE_MARK, " ") for text in normalised], pa.large_string())
         fragments = split_fragments(spaced, self._finely)
-        return as_lists(*spell_out(fragments, self._memo.look_up(fragments.vocabulary)))
+        ids, bounds = spell_out(fragments, self._memo.look_up(fragments.vocabulary))
+        is_best = ids < 0
+        best_bounds = bounds_of(count_marked(is_best, bounds))
+        return as_lists(ids[~is_best], bounds - best_bounds), as_lists(~ids[is_best], best_bounds)
+
+    def score(self, lists: pa.Array) -> np.ndarray:
+        """The sum of the scores of each list's pieces."""
+        scores = self._scores[lists.flatten().to_numpy()]
+        return np.bincount(lists.value_parent_indices().to_numpy(), scores, len(lists))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         n_pieces = len(self._is_visible)

@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from meterloom.llm.inputs import tokenizer_path
 from meterloom.llm.jobs import PIECE_MODEL
-from meterloom.llm.piece_search import Automaton
+from meterloom.llm.piece_search import Automaton, PieceSearch
 from meterloom.llm.sentence_pieces import PieceCodec, decode, encode
 from tests.builders import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -58,14 +58,37 @@ def test_output_links_lead_to_every_piece_that_ends_at_a_character():
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(PARTS) | st.text(max_size=4), max_size=12).map("".join))
 def test_ids_equal_those_of_the_library(codec, library, text):
-    ids = codec.encode(pa.array([text]))
+    ids, best_ids = codec.both_paths(pa.array([text]))
     assert ids.to_pylist() == [library.encode(text)]
+    assert codec.decode(best_ids) == codec.decode(ids) and codec.score(best_ids) >= codec.score(ids)
     assert codec.decode(ids).to_pylist() == [text.replace("▁", " ")]
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.text("aeinrstgé", min_size=1, max_size=9))
+def test_the_best_path_beats_all_other_divisions_of_a_word(codec, library, word):
+    def divisions(rest):
+        for cut in range(1, len(rest) + 1):
+            if (piece := library.piece_to_id(rest[:cut])) != library.unk_id():
+                yield from ([piece, *later] for later in divisions(rest[cut:]))
+        if not rest:
+            yield []
+
+    scored = [(sum(map(library.get_score, ids)), ids) for ids in divisions(f"▁{word}")]
+    _, best_ids = codec.both_paths(pa.array([word]))
+    assert (max(scored)[0], best_ids[0].as_py()) in scored
+    assert codec.score(best_ids) == max(scored)[0]
+
+
+def test_of_equally_good_paths_the_one_with_the_longer_last_piece_wins():
+    ids = {piece: n for n, piece in enumerate(["a", "b", "c", "ab", "bc"])}
+    search = PieceSearch(ids, [-2, -9, -2, -3, -3], {}, 5, follows_merges=False)
+    assert search.divide("abc") == (["a", "bc"], ["a", "bc"])
+
+
 def test_every_piece_of_the_vocabulary_encodes_as_in_the_library(codec, library):
     texts = [f"\n{library.id_to_piece(number)}" for number in range(library.vocab_size())]
-    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+    assert codec.both_paths(pa.array(texts))[0].to_pylist() == library.encode(texts, num_threads=1)
 
 
 @settings(deadline=None, max_examples=300)
@@ -78,8 +101,8 @@ def test_any_ids_decode_as_in_the_library(codec, library, ids):
 @given(st.text("aabbc é", max_size=20))
 def test_a_unigram_model_takes_the_path_with_the_best_score(unigram, text):
     ours, theirs = unigram
-    ids = ours.encode(pa.array([text]))
-    assert ids.to_pylist() == [theirs.encode(text)]
+    ids, best_ids = ours.both_paths(pa.array([text]))
+    assert ids.to_pylist() == best_ids.to_pylist() == [theirs.encode(text)]
     assert ours.decode(ids).to_pylist() == [theirs.decode(theirs.encode(text))]
 
 
