@@ -17,7 +17,7 @@ from meterloom.llm.cli import folder_arguments
 from meterloom.llm.inputs import read_corpus_table
 from meterloom.llm.jaccard import JaccardJoin
 from meterloom.llm.secret_scan import SecretScanner
-from meterloom.llm.shuffles import scratch_tables, stored
+from meterloom.llm.shuffles import CORPUS_SETTINGS, scratch_tables, stored
 from meterloom.llm.substrings import SubstringDedup
 from meterloom.session import build_session
 from meterloom.sources.filesystem import Folder
@@ -92,9 +92,8 @@ def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
     rows = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in [*STAGES, assembly]:
         if not folder.exists(name):
-            with folder.staging() as staging:
-                stage(spark, rows, sf_dir).write.parquet(folder / staging, "append")
-                folder.rename(staging, name)
+            with folder.adding(name) as path:
+                stage(spark, rows, sf_dir).write.parquet(path, "append")
         rows = spark.read.parquet(folder / name)
     return rows
 
@@ -114,7 +113,7 @@ def stage_yields(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame
 def main(argv: Sequence[str] | None = None) -> None:
     """Run or resume the pipeline, and print what each stage kept."""
     args = ArgumentParser(description=main.__doc__, parents=[folder_arguments()]).parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(overrides=CORPUS_SETTINGS)
     run_into(spark, args.data, args.output)
     stage_yields(spark, args.data, args.output).show()
 
