@@ -16,8 +16,7 @@ LAGS = (1, DAY, WEEK)
 
 # The inputs of the forecaster and of the isolation forests, by the names that saved models use.
 HOUR_FEATURES = ("hour", "hour_sin", "hour_cos")
-FORECAST_FEATURES = (
-    *HOUR_FEATURES,
+HISTORY_FEATURES = (
     "lag_1",
     "lag_24",
     "lag_168",
@@ -25,6 +24,7 @@ FORECAST_FEATURES = (
     "rolling_std_24",
     "rolling_mean_168",
 )
+FORECAST_FEATURES = (*HOUR_FEATURES, *HISTORY_FEATURES)
 DETECTOR_FEATURES = ("hourly_pow", "lag_1", "lag_24", "rolling_mean_24")
 
 

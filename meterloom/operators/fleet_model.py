@@ -3,66 +3,121 @@
 A new plant has too little history for a model of its own but can borrow the fleet's. To make plants
 of any size comparable, loads enter relative to the series' own last week.
 
-The number of trees is the one with the lowest error on the newest training rows.
+A fitted model predicts one step by ``transform``. A longer forecast needs each prediction for the
+next, so there the model's trees are broadcast as a table and walked inside each series' task.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.columns import PLANT, Keys
-from meterloom.operators.features import HOUR_FEATURES
+from meterloom.operators.features import FORECAST_FEATURES, HOUR_FEATURES
+from meterloom.operators.per_series import map_series
+from meterloom.operators.recursion import HORIZON_HOURS, TRACED_STEP, last_week, trace_series
 from meterloom.operators.series import in_time_order
+from meterloom.sources.filesystem import Folder
+from meterloom.trees.boosting import BoostingSettings
+from meterloom.trees.ensemble import LEAF, Ensemble
 from meterloom.workspace import checkpoint
 
-_LEVELS = ("lag_1", "lag_24", "lag_168", "rolling_mean_24")
+# The loads that a model sees, each with what stands in for it if it is missing, best first.
+_LEVELS = {
+    "lag_1": ("lag_24", "lag_168", "rolling_mean_24"),
+    "lag_24": ("lag_168", "lag_1", "rolling_mean_24"),
+    "lag_168": ("lag_24", "lag_1", "rolling_mean_24"),
+    "rolling_mean_24": (),
+}
+_INPUTS = (*HOUR_FEATURES, *(f"relative_{name}" for name in _LEVELS), "relative_spread")
 
 # One kW is added so that a series at rest still has a scale.
-_SCALE = "(abs(rolling_mean_168) + rolling_std_24 + 1)"
+_SCALE = "(abs(rolling_mean_168) + ifnull(rolling_std_24, 0) + 1)"
 
 # The newest share of each series on which the number of trees is chosen.
 _VALIDATION_SHARE = 0.2
 
+# Every one of MLlib's many jobs visits every partition, so none should be nearly empty.
+_ROWS_PER_PARTITION = 250_000
+
 
-def fit_fleet_model(
-    features: DataFrame,
-    keys: Keys = PLANT,
-    max_trees: int = 500,
-    step_size: float = 0.2,
-    seed: int = 42,
-) -> PipelineModel:
-    """Fit on the rows of ``feature_table``. The model's ``transform`` adds ``prediction`` in kW.
+@dataclass(frozen=True)
+class FleetTrainer:
+    """How to fit a fleet model.
 
-    A first fit leaves out the end of each series and adds trees while the error there falls. The
-    returned model has that many trees and has seen all rows.
+    With ``patience``, a first fit leaves out the end of each series, and stops after that many
+    rounds without a lower error there. The model then has as many trees as the best round had.
     """
-    inputs = {f"relative_{name}": _relative(name) for name in _LEVELS}
-    inputs["relative_spread"] = f"rolling_std_24 / {_SCALE}"
-    assembler = VectorAssembler(inputCols=[*HOUR_FEATURES, *inputs], outputCol="features")
-    in_kw = _adding({"prediction": f"rolling_mean_168 + relative_prediction * {_SCALE}"})
-    is_newest = F.percent_rank().over(in_time_order(keys)) > 1 - _VALIDATION_SHARE
-    labelled = features.withColumns(
-        {"relative_load": F.expr(_relative("hourly_pow")), "is_newest": is_newest}
-    )
-    # Every one of MLlib's many jobs visits every partition, so none should be nearly empty.
-    labelled = checkpoint(labelled.hint("rebalance"))
 
-    def fit(**stopping) -> PipelineModel:
-        trees = GBTRegressor(
+    settings: BoostingSettings = BoostingSettings()
+    patience: int | None = None
+    seed: int = 42
+
+    def fit(self, features: DataFrame, keys: Keys = PLANT) -> PipelineModel:
+        """Fit on all rows of ``feature_table``. The model's ``transform`` adds ``prediction``."""
+        inputs = {f"relative_{name}": _relative(name, *others) for name, others in _LEVELS.items()}
+        inputs["relative_spread"] = f"ifnull(rolling_std_24, 0) / {_SCALE}"
+        stages = [_adding(inputs), VectorAssembler(inputCols=_INPUTS, outputCol="features")]
+        is_newest = F.percent_rank().over(in_time_order(keys)) > 1 - _VALIDATION_SHARE
+        labelled = features.withColumns(
+            {"relative_load": F.expr(_relative("hourly_pow")), "is_newest": is_newest}
+        )
+        # MLlib draws by partition and position, so both are made to follow from the rows alone.
+        n_partitions = math.ceil(features.count() / _ROWS_PER_PARTITION)
+        if not n_partitions:
+            raise ValueError("No series has the week of history that training needs")
+        labelled = labelled.repartition(n_partitions, *keys, "dt").sortWithinPartitions(*keys, "dt")
+        rows = checkpoint(PipelineModel(stages).transform(labelled))
+        n_trees = self._count_useful_trees(rows) if self.patience else self.settings.n_estimators
+        in_kw = _adding({"prediction": f"rolling_mean_168 + relative_prediction * {_SCALE}"})
+        return PipelineModel([*stages, self._boost(rows, n_trees), in_kw])
+
+    def _count_useful_trees(self, rows: DataFrame) -> int:
+        """MLlib cannot add trees to a model, so ever longer fits are tried until one stops."""
+        older, newest = rows.where("NOT is_newest"), rows.where("is_newest")
+        limit, n_trees = self.settings.n_estimators, self.patience
+        if newest.isEmpty():
+            return limit
+        while True:
+            n_trees = min(2 * n_trees, limit)
+            errors = self._boost(older, n_trees).evaluateEachIteration(newest, "squared")
+            best = best_round(errors, self.patience)
+            if n_trees == limit or n_trees - best >= self.patience:
+                return best
+
+    def _boost(self, rows: DataFrame, n_trees: int) -> GBTRegressionModel:
+        return GBTRegressor(
             labelCol="relative_load",
             predictionCol="relative_prediction",
-            stepSize=step_size,
-            maxDepth=5,
-            minInstancesPerNode=20,
-            seed=seed,
-            **stopping,
-        )
-        return Pipeline(stages=[_adding(inputs), assembler, trees, in_kw]).fit(labelled)
-
-    validated = fit(maxIter=max_trees, validationIndicatorCol="is_newest", validationTol=1e-9)
-    return fit(maxIter=count_trees(validated))
+            maxIter=n_trees,
+            # MLlib fits each tree to twice the residual.
+            stepSize=self.settings.learning_rate / 2,
+            maxDepth=math.ceil(math.log2(self.settings.num_leaves)),
+            minInstancesPerNode=self.settings.min_child_samples,
+            subsamplingRate=self.settings.subsample,
+            featureSubsetStrategy=str(float(self.settings.colsample_bytree)),
+            seed=self.seed,
+        ).fit(rows)
+
+
+def best_round(errors: Sequence[float], patience: int) -> int:
+    """The round, from 1, with the lowest error before ``patience`` rounds pass without a lower."""
+    best = 0
+    for number, error in enumerate(errors):
+        if error < errors[best]:
+            best = number
+        elif number - best >= patience:
+            break
+    return best + 1
 
 
 def count_trees(model: PipelineModel) -> int:
@@ -70,8 +125,56 @@ def count_trees(model: PipelineModel) -> int:
     return model.stages[-2].getNumTrees
 
 
-def _relative(name: str) -> str:
-    return f"({name} - rolling_mean_168) / {_SCALE}"
+def fleet_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The trees of a saved fleet model as a table of nodes, with each tree's weight in its leaves.
+
+    MLlib saves nodes and weights as Parquet tables, so no model object is built for this.
+    """
+    stages = Folder(spark, f"{path}/stages")
+    [trees] = (stages / name for name in stages.names_in("") if "GBTRegressor" in name)
+    weights = spark.read.parquet(f"{trees}/treesMetadata").toDF("treeID", "metadata", "weight")
+    nodes = spark.read.parquet(f"{trees}/data").select("treeID", "nodeData.*")
+    names = ", ".join(f"'{name}'" for name in (LEAF, *_INPUTS))
+    return nodes.join(weights, "treeID").selectExpr(
+        *("treeID AS tree_no", "id AS node_no", f"elt(split.featureIndex + 2, {names}) AS feature"),
+        "ifnull(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        *("leftChild AS left_node", "rightChild AS right_node", "true AS missing_left"),
+        "IF(leftChild < 0, 0, gain * rawCount) AS gain",
+        "IF(leftChild < 0, prediction * weight, 0) AS leaf_value",
+    )
+
+
+def forecast_with_fleet_model(
+    history: DataFrame, nodes: DataFrame, keys: Keys, start: datetime, n_hours: int = HORIZON_HOURS
+) -> DataFrame:
+    """``n_hours`` steps from ``start``, with their features, for every series with an earlier row.
+
+    ``nodes`` are one model's ``fleet_nodes``. The settings bound their number, whatever the size of
+    the fleet: 31,500 for the baseline's.
+    """
+    trees = history.sparkSession.sparkContext.broadcast(nodes.toArrow().sort_by("tree_no"))
+
+    def run(recent: pa.Table) -> pa.Table:
+        leaf_values = trees.value["leaf_value"].to_numpy()
+        predict = partial(_predict, Ensemble(trees.value, _INPUTS), leaf_values)
+        return trace_series(recent, predict, start, n_hours)
+
+    return map_series(last_week(history, keys, start), keys, run, TRACED_STEP)
+
+
+def _predict(trees: Ensemble, leaf_values: np.ndarray, features: np.ndarray) -> float:
+    """Inside a task: what the pipeline's stages make of one row of ``FORECAST_FEATURES``."""
+    known = {name: x for name, x in zip(FORECAST_FEATURES, features.tolist()) if not math.isnan(x)}
+    centre, spread = known["rolling_mean_168"], known.get("rolling_std_24", 0)
+    scale = abs(centre) + spread + 1
+    levels = (next(known[n] for n in (name, *rest) if n in known) for name, rest in _LEVELS.items())
+    relative = [(level - centre) / scale for level in levels]
+    inputs = [*(known[name] for name in HOUR_FEATURES), *relative, spread / scale]
+    return centre + trees.total(np.array([inputs]), leaf_values)[0] * scale
+
+
+def _relative(*choices: str) -> str:
+    return f"(coalesce({', '.join(choices)}) - rolling_mean_168) / {_SCALE}"
 
 
 def _adding(columns: dict[str, str]) -> SQLTransformer:

@@ -1,5 +1,6 @@
 """Multi-step forecasts in which every prediction becomes history for the next hour."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 import numpy as np
@@ -7,13 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meterloom.columns import Keys
-from meterloom.operators.features import DAY, FORECAST_FEATURES, LAGS, WEEK
+from meterloom.operators.features import DAY, FORECAST_FEATURES, HISTORY_FEATURES, LAGS, WEEK
 from meterloom.operators.per_series import map_series_with_model
 from meterloom.operators.series import before, tail
 from meterloom.trees.ensemble import Ensemble
 
 HORIZON_HOURS = 672
 STEP = "step int, hourly_pow double, dt timestamp_ntz"
+TRACED_STEP = ", ".join([STEP, *(f"{name} double" for name in HISTORY_FEATURES)])
+
+# The load that a model predicts from one row of ``FORECAST_FEATURES``, in which NaN is missing.
+Predictor = Callable[[np.ndarray], float]
 
 _HOUR = np.timedelta64(1, "h")
 
@@ -31,23 +36,40 @@ def forecast(
     def run(recent: pa.Table, model: pa.Table) -> pa.Table:
         return forecast_series(recent, model, start, n_hours)
 
-    recent = tail(before(history, start).select(*keys, "dt", "hourly_pow"), keys, WEEK)
-    return map_series_with_model(recent, nodes, keys, run, STEP)
+    return map_series_with_model(last_week(history, keys, start), nodes, keys, run, STEP)
+
+
+def last_week(history: DataFrame, keys: Keys, start: datetime) -> DataFrame:
+    """The loads that a forecast from ``start`` depends on."""
+    return tail(before(history, start).select(*keys, "dt", "hourly_pow"), keys, WEEK)
 
 
 def forecast_series(history: pa.Table, model: pa.Table, start: datetime, n_hours: int) -> pa.Table:
     """Inside a task: the steps of one series, from its rows before ``start`` in time order."""
+    ensemble, leaf_values = Ensemble(model, FORECAST_FEATURES), model["leaf_value"].to_numpy()
+
+    def predict(features: np.ndarray) -> float:
+        return ensemble.total(features[None], leaf_values)[0]
+
+    return trace_series(history, predict, start, n_hours).drop_columns(list(HISTORY_FEATURES))
+
+
+def trace_series(history: pa.Table, predict: Predictor, start: datetime, n_hours: int) -> pa.Table:
+    """Like ``forecast_series`` for any model, and with the features behind each step."""
     recent, first = history[-WEEK:], np.datetime64(start, "us")
     hours_back = (first - recent["dt"].to_numpy()) // _HOUR
-    loads = _recurse(recent["hourly_pow"].to_numpy(), hours_back, model, start.hour, n_hours)
+    known = recent["hourly_pow"].to_numpy()
+    loads, rows = _recurse(known, hours_back, predict, start.hour, n_hours)
     ahead = np.arange(n_hours, dtype=np.int32)
-    return pa.table({"step": ahead + 1, "hourly_pow": loads, "dt": first + ahead * _HOUR})
+    features = dict(zip(FORECAST_FEATURES, rows.T))
+    traced = {name: pa.array(features[name], from_pandas=True) for name in HISTORY_FEATURES}
+    return pa.table({"step": ahead + 1, "hourly_pow": loads, "dt": first + ahead * _HOUR} | traced)
 
 
 def _recurse(
-    loads: np.ndarray, hours_back: np.ndarray, model: pa.Table, first_hour: int, n_hours: int
-) -> np.ndarray:
-    ensemble, leaf_values = Ensemble(model, FORECAST_FEATURES), model["leaf_value"].to_numpy()
+    loads: np.ndarray, hours_back: np.ndarray, predict: Predictor, first_hour: int, n_hours: int
+) -> tuple[np.ndarray, np.ndarray]:
+    features = np.empty((n_hours, len(FORECAST_FEATURES)))
 
     # Lags are looked up by clock hour, but the trailing statistics count rows.
     by_clock = np.full(WEEK + n_hours, np.nan)
@@ -58,11 +80,11 @@ def _recurse(
         angle = 2 * np.pi * hour / DAY
         known = by_row[: len(loads) + step]
         day = known[-DAY:]
-        features = [
+        features[step] = [
             *(hour, np.sin(angle), np.cos(angle)),
             *(by_clock[WEEK + step - lag] for lag in LAGS),
             *(day.mean(), day.std(ddof=1) if len(day) > 1 else np.nan, known[-WEEK:].mean()),
         ]
-        by_clock[WEEK + step] = ensemble.total(np.array([features]), leaf_values)[0]
+        by_clock[WEEK + step] = predict(features[step])
         by_row[len(known)] = by_clock[WEEK + step]
-    return by_clock[WEEK:]
+    return by_clock[WEEK:], features

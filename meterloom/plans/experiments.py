@@ -18,8 +18,14 @@ from meterloom.operators.features import (
     is_complete,
     with_forecast_features,
 )
-from meterloom.operators.fleet_model import count_trees, fit_fleet_model
-from meterloom.operators.forecaster import BASELINE, EARLY_STOPPED, Forecaster, with_baseline
+from meterloom.operators.fleet_model import FleetTrainer, count_trees
+from meterloom.operators.forecaster import (
+    BASELINE,
+    EARLY_STOPPED,
+    PATIENCE,
+    Forecaster,
+    with_baseline,
+)
 from meterloom.operators.per_series import spread
 from meterloom.operators.recursion import forecast
 from meterloom.operators.rollup import plant_sensors, sum_machines
@@ -28,8 +34,12 @@ from meterloom.operators.splits import having_holdout, split_at
 from meterloom.plans.inputs import FORECAST_START, HOLDOUT_START, machine_series, plant_features
 from meterloom.sources.results import Results, publish
 from meterloom.sources.tables import read_readings
+from meterloom.trees.boosting import BoostingSettings
 from meterloom.workspace import checkpoint, concurrently
 
+# Each of MLlib's rounds is several Spark jobs, so a model that stops early takes long steps.
+FLEET_RATE = 0.4
+
 SENSOR_FEATURES = (*HOUR_FEATURES, *COVARIATES)
 SENSOR_AND_LAG_FEATURES = (
     *SENSOR_FEATURES,
@@ -195,8 +205,8 @@ def fleet_model_comparison(
     """Whether a plant is predicted better by its own model or by one trained on the whole fleet.
 
     One row per plant with holdout rows and ``model``: 'fleet', and 'own' if the plant has training
-    rows. An own model has ``max_trees`` trees. The fleet model takes as many of that number as help
-    on its newest training rows, and is saved as an MLlib pipeline.
+    rows. An own model has ``max_trees`` trees. The fleet model stops after 50 rounds without a
+    lower error on its newest training rows, and is saved as an MLlib pipeline.
     """
     rows = checkpoint(split_at(plant_features(spark, data_dir), cutoff))
     outcome = ("plant_id", "hourly_pow", "prediction")
@@ -204,7 +214,7 @@ def fleet_model_comparison(
     predictions = own.selectExpr(*outcome, "'own' AS model", f"{max_trees} AS n_trees")
     training = rows.where("NOT is_holdout")
     if training.count():
-        model = fit_fleet_model(training, PLANT, max_trees)
+        model = FleetTrainer(BoostingSettings(max_trees, FLEET_RATE), PATIENCE).fit(training)
         with publish(spark, output_dir) as results:
             model.save(results.location("fleet_model"))
         shared = model.transform(rows.where("is_holdout"))
