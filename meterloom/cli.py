@@ -6,16 +6,22 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.columns import PLANT
 from meterloom.functions.pricing import STANDARD_TARIFF, Tariff
 from meterloom.operators.detection import STANDARD_SETTINGS, DetectorSettings
+from meterloom.operators.features import feature_table
+from meterloom.operators.fleet_model import FleetTrainer
 from meterloom.operators.recursion import HORIZON_HOURS
+from meterloom.operators.rollup import in_hours_before, machine_load, sum_machines
 from meterloom.operators.tuning import N_RANDOM_TRIALS
 from meterloom.plans.anomalies import detect
 from meterloom.plans.dashboard import Dashboard
 from meterloom.plans.end_to_end import RUN_SUMMARY, forecast_and_detect
 from meterloom.plans.exploration import explore
+from meterloom.plans.fleet import forecast_from_saved_model, train_fleet_model
 from meterloom.plans.inputs import FORECAST_START
 from meterloom.plans.loading import prepare_large_csv, roll_up_folder, store_by_date
+from meterloom.plans.tracking import Experiment
 from meterloom.session import build_session
 from meterloom.sources.arrivals import land_readings, open_arrivals
 from meterloom.sources.readings_csv import open_readings
@@ -29,6 +35,8 @@ from meterloom.stores.monitors import ForestMonitor, ZScoreMonitor
 from meterloom.stores.nightly_forecasts import NightlyForecasts
 from meterloom.stores.run_log import DEFAULT_EXPERIMENT
 from meterloom.streaming.feeds import follow_exports, follow_readings
+from meterloom.trees.boosting import BoostingSettings
+from meterloom.workspace import checkpoint
 
 LIVE_TABLES = {
     "messages": MessageLog,
@@ -69,13 +77,49 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
         baseline=args.baseline,
         n_trials=args.trials,
         n_hours=args.hours,
-        tariff=Tariff(args.won_per_kwh, args.kg_co2_per_kwh),
+        tariff=_tariff(args),
         detectors=DetectorSettings(args.window, args.threshold, args.contamination),
         experiment=args.experiment,
     )
     return RUN_SUMMARY.read(results)
 
 
+def _baseline(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cross-validate the fixed settings and enter them in an experiment."""
+    Experiment(spark, args.output, args.experiment).log_baseline(_features(spark, args))
+    return _runs(spark, args)
+
+
+def _study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Search the forecaster's settings, or go on with a search that was stopped."""
+    experiment = Experiment(spark, args.output, args.experiment)
+    experiment.study(_features(spark, args), args.trials, args.pause_after)
+    return _runs(spark, args)
+
+
+def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the logged runs of an experiment, best first."""
+    runs = Experiment(spark, args.output, args.experiment).leaderboard()
+    return runs.orderBy(runs.place.asc_nulls_last(), "run_id")
+
+
+def _refit(spark: SparkSession, args: Namespace) -> None:
+    """Fit and save each plant's model with the best logged settings, without a search."""
+    Experiment(spark, args.output, args.experiment).refit_winner(_features(spark, args))
+
+
+def _train_fleet(spark: SparkSession, args: Namespace) -> None:
+    """Train and save one model for all plants."""
+    trainer = FleetTrainer(BoostingSettings(args.trees), args.patience)
+    train_fleet_model(_features(spark, args), args.output, trainer, args.experiment)
+
+
+def _fleet_forecast(spark: SparkSession, args: Namespace) -> None:
+    """Forecast and price every plant, however new, from a saved fleet model."""
+    loads, tariff = _plant_loads(spark, args, args.start), _tariff(args)
+    forecast_from_saved_model(loads, args.model, args.output, args.start, args.hours, tariff)
+
+
 def _detect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run both detectors for plants and machines, and show the hours on which they agree."""
     settings = DetectorSettings(args.window, args.threshold, args.contamination)
@@ -161,6 +205,19 @@ def _unused_folders(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
+def _plant_loads(spark: SparkSession, args: Namespace, until: datetime | None) -> DataFrame:
+    readings = open_readings(spark, args.data, args.format)
+    return sum_machines(machine_load(in_hours_before(readings, until) if until else readings))
+
+
+def _features(spark: SparkSession, args: Namespace) -> DataFrame:
+    return checkpoint(feature_table(_plant_loads(spark, args, args.until), PLANT))
+
+
+def _tariff(args: Namespace) -> Tariff:
+    return Tariff(args.won_per_kwh, args.kg_co2_per_kwh)
+
+
 def _clock_hour(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment != datetime.combine(moment.date(), time(moment.hour)):
@@ -190,6 +247,15 @@ def _parser() -> ArgumentParser:
 
     moment = {"type": _clock_hour, "default": FORECAST_START}
 
+    horizon = ArgumentParser(add_help=False)
+    horizon.add_argument("--start", **moment, help="the first forecast hour; default: %(default)s")
+    horizon.add_argument("--hours", type=int, default=HORIZON_HOURS)
+    horizon.add_argument("--won-per-kwh", type=float, default=STANDARD_TARIFF.won_per_kwh)
+    horizon.add_argument("--kg-co2-per-kwh", type=float, default=STANDARD_TARIFF.kg_co2_per_kwh)
+
+    training = ArgumentParser(add_help=False, parents=[readings, logged])
+    training.add_argument("--until", type=_clock_hour, help="train on earlier hours; default: all")
+
     def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         sub.add_argument("--output", required=True, help="the folder of the results or tables")
@@ -197,13 +263,23 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    forecast = command("forecast", _forecast, readings, detectors, logged)
+    forecast = command("forecast", _forecast, readings, horizon, detectors, logged)
     forecast.add_argument("--baseline", action="store_true", help="fixed settings, no search")
     forecast.add_argument("--trials", type=int, default=N_RANDOM_TRIALS)
-    forecast.add_argument("--start", **moment, help="the first forecast hour; default: %(default)s")
-    forecast.add_argument("--hours", type=int, default=HORIZON_HOURS)
-    forecast.add_argument("--won-per-kwh", type=float, default=STANDARD_TARIFF.won_per_kwh)
-    forecast.add_argument("--kg-co2-per-kwh", type=float, default=STANDARD_TARIFF.kg_co2_per_kwh)
+
+    command("baseline", _baseline, training)
+    command("runs", _runs, logged)
+    command("refit", _refit, training)
+    study = command("study", _study, training)
+    study.add_argument("--trials", type=int, default=N_RANDOM_TRIALS)
+    study.add_argument("--pause-after", type=int, help="leave the study open at so many trials")
+
+    fleet = command("train-fleet", _train_fleet, training)
+    fleet.add_argument("--trees", type=int, default=BoostingSettings.n_estimators)
+    fleet.add_argument("--patience", type=int, help="stop after so many rounds without a gain")
+    command("fleet-forecast", _fleet_forecast, readings, horizon).add_argument(
+        "--model", required=True, help="the output folder of train-fleet"
+    )
 
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("panel", choices=PANELS)

@@ -50,6 +50,12 @@ def fold_errors(features: DataFrame, keys: Keys, forecaster: Forecaster = BASELI
     )
 
 
+def pool_folds(errors: DataFrame) -> tuple[int, list[float]]:
+    """From ``fold_errors``: one fold's validation rows, and each fold's error over all series."""
+    totals = errors.groupBy("fold").agg(F.sum("n_valid"), stable_sum("mae * n_valid")).collect()
+    return totals[0][1] if totals else 0, [error / n_rows for _, n_rows, error in sorted(totals)]
+
+
 def stopping_curve(
     rows: DataFrame, keys: Keys, forecaster: Forecaster = EARLY_STOPPED
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """Logged training runs: their entries, and the winners of their studies."""
 
+from collections.abc import Callable
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import finite, parse_decimal, parse_integer
@@ -11,16 +12,22 @@ from meterloom.trees.boosting import BoostingSettings
 RUN_COLUMNS = ("run_id", "parent_run_id", "plant_id", "run_name", "status", "started_at")
 
 _DEFAULTS = asdict(BoostingSettings())
+SETTINGS = tuple(_DEFAULTS)
 
 
 def run_entries(runs: DataFrame) -> DataFrame:
-    """One row per run, ``kind`` ('param' or 'metric') and name. A name's last entry counts."""
+    """One row per run, ``kind`` ('param' or 'metric') and name. A name's last entry counts.
+
+    Each run also has one row of the kind 'run', so that a run without entries is not lost.
+    """
+    itself = "struct('run' AS kind, '' AS name, string(NULL) AS text, double(NULL) AS number)"
     params = """transform(ifnull(params, array()),
         e -> struct('param' AS kind, e.name, e.value AS text, double(NULL) AS number))"""
     metrics = """transform(ifnull(metrics, array()),
         e -> struct('metric' AS kind, e.name, string(NULL) AS text, e.value AS number))"""
+    entries = f"array({itself}) || {params} || {metrics}"
     return (
-        runs.selectExpr(*RUN_COLUMNS, f"posexplode({params} || {metrics}) AS (position, entry)")
+        runs.selectExpr(*RUN_COLUMNS, f"posexplode({entries}) AS (position, entry)")
         .where("entry.name IS NOT NULL")
         .groupBy(*RUN_COLUMNS, "entry.kind", "entry.name")
         .agg(
@@ -30,15 +37,59 @@ def run_entries(runs: DataFrame) -> DataFrame:
     )
 
 
+def runs_from_entries(entries: DataFrame) -> DataFrame:
+    """The inverse of ``run_entries``: one row per run, with its entries in lists by name."""
+
+    def listed(kind: str, value: str) -> Column:
+        entry = f"IF(kind = '{kind}', struct(name, {value} AS value), NULL)"
+        return F.expr(f"sort_array(collect_list({entry})) AS {kind}s")
+
+    lists = listed("param", "text_value"), listed("metric", "number_value")
+    return entries.groupBy(*RUN_COLUMNS).agg(*lists)
+
+
+def leaderboard(runs: DataFrame) -> DataFrame:
+    """Every run with ``parent_name``, its ``SETTINGS``, ``n_valid``, ``val_mae`` and ``place``.
+
+    A study shows what it logged of its best trial. Candidates are the finished runs that measured
+    a finite error themselves, which a refit has not. ``place`` ranks those of a plant, or those of
+    the whole fleet, lowest error first, with ties by name and then by number.
+    """
+
+    def own_or_best(value: Callable[[str], Column], name: str) -> Column:
+        return F.coalesce(value(name), value(f"best_{name}"))
+
+    def param(name: str) -> Column:
+        return F.expr(_last_value("params", name))
+
+    def metric(name: str) -> Column:
+        return finite(_last_value("metrics", name))
+
+    measured = metric("val_mae").isNotNull() & param("source_run_id").isNull()
+    rivals = Window.partitionBy("plant_id", "is_candidate")
+    ranking = rivals.orderBy("val_mae", "run_name", "run_id")
+    parents = runs.selectExpr("run_id AS parent_run_id", "run_name AS parent_name").distinct()
+    return (
+        runs.join(parents, "parent_run_id", "left")
+        .withColumns({name: own_or_best(param, name) for name in SETTINGS})
+        .select(
+            *("run_id", "plant_id", "run_name", "parent_name", "status"),
+            *(setting.alias(name) for name, setting in _parsed_settings().items()),
+            own_or_best(metric, "n_valid").try_cast("bigint").alias("n_valid"),
+            own_or_best(metric, "val_mae").alias("val_mae"),
+            (measured & (F.col("status") == "FINISHED")).alias("is_candidate"),
+        )
+        .withColumn("place", F.when(F.col("is_candidate"), F.row_number().over(ranking)))
+        .drop("is_candidate")
+    )
+
+
 def best_trials(runs: DataFrame) -> DataFrame:
     """Per study, the finished trial with the lowest finite ``val_mae``, and its settings.
 
     Ties go to the earliest run. A setting that is absent or unreadable is null.
     """
-    parsed = {
-        name: parse_integer(name, signed=False) if isinstance(default, int) else parse_decimal(name)
-        for name, default in _DEFAULTS.items()
-    }
+    parsed = _parsed_settings()
     qualifies = "status = 'FINISHED' AND val_mae IS NOT NULL"
     candidate = f"struct(val_mae, run_id, plant_id, {', '.join(parsed)})"
     return (
@@ -73,6 +124,15 @@ def newest_best_settings(runs: DataFrame) -> DataFrame:
     return best_trials(runs).groupBy("plant_id").agg(F.expr(newest)).select("plant_id", "newest.*")
 
 
+def settings_for_plants(runs: DataFrame, plants: DataFrame) -> DataFrame:
+    """``newest_best_settings`` for these plants. One without a study takes the whole fleet's."""
+    sources = plants.selectExpr("plant_id", "explode(array(plant_id, NULL)) AS source")
+    winners = newest_best_settings(runs).withColumnRenamed("plant_id", "studied")
+    chosen = F.expr("max_by(struct(run_id, settings), studied IS NOT NULL) AS chosen")
+    offered = sources.join(winners, F.expr("source <=> studied"))
+    return offered.groupBy("plant_id").agg(chosen).select("plant_id", "chosen.*")
+
+
 def compare_runs(runs: DataFrame, nodes: DataFrame, accuracy: DataFrame) -> DataFrame:
     """Every run without a parent, with its validation error, its model's size and its later error.
 
@@ -103,5 +163,17 @@ def compare_runs(runs: DataFrame, nodes: DataFrame, accuracy: DataFrame) -> Data
     )
 
 
+def _parsed_settings() -> dict[str, Column]:
+    """The numbers in the text columns that are named after the settings."""
+    return {
+        name: parse_integer(name, signed=False) if isinstance(default, int) else parse_decimal(name)
+        for name, default in _DEFAULTS.items()
+    }
+
+
 def _last_entry(entries: str, name: str) -> str:
-    return f"try_element_at(filter({entries}, e -> e.name = '{name}'), -1).value AS {name}"
+    return f"{_last_value(entries, name)} AS {name}"
+
+
+def _last_value(entries: str, name: str) -> str:
+    return f"try_element_at(filter({entries}, e -> e.name = '{name}'), -1).value"

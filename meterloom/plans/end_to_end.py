@@ -1,5 +1,6 @@
 """The main job: roll up, train, forecast and price four weeks, detect anomalies, deliver."""
 
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
@@ -17,7 +18,7 @@ from meterloom.operators.per_series import spread
 from meterloom.operators.recursion import HORIZON_HOURS, forecast
 from meterloom.operators.rollup import machine_load, sum_machines
 from meterloom.operators.series import before
-from meterloom.operators.tuning import N_RANDOM_TRIALS
+from meterloom.operators.tuning import N_RANDOM_TRIALS, study_identity
 from meterloom.plans.anomalies import deliver_anomalies
 from meterloom.plans.inputs import FORECAST_START
 from meterloom.plans.loading import parsed_once, set_aside_rejects
@@ -51,13 +52,16 @@ def forecast_and_detect(
 
     The forecaster's settings come from a search of ``n_trials``, or with ``baseline`` are fixed and
     only cross-validated. Readings from ``start`` on reach the detectors but never the forecast.
+    A search that was stopped in this output folder goes on, if the history is still the same.
     """
     spark = readings.sparkSession
-    tracked = training_run(spark, "baseline" if baseline else "study", output_dir, experiment)
-    with tracked as (run, results), parsed_once(readings) as readings:
+    with ExitStack() as job:
+        readings = job.enter_context(parsed_once(readings))
         machines = checkpoint(machine_load(readings))
         features = checkpoint(feature_table(spread(sum_machines(machines), PLANT), PLANT))
         history = before(features, start)
+        name, same = ("baseline", None) if baseline else ("study", study_identity(history, PLANT))
+        run, results = job.enter_context(training_run(spark, name, output_dir, experiment, same))
 
         def deliver_forecast() -> DataFrame:
             if baseline:

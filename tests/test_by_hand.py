@@ -10,7 +10,8 @@ import pytest
 from meterloom.columns import PLANT
 from meterloom.operators import issued, profile, rollup, seasonality, zscore
 from meterloom.operators.energy import monthly_cost
-from meterloom.operators.runs import compare_runs
+from meterloom.operators.evaluation import rank_features
+from meterloom.operators.runs import best_trials, compare_runs, settings_for_plants
 from meterloom.operators.series import head
 from tests.builders import at, forecast_row, frame, reading, series, table, tuples
 
@@ -183,3 +184,53 @@ def test_runs_side_by_side(spark):
         (7, 0, None, None, 0, None),
         (8, 1, None, None, 0, None),
     ]
+
+
+def test_features_rank_by_summed_gain_with_ties_by_name_and_at_most_ten(spark):
+    first = [("lag_24", 2), ("lag_24", 1), ("lag_1", 3), ("hour", 2), ("hour", 0), ("hour_sin", 0)]
+    second = [(f"sensor_{number:02d}", 1 + (number == 11)) for number in range(12)]
+    splits = [(1, *split) for split in first] + [(2, *split) for split in second] + [(3, "hour", 0)]
+    nodes = [(1, "leaf", 9.0, -1), *((n, name, float(gain), 1) for n, name, gain in splits)]
+    nodes = frame(spark, "run_id long, feature string, gain double, left_node int", nodes)
+    ranked = rank_features(nodes, ["run_id"])
+    assert tuples(ranked, "run_id", "place", "feature", "total_gain", "n_splits", "gain_share") == [
+        (1, 1, "lag_1", 3, 1, 3 / 8),
+        (1, 2, "lag_24", 3, 2, 3 / 8),
+        (1, 3, "hour", 2, 2, 2 / 8),
+        (2, 1, "sensor_11", 2, 1, 2 / 13),
+        *((2, number + 2, f"sensor_{number:02d}", 1, 1, 1 / 13) for number in range(9)),
+    ]
+
+
+def trial(run_id, study_id, *errors, trees="300", **others):
+    return {
+        "run_id": run_id,
+        "parent_run_id": study_id,
+        "plant_id": 1,
+        "status": "FINISHED",
+        "params": [{"name": "n_estimators", "value": trees}],
+        "metrics": [{"name": "val_mae", "value": error} for error in errors],
+    } | others
+
+
+def test_a_studys_winner_is_its_earliest_finished_trial_with_the_lowest_last_error(spark):
+    runs = [
+        trial(1, None, 0.1),
+        trial(2, 1, 0.2, status="KILLED"),
+        trial(3, 1, 0.3, 9.0),
+        trial(5, 1, 4.0),
+        trial(4, 1, 8.0, 4.0, trees="many"),
+        trial(6, 1, nan),
+        trial(8, 7),
+        trial(10, 9, 2.0),
+    ]
+    winners = best_trials(table(spark, "training_runs", runs))
+    names = ("study_id", "run_id", "val_mae", "n_trials", "n_qualified", "n_estimators")
+    assert tuples(winners, *names) == [(1, 4, 4, 5, 3, None), (9, 10, 2, 1, 1, 300)]
+
+
+def test_a_plant_takes_its_own_winner_before_a_newer_one_of_the_whole_fleet(spark):
+    runs = [trial(2, 1, 5.0), trial(4, 3, 1.0, trees="700", plant_id=None)]
+    plants = frame(spark, "plant_id long", [(1,), (2,)])
+    chosen = settings_for_plants(table(spark, "training_runs", runs), plants)
+    assert tuples(chosen, "plant_id", "settings.n_estimators") == [(1, 300), (2, 700)]
