@@ -51,13 +51,12 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
 
     A row whose key does occur is always kept.
     """
-    wanted = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    key_hash = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod(shiftright({key_hash}, 6), {_SIEVE_WORDS})").alias("word")
-    bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    probed = rows.select("*", word).join(F.broadcast(bitmap), "word")
-    return probed.where(bit.bitwiseAND(F.col("bits")) != 0).select(rows.columns)
+    return _probe(rows, wanted, keys, "inner").where("may_occur").select(rows.columns)
+
+
+def sieved_out(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
+    """The rows that ``sieve`` drops. They have no partner, so they can go around a join."""
+    return _probe(rows, wanted, keys, "left").where("may_occur IS NOT TRUE").select(rows.columns)
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -77,6 +76,16 @@ def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
     return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
 
 
+def _probe(rows: DataFrame, wanted: DataFrame, keys: Keys, how: str) -> DataFrame:
+    wanted = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({key_hash}, 6), {_SIEVE_WORDS})").alias("word")
+    bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "word", how)
+    return probed.withColumn("may_occur", bit.bitwiseAND(F.col("bits")) != 0)
+
+
 def _join_salted(rows: DataFrame, summary: DataFrame, keys: Keys, how: str) -> DataFrame:
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(N_SALTS)))
     repeated = summary.withColumn("salt", F.expr(f"explode(sequence(0, {N_SALTS - 1}))"))

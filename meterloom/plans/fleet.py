@@ -32,7 +32,7 @@ def train_fleet_model(
     trainer: FleetTrainer = FleetTrainer(),
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> Results:
-    """Fit on all plants' feature rows, log the run, and publish the MLlib pipeline and its trees."""
+    """Fit on all plants' feature rows, log the run, and publish the pipeline and its trees."""
     with training_run(features.sparkSession, "fleet", model_dir, experiment) as (run, results):
         run.params |= asdict(trainer.settings)
         run.params |= {"seed": trainer.seed, "features": list(FORECAST_FEATURES)}

@@ -1,9 +1,8 @@
 """Parquet tables that are updated batch by batch and survive a stop at any point.
 
 Plain Parquet has no MERGE, and overwriting partitions in place loses rows if the job dies halfway.
-So each batch writes its rows to a new folder, divided by period (day or week), and then one small
-file that names the current folders of every period. Until that file exists the batch has not
-happened.
+So each batch writes its rows to a new folder, divided by period, and then one small file that names
+the current folders of every period. Until that file exists the batch has not happened.
 A table takes one writer at a time and any number of readers.
 """
 
@@ -19,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from meterloom.columns import Keys
 from meterloom.operators.joins import matching, sieve
+from meterloom.sources.bucketed_table import old_generations
 from meterloom.sources.filesystem import Folder
 from meterloom.sources.skipping import SMALL_PAGES, SeriesOrder
 from meterloom.sources.tables import small_table
@@ -47,7 +47,7 @@ class _Commit:
 
 
 class StoredTable:
-    """A table divided by ``period``, a date that follows from each row's own columns.
+    """A table divided by ``period``: a day, week or month, or a plant, that each row has.
 
     A write may carry a ``position``: a rising number, such as a stream's batch number, that says
     how far the input has been applied. It is committed together with the rows.
@@ -99,7 +99,7 @@ class StoredTable:
         return [name for name, seen in self._commit.changed_in.items() if seen > (version or 0)]
 
     def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that rows fall in. The calendar bounds their number."""
+        """The periods that rows fall in: one name for each folder that writing them would make."""
         return [row[0] for row in rows.select(self.period).distinct().collect()]
 
     def read(
@@ -240,9 +240,10 @@ def unused_folders(spark: SparkSession, store_dir: str) -> Iterator[str]:
     """
     store = Folder(spark, store_dir)
     for name in store.names_in(""):
-        if not store.exists(f"{name}/{_commit_file(1)}"):
-            continue
         table = Folder(spark, store / name)
+        if not table.exists(_commit_file(1)):
+            yield from old_generations(table)
+            continue
         commit = _newest_commit(table)
         in_use = set(commit.locations(commit.folders))
         for folder in table.names_in(""):
