@@ -63,11 +63,13 @@ SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]+')) AS word FRO
 # The groups of a relation ``occurrences``. Near words meet on what is left around one letter.
 SPELLING_GROUPS = """
 WITH RECURSIVE words AS (
-    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 7 GROUP BY word HAVING n >= 2),
+    SELECT word, count(*) AS n FROM occurrences
+    WHERE length(word) >= 7 GROUP BY word HAVING n >= 2),
 gaps AS (
     SELECT word, left(word, place - 1) AS head, substring(word, place + 1) AS tail
     FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)),
-shorter AS (SELECT gaps.word, words.word AS other FROM gaps JOIN words ON head || tail = words.word),
+shorter AS (
+    SELECT gaps.word, words.word AS other FROM gaps JOIN words ON head || tail = words.word),
 near AS (
     SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (head, tail) WHERE a.word != b.word
     UNION SELECT word, other FROM shorter

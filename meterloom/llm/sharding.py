@@ -172,7 +172,7 @@ def write_shards(placed: DataFrame, output_dir: str) -> DataFrame:
 
 
 def _winner(children: Column, key: Column) -> Column:
-    """The child whose exponential clock rings first, which each does in proportion to its weight."""
+    """The child whose exponential clock rings first. Each does in proportion to its weight."""
 
     def clock(child: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(child["seed"], key), 64 - _DRAW_BITS)

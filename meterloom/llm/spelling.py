@@ -112,9 +112,9 @@ class SpellingGrouper:
             held = words.where(F.col("length").between(shortest, longest))
             blocks = _fill_blocks(held, layout, first, end)
             filters = spark.sparkContext.broadcast(EditFilters(layout, first, blocks, alphabet))
-            edits = probe_edits(words.where(F.col("length").between(shortest, longest + 1)), filters)
+            in_reach = words.where(F.col("length").between(shortest, longest + 1))
             others = held.selectExpr("word AS other", "n AS other_n").hint("merge")
-            pairs.append(store(edits.join(others, "other")))
+            pairs.append(store(probe_edits(in_reach, filters).join(others, "other")))
             filters.destroy()
         return reduce(DataFrame.unionByName, pairs)
 

@@ -47,8 +47,8 @@ class VectorGroups:
         width = longest if n_dimensions is None else n_dimensions
         if longest > min(width, MAX_DIMENSIONS):
             raise ValueError(f"A vector has {longest} entries, which is too many")
-        padded = F.expr(f"transform(vector, x -> x + 0D) || array_repeat(0D, {width} - size(vector))")
-        members = members.withColumn("vector", padded)
+        padded = f"transform(vector, x -> x + 0D) || array_repeat(0D, {width} - size(vector))"
+        members = members.withColumn("vector", F.expr(padded))
         distinct = members.groupBy("vector").agg(F.count("*").alias("n_rows"))
         members = members.select("row", _fingerprint())
         return cls(members, stored(distinct.select(_fingerprint(), "*")), width)

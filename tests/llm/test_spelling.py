@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ def filters_of(words, bits_per_letter=3):
 def crowded_counts():
     """Short words over few letters, so that most have many near words and chains arise."""
     draw = random.Random(3)
-    words = {"".join(draw.choices("aabé😀￮", k=draw.randint(3, 6))) for _ in range(500)}
+    words = {"".join(draw.choices("aabé😀\uffee", k=draw.randint(3, 6))) for _ in range(500)}
     return {word: draw.choice([2, 2, 2, 3, 19, 20, 30, 200, 2000]) for word in sorted(words)}
 
 
@@ -90,7 +91,7 @@ def test_ties_thresholds_and_chains_by_hand(spark, everything_is_hot):
 
 def test_few_edits_pass_that_are_not_words():
     draw = random.Random(1)
-    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=9 + n % 3)) for n in range(20_000)]
+    words = ["".join(draw.choices(ascii_lowercase, k=9 + n % 3)) for n in range(20_000)]
     spellings, filters = filters_of(words)
     n_passed = sum(len(letters) for letters, _ in filters.passing_edits(spellings))
     n_tried = 13 * len(spellings.letters)

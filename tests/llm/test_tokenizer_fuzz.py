@@ -15,7 +15,7 @@ from meterloom.llm.token_counts import count_tokens
 from tests.builders import column
 from tests.llm.corpus import documents
 
-CASED = "aZİıIßẞΣςǅŉΐÅÅﬁͺ"
+CASED = "aZİıIßẞΣςǅŉΐÅÅﬁ\u037a"
 COMBINING = "\u0301\u0307\u0338\u0345\u200d"
 SPACES = " \n\t\r\x0b\x1c\x85\xa0\u2028\u3000"
 OTHERS = [*"!,.:;?'<=1", "'s", "  ", "the", "한", "😀"]
