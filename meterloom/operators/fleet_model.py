@@ -82,17 +82,15 @@ class FleetTrainer:
         return PipelineModel([*stages, self._boost(rows, n_trees), in_kw])
 
     def _count_useful_trees(self, rows: DataFrame) -> int:
-        """MLlib cannot add trees to a model, so ever longer fits are tried until one stops."""
+        """MLlib cannot add trees to a model, so a short fit is tried before the full one."""
         older, newest = rows.where("NOT is_newest"), rows.where("is_newest")
-        limit, n_trees = self.settings.n_estimators, self.patience
-        if newest.isEmpty():
-            return limit
-        while True:
-            n_trees = min(2 * n_trees, limit)
+        limit = best = self.settings.n_estimators
+        for n_trees in [] if newest.isEmpty() else sorted({min(2 * self.patience, limit), limit}):
             errors = self._boost(older, n_trees).evaluateEachIteration(newest, "squared")
             best = best_round(errors, self.patience)
-            if n_trees == limit or n_trees - best >= self.patience:
-                return best
+            if n_trees - best >= self.patience:
+                break
+        return best
 
     def _boost(self, rows: DataFrame, n_trees: int) -> GBTRegressionModel:
         return GBTRegressor(

@@ -132,5 +132,6 @@ def test_the_model_keeps_the_later_minimum_of_a_curve_that_rises_once(spark, mon
         return curve[: n_tried[-1]]
 
     monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", made_up_errors)
-    model = FleetTrainer(patience=3).fit(feature_table(series(spark, daily_cycle(300)), PLANT))
+    trainer = FleetTrainer(FEW_TREES.settings, patience=3)
+    model = trainer.fit(feature_table(series(spark, daily_cycle(300)), PLANT))
     assert (n_tried, count_trees(model)) == ([6, 12], 7)
