@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterloom.columns import Keys
 from meterloom.functions.numbers import stable_sum
-from meterloom.operators.forecaster import BASELINE, EARLY_STOPPED, Forecaster
+from meterloom.operators.forecaster import BASELINE, EARLY_STOPPED, TASKS_PER_CORE, Forecaster
 from meterloom.operators.ranking import with_place
 from meterloom.operators.splits import with_folds
 from meterloom.workspace import checkpoint
@@ -34,7 +34,12 @@ def metrics(*names: str) -> list[Column]:
     return [F.expr(f"{_METRICS[name]} AS {name}") for name in names]
 
 
-def fold_errors(features: DataFrame, keys: Keys, forecaster: Forecaster = BASELINE) -> DataFrame:
+def fold_errors(
+    features: DataFrame,
+    keys: Keys,
+    forecaster: Forecaster = BASELINE,
+    tasks_per_core: int = TASKS_PER_CORE,
+) -> DataFrame:
     """One-step errors per series and time-ordered fold; ``val_mae`` is a series' mean of them."""
     per_fold = [*keys, "fold"]
     all_folds = (
@@ -43,7 +48,7 @@ def fold_errors(features: DataFrame, keys: Keys, forecaster: Forecaster = BASELI
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     return (
-        forecaster.validate(with_folds(features, keys), per_fold)
+        forecaster.validate(with_folds(features, keys), per_fold, tasks_per_core)
         .groupBy(*per_fold, "n_train")
         .agg(F.expr("count(*) AS n_valid"), *metrics("baseline_mae", "mae"))
         .withColumn("val_mae", F.avg("mae").over(all_folds))

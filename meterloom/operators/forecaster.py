@@ -35,7 +35,7 @@ from meterloom.workspace import checkpoint
 PATIENCE = 50
 
 # A fit takes far longer than starting a task, so many small tasks balance the cores best.
-_TASKS_PER_CORE = 6
+TASKS_PER_CORE = 6
 
 _CURVE = "round_no int, n_train bigint, n_holdout bigint, squared_error double"
 
@@ -78,7 +78,7 @@ class Forecaster:
             trees, _ = self._train(booster, holdout)
             return booster.nodes(trees, self.features)
 
-        return map_series(self._inputs(rows, keys), keys, grow, FORECASTER_NODE, _TASKS_PER_CORE)
+        return map_series(self._inputs(rows, keys), keys, grow, FORECASTER_NODE, TASKS_PER_CORE)
 
     def predict(self, rows: DataFrame, nodes: DataFrame, keys: Keys) -> DataFrame:
         """The rows of the series that have a model in ``nodes``, with a one-step ``prediction``."""
@@ -91,7 +91,9 @@ class Forecaster:
         columns = f"{columns_besides(rows, keys)}, prediction double"
         return map_series_with_model(rows, nodes, keys, add_predictions, columns)
 
-    def validate(self, rows: DataFrame, keys: Keys) -> DataFrame:
+    def validate(
+        self, rows: DataFrame, keys: Keys, tasks_per_core: int = TASKS_PER_CORE
+    ) -> DataFrame:
         """The holdout rows with ``n_train``, ``baseline`` and ``prediction``.
 
         This equals ``fit`` followed by ``predict``, but no model has to leave its task.
@@ -105,9 +107,9 @@ class Forecaster:
             _, prediction = self._train(booster, holdout)
             return holdout.select(kept).append_column("prediction", pa.array(prediction))
 
-        inputs = with_baseline(spread(self._inputs(rows, keys), keys, _TASKS_PER_CORE), keys)
+        inputs = with_baseline(spread(self._inputs(rows, keys), keys, tasks_per_core), keys)
         columns = f"{columns_besides(inputs.select(kept), keys)}, prediction double"
-        return map_series(inputs, keys, predict_holdout, columns, _TASKS_PER_CORE)
+        return map_series(inputs, keys, predict_holdout, columns, tasks_per_core)
 
     def fit_and_forecast(
         self, rows: DataFrame, keys: Keys, start: Column, n_hours: int = HORIZON_HOURS
@@ -127,7 +129,7 @@ class Forecaster:
         history = rows.drop("is_holdout").withColumn("start", start).where("dt < start")
         step = f"{STEP}, n_history bigint"
         inputs, columns = self._inputs(history, keys, "start"), f"{FORECASTER_NODE}, {step}"
-        both = checkpoint(map_series(inputs, keys, run, columns, _TASKS_PER_CORE))
+        both = checkpoint(map_series(inputs, keys, run, columns, TASKS_PER_CORE))
         return _unstack(both, keys, FORECASTER_NODE), _unstack(both, keys, step)
 
     def holdout_curves(self, rows: DataFrame, keys: Keys) -> DataFrame:
@@ -161,7 +163,7 @@ class Forecaster:
         row = f"{columns_besides(inputs, keys)}, prediction double"
         columns = f"{_CURVE}, {FORECASTER_NODE}, {row}"
         inputs = rows if n_done else inputs
-        block = checkpoint(map_series(inputs, keys, run, columns, _TASKS_PER_CORE))
+        block = checkpoint(map_series(inputs, keys, run, columns, TASKS_PER_CORE))
         block = block.withColumn("tree_no", F.col("tree_no") + n_done)
         return Rounds(*(_unstack(block, keys, part) for part in (_CURVE, FORECASTER_NODE, row)))
 

@@ -8,6 +8,12 @@ from pyspark.sql import SparkSession
 
 STAGING_PREFIX = "_staging-"
 
+# Options for a writer. On a mounted disk Hadoop would put a checksum file beside each file.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 class Folder:
     """A folder on any Hadoop file system. Names are relative to it."""

@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 from meterloom.columns import Keys
 from meterloom.operators.joins import matching, sieve
 from meterloom.sources.bucketed_table import old_generations
-from meterloom.sources.filesystem import Folder
+from meterloom.sources.filesystem import NO_CHECKSUM_FILES, Folder
 from meterloom.sources.skipping import SMALL_PAGES, SeriesOrder
 from meterloom.sources.tables import small_table
-from meterloom.workspace import checkpoint
+from meterloom.workspace import checkpoint, concurrently
 
 # A period that has been appended to this often is rewritten into one folder by the next append.
 MAX_FOLDERS_PER_PERIOD = 64
@@ -173,10 +173,9 @@ class StoredTable:
     ) -> None:
         """Upsert: ``combine`` reduces the changes and the stored rows of their keys to new rows."""
         if not self.has_reached(position):
-            changes = checkpoint(changes) if self.periods else changes
-            periods = self.periods and self.periods_of(changes)
-            stored = self.read(periods, like=changes.select(self._keys))
-            self.append(combine(stored.unionByName(changes, allowMissingColumns=True)), position)
+            rows = self._with_stored(checkpoint(changes)) if self.periods else changes
+            nothing = self._scan([]).drop("written_in")
+            self.append(combine(nothing.unionByName(rows, allowMissingColumns=True)), position)
 
     def follow(
         self, source: "StoredTable", by: Keys, derive: Callable[[DataFrame], DataFrame]
@@ -211,6 +210,20 @@ class StoredTable:
         n_periods = len({location.partition("/")[2] for location in locations})
         return (self._newest(rows) if len(locations) > n_periods else rows).drop("written_in")
 
+    def _with_stored(self, changes: DataFrame) -> DataFrame:
+        """The changes and the current rows of their keys, brought together by a single shuffle."""
+        periods, is_near = concurrently(
+            self._spark,
+            lambda: self.periods_of(changes),
+            lambda: self.order and self.order.scan_filter(changes),
+        )
+        near = sieve(self._scan(self._commit.locations(periods), is_near), changes, self._keys)
+        key = Window.partitionBy(self._keys)
+        is_changed = F.bool_or(F.isnull("written_in")).over(key)
+        rows = near.unionByName(changes, allowMissingColumns=True)
+        rows = rows.withColumn("newest", F.when(is_changed, F.max("written_in").over(key)))
+        return rows.where("written_in IS NULL OR written_in = newest").drop("written_in", "newest")
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self._keys:
             return rows
@@ -229,7 +242,8 @@ class StoredTable:
         writer = divided.write
         if self.order:
             writer = self.order.arrange(divided, "period").write.options(**SMALL_PAGES)
-        writer.parquet(self._folder / folder, partitionBy="period")
+        # Parquet pages carry checksums of their own.
+        writer.options(**NO_CHECKSUM_FILES).parquet(self._folder / folder, partitionBy="period")
         return _periods_in(self._folder, folder)
 
 

@@ -14,9 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "2",
             "spark.driver.memory": "4g",
-            # Thousands of tiny queries never repay the optimising compiler or call-site capture.
+            # Thousands of tiny queries never repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any step that leaves wall-clock time.
             "spark.sql.session.timeZone": "America/New_York",
