@@ -49,7 +49,8 @@ def attach_to_tally(values: DataFrame, summary: DataFrame, keys: Keys) -> DataFr
 def sieve(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     """Without a shuffle of ``rows``, drop most of those whose keys do not occur in ``wanted``.
 
-    A row whose key does occur is always kept.
+    A row whose key does occur is always kept. Follow this with an inner or outer join: Spark would
+    move a semi or anti join ahead of the sieve.
     """
     return _probe(rows, wanted, keys, "inner").where("may_occur").select(rows.columns)
 
@@ -61,7 +62,7 @@ def sieved_out(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose keys, the columns of ``wanted``, occur there. Few others are shuffled."""
-    return sieve(rows, wanted, wanted.columns).join(wanted.distinct(), wanted.columns, "left_semi")
+    return sieve(rows, wanted, wanted.columns).join(wanted.distinct(), wanted.columns)
 
 
 def newest_run(rows: DataFrame, keys: Keys) -> DataFrame:

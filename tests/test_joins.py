@@ -1,7 +1,7 @@
 import pytest
 
 from meterloom.operators import outliers
-from meterloom.operators.joins import BROADCAST_SETTING, attach, sieve, sieved_out
+from meterloom.operators.joins import BROADCAST_SETTING, attach, matching, sieve, sieved_out
 from meterloom.plans import forecasts, forecasts_sql, profiling, profiling_sql, upkeep, upkeep_sql
 from tests.builders import tuples
 from tests.compare import assert_same_rows, physical_plan, run_sql
@@ -59,6 +59,13 @@ def test_the_sieve_keeps_every_wanted_key_and_few_others(spark):
     assert kept.count() < 20_200
 
 
+def test_matching_sieves_its_rows_before_it_shuffles_them(spark):
+    rows, wanted = spark.range(10**9).selectExpr("id", "-id AS x"), spark.range(5, 10**8)
+    steps = physical_plan(matching(rows, wanted)).splitlines()
+    scan = next(place for place, step in enumerate(steps) if "Range (0," in step)
+    assert "BroadcastHashJoin" in next(s for s in steps[scan::-1] if "Join" in s or "Exchange" in s)
+
+
 def test_every_row_is_either_kept_or_sieved_out(spark):
     rows = spark.range(5000).selectExpr("id", "nullif(id % 1000, 7) AS key")
     for wanted in (rows.where("key < 300"), rows.where("key IS NULL"), rows.limit(0)):
