@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint every batch; Spark drops each checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch of a live job has more generated classes than the hundred that Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line behind every column takes several calls into the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,6 +21,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._name_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -33,11 +34,12 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
-    def names_in(self, name: str) -> list[str]:
-        """The entries of a subfolder; none if it is absent."""
+    def names_in(self, name: str, prefix: str = "") -> list[str]:
+        """The entries of a subfolder that begin with a plain prefix; none if it is absent."""
         if not self.exists(name):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._locate(name))]
+        entries = self._system.listStatus(self._locate(name), self._name_filter(f"{prefix}*"))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def create(self, name: str = "") -> None:
         """Make the folder or a subfolder, unless it exists."""

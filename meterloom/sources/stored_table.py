@@ -273,8 +273,7 @@ def _newest_commit(table: Folder) -> _Commit:
 
 
 def _periods_in(table: Folder, folder: str) -> list[str]:
-    names = table.names_in(folder)
-    return [name.removeprefix("period=") for name in names if name.startswith("period=")]
+    return [name.removeprefix("period=") for name in table.names_in(folder, "period=")]
 
 
 def _batch_prefix(version: int) -> str:

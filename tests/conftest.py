@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 
@@ -6,6 +7,12 @@ from meterloom.session import build_session
 from tests import odd_tables
 from tests.builders import write_tables
 
+# Thousands of tiny queries never repay the optimising compiler, and Hadoop starts a process for
+# every local file that it writes.
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=1g"]
+if sys.platform == "linux":
+    JVM_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,8 +21,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "2",
             "spark.driver.memory": "4g",
-            # Thousands of tiny queries never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            # Lets the copies of the session that streams work in share its compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any step that leaves wall-clock time.
             "spark.sql.session.timeZone": "America/New_York",
