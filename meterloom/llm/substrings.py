@@ -43,7 +43,7 @@ from meterloom.llm.batches import (
 from meterloom.llm.shuffles import Store, join_counted, scratch_tables, stored
 from meterloom.llm.suffix_tree import Windows, first_holders, prefix_lengths
 from meterloom.llm.tokens import split_words
-from meterloom.operators.joins import attach, sieve
+from meterloom.operators.joins import attach, sieve, sieved_out
 
 _SPAN_NAMES = [*TEXT_KEY, "start", "end"]
 _SPAN = "doc_id bigint, version bigint, start bigint, end bigint"
@@ -85,7 +85,8 @@ class SubstringDedup:
             spans = self._repeated_spans(texts.where("doc_id IS NOT NULL"), store)
             listed = F.collect_set(F.struct("start", "end")).alias("spans")
             by_text = stored(spans.groupBy(*TEXT_KEY).agg(listed))
-        marked = rows.join(by_text, TEXT_KEY, "left")
+        marked = sieve(rows, by_text, ["doc_id"]).join(by_text, TEXT_KEY, "left")
+        marked = marked.unionByName(sieved_out(rows, by_text, ["doc_id"]), True)
         marked = marked.select(F.col("row").withField("repeats", F.col("spans")).alias("row"))
         return with_text_columns(marked.select("row.*"), _cut_out, _RESULT, F.col("repeats"))
 
