@@ -3,14 +3,18 @@
 import math
 from array import array
 from collections import deque
-from collections.abc import Iterator
 from itertools import pairwise
+from operator import invert
 
 # What SentencePiece takes off the lowest score for a character that no piece spells.
 _UNKNOWN_PENALTY = 10.0
 
 _MAX_REMEMBERED_PAIRS = 300_000
 
+# What the pass notes after each character, as the fields of a plain tuple, and before the first.
+_STATE, _TOTAL, _LAST_BEST, _LAST_MERGED = range(4)
+_START = (0, 0.0, "", "")
+
 
 class Automaton:
     """A trie of pieces with failure and output links. State 0 is the root.
@@ -70,43 +74,64 @@ class PieceSearch:
         self.unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._follows_merges = follows_merges
         self._stay_apart: dict[tuple[str, str], bool] = {}
-        self._automaton = Automaton(list(ids))
-
-    def encode_each(self, words: list[str]) -> Iterator[bytes]:
-        """Per word, as 32-bit integers: the model's ids, and then the best path's, inverted."""
-        for word in words:
-            own, best = map(self._ids_of, self.divide(word))
-            yield array("i", own + [~number for number in best]).tobytes()
+        automaton = self._automaton = Automaton(list(ids))
+        # Each state's piece with all that the pass needs of it, and its output link.
+        self._matches = [
+            (piece, len(piece), self._scores.get(piece), shorter)
+            for piece, shorter in zip(automaton.pieces, automaton.outputs)
+        ]
+
+    def encode_each(self, words: list[str]) -> list[bytes]:
+        """Per word, as 32-bit integers: the model's ids, and then the best path's, inverted.
+
+        Words are taken in order, so that each goes on from the prefix it shares with the last.
+        """
+        encoded, previous, lattice = {}, "", [_START]
+        for word in sorted(words):
+            n_shared = 0
+            for one, other in zip(word, previous):
+                if one != other:
+                    break
+                n_shared += 1
+            del lattice[n_shared + 1 :]
+            own, best = self._extend(lattice, word[n_shared:])
+            ids = self._ids_of(own)
+            best_ids = ids if own == best else self._ids_of(best)
+            encoded[word], previous = array("i", [*ids, *map(invert, best_ids)]).tobytes(), word
+        return list(map(encoded.get, words))
 
     def divide(self, word: str) -> tuple[list[str], list[str]]:
         """The model's path and the best one. A character outside the vocabulary stands alone."""
-        automaton = self._automaton
-        step, pieces, outputs = automaton.step, automaton.pieces, automaton.outputs
-        scores, follows_merges = self._scores, self._follows_merges
-        totals, best_lasts, merged_lasts = [0.0], [""], [""]
-        state = 0
-        for end, character in enumerate(word, start=1):
-            state = step(state, character)
-            best, last, merged = -math.inf, "", ""
-            match = state if pieces[state] else outputs[state]
+        return self._extend([_START], word)
+
+    def _extend(self, lattice: list[tuple], characters: str) -> tuple[list[str], list[str]]:
+        """Carry the pass on over more characters, and trace both paths back from the end."""
+        moves, step, matches = self._automaton.moves, self._automaton.step, self._matches
+        is_plain, stay_apart = not self._follows_merges, self._stay_apart.get
+        state = lattice[-1][_STATE]
+        for character in characters:
+            state = match = moves[state].get(character) or step(state, character)
+            best, last, merged, length = -math.inf, "", "", 0
             while match:
-                piece = pieces[match]
-                start = end - len(piece)
-                total = totals[start] + scores[piece]
-                if total > best:
+                piece, length, score, match = matches[match]
+                if not length:
+                    continue
+                before = lattice[-length]
+                if (total := before[_TOTAL] + score) > best:
                     best, last = total, piece
-                if follows_merges and not merged and self._may_follow(merged_lasts[start], piece):
-                    merged = piece
-                match = outputs[match]
-            if character not in scores and totals[-1] + self.unknown_score > best:
-                best, last = totals[-1] + self.unknown_score, character
-            totals.append(best)
-            best_lasts.append(last)
-            merged_lasts.append(merged or character)
-        best_path = _trace_back(best_lasts)
-        return _trace_back(merged_lasts) if follows_merges else best_path, best_path
+                if not (merged or is_plain):
+                    verdict = stay_apart(pair := (before[_LAST_MERGED], piece))
+                    if verdict or verdict is None and self._may_follow(pair):
+                        merged = piece
+            if length != 1 and (total := lattice[-1][_TOTAL] + self.unknown_score) > best:
+                best, last = total, character
+            lattice.append((state, best, last, merged or character))
+        best_path = _trace_back(lattice, _LAST_BEST)
+        return best_path if is_plain else _trace_back(lattice, _LAST_MERGED), best_path
 
     def _ids_of(self, path: list[str]) -> list[int]:
+        if None not in (ids := list(map(self._ids.get, path))):
+            return ids
         ids = []
         for piece in path:
             if piece in self._ids:
@@ -117,12 +142,11 @@ class PieceSearch:
                 ids.append(self._unknown_id)
         return ids
 
-    def _may_follow(self, before: str, piece: str) -> bool:
-        verdict = self._stay_apart.get((before, piece))
-        if verdict is None:
-            if len(self._stay_apart) > _MAX_REMEMBERED_PAIRS:
-                self._stay_apart.clear()
-            verdict = self._stay_apart[before, piece] = self._last_merged(before + piece) == piece
+    def _may_follow(self, pair: tuple[str, str]) -> bool:
+        """Work out, and remember, whether merging keeps two adjacent pieces apart."""
+        if len(self._stay_apart) > _MAX_REMEMBERED_PAIRS:
+            self._stay_apart.clear()
+        verdict = self._stay_apart[pair] = self._last_merged("".join(pair)) == pair[1]
         return verdict
 
     def _last_merged(self, text: str) -> str:
@@ -139,10 +163,10 @@ class PieceSearch:
         return symbols[-1]
 
 
-def _trace_back(lasts: list[str]) -> list[str]:
-    """The path to a word's end, given the last piece of the path to each of its characters."""
-    path, end = [], len(lasts) - 1
+def _trace_back(lattice: list[tuple], field: int) -> list[str]:
+    """The path to a word's end, from the last piece of the path to each of its characters."""
+    path, end = [], len(lattice) - 1
     while end:
-        path.append(lasts[end])
-        end -= len(lasts[end])
+        path.append(piece := lattice[end][field])
+        end -= len(piece)
     return path[::-1]
