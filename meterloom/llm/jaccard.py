@@ -26,6 +26,7 @@ from meterloom.llm.components import smallest_reachable
 from meterloom.llm.shingles import Shingler
 from meterloom.llm.shuffles import Store, join_counted, scratch_tables, stored
 from meterloom.llm.skip_join import prefix_lengths
+from meterloom.operators.joins import sieve, sieved_out
 
 # A prefix is extended by one token in so many, to tell similar sets from chance meetings.
 _EXTENSION_ONE_IN = 4
@@ -60,14 +61,20 @@ class JaccardJoin:
         Rows without an id are left out and other columns are ignored. Rows that share an id are
         one document, with the text that has the highest hash.
         """
-        groups = self._groups(documents, count_links).drop("version")
+        groups = self._groups(documents, count_links).drop("version", "is_repeated")
         return groups if count_links else groups.drop("n_links")
 
     def keep_one_per_group(self, documents: DataFrame) -> DataFrame:
-        """The row with the smallest id of each group, once, and all rows that have no id."""
-        firsts = self._groups(documents, counts_links=False).where("doc_id = component_id")
-        rows = documents.select(*text_key(), F.struct("*").alias("row"))
-        kept = rows.join(firsts, TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
+        """The row with the smallest id of each group, once, and all rows that have no id.
+
+        Few texts are shuffled besides those that go and those whose id is repeated.
+        """
+        groups = self._groups(documents, counts_links=False)
+        contested = groups.where("doc_id != component_id OR is_repeated")
+        rows = documents.select(*text_key(), F.struct("*").alias("row")).where("doc_id IS NOT NULL")
+        firsts = groups.where("doc_id = component_id").select(TEXT_KEY)
+        kept = sieve(rows, contested, ["doc_id"]).join(firsts, TEXT_KEY)
+        kept = kept.dropDuplicates(TEXT_KEY).unionByName(sieved_out(rows, contested, ["doc_id"]))
         return kept.select("row.*").union(documents.where("doc_id IS NULL"))
 
     @property
@@ -80,7 +87,8 @@ class JaccardJoin:
         with scratch_tables(documents.sparkSession) as store:
             profiles = store(self._profiles(texts, shingler))
             chosen = F.max(F.struct("version", "digest", "n_shingles")).alias("text")
-            members = store(profiles.groupBy("doc_id").agg(chosen).select("doc_id", "text.*"))
+            members = profiles.groupBy("doc_id").agg(chosen, F.expr("count(*) > 1 AS is_repeated"))
+            members = store(members.select("doc_id", "text.*", "is_repeated"))
             sets = store(_distinct_sets(members))
             placed = store(_place_in_cells(profiles, sets, store))
             cells = CellJoin(texts, shingler, self._ratio, self.tile_shingles, store, counts_links)
@@ -98,9 +106,10 @@ class JaccardJoin:
             )
             linked = join_counted(
                 members.where("n_shingles > 0"), store(outcomes.drop("doc_id")), "digest", "doc_id"
-            ).select(*TEXT_KEY, "n_shingles", "component_id", "n_links")
+            ).select(*TEXT_KEY, "n_shingles", "component_id", "n_links", "is_repeated")
             wordless = members.where("n_shingles = 0")
-            return stored(linked.union(wordless.selectExpr(*TEXT_KEY, "0L", "doc_id", "0L")))
+            alone = wordless.selectExpr(*TEXT_KEY, "0L", "doc_id", "0L", "is_repeated")
+            return stored(linked.union(alone))
 
     def _profiles(self, texts: DataFrame, shingler: Shingler) -> DataFrame:
         """Each text's set in brief: its digest, its size and its extended ``prefix``.
