@@ -2,13 +2,15 @@
 
 See Anh and Moffat, "Pruned Query Evaluation Using Pre-Computed Impacts" (SIGIR 2006). The index is
 cut into shards, which stay where they are stored. The queries are broadcast past them in blocks of
-bounded size, and Spark merges the tasks' best results.
+bounded size, and Spark merges the tasks' best results. All queries take a shard's segments in the
+same order, so a batch of them shares one reading of each posting.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,12 @@ from meterloom.operators.per_series import spread
 # Impacts run from minus this to plus this.
 _TOP_IMPACT = 63
 
-# The shares of a query's postings after which it looks for a proof that it may stop.
+# The shares of a shard's postings after which a query looks for a proof that it may stop.
 _CHECKPOINTS = (0.25, 0.5, 0.75, 0.9)
 
+# A batch of queries has about so many accumulators, one for each query and vector of the shard.
+_BATCH_ACCUMULATORS = 1 << 19
+
 # A proof suffices if it leaves at most one vector in so many, besides the best k, to be rescored.
 _RESCORED_ONE_IN = 16
 
@@ -110,7 +115,8 @@ class Shard:
     """Some vectors and their postings.
 
     Segment ``i`` is ``postings[bounds[i]:bounds[i + 1]]``: the vectors whose component
-    ``dimensions[i]`` rounds to ``impacts[i]`` steps. Components that round to zero have no posting.
+    ``dimensions[i]`` rounds to ``impacts[i]`` steps. Segments lie in order of falling absolute
+    impact, and components that round to zero have no posting.
     """
 
     ids: np.ndarray
@@ -125,7 +131,7 @@ class Shard:
         rounded = np.rint(vectors / _step(vectors)).astype(np.int8)
         holders, dimensions = np.nonzero(rounded)
         impacts = rounded[holders, dimensions]
-        order = np.lexsort((-impacts, dimensions))
+        order = np.lexsort((dimensions, impacts, -np.abs(impacts)))
         bounds = run_bounds(dimensions[order], impacts[order])
         heads = order[bounds[:-1]]
         places = (part.astype(np.int32) for part in (holders[order], bounds, dimensions[heads]))
@@ -135,45 +141,71 @@ class Shard:
     def step(self) -> float:
         return _step(self.components)
 
-    def improve(self, leaders: Leaders, query_id: int, query: np.ndarray, k: int) -> Leaders:
-        """The ``k`` best of a query's leaders so far and this shard's vectors."""
-        vectors = self.components.reshape(len(self.ids), -1)
-        query = np.append(query, np.zeros(vectors.shape[1]))[: vectors.shape[1]]
-        to_beat = -leaders[-1][0] if len(leaders) == k else -math.inf
-        members = self.possible_members(query, np.flatnonzero(self.ids != query_id), k, to_beat)
-        scores = _exact_products(vectors[members], query)
-        return sorted(leaders + list(zip((-scores).tolist(), self.ids[members].tolist())))[:k]
+    @property
+    def vectors(self) -> np.ndarray:
+        return self.components.reshape(len(self.ids), -1)
+
+    def improve(
+        self, leaders: list[Leaders], query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> list[Leaders]:
+        """For each query of a batch, the ``k`` best of its leaders and this shard's vectors."""
+        width = self.vectors.shape[1]
+        queries = np.pad(queries, [(0, 0), (0, width)])[:, :width]
+        to_beat = np.array([_to_beat(best, k) for best in leaders])
+        possible = self.possible_members(queries, self.ids != query_ids[:, None], k, to_beat)
+        improved = []
+        for best, query, members in zip(leaders, queries, map(np.flatnonzero, possible)):
+            scores = _exact_products(self.vectors[members], query)
+            rivals = zip((-scores).tolist(), self.ids[members].tolist())
+            improved.append(sorted([*best, *rivals])[:k])
+        return improved
 
     def possible_members(
-        self, query: np.ndarray, members: np.ndarray, k: int, to_beat: float = -math.inf
+        self,
+        queries: np.ndarray,
+        members: np.ndarray,
+        k: int,
+        to_beat: np.ndarray | float = -math.inf,
     ) -> np.ndarray:
         """Add up segments, weightiest first, until all but a few members are proved to lose.
 
-        A vector is out once the unread segments and the rounding of impacts cannot lift it to
-        what the k-th accumulator is sure of, or to the score ``to_beat`` from earlier shards.
+        ``members`` and the result mark vectors, in a row for each query. A vector is out once the
+        unread segments and the rounding of impacts cannot lift it to what the k-th accumulator is
+        sure of, or to the score ``to_beat`` from earlier shards. A query with a proof stops.
         """
-        gains = query[self.dimensions] * self.impacts
-        order = np.argsort(-np.abs(gains))[: np.count_nonzero(gains)]
-        starts, sizes = self.bounds[order], np.diff(self.bounds)[order]
-        gains, dimensions = gains[order], self.dimensions[order]
-        read = bounds_of(sizes)
-        accumulators, rounding = np.zeros(len(self.ids)), (0.5 + _ROUNDING) * np.abs(query).sum()
-        done = 0
-        for stop in [*np.searchsorted(read, np.multiply(_CHECKPOINTS, read[-1])), len(order)]:
-            if len(members) <= k + len(self.ids) // _RESCORED_ONE_IN:
+        # No sum can overflow once a query's largest component is one.
+        sizes = np.abs(queries).max(axis=1).clip(min=1)
+        queries, to_beat = queries / sizes[:, None], to_beat / sizes / self.step
+        members, accumulators = members.copy(), np.where(members, 0.0, -math.inf)
+        stops = np.searchsorted(self.bounds, np.multiply(_CHECKPOINTS, self.bounds[-1]))
+        for done, stop in pairwise([0, *stops, len(self.impacts)]):
+            unproved = members.sum(axis=1) > k + len(self.ids) // _RESCORED_ONE_IN
+            if not unproved.any():
                 break
-            postings = self.postings[ranges(starts[done:stop], sizes[done:stop])]
-            np.add.at(accumulators, postings, np.repeat(gains[done:stop], sizes[done:stop]))
-            done = stop
-            may_gain, may_lose = np.zeros_like(query), np.zeros_like(query)
-            np.maximum.at(may_gain, dimensions[done:], gains[done:])
-            np.maximum.at(may_lose, dimensions[done:], -gains[done:])
-            so_far = accumulators[members]
-            assured = np.partition(so_far, -k)[-k] - may_lose.sum() - rounding
-            at_best = so_far + may_gain.sum() + rounding
-            members = members[at_best >= max(assured, to_beat / self.step)]
+            asking = queries[unproved]
+            so_far = accumulators[unproved] + asking @ self._read(done, stop)
+            accumulators[unproved] = so_far
+            assured = np.partition(so_far, -k)[:, -k] - self._most_to_gain(-asking, stop)
+            needed = np.maximum(assured, to_beat[unproved]) - self._most_to_gain(asking, stop)
+            members[unproved] &= so_far >= needed[:, None]
         return members
 
+    def _read(self, start: int, stop: int) -> np.ndarray:
+        """The impacts that some consecutive segments give, by dimension and vector."""
+        bounds = self.bounds[start : stop + 1]
+        segments, holders = start + owners(bounds), self.postings[bounds[0] : bounds[-1]]
+        given = np.zeros(self.vectors.shape[::-1])
+        given[self.dimensions[segments], holders] = self.impacts[segments]
+        return given
+
+    def _most_to_gain(self, queries: np.ndarray, n_read: int) -> np.ndarray:
+        """How far the unread segments and the rounding of impacts can lift a query's scores."""
+        highest, lowest = np.zeros((2, queries.shape[1]), np.int8)
+        np.maximum.at(highest, self.dimensions[n_read:], self.impacts[n_read:])
+        np.minimum.at(lowest, self.dimensions[n_read:], self.impacts[n_read:])
+        rounding = (0.5 + _ROUNDING) * np.abs(queries)
+        return (np.maximum(queries * highest, queries * lowest) + rounding).sum(axis=1)
+
 
 def _search_shards(
     block: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
@@ -184,7 +216,10 @@ def _search_shards(
     for batch in batches:
         for row in batch.to_struct_array():
             shard = Shard(*(row[name].values.to_numpy() for name in _SHARD_ARRAYS))
-            leaders = [shard.improve(*asked, k) for asked in zip(leaders, query_ids, queries)]
+            n_together = max(_BATCH_ACCUMULATORS // max(shard.vectors.shape), 1)
+            for start in range(0, len(query_ids), n_together):
+                some = slice(start, start + n_together)
+                leaders[some] = shard.improve(leaders[some], query_ids[some], queries[some], k)
     rows = [
         (query_id, vec_id, *_narrowed(-negated))
         for query_id, best in zip(query_ids, leaders)
@@ -194,13 +229,19 @@ def _search_shards(
     yield pa.record_batch(list(columns), ["query_id", "vec_id", "score", "excess"])
 
 
+def _to_beat(leaders: Leaders, k: int) -> float:
+    """A score below which no vector can join the leaders, within the range of a double."""
+    score = -leaders[-1][0] if len(leaders) == k else -math.inf
+    return float(min(score, 1e300)) if score > -1e300 else -math.inf
+
+
 def _step(components: np.ndarray) -> float:
     return max(np.ceil(np.abs(components).max() / _TOP_IMPACT), 1.0)
 
 
 def _exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """In doubles where no sum can be rounded, and otherwise in integers of any width."""
-    if np.abs(vectors).max(initial=0) * np.abs(query).sum() < 2**52:
+    if int(np.abs(vectors).max(initial=0)) * int(np.abs(query).max()) * len(query) < 2**52:
         return (vectors @ query).astype(np.int64)
     widened = np.frompyfunc(int, 1, 1)
     return widened(vectors) @ widened(query)

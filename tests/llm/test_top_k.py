@@ -12,15 +12,19 @@ from tests.llm import brute_force
 VECTORS = "vec_id bigint, vector array<bigint>"
 
 
+def possible_members(shard, query, k, to_beat=-inf):
+    everyone = np.ones((1, len(shard.ids)), bool)
+    return np.flatnonzero(shard.possible_members(query[None], everyone, k, to_beat))
+
+
 @pytest.mark.parametrize("spread", [2, 1000, 10**8])
 def test_no_true_member_is_ever_proved_out(spread):
     random = np.random.default_rng(spread)
     vectors = random.integers(-spread, spread, (800, 12)) * (random.random((800, 12)) < 0.7)
-    shard, everyone = Shard.build(np.arange(800), vectors), np.arange(800)
-    for query in vectors[:100]:
+    shard, everyone = Shard.build(np.arange(800), vectors), np.ones((100, 800), bool)
+    for query, members in zip(vectors, shard.possible_members(vectors[:100], everyone, 5)):
         scores = vectors @ query
-        members = shard.possible_members(query, everyone, 5)
-        assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(members)
+        assert members[scores >= np.sort(scores)[-5]].all()
 
 
 def test_a_clear_lead_ends_the_search_before_the_weak_segments():
@@ -29,7 +33,36 @@ def test_a_clear_lead_ends_the_search_before_the_weak_segments():
     shard = Shard.build(np.arange(640), vectors)
     # Reading a posting of the lowest impact would now fail.
     shard.postings[np.repeat(shard.impacts, np.diff(shard.bounds)) == 1] = 10**6
-    assert shard.possible_members(np.full(4, 9), np.arange(640), 5).tolist() == [0, 1, 2, 3, 4]
+    assert possible_members(shard, np.full(4, 9), 5).tolist() == [0, 1, 2, 3, 4]
+
+
+def test_a_query_with_a_proof_stops_while_the_rest_of_its_batch_reads_on(monkeypatch):
+    vectors = np.random.default_rng(4).integers(-3, 4, (640, 8))
+    vectors[:5, 0] = 63
+    shard, bound, n_asking = Shard.build(np.arange(640), vectors), Shard._most_to_gain, {}
+    assert (np.diff(np.abs(shard.impacts)) <= 0).all()
+
+    def counting(shard, queries, n_read):
+        n_asking[n_read] = len(queries)
+        return bound(shard, queries, n_read)
+
+    monkeypatch.setattr(Shard, "_most_to_gain", counting)
+    queries = np.array([[9] + [0] * 7, [0] + [9] * 7])
+    clear, _ = shard.possible_members(queries, np.ones((2, 640), bool), 5)
+    assert np.flatnonzero(clear).tolist() == [0, 1, 2, 3, 4]
+    assert list(n_asking.values()) == [2, 1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("size", [1e150, 1e306])
+def test_leaders_are_exact_where_scores_exceed_a_double(size):
+    vectors = np.random.default_rng(5).integers(-99, 100, (400, 6)) * size
+    ids, leaders = np.arange(400), [[] for _ in range(8)]
+    for part in np.split(ids, 2):
+        leaders = Shard.build(part, vectors[part]).improve(leaders, ids[:8], vectors[:8], 3)
+    exact = [list(map(int, vector)) for vector in vectors]
+    for query_id, best in enumerate(leaders):
+        scores = [sum(a * b for a, b in zip(exact[query_id], vector)) for vector in exact]
+        assert best == sorted((-score, n) for n, score in enumerate(scores) if n != query_id)[:3]
 
 
 def test_many_shards_and_blocks_with_ties_equal_all_products(spark, monkeypatch):
@@ -50,9 +83,9 @@ def test_many_shards_and_blocks_with_ties_equal_all_products(spark, monkeypatch)
 def test_a_score_from_an_earlier_shard_rules_out_a_weak_shard():
     vectors = np.random.default_rng(3).integers(1, 60, (640, 4))
     shard, query = Shard.build(np.arange(640), vectors), np.full(4, 9)
-    assert len(shard.possible_members(query, np.arange(640), 5, to_beat=9 * 4 * 130)) == 0
+    assert len(possible_members(shard, query, 5, to_beat=9 * 4 * 130)) == 0
     best = (vectors @ query).argmax()
-    assert best in shard.possible_members(query, np.arange(640), 5, vectors[best] @ query)
+    assert best in possible_members(shard, query, 5, vectors[best] @ query)
 
 
 def test_large_finite_vectors_take_part_with_exact_scores(spark):
