@@ -46,8 +46,10 @@ _SCALE = "(abs(rolling_mean_168) + ifnull(rolling_std_24, 0) + 1)"
 # The newest share of each series on which the number of trees is chosen.
 _VALIDATION_SHARE = 0.2
 
-# Every one of MLlib's many jobs visits every partition, so none should be nearly empty.
-_ROWS_PER_PARTITION = 250_000
+# Every one of MLlib's many jobs visits every partition, so none should be nearly empty. A small
+# fleet is still dealt over a few, so that it does not wait for a single core.
+_FEWEST_ROWS, _MOST_ROWS = 16_000, 250_000
+_FEW_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ class FleetTrainer:
             {"relative_load": F.expr(_relative("hourly_pow")), "is_newest": is_newest}
         )
         # MLlib draws by partition and position, so both are made to follow from the rows alone.
-        n_partitions = math.ceil(features.count() / _ROWS_PER_PARTITION)
+        n_partitions = count_partitions(features.count())
         if not n_partitions:
             raise ValueError("No series has the week of history that training needs")
         labelled = labelled.repartition(n_partitions, *keys, "dt").sortWithinPartitions(*keys, "dt")
@@ -107,6 +109,12 @@ class FleetTrainer:
         ).fit(rows)
 
 
+def count_partitions(n_rows: int) -> int:
+    """How many partitions so many training rows get. The size of the cluster plays no part."""
+    for_small_fleet = min(math.ceil(n_rows / _FEWEST_ROWS), _FEW_PARTITIONS)
+    return max(math.ceil(n_rows / _MOST_ROWS), for_small_fleet)
+
+
 def best_round(errors: Sequence[float], patience: int) -> int:
     """The round, from 1, with the lowest error before ``patience`` rounds pass without a lower."""
     best = 0

@@ -10,8 +10,9 @@ from pyspark.ml.regression import GBTRegressionModel
 from meterloom.cli import main
 from meterloom.columns import PLANT
 from meterloom.functions.times import cyclical_hour
+from meterloom.operators import fleet_model
 from meterloom.operators.features import feature_table, start_features
-from meterloom.operators.fleet_model import FleetTrainer, best_round, count_trees
+from meterloom.operators.fleet_model import FleetTrainer, best_round, count_partitions, count_trees
 from meterloom.plans.fleet import FLEET_MODEL, fleet_model_forecast
 from meterloom.plans.inputs import FORECAST_START, plant_series
 from meterloom.sources.reports import FORECAST_REPORT
@@ -102,6 +103,21 @@ def test_row_order_and_later_readings_change_nothing(spark, steps, tmp_path):
     assert_same_rows(fleet_model_forecast(spark, folder, trainer=FEW_TREES), steps, tolerance=0)
 
 
+def test_partitions_follow_from_the_number_of_rows():
+    sizes = [0, 1, 16_001, 56_000, 1_000_000, 10**9]
+    assert list(map(count_partitions, sizes)) == [0, 1, 2, 4, 8, 4000]
+
+
+def test_a_fit_on_several_partitions_is_the_same_in_any_row_order(spark, monkeypatch):
+    monkeypatch.setattr(fleet_model, "_FEWEST_ROWS", 100)
+    features = feature_table(series(spark, daily_cycle(560)), PLANT).cache()
+    one, other = (
+        FEW_TREES.fit(rows).transform(features).select("dt", "prediction")
+        for rows in (features, features.repartition(3).sortWithinPartitions("hourly_pow"))
+    )
+    assert_same_rows(one, other, tolerance=0)
+
+
 def test_without_training_rows_there_is_no_forecast(spark, tmp_path):
     assert fleet_model_forecast(spark, write_tables(tmp_path, readings=readings_of(3))).isEmpty()
 
