@@ -145,7 +145,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     points = embeddings.select("vec_id", F.transform("embedding", _on_grid).alias("point"))
-    groups = VectorGroups.of(points, "point")
+    # The points are read three times, and take a fraction of the embeddings' space.
+    groups = VectorGroups.of(stored(points), "point")
     model = Whitening.fit(groups, N_WHITENED, count_copies=False)
     results = model.transform(groups).withColumn("deviation", _deviation(model))
     results = stored(results.drop("vector"))

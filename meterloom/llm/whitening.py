@@ -19,6 +19,9 @@ from meterloom.llm.shuffles import join_counted, stored
 # The covariance is one matrix, in each task and on the driver. At this width it takes 512 MiB.
 MAX_DIMENSIONS = 8192
 
+# Null if an entry is null. Unlike a test with a lambda, this one runs in generated code.
+_IS_USABLE = "NOT arrays_overlap(vector, array(double('NaN'), double('Inf'), double('-Inf')))"
+
 
 @dataclass(frozen=True)
 class VectorGroups:
@@ -40,14 +43,12 @@ class VectorGroups:
         ``MAX_DIMENSIONS``, raises ``ValueError``.
         """
         vector = F.col(column).cast("array<double>").alias("vector")
-        members = rows.select(F.struct("*").alias("row"), vector).where(
-            "forall(vector, x -> abs(x) < double('Infinity'))"
-        )
+        members = rows.select(F.struct("*").alias("row"), vector).where(_IS_USABLE)
         longest = members.selectExpr("ifnull(max(size(vector)), 0)").first()[0]
         width = longest if n_dimensions is None else n_dimensions
         if longest > min(width, MAX_DIMENSIONS):
             raise ValueError(f"A vector has {longest} entries, which is too many")
-        padded = f"transform(vector, x -> x + 0D) || array_repeat(0D, {width} - size(vector))"
+        padded = f"vector || array_repeat(0D, {width} - size(vector))"
         members = members.withColumn("vector", F.expr(padded))
         distinct = members.groupBy("vector").agg(F.count("*").alias("n_rows"))
         members = members.select("row", _fingerprint())

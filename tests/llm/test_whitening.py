@@ -5,6 +5,7 @@ import pytest
 
 from meterloom.llm import jobs
 from meterloom.llm.model_files import load_model, save_model
+from meterloom.llm.shuffles import stored
 from meterloom.llm.whitening import VectorGroups, Whitening, identity_error, whiten
 from tests.builders import frame, tuples
 from tests.llm.corpus import write_corpus
@@ -114,3 +115,16 @@ def test_the_job_fits_on_distinct_grid_points_and_gives_exact_deviations(spark,
 
 def test_the_job_takes_an_empty_table(spark, tmp_path):
     assert jobs.whitened_embeddings(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("mode", ["CODEGEN_ONLY", "NO_CODEGEN"])
+def test_signed_zeros_meet_and_unusable_entries_go_with_or_without_generated_code(spark, mode):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.factoryMode", mode)
+    session.conf.set("spark.sql.codegen.wholeStage", mode == "CODEGEN_ONLY")
+    vectors = [[1.0, 0.0], [1.0, -0.0], [1.0], [], [-0.0]]
+    vectors += [None, *([1.0, odd] for odd in (None, nan, -nan, inf, -inf))]
+    rows = frame(session, "vec_id bigint, embedding array<double>", enumerate(vectors))
+    groups = VectorGroups.of(stored(rows), "embedding")
+    counted = groups.distinct.selectExpr("*", "n_rows AS n_copies")
+    assert tuples(groups.join_back(counted, "vec_id")) == [(0, 3), (1, 3), (2, 3), (3, 2), (4, 2)]
