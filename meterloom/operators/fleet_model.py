@@ -176,7 +176,7 @@ def _predict(trees: Ensemble, leaf_values: np.ndarray, features: np.ndarray) ->
     levels = (next(known[n] for n in (name, *rest) if n in known) for name, rest in _LEVELS.items())
     relative = [(level - centre) / scale for level in levels]
     inputs = [*(known[name] for name in HOUR_FEATURES), *relative, spread / scale]
-    return centre + trees.total(np.array([inputs]), leaf_values)[0] * scale
+    return centre + trees.total_of_one(np.array(inputs), leaf_values) * scale
 
 
 def _relative(*choices: str) -> str:

@@ -49,7 +49,7 @@ def forecast_series(history: pa.Table, model: pa.Table, start: datetime, n_hours
     ensemble, leaf_values = Ensemble(model, FORECAST_FEATURES), model["leaf_value"].to_numpy()
 
     def predict(features: np.ndarray) -> float:
-        return ensemble.total(features[None], leaf_values)[0]
+        return ensemble.total_of_one(features, leaf_values)
 
     return trace_series(history, predict, start, n_hours).drop_columns(list(HISTORY_FEATURES))
 
@@ -75,15 +75,18 @@ def _recurse(
     by_clock = np.full(WEEK + n_hours, np.nan)
     by_clock[WEEK - hours_back[hours_back <= WEEK]] = loads[hours_back <= WEEK]
     by_row = np.concatenate([loads, np.empty(n_hours)])
+    angles = (2 * np.pi * hour / DAY for hour in range(DAY))
+    clock = [(hour, np.sin(angle), np.cos(angle)) for hour, angle in enumerate(angles)]
     for step in range(n_hours):
-        hour = (first_hour + step) % DAY
-        angle = 2 * np.pi * hour / DAY
         known = by_row[: len(loads) + step]
-        day = known[-DAY:]
+        day, week = known[-DAY:], known[-WEEK:]
+        # On so few values NumPy's own mean and deviation spend most of their time on checks.
+        mean = day.sum() / len(day)
+        variance = np.square(day - mean).sum() / (len(day) - 1) if len(day) > 1 else np.nan
         features[step] = [
-            *(hour, np.sin(angle), np.cos(angle)),
-            *(by_clock[WEEK + step - lag] for lag in LAGS),
-            *(day.mean(), day.std(ddof=1) if len(day) > 1 else np.nan, known[-WEEK:].mean()),
+            *clock[(first_hour + step) % DAY],
+            *[by_clock[WEEK + step - lag] for lag in LAGS],
+            *(mean, np.sqrt(variance), week.sum() / len(week)),
         ]
         by_clock[WEEK + step] = predict(features[step])
         by_row[len(known)] = by_clock[WEEK + step]

@@ -1,6 +1,7 @@
 """A tree ensemble as flat arrays, made from and turned into the rows of a node table."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,21 @@ class Ensemble:
             totals[start : start + step] = leaf_values[leaves].sum(axis=1)
         return totals
 
+    def total_of_one(self, row: np.ndarray, leaf_values: np.ndarray) -> float:
+        """``total`` for a single row, in the fewest array steps. A forecast calls it every hour."""
+        has_missing, node = np.isnan(row).any(), self.roots
+        for _ in range(self._depth):
+            value = row[self._feature[node]]
+            goes_right = value > self._threshold[node]
+            if has_missing:
+                goes_right |= np.isnan(value) & self._missing_right[node]
+            node = self._children[node + node + goes_right]
+        return leaf_values[node].sum()
+
+    @cached_property
+    def _depth(self) -> int:
+        return int(self.depths().max())
+
     def _descend(self, rows: np.ndarray) -> np.ndarray:
         cells = rows.ravel()
         has_missing = np.isnan(cells).any()
