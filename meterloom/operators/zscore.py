@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from meterloom.columns import MACHINE, Keys
 from meterloom.functions.times import hour_number
-from meterloom.operators.per_series import spread
+from meterloom.operators.per_series import columns_besides, map_series
 from meterloom.operators.series import in_time_order
 
 # By default an hour is flagged if it lies over 2.5 deviations from the mean of the last day.
@@ -35,12 +38,19 @@ def with_own_zscores(
     series: DataFrame, keys: Keys, windows: Sequence[int] = SWEPT_WINDOWS
 ) -> DataFrame:
     """Like ``with_zscores``, by each row's ``threshold`` and ``window_rows`` in ``windows``."""
-    choices = [
-        [F.when(F.col("window_rows") == n, stat) for stat in _rolling_stats(in_time_order(keys), n)]
-        for n in windows
-    ]
-    mean, std = (F.coalesce(*stats) for stats in zip(*choices))
-    return _scored(series, mean, std, F.col("threshold"))
+
+    def add_stats(rows: pa.Table) -> pa.Table:
+        stats = [pa.nulls(rows.num_rows, pa.float64())] * 2
+        for n in set(windows).intersection(rows["window_rows"].unique().to_pylist()):
+            is_own, own = pc.equal(rows["window_rows"], n), _series_stats(rows["hourly_pow"], n)
+            stats = [pc.if_else(is_own, *choices) for choices in zip(own, stats)]
+        return rows.append_column("rolling_mean", stats[0]).append_column("rolling_std", stats[1])
+
+    series = series.drop("rolling_mean", "rolling_std")
+    columns = f"{columns_besides(series, keys)}, rolling_mean double, rolling_std double"
+    described = map_series(series, keys, add_stats, columns)
+    described = described.select(*series.columns, "rolling_mean", "rolling_std")
+    return _scored(described, F.col("rolling_mean"), F.col("rolling_std"), F.col("threshold"))
 
 
 def zscore_direction() -> Column:
@@ -81,22 +91,23 @@ def sweep_settings(
 
     All windows share one sort, and each machine is counted where it lies before plants are summed.
     """
-    order = in_time_order(MACHINE)
-    distances = {}
-    for rows in windows:
-        mean, std = _rolling_stats(order, rows)
-        distances[f"z_{rows}"] = F.abs(F.try_divide(F.col("hourly_pow") - mean, std))
-    counts = ", ".join(
-        f"struct({rows} AS window_rows, {limit}D AS threshold, count_if(z_{rows} > {limit}D) AS n)"
-        for rows in windows
-        for limit in thresholds
-    )
+
+    def count_flags(machine: pa.Table) -> pa.Table:
+        loads, counts = machine["hourly_pow"], []
+        for n_rows in windows:
+            mean, std = _series_stats(loads, n_rows)
+            scores = pc.divide(pc.subtract(loads, mean), std).filter(pc.not_equal(std, 0))
+            distances = np.abs(scores.drop_null().to_numpy())
+            # As in Spark, NaN lies above every number.
+            counts += [(n_rows, limit, (~(distances <= limit)).sum()) for limit in thresholds]
+        columns = map(pa.array, zip(*counts), (pa.int32(), pa.float64(), pa.int64()))
+        table = pa.table(list(columns), ["window_rows", "threshold", "n"])
+        return table.append_column("n_hours", pa.repeat(machine.num_rows, table.num_rows))
+
+    counted = "window_rows int, threshold double, n bigint, n_hours bigint"
+    hours = machine_series.select(*MACHINE, "dt", "hourly_pow")
     return (
-        spread(machine_series, MACHINE)
-        .withColumns(distances)
-        .groupBy(*MACHINE)
-        .agg(F.expr("count(*) AS n_hours"), F.expr(f"array({counts}) AS settings"))
-        .select("plant_id", "n_hours", F.inline("settings"))
+        map_series(hours, MACHINE, count_flags, counted)
         .groupBy("plant_id", "window_rows", "threshold")
         .agg(
             F.expr("sum(n_hours) AS n_hours"),
@@ -150,3 +161,25 @@ def _scored(series: DataFrame, mean: Column, std: Column, threshold: Column) ->
 def _rolling_stats(order: WindowSpec, n_rows: int) -> tuple[Column, Column]:
     frame = order.rowsBetween(1 - n_rows, 0)
     return F.avg("hourly_pow").over(frame), F.stddev_samp("hourly_pow").over(frame)
+
+
+def _series_stats(loads: pa.ChunkedArray, n_rows: int) -> tuple[pa.Array, pa.Array]:
+    """Inside a task: ``_rolling_stats`` of one series, equal to the last bit.
+
+    Spark adds up each frame on its own, which is slow for frames of a week. Here all frames take
+    their rows together, in Spark's order and by its formulas (Welford, 1962).
+    """
+    values = np.pad(loads.fill_null(0).to_numpy(), (n_rows - 1, 0))
+    present = np.pad(loads.is_valid().to_numpy(), (n_rows - 1, 0))
+    count, total, mean, squares = np.zeros((4, len(loads)))
+    with np.errstate(all="ignore"):
+        for start in range(n_rows):
+            value, is_there = (one[start : start + len(loads)] for one in (values, present))
+            count += is_there
+            total += value
+            distance = np.where(is_there, value - mean, 0)
+            shift = distance / np.maximum(count, 1)
+            mean += shift
+            squares += distance * (distance - shift)
+        std = np.sqrt(squares / (count - 1))
+        return pa.array(total / count, mask=count < 1), pa.array(std, mask=count < 2)
