@@ -116,6 +116,10 @@ class StoredTable:
         periods = self.periods if periods is None else periods
         return self._current(self._commit.locations(periods), like, where)
 
+    def all_versions(self, periods: Sequence[str], where: Column | None = None) -> DataFrame:
+        """The periods' rows, superseded ones included. Nothing is shuffled."""
+        return self._scan(self._commit.locations(periods), where).drop("written_in")
+
     def written_since(self, version: int) -> DataFrame:
         """The current rows that were written after that version. No older folder is opened."""
         locations = self._commit.locations(self.periods, version)

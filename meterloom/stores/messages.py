@@ -1,15 +1,17 @@
 """Raw meter messages, freed of replays and superseded corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.columns import MACHINE, MEASURES
 from meterloom.functions.numbers import finite
 from meterloom.functions.times import unpack_valid_time
+from meterloom.operators.joins import sieve, sieved_out
 from meterloom.operators.rollup import is_usable
 from meterloom.sources.skipping import SeriesOrder
 from meterloom.sources.stored_table import StoredTable
 from meterloom.sources.tables import MEASURE_COLUMNS, SCHEMAS
+from meterloom.workspace import checkpoint
 
 _MEASUREMENT = [*MACHINE, "reading_time"]
 
@@ -37,8 +39,9 @@ class MessageLog:
 class CurrentReadings:
     """Per machine and second, the version that arrived last, and how many versions there were.
 
-    A narrow ledger of the message numbers seen for each second makes the count immune to replays.
-    A batch shuffles and writes only the seconds that it has versions of.
+    Nearly every second is reported once, and is stored as it comes. Only for the others are
+    versions compared, and a narrow ledger of their message numbers makes the count immune to
+    replays. A batch writes only the seconds that it has versions of.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -56,27 +59,66 @@ class CurrentReadings:
         )
 
     def apply(self, readings: DataFrame) -> None:
-        versions = readings.where(is_usable()).withColumns(
+        usable = readings.where(is_usable())
+        versions = usable.withColumns(
             {
                 "reading_time": unpack_valid_time("local_time"),
                 **{measure: finite(measure) for measure in MEASURES},
             }
+        ).withColumn("second", F.xxhash64(*_MEASUREMENT))
+        machine_days = checkpoint(_first_of_each_day(usable))
+        days = self._table.periods_of(machine_days)
+        is_near = self._table.order.scan_filter(machine_days)
+        repeated = checkpoint(self._repeated_seconds(versions, machine_days, days, is_near))
+        winners = self._winners(checkpoint(sieve(versions, repeated, ["second"])), days, is_near)
+        sole = sieved_out(versions, repeated, ["second"]).withColumn("n_versions", F.lit(1))
+        self._table.append(winners.unionByName(sole.select(winners.columns)))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _repeated_seconds(
+        self, versions: DataFrame, machine_days: DataFrame, days: list[str], is_near: Column
+    ) -> DataFrame:
+        """The hashes of the batch's seconds that it has twice or that are stored already.
+
+        Two seconds that share a hash merely take the longer way, on which keys are compared.
+        """
+        stored, wanted = (
+            rows.withColumn("day", F.to_date("reading_time"))
+            for rows in (self._table.all_versions(days, is_near), machine_days)
         )
-        self._ledger.append_new(versions.select(*_MEASUREMENT, "reading_id"), ["reading_id"])
-        days, touched = self._table.periods_of(versions), versions.select(_MEASUREMENT)
+        near = sieve(stored, wanted, [*MACHINE, "day"])
+        return (
+            versions.selectExpr("second", "true AS is_new")
+            .union(near.select(F.xxhash64(*_MEASUREMENT), F.lit(False)))
+            .groupBy("second")
+            .agg(F.expr("count(*) > 1 AND bool_or(is_new) AS is_repeated"))
+            .where("is_repeated")
+            .select("second")
+        )
+
+    def _winners(self, versions: DataFrame, days: list[str], is_near: Column) -> DataFrame:
+        """Enter these versions and their stored rivals in the ledger, and decide between them."""
+        touched = versions.select(_MEASUREMENT)
+        stored = checkpoint(self._table.read(days, touched, is_near))
+        rivals = stored.unionByName(versions, allowMissingColumns=True)
+        self._ledger.append_new(rivals.select(*_MEASUREMENT, "reading_id"), ["reading_id"])
         content = ", ".join(["received_at", "reading_id", "operation", *MEASURES])
         # Ledger rows have no arrival time, so they are counted but never win.
-        winners = (
-            self._table.read(days, like=touched)
-            .unionByName(versions, allowMissingColumns=True)
-            .unionByName(self._ledger.read(days, like=touched), allowMissingColumns=True)
+        return (
+            rivals.unionByName(self._ledger.read(days, touched, is_near), allowMissingColumns=True)
             .groupBy(*_MEASUREMENT)
             .agg(
                 F.expr(f"max(struct({content})) AS winner"),
                 F.expr("count_if(received_at IS NULL) AS n_versions"),
             )
+            .select(*_MEASUREMENT, "winner.*", "n_versions")
         )
-        self._table.append(winners.select(*_MEASUREMENT, "winner.*", "n_versions"))
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+
+def _first_of_each_day(readings: DataFrame) -> DataFrame:
+    """Per machine and day, the earliest ``reading_time``. It is built once for each of them."""
+    days = readings.groupBy(*MACHINE, F.expr("local_time div 1000000"))
+    first = days.agg(F.min("local_time").alias("earliest"))
+    return first.select(*MACHINE, unpack_valid_time("earliest").alias("reading_time"))

@@ -353,3 +353,13 @@ def test_a_batch_of_many_nights_may_be_interrupted(
     monitor = ForestMonitor(spark, str(tmp_path))
     monitor.apply(readings(*eight_dates), 0)
     assert tuples(monitor.read(), "dt", "iso_score", "fitted_through") == nightly_alerts
+
+
+def test_only_seconds_with_rival_versions_enter_the_ledger(spark, tmp_path, readings):
+    first = [reading(at(hour), 1.0) for hour in range(30)]
+    store = CurrentReadings(spark, str(tmp_path))
+    store.apply(readings(*first))
+    store.apply(readings(reading(at(3), 2.0, received_at=at(50)), first[4]))
+    assert tuples(store.read(), "active_power", "n_versions") == [(1, 1)] * 29 + [(2, 2)]
+    ledger = spark.read.parquet(*map(str, tmp_path.glob("reading_versions/batch-*/*/part-*")))
+    assert tuples(ledger, "reading_time") == [(at(3),), (at(3),), (at(4),)]
