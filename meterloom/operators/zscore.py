@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterloom.columns import MACHINE, Keys
 from meterloom.functions.times import hour_number
-from meterloom.operators.per_series import columns_besides, map_series
+from meterloom.operators.per_series import columns_besides, map_series, spread
 from meterloom.operators.series import in_time_order
 
 # By default an hour is flagged if it lies over 2.5 deviations from the mean of the last day.
@@ -86,28 +86,16 @@ def sweep_settings(
     machine_series: DataFrame,
     windows: Sequence[int] = SWEPT_WINDOWS,
     thresholds: Sequence[float] = SWEPT_THRESHOLDS,
+    in_arrays: bool = False,
 ) -> DataFrame:
     """Per plant, window and threshold, the machine hours and machines that would be flagged.
 
     All windows share one sort, and each machine is counted where it lies before plants are summed.
+    ``in_arrays`` gives the same counts much faster for long windows, but needs Python workers.
     """
-
-    def count_flags(machine: pa.Table) -> pa.Table:
-        loads, counts = machine["hourly_pow"], []
-        for n_rows in windows:
-            mean, std = _series_stats(loads, n_rows)
-            scores = pc.divide(pc.subtract(loads, mean), std).filter(pc.not_equal(std, 0))
-            distances = np.abs(scores.drop_null().to_numpy())
-            # As in Spark, NaN lies above every number.
-            counts += [(n_rows, limit, (~(distances <= limit)).sum()) for limit in thresholds]
-        columns = map(pa.array, zip(*counts), (pa.int32(), pa.float64(), pa.int64()))
-        table = pa.table(list(columns), ["window_rows", "threshold", "n"])
-        return table.append_column("n_hours", pa.repeat(machine.num_rows, table.num_rows))
-
-    counted = "window_rows int, threshold double, n bigint, n_hours bigint"
-    hours = machine_series.select(*MACHINE, "dt", "hourly_pow")
+    count = _count_in_arrays if in_arrays else _count_in_frames
     return (
-        map_series(hours, MACHINE, count_flags, counted)
+        count(machine_series, windows, thresholds)
         .groupBy("plant_id", "window_rows", "threshold")
         .agg(
             F.expr("sum(n_hours) AS n_hours"),
@@ -150,6 +138,48 @@ def attribute_alerts(plant_alerts: DataFrame, machine_scores: DataFrame) -> Data
     )
 
 
+def _count_in_frames(
+    machine_series: DataFrame, windows: Sequence[int], thresholds: Sequence[float]
+) -> DataFrame:
+    order = in_time_order(MACHINE)
+    distances = {}
+    for rows in windows:
+        mean, std = _rolling_stats(order, rows)
+        distances[f"z_{rows}"] = F.abs(F.try_divide(F.col("hourly_pow") - mean, std))
+    counts = ", ".join(
+        f"struct({rows} AS window_rows, {limit}D AS threshold, count_if(z_{rows} > {limit}D) AS n)"
+        for rows in windows
+        for limit in thresholds
+    )
+    return (
+        spread(machine_series, MACHINE)
+        .withColumns(distances)
+        .groupBy(*MACHINE)
+        .agg(F.expr("count(*) AS n_hours"), F.expr(f"array({counts}) AS settings"))
+        .select("plant_id", "n_hours", F.inline("settings"))
+    )
+
+
+def _count_in_arrays(
+    machine_series: DataFrame, windows: Sequence[int], thresholds: Sequence[float]
+) -> DataFrame:
+    def count_flags(machine: pa.Table) -> pa.Table:
+        loads, counts = machine["hourly_pow"], []
+        for n_rows in windows:
+            mean, std = _series_stats(loads, n_rows)
+            scores = pc.divide(pc.subtract(loads, mean), std).filter(pc.not_equal(std, 0))
+            distances = np.abs(scores.drop_null().to_numpy())
+            # As in Spark, NaN lies above every number.
+            counts += [(n_rows, limit, (~(distances <= limit)).sum()) for limit in thresholds]
+        columns = map(pa.array, zip(*counts), (pa.int32(), pa.float64(), pa.int64()))
+        table = pa.table(list(columns), ["window_rows", "threshold", "n"])
+        return table.append_column("n_hours", pa.repeat(machine.num_rows, table.num_rows))
+
+    counted = "window_rows int, threshold double, n bigint, n_hours bigint"
+    hours = machine_series.select(*MACHINE, "dt", "hourly_pow")
+    return map_series(hours, MACHINE, count_flags, counted)
+
+
 def _scored(series: DataFrame, mean: Column, std: Column, threshold: Column) -> DataFrame:
     return (
         series.withColumns({"rolling_mean": mean, "rolling_std": std})

@@ -75,7 +75,8 @@ def detect(
     """
     machines = checkpoint(machine_load(readings))
     if alert_rate is not None:
-        chosen = checkpoint(zscore.choose_settings(zscore.sweep_settings(machines), alert_rate))
+        sweep = zscore.sweep_settings(machines, in_arrays=True)
+        chosen = checkpoint(zscore.choose_settings(sweep, alert_rate))
         settings = DetectorSettings(contamination=alert_rate, per_plant=chosen)
     features = feature_table(spread(sum_machines(machines), PLANT), PLANT)
     with publish(readings.sparkSession, output_dir) as results:

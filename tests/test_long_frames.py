@@ -16,7 +16,8 @@ def test_scores_and_counts_equal_those_of_sliding_frames_without_using_any(spark
     own = {"equipment": F.lit("kiln"), "window_rows": F.lit(n_rows), "threshold": F.lit(2.0)}
     machines = machines.withColumns(own)
     expected = with_zscores(machines, MACHINE, n_rows, 2.0)
-    scored, swept = with_own_zscores(machines, MACHINE), sweep_settings(machines, [n_rows], [2.0])
+    scored = with_own_zscores(machines, MACHINE)
+    swept = sweep_settings(machines, [n_rows], [2.0], in_arrays=True)
     assert_same_rows(scored, expected, tolerance=0)
     counts = expected.groupBy("plant_id").agg(F.count("*"), F.count_if("zscore_anomaly"))
     assert tuples(swept, "plant_id", "n_hours", "n_flagged") == tuples(counts)
