@@ -20,6 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._gateway = spark.sparkContext._gateway
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._name_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -36,6 +37,10 @@ class Folder:
         uri = self._system.makeQualified(self._locate("")).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    def resolved(self) -> str:
+        """Where an existing folder really lies, behind any of Hadoop's mount tables."""
+        return self._system.resolvePath(self._locate("")).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
@@ -100,5 +105,24 @@ class Folder:
         finally:
             self._system.delete(self._locate(name), True)
 
+    def can_join_files(self) -> bool:
+        """Whether the store allows ``joining``. HDFS does it without reading the files."""
+        return self._system.hasPathCapability(self._locate(""), "fs.capability.paths.concat")
+
+    @contextmanager
+    def joining(self, name: str) -> Iterator[str]:
+        """Yield the path of an empty subfolder, whose ``part-`` files then become this one file."""
+        with self.scratch("parts") as scratch:
+            yield scratch
+            parts = self._system.listStatus(self._hadoop_path(scratch), self._name_filter("part-*"))
+            # HDFS joins only files that lie in one folder and are not empty.
+            filled = sorted((part.getPath() for part in parts if part.getLen()), key=str)
+            paths = self._gateway.new_array(self._hadoop_path, len(filled))
+            paths[:], joined = filled, f"{scratch.rpartition('/')[2]}/joined"
+            self.write_text(joined, "")
+            if filled:
+                self._system.concat(self._locate(joined), paths)
+            self.rename(joined, name)
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
