@@ -25,8 +25,8 @@ NODE = np.dtype(
 # Fewer models than this do not repay the bookkeeping of shared steps.
 MIN_SHARING_MODELS = 6
 
-# Leaves searched at once; few enough for the work arrays to stay in the CPU cache.
-_SEARCHED_LEAVES = 48
+# Few enough for the work arrays to stay in the CPU cache.
+_LEAVES_AT_ONCE = 48
 
 # Rounding moves two sums over n rows apart by less than this times n squared.
 _ROUNDING = 2e-15
@@ -36,7 +36,8 @@ class Grower:
     """Holds the binned rows of some models, one after the other, and the leaves that are growing.
 
     A leaf knows its rows as a bit set. When it is cut, the smaller side becomes a new leaf and the
-    larger one takes its place, with the histograms that remain. So only the smaller side is read.
+    larger one takes its place, with the histograms that remain. So only the smaller side's drawn
+    rows and features are read, and not even those if neither side can be cut again.
     """
 
     def __init__(
@@ -49,7 +50,7 @@ class Grower:
     ):
         self._n_bins, self._max_splits, self._min_rows = n_bins, max(2, max_leaves) - 1, min_rows
         self._inputs = list(zip(bins, n_train))
-        self._lengths = np.array([one.shape[1] for one in bins])
+        self._lengths, self._n_train = np.array([one.shape[1] for one in bins]), np.array(n_train)
         n_bytes = 8 * -(-self._lengths.max() // 64)
         goes_left = np.zeros((len(bins), len(bins[0]), n_bins, n_bytes), dtype=np.uint8)
         last_bins = np.arange(n_bins, dtype=np.min_scalar_type(n_bins))[:, None]
@@ -57,23 +58,24 @@ class Grower:
             packed = np.packbits(one.astype(last_bins.dtype)[:, None] <= last_bins, axis=2)
             sets[..., : packed.shape[2]] = packed
         self._goes_left = goes_left.view(np.uint64)
-        self._bins = np.concatenate(bins, axis=1).astype(last_bins.dtype)
+        self._training_bins = [one[:, :n].astype(last_bins.dtype) for one, n in self._inputs]
         self._models = np.arange(len(bins))
 
         capacity = self._lengths.clip(max=self._max_splits + 1).sum()
-        self._model, self._number = np.empty((2, capacity), dtype=np.intp)
+        self._model, self._number, self._path = np.empty((3, capacity), dtype=np.intp)
         self._size, self._running = np.empty(capacity), None
         self._members = np.empty((capacity, n_bytes // 8), dtype=np.uint64)
         self.keep(np.ones(len(bins), dtype=bool))
 
     def keep(self, is_kept: np.ndarray) -> None:
         """Go on with only these of the models."""
-        self._bins = self._bins.compress(is_kept.repeat(self._lengths), axis=1)
         self._models, self._lengths = self._models[is_kept], self._lengths[is_kept]
         self._starts = self._lengths.cumsum() - self._lengths
-        self._root_of = np.arange(len(self._lengths)).repeat(self._lengths)
-        self._root_cells = self._bins + self._root_of * self._n_bins
-        self._alone = []
+        self._n_train, self._features, self._alone = self._n_train[is_kept], None, []
+        self._training_starts = self._n_train.cumsum() - self._n_train
+        bit_no = np.arange(64 * self._members.shape[1])
+        self._is_row = bit_no < self._lengths[:, None]
+        self._is_training = (bit_no < self._n_train[:, None])[self._is_row]
         if len(self._models) < MIN_SHARING_MODELS:
             for number, start in zip(self._models, self._starts):
                 bins, n_train = self._inputs[number]
@@ -102,16 +104,13 @@ class Grower:
         self, features: np.ndarray, weights: np.ndarray, n_drawn: np.ndarray
     ) -> tuple[np.ndarray, ...]:
         n_leaves, n_levels, levels = len(features), self._max_splits.bit_length(), []
-        self._features, self._weights = features, weights
-        if self._running is None:
-            self._running = np.empty((len(self._size), features.shape[1] * self._n_bins))
-        leaves, leaf_of, n_splits = np.arange(n_leaves), self._root_of.copy(), 0 * self._lengths
-        self._model[leaves], self._number[leaves], self._size[leaves] = leaves, 0, n_drawn
-        self._members[leaves] = self._goes_left[self._models, 0, -1]
-        self._add_up(self._root_cells, weights, leaves, self._running[:n_leaves])
+        leaves, n_splits = self._plant_roots(features, weights, n_drawn), 0 * self._lengths
+        # A path has one bit for each level, which is set on the smaller side of a cut.
+        paths = np.zeros(self._is_row.shape, dtype=np.min_scalar_type(2**n_levels - 1))
+        fewest = max(2, 2 * self._min_rows)
         while len(levels) < n_levels:
             # A leaf that is too small, or that found no cut before, is not searched.
-            if not len(leaves := leaves[self._size[leaves] >= max(2, 2 * self._min_rows)]):
+            if not len(leaves := leaves[self._size[leaves] >= fewest]):
                 break
             leaves, slot, left_rows = self._choose_cuts(leaves, self._max_splits - n_splits)
             if not len(leaves):
@@ -130,11 +129,15 @@ class Grower:
             self._number[new], self._number[leaves] = left_node + is_right, left_node + ~is_right
             self._size[new] = np.minimum(left_rows, right_rows)
             self._size[leaves], self._model[new] = np.maximum(left_rows, right_rows), model
-            rows, owner = self._rows_of(smaller, model)
-            leaf_of[rows] = n_leaves + owner
+            bit, firsts = 1 << len(levels) - 1, (_places(model) == 0).nonzero()[0]
+            self._path[new] = self._path[leaves] | bit
+            moved = np.bitwise_or.reduceat(smaller, firsts).view(np.uint8)
+            paths[model[firsts]] |= np.unpackbits(moved, axis=1) * paths.dtype.type(bit)
+            goes_on = (self._size[leaves] >= fewest) & (n_splits[model] < self._max_splits)
             if len(levels) < n_levels:
-                running = self._running[n_leaves : n_leaves + len(new)]
-                self._running[leaves] -= self._add_up_rows(rows, owner, model, running)
+                for block in _blocks(goes_on.nonzero()[0]):
+                    self._running[new[block]] = running = self._add_up_leaves(new[block])
+                    self._running[leaves[block]] -= running
             leaves = np.where(is_right, (leaves, new), (new, leaves)).T.ravel()
             n_leaves += len(new)
 
@@ -147,55 +150,73 @@ class Grower:
                 nodes[name][first[model] + number] = field
         places = first[self._model[:n_leaves]] + self._number[:n_leaves]
         nodes["n_rows"][places] = self._size[:n_leaves]
-        return nodes, sizes, places[leaf_of]
+        leaf_at = np.empty((len(sizes), 1 << len(levels)), dtype=np.intp)
+        leaf_at[self._model[:n_leaves], self._path[:n_leaves]] = places
+        by_model = zip(leaf_at, paths, self._lengths.tolist())
+        return nodes, sizes, np.concatenate([leaf.take(path[:n]) for leaf, path, n in by_model])
+
+    def _plant_roots(
+        self, features: np.ndarray, weights: np.ndarray, n_drawn: np.ndarray
+    ) -> np.ndarray:
+        """Note what was drawn, and return one leaf per model that holds all its rows."""
+        roots = np.arange(len(features))
+        if not np.array_equal(features, self._features):
+            drawn = [self._training_bins[one][own] for one, own in zip(self._models, features)]
+            self._features, self._bins = features.copy(), np.concatenate(drawn, axis=1)
+            self._root_cells = self._bins + (roots * self._n_bins).repeat(self._n_train)
+        if self._running is None:
+            self._running = np.empty((len(self._size), features.shape[1] * self._n_bins))
+        is_drawn = np.zeros_like(self._is_row)
+        is_drawn[self._is_row] = weights != 0
+        self._drawn = np.packbits(is_drawn, axis=1).view(np.uint64)
+        self._weights = weights[self._is_training]
+        self._model[roots], self._size[roots] = roots, n_drawn
+        self._number[roots] = self._path[roots] = 0
+        self._members[roots] = self._goes_left[self._models, 0, -1]
+        self._running[roots] = self._add_up(self._root_cells, self._weights, len(roots))
+        return roots
 
     def _choose_cuts(self, leaves: np.ndarray, n_allowed: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each model's up to ``n_allowed`` best cuts: leaf, last left slot and rows up to it."""
-        model, starts = self._model[leaves], range(0, len(leaves), _SEARCHED_LEAVES)
-        blocks = (self._running[leaves[start : start + _SEARCHED_LEAVES]] for start in starts)
+        model, blocks = self._model[leaves], (self._running[block] for block in _blocks(leaves))
         search = partial(_best_cuts, n_bins=self._n_bins, min_rows=self._min_rows)
         gain, slot, left_rows, lead = map(np.concatenate, zip(*map(search, blocks)))
         # Subtracted histograms round differently. Where that could decide between two cuts or two
         # leaves, the rows are added up afresh, so a tree does not depend on what was subtracted.
         is_crowded = (np.bincount(model, minlength=len(n_allowed)) > n_allowed)[model]
         unsure = (is_crowded | (lead < _ROUNDING * self._lengths[model] ** 2)).nonzero()[0]
-        if len(unsure):
-            rows, owner = self._rows_of(self._members[leaves[unsure]], model[unsure])
-            running = np.empty((len(unsure), self._running.shape[1]))
-            self._add_up_rows(rows, owner, model[unsure], running)
-            gain[unsure], slot[unsure], left_rows[unsure], _ = search(running)
+        for block in _blocks(unsure):
+            running = self._add_up_leaves(leaves[block])
+            gain[block], slot[block], left_rows[block], _ = search(running)
         if is_crowded.any():
             gain[np.lexsort((-gain, model))[_places(model) >= n_allowed[model]]] = 0
         is_cut = gain > 0
         return leaves[is_cut], slot[is_cut], left_rows[is_cut]
 
-    def _rows_of(self, members: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows in some models' bit sets, and for each the set that it is in."""
-        bits = np.unpackbits(members.view(np.uint8)).view(bool)
-        counts = np.bitwise_count(members).sum(axis=1, dtype=np.intp)
-        sets = np.arange(len(members))
-        shift = self._starts[model] - sets * (64 * members.shape[1])
-        return bits.nonzero()[0] + shift.repeat(counts), sets.repeat(counts)
-
-    def _add_up_rows(
-        self, rows: np.ndarray, owner: np.ndarray, model: np.ndarray, running: np.ndarray
-    ) -> np.ndarray:
-        weights = self._weights[rows]
-        if len(drawn := (weights != 0).nonzero()[0]) < len(rows):
-            rows, owner, weights = rows[drawn], owner[drawn], weights[drawn]
-        first_cell = owner * self._n_bins
+    def _add_up_leaves(self, leaves: np.ndarray) -> np.ndarray:
+        """``_add_up`` for the drawn rows of some leaves. Empty bytes of their sets stay packed."""
+        model = self._model[leaves]
+        packed = (self._members[leaves] & self._drawn[model]).view(np.uint8)
+        filled = (packed.ravel() != 0).nonzero()[0]
+        owner = filled // packed.shape[1]
+        shift = self._training_starts[model] - np.arange(0, 8 * packed.size, 8 * packed.shape[1])
+        skipped = shift[owner] + 8 * (filled - np.arange(len(filled)))
+        rows = np.unpackbits(packed.take(filled)).view(bool).nonzero()[0]
+        byte = rows >> 3
+        rows += skipped.take(byte)
+        first_cell = (owner * self._n_bins).take(byte)
         cells = (first_cell + column.take(rows) for column in self._bins)
-        return self._add_up(cells, weights, model, running)
+        return self._add_up(cells, self._weights.take(rows), len(leaves))
 
     def _add_up(
-        self, cells: Iterable[np.ndarray], weights: np.ndarray, model: np.ndarray, out: np.ndarray
+        self, cells: Iterable[np.ndarray], weights: np.ndarray, n_leaves: int
     ) -> np.ndarray:
-        """Fill ``out`` with each leaf's running totals over the bins of its model's features."""
-        n_leaves, features = len(model), self._features[model]
-        totals = np.array([np.bincount(one, weights, n_leaves * self._n_bins) for one in cells])
-        drawn = totals.reshape(len(totals), n_leaves, -1)[features, np.arange(n_leaves)[:, None]]
-        drawn.cumsum(axis=2, out=out.reshape(drawn.shape))
-        return out
+        """Each leaf's running totals over the bins of its model's features."""
+        running = np.empty((n_leaves, len(self._bins), self._n_bins))
+        for column, one in enumerate(cells):
+            totals = np.bincount(one, weights, n_leaves * self._n_bins)
+            totals.reshape(n_leaves, -1).cumsum(axis=1, out=running[:, column])
+        return running.reshape(n_leaves, -1)
 
 
 class _LoneGrower:
@@ -285,6 +306,11 @@ def _best_cuts(running: np.ndarray, n_bins: int, min_rows: int) -> tuple[np.ndar
     return best * n_rows, column * n_bins + is_same.argmax(axis=1), n_left, lead
 
 
+def _blocks(leaves: np.ndarray) -> list[np.ndarray]:
+    starts = range(0, len(leaves), _LEAVES_AT_ONCE)
+    return [leaves[start : start + _LEAVES_AT_ONCE] for start in starts]
+
+
 def _places(model: np.ndarray) -> np.ndarray:
     """Each entry's place, from 0, among those of its model. They come in the models' order."""
     return np.arange(len(model)) - model.searchsorted(model)

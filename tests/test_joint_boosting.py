@@ -51,6 +51,20 @@ def test_models_share_their_searches_and_skip_leaves_too_small_to_cut(monkeypatc
     assert np.concatenate(searched).min() >= 40
 
 
+def test_no_histogram_takes_in_holdout_rows_or_features_that_were_not_drawn(monkeypatch):
+    models = boosters(BoostingSettings(n_estimators=1, num_leaves=2, colsample_bytree=0.25))
+    added, bincount = [], np.bincount
+
+    def note_rows(cells, weights=None, minlength=0):
+        if minlength == len(models) * models[0].n_bins:
+            added.append(len(cells))
+        return bincount(cells, weights, minlength)
+
+    monkeypatch.setattr(np, "bincount", note_rows)
+    list(joint_rounds(models))
+    assert added == [sum(len(model.target) for model in models)]
+
+
 def test_batches_hold_whole_series_in_time_order_wherever_spark_cuts_them(spark):
     def describe(batch):
         for one in batch:
