@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from meterloom.columns import Keys
 from meterloom.operators.joins import matching, sieve
+from meterloom.operators.per_series import count_tasks
 from meterloom.sources.bucketed_table import old_generations
 from meterloom.sources.filesystem import NO_CHECKSUM_FILES, Folder
 from meterloom.sources.skipping import SMALL_PAGES, SeriesOrder
@@ -56,6 +57,9 @@ class StoredTable:
     key. So a batch writes only the keys that it changes, and readers take each key's newest row.
 
     With an ``order`` the files are sorted, and a read that names its keys skips the other pages.
+
+    A sorted table with ``many_periods`` spends longer on opening files than on filling them, so
+    even a small write is shared out among tasks. Its rows are read twice; pass them checkpointed.
     """
 
     def __init__(
@@ -66,9 +70,10 @@ class StoredTable:
         period: Column,
         keys: Keys = (),
         order: SeriesOrder | None = None,
+        many_periods: bool = False,
     ):
         self.period, self.order = period.cast("string"), order
-        self._spark = spark
+        self._spark, self._many_periods = spark, many_periods
         self._keys = list(keys)
         self._folder = Folder(spark, path)
         self._fields = StructType.fromDDL(f"{schema}, written_in bigint, hour_no int")
@@ -242,7 +247,12 @@ class StoredTable:
 
     def _write(self, folder: str, rows: DataFrame) -> list[str]:
         """Write rows to a new folder and return their periods. A large period gets many tasks."""
-        divided = rows.withColumn("period", self.period).hint("rebalance", "period")
+        divided = rows.withColumn("period", self.period)
+        if self.order and self._many_periods:
+            n_tasks = count_tasks(self._spark, 0)
+            divided = divided.repartitionByRange(n_tasks, "period", *self.order.series)
+        else:
+            divided = divided.hint("rebalance", "period")
         writer = divided.write
         if self.order:
             writer = self.order.arrange(divided, "period").write.options(**SMALL_PAGES)

@@ -59,8 +59,8 @@ class MachinePanels:
         self._spark, self._until = spark, until
         self._uploads = table("uploads", UPLOAD, **by_month)
         self._quarantine = table("quarantine", _REJECTED, **by_month)
-        self._totals = table("upload_hours", _UPLOAD_HOUR, **by_plant)
-        self._panels = table("panels", _PANEL_ROW, **by_plant)
+        self._totals = table("upload_hours", _UPLOAD_HOUR, **by_plant, many_periods=True)
+        self._panels = table("panels", _PANEL_ROW, **by_plant, many_periods=True)
 
     def apply(self, exports_dir: str) -> None:
         """Take in the uploads under a path or URI that are not known yet.

@@ -99,3 +99,12 @@ def test_a_file_that_is_overwritten_in_place_replaces_its_hours(spark, tmp_path,
         main(["machine-panel", panel, "--plant", "7", *output])
     printed = capsys.readouterr().out
     assert "|7       |oven     |2            |1    |" in printed and "kiln" not in printed
+
+
+def test_the_folders_of_many_small_plants_are_written_by_several_tasks(spark, tmp_path):
+    uploads = [upload(plant_id, body(3, kiln=[]), plant_id=plant_id) for plant_id in range(1, 9)]
+    deliver_exports(table(spark, "export_files", uploads), f"{tmp_path}/in")
+    MachinePanels(spark, f"{tmp_path}/out", FORECAST_START).apply(f"{tmp_path}/in")
+    for name in ("panels", "upload_hours"):
+        tasks = [file.name.split("-")[1] for file in tmp_path.glob(f"out/{name}/*/*/part-*")]
+        assert len(tasks) == 8 and len(set(tasks)) > 1
