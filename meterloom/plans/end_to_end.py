@@ -12,7 +12,7 @@ from meterloom.functions.pricing import STANDARD_TARIFF, Tariff
 from meterloom.operators.detection import STANDARD_SETTINGS, DetectorSettings, detector_counts
 from meterloom.operators.energy import priced_report
 from meterloom.operators.features import feature_table
-from meterloom.operators.forecaster import BASELINE
+from meterloom.operators.forecaster import BASELINE, Forecaster
 from meterloom.operators.issued import RUN
 from meterloom.operators.per_series import spread
 from meterloom.operators.recursion import HORIZON_HOURS, forecast
@@ -63,13 +63,16 @@ def forecast_and_detect(
         name, same = ("baseline", None) if baseline else ("study", study_identity(history, PLANT))
         run, results = job.enter_context(training_run(spark, name, output_dir, experiment, same))
 
+        def train(forecaster: Forecaster) -> DataFrame:
+            return save_model(results, run, forecaster.fit(history, PLANT))
+
         def deliver_forecast() -> DataFrame:
             if baseline:
-                forecaster, errors = BASELINE, cross_validate(run, history)
+                validate = partial(cross_validate, run, history)
+                errors, nodes = concurrently(spark, validate, partial(train, BASELINE))
             else:
                 study, forecaster = tune(run, history, n_trials)
-                errors = study.best_errors()
-            nodes = save_model(results, run, forecaster.fit(history, PLANT))
+                errors, nodes = study.best_errors(), train(forecaster)
             steps = forecast(history, nodes, PLANT, start, n_hours)
             FORECAST_REPORT.write(results, priced_report(steps, RUN, tariff))
             return _forecast_figures(history, errors, FORECAST_REPORT.read(results))

@@ -3,6 +3,7 @@
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial
+from threading import Barrier
 
 import pandas as pd
 import pytest
@@ -321,3 +322,15 @@ def test_later_readings_reach_the_detectors_but_not_the_forecast(spark, fleet, t
     flags = written.agg(F.count_if("zscore_anomaly"), F.count_if("iso_anomaly")).first()
     assert flags[1:] == (theirs.plant_z_flags, theirs.plant_forest_flags)
     assert theirs.plant_z_flags > ours.plant_z_flags
+
+
+def test_the_baseline_model_does_not_wait_for_its_cross_validation(spark, empty_dir, monkeypatch):
+    both_begun = Barrier(2, timeout=60)
+
+    def meet_and(step, *arguments):
+        both_begun.wait()
+        return step(*arguments)
+
+    for name in ("cross_validate", "save_model"):
+        monkeypatch.setattr(end_to_end, name, partial(meet_and, getattr(end_to_end, name)))
+    assert end_to_end.forecast_and_detect_baseline(spark, empty_dir).isEmpty()
