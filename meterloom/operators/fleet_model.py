@@ -1,4 +1,4 @@
-"""One forecaster for all series together, trained across the cluster by MLlib.
+"""One forecaster for all series together, trained across the cluster into an MLlib pipeline.
 
 A new plant has too little history for a model of its own but can borrow the fleet's. To make plants
 of any size comparable, loads enter relative to the series' own last week.
@@ -9,6 +9,7 @@ next, so there the model's trees are broadcast as a table and walked inside each
 
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -17,19 +18,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.columns import PLANT, Keys
 from meterloom.operators.features import FORECAST_FEATURES, HOUR_FEATURES
 from meterloom.operators.per_series import map_series
+from meterloom.operators.pooled_boosting import PooledBooster
 from meterloom.operators.recursion import HORIZON_HOURS, TRACED_STEP, last_week, trace_series
 from meterloom.operators.series import in_time_order
 from meterloom.sources.filesystem import Folder
 from meterloom.trees.boosting import BoostingSettings
 from meterloom.trees.ensemble import LEAF, Ensemble
-from meterloom.workspace import checkpoint
+from meterloom.workspace import checkpoint, concurrently
 
 # The loads that a model sees, each with what stands in for it if it is missing, best first.
 _LEVELS = {
@@ -46,7 +48,7 @@ _SCALE = "(abs(rolling_mean_168) + ifnull(rolling_std_24, 0) + 1)"
 # The newest share of each series on which the number of trees is chosen.
 _VALIDATION_SHARE = 0.2
 
-# Every one of MLlib's many jobs visits every partition, so none should be nearly empty. A small
+# Every one of a fit's many jobs visits every partition, so none should be nearly empty. A small
 # fleet is still dealt over a few, so that it does not wait for a single core.
 _FEWEST_ROWS, _MOST_ROWS = 16_000, 250_000
 _FEW_PARTITIONS = 8
@@ -79,26 +81,31 @@ class FleetTrainer:
             raise ValueError("No series has the week of history that training needs")
         labelled = labelled.repartition(n_partitions, *keys, "dt").sortWithinPartitions(*keys, "dt")
         rows = checkpoint(PipelineModel(stages).transform(labelled))
-        n_trees = self._count_useful_trees(rows) if self.patience else self.settings.n_estimators
+        with closing(PooledBooster(self._regressor(), rows)) as booster:
+            trees = booster.model(self._count_useful_trees(rows, booster))
         in_kw = _adding({"prediction": f"rolling_mean_168 + relative_prediction * {_SCALE}"})
-        return PipelineModel([*stages, self._boost(rows, n_trees), in_kw])
+        return PipelineModel([*stages, trees, in_kw])
 
-    def _count_useful_trees(self, rows: DataFrame) -> int:
-        """MLlib cannot add trees to a model, so a short fit is tried before the full one."""
+    def _count_useful_trees(self, rows: DataFrame, final: PooledBooster) -> int:
+        """Extend the first fit until it stops, while ``final`` grows to the best round so far."""
         older, newest = rows.where("NOT is_newest"), rows.where("is_newest")
-        limit = best = self.settings.n_estimators
-        for n_trees in [] if newest.isEmpty() else sorted({min(2 * self.patience, limit), limit}):
-            errors = self._boost(older, n_trees).evaluateEachIteration(newest, "squared")
-            best = best_round(errors, self.patience)
-            if n_trees - best >= self.patience:
-                break
-        return best
-
-    def _boost(self, rows: DataFrame, n_trees: int) -> GBTRegressionModel:
+        limit = self.settings.n_estimators
+        if not self.patience or newest.isEmpty():
+            return limit
+        n_trees, best = min(2 * self.patience, limit), 1
+        with closing(PooledBooster(self._regressor(), older)) as first:
+            while True:
+                steps = partial(first.model, n_trees), partial(final.grow, best)
+                model, _ = concurrently(rows.sparkSession, *steps)
+                best = best_round(model.evaluateEachIteration(newest, "squared"), self.patience)
+                if n_trees == limit or n_trees - best >= self.patience:
+                    return best
+                n_trees = min(2 * n_trees, limit) if first.can_go_on else limit
+
+    def _regressor(self) -> GBTRegressor:
         return GBTRegressor(
             labelCol="relative_load",
             predictionCol="relative_prediction",
-            maxIter=n_trees,
             # MLlib fits each tree to twice the residual.
             stepSize=self.settings.learning_rate / 2,
             maxDepth=math.ceil(math.log2(self.settings.num_leaves)),
@@ -106,7 +113,7 @@ class FleetTrainer:
             subsamplingRate=self.settings.subsample,
             featureSubsetStrategy=str(float(self.settings.colsample_bytree)),
             seed=self.seed,
-        ).fit(rows)
+        )
 
 
 def count_partitions(n_rows: int) -> int:
