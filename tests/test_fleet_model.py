@@ -5,12 +5,12 @@ from statistics import fmean, stdev
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from meterloom.cli import main
 from meterloom.columns import PLANT
 from meterloom.functions.times import cyclical_hour
-from meterloom.operators import fleet_model
+from meterloom.operators import fleet_model, pooled_boosting
 from meterloom.operators.features import feature_table, start_features
 from meterloom.operators.fleet_model import FleetTrainer, best_round, count_partitions, count_trees
 from meterloom.plans.fleet import FLEET_MODEL, fleet_model_forecast
@@ -103,6 +103,12 @@ def test_row_order_and_later_readings_change_nothing(spark, steps, tmp_path):
     assert_same_rows(fleet_model_forecast(spark, folder, trainer=FEW_TREES), steps, tolerance=0)
 
 
+def test_a_large_fleet_gets_the_same_forecast_from_blocks(spark, data_dir, steps, monkeypatch):
+    monkeypatch.setattr(pooled_boosting, "_FEWEST_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *_: pytest.fail("Fitted row by row"))
+    assert_same_rows(fleet_model_forecast(spark, data_dir, trainer=FEW_TREES), steps, tolerance=0)
+
+
 def test_partitions_follow_from_the_number_of_rows():
     sizes = [0, 1, 16_001, 56_000, 1_000_000, 10**9]
     assert list(map(count_partitions, sizes)) == [0, 1, 2, 4, 8, 4000]
