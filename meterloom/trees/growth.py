@@ -8,8 +8,8 @@ and that of any other row is 0. One histogram then holds both the row counts, as
 the residual sums.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -26,7 +26,7 @@ NODE = np.dtype(
 MIN_SHARING_MODELS = 6
 
 # Few enough for the work arrays to stay in the CPU cache.
-_LEAVES_AT_ONCE = 48
+_LEAVES_AT_ONCE = 96
 
 # Rounding moves two sums over n rows apart by less than this times n squared.
 _ROUNDING = 2e-15
@@ -48,8 +48,8 @@ class Grower:
         max_leaves: int,
         min_rows: int,
     ):
-        self._n_bins, self._max_splits, self._min_rows = n_bins, max(2, max_leaves) - 1, min_rows
-        self._inputs = list(zip(bins, n_train))
+        self._n_bins, self._max_splits = n_bins, max(2, max_leaves) - 1
+        self._inputs, self._min_rows = list(zip(bins, n_train)), max(1, min_rows)
         self._lengths, self._n_train = np.array([one.shape[1] for one in bins]), np.array(n_train)
         n_bytes = 8 * -(-self._lengths.max() // 64)
         goes_left = np.zeros((len(bins), len(bins[0]), n_bins, n_bytes), dtype=np.uint8)
@@ -59,11 +59,13 @@ class Grower:
             sets[..., : packed.shape[2]] = packed
         self._goes_left = goes_left.view(np.uint64)
         self._training_bins = [one[:, :n].astype(last_bins.dtype) for one, n in self._inputs]
+        self._n_filled = np.max([one.max(axis=1) for one in bins], axis=0).astype(np.intp) + 1
         self._models = np.arange(len(bins))
 
         capacity = self._lengths.clip(max=self._max_splits + 1).sum()
         self._model, self._number, self._path = np.empty((3, capacity), dtype=np.intp)
         self._size, self._running = np.empty(capacity), None
+        self._is_subtracted = np.empty(capacity, dtype=bool)
         self._members = np.empty((capacity, n_bytes // 8), dtype=np.uint64)
         self.keep(np.ones(len(bins), dtype=bool))
 
@@ -73,6 +75,7 @@ class Grower:
         self._starts = self._lengths.cumsum() - self._lengths
         self._n_train, self._features, self._alone = self._n_train[is_kept], None, []
         self._training_starts = self._n_train.cumsum() - self._n_train
+        self._model_of_row = np.arange(len(self._models)).repeat(self._lengths)
         bit_no = np.arange(64 * self._members.shape[1])
         self._is_row = bit_no < self._lengths[:, None]
         self._is_training = (bit_no < self._n_train[:, None])[self._is_row]
@@ -89,8 +92,13 @@ class Grower:
 
         Returns all nodes, still without values, each tree's number of them, and each row's leaf.
         """
-        if len(features) >= MIN_SHARING_MODELS:
-            return self._grow_together(features, weights, n_drawn)
+        grow = self._grow_alone if self._alone else self._grow_together
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return grow(features, weights, n_drawn)
+
+    def _grow_alone(
+        self, features: np.ndarray, weights: np.ndarray, n_drawn: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         drawn = zip(self._alone, features.tolist(), n_drawn.tolist())
         nodes, sizes, leaves = [], [], []
         for (model, rows), own_features, n_rows in drawn:
@@ -112,24 +120,26 @@ class Grower:
             # A leaf that is too small, or that found no cut before, is not searched.
             if not len(leaves := leaves[self._size[leaves] >= fewest]):
                 break
-            leaves, slot, left_rows = self._choose_cuts(leaves, self._max_splits - n_splits)
+            n_allowed = self._max_splits - n_splits
+            leaves, column, last_bin, left_rows = self._choose_cuts(leaves, n_allowed)
             if not len(leaves):
                 break
             model, new = self._model[leaves], n_leaves + np.arange(len(leaves))
-            feature, last_bin = features[model, slot // self._n_bins], slot % self._n_bins
-            left_node = 2 * (n_splits[model] + _places(model)) + 1
+            feature, place = features[model, column], _places(model)
+            left_node = 2 * (n_splits[model] + place) + 1
             levels.append((model, self._number[leaves], feature, last_bin, left_node))
             n_splits += np.bincount(model, minlength=len(n_splits))
 
-            members, right_rows = self._members[leaves], self._size[leaves] - left_rows
+            members, right_rows = self._members.take(leaves, 0), self._size[leaves] - left_rows
             is_right = right_rows < left_rows
-            side = self._goes_left[self._models[model], feature, last_bin]
-            smaller = members & np.where(is_right[:, None], ~side, side)
+            smaller = self._left_sides(model, feature, last_bin)
+            smaller ^= -is_right.astype(np.uint64)[:, None]
+            smaller &= members
             self._members[new], self._members[leaves] = smaller, members ^ smaller
             self._number[new], self._number[leaves] = left_node + is_right, left_node + ~is_right
             self._size[new] = np.minimum(left_rows, right_rows)
             self._size[leaves], self._model[new] = np.maximum(left_rows, right_rows), model
-            bit, firsts = 1 << len(levels) - 1, (_places(model) == 0).nonzero()[0]
+            bit, firsts = 1 << len(levels) - 1, (place == 0).nonzero()[0]
             self._path[new] = self._path[leaves] | bit
             moved = np.bitwise_or.reduceat(smaller, firsts).view(np.uint8)
             paths[model[firsts]] |= np.unpackbits(moved, axis=1) * paths.dtype.type(bit)
@@ -137,7 +147,9 @@ class Grower:
             if len(levels) < n_levels:
                 for block in _blocks(goes_on.nonzero()[0]):
                     self._running[new[block]] = running = self._add_up_leaves(new[block])
-                    self._running[leaves[block]] -= running
+                    whole = self._running.take(leaves[block], axis=0)
+                    self._running[leaves[block]] = np.subtract(whole, running, out=whole)
+            self._is_subtracted[new], self._is_subtracted[leaves] = False, True
             leaves = np.where(is_right, (leaves, new), (new, leaves)).T.ravel()
             n_leaves += len(new)
 
@@ -152,71 +164,110 @@ class Grower:
         nodes["n_rows"][places] = self._size[:n_leaves]
         leaf_at = np.empty((len(sizes), 1 << len(levels)), dtype=np.intp)
         leaf_at[self._model[:n_leaves], self._path[:n_leaves]] = places
-        by_model = zip(leaf_at, paths, self._lengths.tolist())
-        return nodes, sizes, np.concatenate([leaf.take(path[:n]) for leaf, path, n in by_model])
+        cells = self._model_of_row << len(levels)
+        cells += paths[self._is_row]
+        return nodes, sizes, leaf_at.take(cells)
+
+    def _left_sides(self, model: np.ndarray, *cut: np.ndarray) -> np.ndarray:
+        """For each model, feature and last left bin, the set of all rows that go left."""
+        *cuts, n_words = self._goes_left.shape
+        place = np.ravel_multi_index((self._models[model], *cut), cuts)
+        return self._goes_left.reshape(-1, n_words).take(place, axis=0)
 
     def _plant_roots(
         self, features: np.ndarray, weights: np.ndarray, n_drawn: np.ndarray
     ) -> np.ndarray:
         """Note what was drawn, and return one leaf per model that holds all its rows."""
         roots = np.arange(len(features))
+        if self._running is None:
+            self._lay_out_slots(features.shape[1])
         if not np.array_equal(features, self._features):
-            drawn = [self._training_bins[one][own] for one, own in zip(self._models, features)]
+            by_model = zip(self._models.tolist(), features)
+            drawn = [self._training_bins[one].take(own, axis=0) for one, own in by_model]
             self._features, self._bins = features.copy(), np.concatenate(drawn, axis=1)
-            self._root_cells = self._bins + (roots * self._n_bins).repeat(self._n_train)
-        if self._running is None:
-            self._running = np.empty((len(self._size), features.shape[1] * self._n_bins))
+            self._root_cells = self._cells(self._bins, self._n_train)
         is_drawn = np.zeros_like(self._is_row)
         is_drawn[self._is_row] = weights != 0
         self._drawn = np.packbits(is_drawn, axis=1).view(np.uint64)
         self._weights = weights[self._is_training]
         self._model[roots], self._size[roots] = roots, n_drawn
-        self._number[roots] = self._path[roots] = 0
+        self._number[roots] = self._path[roots] = self._is_subtracted[roots] = 0
         self._members[roots] = self._goes_left[self._models, 0, -1]
         self._running[roots] = self._add_up(self._root_cells, self._weights, len(roots))
         return roots
 
+    def _lay_out_slots(self, n_columns: int) -> None:
+        """Give each column of drawn features a slot per bin of the widest that can stand in it."""
+        n_choices = len(self._n_filled) - n_columns + 1
+        widths = [self._n_filled[first : first + n_choices].max() for first in range(n_columns)]
+        bounds = np.cumsum([0, *widths])
+        self._spans = [slice(*ends) for ends in pairwise(bounds.tolist())]
+        self._column_of = np.arange(n_columns).repeat(widths)
+        self._slots = np.minimum(bounds[:-1, None] + np.arange(self._n_bins), bounds[1:, None] - 1)
+        self._running = np.empty((len(self._size), bounds[-1]))
+
     def _choose_cuts(self, leaves: np.ndarray, n_allowed: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each model's up to ``n_allowed`` best cuts: leaf, last left slot and rows up to it."""
-        model, blocks = self._model[leaves], (self._running[block] for block in _blocks(leaves))
-        search = partial(_best_cuts, n_bins=self._n_bins, min_rows=self._min_rows)
-        gain, slot, left_rows, lead = map(np.concatenate, zip(*map(search, blocks)))
+        """Each model's up to ``n_allowed`` best cuts: leaf, column, last left bin and left rows."""
+        model, blocks = self._model[leaves], (self._running.take(one, 0) for one in _blocks(leaves))
+        lead, gain, *cut = map(np.concatenate, zip(*map(self._best_cuts, blocks)))
         # Subtracted histograms round differently. Where that could decide between two cuts or two
         # leaves, the rows are added up afresh, so a tree does not depend on what was subtracted.
         is_crowded = (np.bincount(model, minlength=len(n_allowed)) > n_allowed)[model]
-        unsure = (is_crowded | (lead < _ROUNDING * self._lengths[model] ** 2)).nonzero()[0]
-        for block in _blocks(unsure):
-            running = self._add_up_leaves(leaves[block])
-            gain[block], slot[block], left_rows[block], _ = search(running)
+        if is_crowded.any():
+            lead = np.where(is_crowded, np.minimum(lead, _least_gaps(gain, model)), lead)
+        is_unsure = self._is_subtracted[leaves] & (lead < _ROUNDING * self._lengths[model] ** 2)
+        for block in _blocks(is_unsure.nonzero()[0]):
+            _, *afresh = self._best_cuts(self._add_up_leaves(leaves[block]))
+            for field, values in zip((gain, *cut), afresh):
+                field[block] = values
         if is_crowded.any():
             gain[np.lexsort((-gain, model))[_places(model) >= n_allowed[model]]] = 0
         is_cut = gain > 0
-        return leaves[is_cut], slot[is_cut], left_rows[is_cut]
+        return tuple(field[is_cut] for field in (leaves, *cut))
+
+    def _best_cuts(self, running: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per leaf, its best cut's lead as a sum of residuals, gain, column, bin and left rows."""
+        gain, left_rows = _gains(running, self._min_rows)
+        first, slot = np.arange(0, gain.size, gain.shape[1]), gain.argmax(axis=1)
+        best, n_left = np.maximum(gain.take(first + slot), 0), left_rows.take(first + slot)
+        # Empty bins repeat a cut. Its first slot stands for it, and the others are no rivals.
+        column, n_rows = self._column_of[slot], left_rows[:, -1]
+        nearby = self._slots.take(column, axis=0) + first[:, None]
+        is_same = left_rows.take(nearby) == n_left[:, None]
+        gain.put(nearby[is_same], 0)
+        lead = np.sqrt(best) - np.sqrt(gain.max(axis=1, initial=0))
+        lead *= np.sqrt(self._min_rows * (n_rows - self._min_rows))
+        return lead, best * n_rows, column, is_same.argmax(axis=1), n_left
 
     def _add_up_leaves(self, leaves: np.ndarray) -> np.ndarray:
         """``_add_up`` for the drawn rows of some leaves. Empty bytes of their sets stay packed."""
-        model = self._model[leaves]
-        packed = (self._members[leaves] & self._drawn[model]).view(np.uint8)
+        model, sizes = self._model[leaves], self._size[leaves].astype(np.intp)
+        packed = (self._members.take(leaves, 0) & self._drawn.take(model, 0)).view(np.uint8)
         filled = (packed.ravel() != 0).nonzero()[0]
-        owner = filled // packed.shape[1]
-        shift = self._training_starts[model] - np.arange(0, 8 * packed.size, 8 * packed.shape[1])
-        skipped = shift[owner] + 8 * (filled - np.arange(len(filled)))
         rows = np.unpackbits(packed.take(filled)).view(bool).nonzero()[0]
-        byte = rows >> 3
-        rows += skipped.take(byte)
-        first_cell = (owner * self._n_bins).take(byte)
-        cells = (first_cell + column.take(rows) for column in self._bins)
+        rows += (filled - np.arange(len(filled)) << 3).take(rows >> 3)
+        shift = self._training_starts[model] - np.arange(0, 8 * packed.size, 8 * packed.shape[1])
+        rows += shift.repeat(sizes)
+        cells = self._cells(self._bins.take(rows, axis=1, mode="wrap"), sizes)
         return self._add_up(cells, self._weights.take(rows), len(leaves))
 
-    def _add_up(
-        self, cells: Iterable[np.ndarray], weights: np.ndarray, n_leaves: int
-    ) -> np.ndarray:
+    def _cells(self, bins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where rows count in a table of bins by leaves. They come leaf by leaf, ``sizes`` each."""
+        leaves = _narrowed(np.arange(len(sizes)), len(sizes) * self._n_bins)
+        cells = bins.astype(leaves.dtype)
+        cells *= len(sizes)
+        cells += leaves.repeat(sizes)
+        return cells
+
+    def _add_up(self, cells: np.ndarray, weights: np.ndarray, n_leaves: int) -> np.ndarray:
         """Each leaf's running totals over the bins of its model's features."""
-        running = np.empty((n_leaves, len(self._bins), self._n_bins))
-        for column, one in enumerate(cells):
-            totals = np.bincount(one, weights, n_leaves * self._n_bins)
-            totals.reshape(n_leaves, -1).cumsum(axis=1, out=running[:, column])
-        return running.reshape(n_leaves, -1)
+        running = np.empty((self._running.shape[1], n_leaves))
+        # A complex number carries two leaves' totals through a single addition.
+        pairs = running.view(float if n_leaves % 2 else complex)
+        for span, one in zip(self._spans, cells):
+            totals = np.bincount(one, weights, n_leaves * (span.stop - span.start))
+            np.add.accumulate(totals.reshape(-1, n_leaves).view(pairs.dtype), out=pairs[span])
+        return running.T.copy()
 
 
 class _LoneGrower:
@@ -280,30 +331,31 @@ class _LoneGrower:
 def _gains(running: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Per leaf and slot, the mean squared error that a cut after it removes, and its left rows."""
     left_rows = np.rint(running)
-    n_rows = left_rows[:, -1:]
+    n_rows = left_rows[:, -1:].copy()
     balance = n_rows - left_rows
     balance *= left_rows
-    # The product of the two sides' sizes is too small exactly when one side is.
-    balance[balance < min_rows * (n_rows - min_rows)] = np.inf
     gain = left_rows * (running[:, -1:] / n_rows)
     gain -= running
     gain *= gain
     gain /= balance
+    # The product of the two sides' sizes is too small exactly when one side is. Such a cut gets a
+    # negative gain. Any other keeps its own, which is below a half.
+    balance -= min_rows * (n_rows - min_rows) - 0.5
+    np.fmin(gain, balance, out=gain)
     return gain, left_rows
 
 
-def _best_cuts(running: np.ndarray, n_bins: int, min_rows: int) -> tuple[np.ndarray, ...]:
-    """Per leaf, its best cut's gain, slot and left rows, and its lead as a sum of residuals."""
-    gain, left_rows = _gains(running, min_rows)
-    n_rows = left_rows[:, -1]
-    leaf, slot = np.arange(len(gain)), gain.argmax(axis=1)
-    best, n_left = gain[leaf, slot], left_rows[leaf, slot]
-    # Empty bins repeat a cut. Its first slot stands for it, and the others are no rivals.
-    column, by_feature = slot // n_bins, (len(gain), -1, n_bins)
-    is_same = left_rows.reshape(by_feature)[leaf, column] == n_left[:, None]
-    gain.reshape(by_feature)[leaf, column] *= ~is_same
-    lead = (np.sqrt(best) - np.sqrt(gain.max(axis=1))) * np.sqrt(min_rows * (n_rows - min_rows))
-    return best * n_rows, column * n_bins + is_same.argmax(axis=1), n_left, lead
+def _least_gaps(gain: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """Per leaf, a sum of residuals too small to give it the gain of another leaf of its model."""
+    order, least = np.lexsort((gain, model)), np.empty(len(gain))
+    gaps = np.abs(np.diff(np.sqrt(gain[order]), prepend=np.inf, append=np.inf))
+    least[order] = np.minimum(gaps[:-1], gaps[1:]) / 4
+    return least
+
+
+def _narrowed(numbers: np.ndarray, limit: int) -> np.ndarray:
+    """The numbers in the smallest type that can count up to ``limit``."""
+    return numbers.astype(np.min_scalar_type(limit))
 
 
 def _blocks(leaves: np.ndarray) -> list[np.ndarray]:
