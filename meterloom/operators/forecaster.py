@@ -38,6 +38,9 @@ PATIENCE = 50
 # More tasks would balance the cores better, but leave each too few models to share their steps.
 TASKS_PER_CORE = 2
 
+# Validation keeps no trees, so it has room for series that wait to replace those that stop early.
+_VALIDATION_BATCH_FACTOR = 8
+
 _CURVE = "round_no int, n_train bigint, n_holdout bigint, squared_error double"
 
 _Outputs = Iterator[tuple[pa.Table, pa.Table]]
@@ -119,14 +122,16 @@ class Forecaster:
 
         def predict_holdout(batch: list[pa.Table]) -> _Outputs:
             testable = [series for series in batch if series["is_holdout"].to_numpy().any()]
-            for fit in self._train(testable, self.patience):
+            for fit in self._train(testable, self.patience, keeps_trees=False):
                 holdout = fit.holdout.select(kept)
                 yield fit.series, holdout.append_column("prediction", pa.array(fit.prediction))
 
         inputs = spread_for_batches(self._inputs(rows, keys), keys, tasks_per_core)
         inputs = with_baseline(inputs, keys)
         columns = f"{columns_besides(inputs.select(kept), keys)}, prediction double"
-        return map_series_batches(inputs, keys, predict_holdout, columns, tasks_per_core)
+        return map_series_batches(
+            inputs, keys, predict_holdout, columns, tasks_per_core, _VALIDATION_BATCH_FACTOR
+        )
 
     def fit_and_forecast(
         self, rows: DataFrame, keys: Keys, start: Column, n_hours: int = HORIZON_HOURS
@@ -196,7 +201,9 @@ class Forecaster:
         points = feature_matrix(series, self.features)
         return Booster(points, target, settings, self.seed, self.n_bins), holdout
 
-    def _train(self, batch: list[pa.Table], patience: int | None, n_done: int = 0) -> list[_Fit]:
+    def _train(
+        self, batch: list[pa.Table], patience: int | None, n_done: int = 0, keeps_trees: bool = True
+    ) -> list[_Fit]:
         """Fit together the series that have training rows, each until its own stop."""
         fits, actual = {}, {}
         for series in batch:
@@ -207,13 +214,14 @@ class Forecaster:
                 if n_done:
                     booster.prediction = series["prediction"].to_numpy()
         for booster, tree, prediction in joint_rounds(list(fits), n_done):
-            fit, error = fits[booster], np.square(prediction - actual[booster]).sum()
-            fit.trees.append(tree)
+            fit, error = fits[booster], np.add.reduce(np.square(prediction - actual[booster]))
+            if keeps_trees:
+                fit.trees.append(tree)
             fit.errors.append(error)
             stops_early = patience is not None and len(prediction) > 0
             if not stops_early or not fit.n_kept or error < fit.errors[fit.n_kept - 1]:
-                fit.n_kept, fit.prediction = len(fit.trees), prediction
-            elif len(fit.trees) - fit.n_kept >= patience:
+                fit.n_kept, fit.prediction = len(fit.errors), prediction
+            elif len(fit.errors) - fit.n_kept >= patience:
                 booster.is_stopped = True
         return list(fits.values())
 

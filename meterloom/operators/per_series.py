@@ -78,13 +78,17 @@ def map_series_batches(
     step: Callable[[list[pa.Table]], Iterator[tuple[pa.Table, pa.Table]]],
     columns: str,
     tasks_per_core: int = 1,
+    batch_factor: int = 1,
 ) -> DataFrame:
-    """Like ``map_series``, for a step that takes several and yields each with its result."""
+    """Like ``map_series``, for a step that takes several and yields each with its result.
+
+    A step that holds little for each series may ask for ``batch_factor`` times the usual batch.
+    """
     schema = StructType([*_fields(rows, keys), *StructType.fromDDL(columns)])
     layout = to_arrow_schema(schema)
 
     def run(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_batches(_whole_series(pieces, keys)):
+        for batch in _in_batches(_whole_series(pieces, keys), batch_factor):
             for series, result in step(batch):
                 labelled = _labelled(result, series, keys)
                 yield from labelled.select(layout.names).cast(layout).to_batches()
@@ -151,12 +155,12 @@ def _whole_series(pieces: Iterator[pa.RecordBatch], keys: Keys) -> Iterator[pa.T
         yield pa.Table.from_batches(last)
 
 
-def _in_batches(all_series: Iterator[pa.Table]) -> Iterator[list[pa.Table]]:
+def _in_batches(all_series: Iterator[pa.Table], factor: int) -> Iterator[list[pa.Table]]:
     batch, n_rows = [], 0
     for series in all_series:
         batch.append(series)
         n_rows += series.num_rows
-        if n_rows >= BATCH_ROWS or len(batch) == BATCH_SERIES:
+        if n_rows >= factor * BATCH_ROWS or len(batch) == factor * BATCH_SERIES:
             yield batch
             batch, n_rows = [], 0
     if batch:

@@ -16,6 +16,9 @@ N_BINS = 64
 # now and then hit an exact midpoint, and rounding would decide its side.
 _CUT_POSITION = 0.4999871
 
+# So many models share their steps, or fewer once they have so many rows.
+MODELS_AT_ONCE, ROWS_AT_ONCE = 160, 250_000
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -53,7 +56,8 @@ class Booster:
     ):
         self.target, self.settings, self.seed, self.n_bins = target, settings, seed, n_bins
         binned = [_bin(column, len(target), n_bins) for column in rows.T]
-        self._cuts, self._median_bins, self.bins = map(np.array, zip(*binned))
+        self._cuts, self._median_bins, bins = map(np.array, zip(*binned))
+        self.bins = bins.astype(np.min_scalar_type(n_bins))
         self.prediction = np.full(len(rows), target.mean())
         self.is_stopped = False
 
@@ -87,29 +91,59 @@ def joint_rounds(
 ) -> Iterator[tuple[Booster, Tree, np.ndarray]]:
     """The ``rounds`` of several boosters, the same as each gives alone but several times faster.
 
-    Set a booster's ``is_stopped`` to end its rounds early.
+    Set a booster's ``is_stopped`` to end its rounds early. Waiting boosters take the places of
+    those that have ended, so the few that run long do not run alone.
     """
     alike = {}
     for booster in boosters:
         alike.setdefault((booster.settings, booster.n_bins, len(booster.bins)), []).append(booster)
-    for (settings, n_bins, _), members in alike.items():
-        limits = (n_bins, settings.num_leaves, settings.min_child_samples)
-        grower = Grower(*zip(*((one.bins, len(one.target)) for one in members)), *limits)
-        random = {one: np.random.default_rng(one.seed) for one in members}
+    for (settings, n_bins, _), group in alike.items():
+        yield from _rounds_in_turn(group, settings, n_bins, n_done)
+
+
+def _rounds_in_turn(
+    boosters: Sequence[Booster], settings: BoostingSettings, n_bins: int, n_done: int
+) -> Iterator[tuple[Booster, Tree, np.ndarray]]:
+    # Row sets are as long as the longest member's, so boosters of like length go together.
+    waiting = sorted(boosters, key=lambda one: len(one.prediction))[::-1]
+    limits = (n_bins, settings.num_leaves, settings.min_child_samples)
+    random = {one: _generator_after(one, n_done) for one in boosters}
+    n_trees, members = dict.fromkeys(boosters, n_done), []
+
+    def is_due(booster: Booster) -> bool:
+        return n_trees[booster] < settings.n_estimators and not booster.is_stopped
+
+    while members or waiting:
+        if waiting and _fullness(members) <= 0.75:
+            while waiting and _fullness(members) < 1:
+                members.append(waiting.pop())
+            grower = Grower(*zip(*((one.bins, len(one.target)) for one in members)), *limits)
         rows = _JointRows(members)
-        for tree_no in range(settings.n_estimators):
-            if not all(goes_on := [not one.is_stopped for one in members]):
-                if not (members := list(compress(members, goes_on))):
-                    break
-                grower.keep(np.array(goes_on))
-                rows = _JointRows(members)
+        while all(goes_on := list(map(is_due, members))):
             rows.draw([random[one] for one in members])
-            if tree_no < n_done:
-                continue
             for booster, tree in zip(members, rows.add_trees(grower)):
-                if not tree_no:
+                if not n_trees[booster]:
                     tree["leaf_value"] += booster.target.mean()
+                n_trees[booster] += 1
                 yield booster, tree, booster.prediction[len(booster.target) :].copy()
+        for ended in compress(members, np.logical_not(goes_on)):
+            # A view would keep all the members' predictions in memory.
+            ended.prediction = ended.prediction.copy()
+        members = list(compress(members, goes_on))
+        grower.keep(np.array(goes_on))
+
+
+def _fullness(members: Sequence[Booster]) -> float:
+    n_rows = sum(len(one.prediction) for one in members)
+    return max(len(members) / MODELS_AT_ONCE, n_rows / ROWS_AT_ONCE)
+
+
+def _generator_after(booster: Booster, n_done: int) -> np.random.Generator:
+    """The booster's source of draws as its first ``n_done`` rounds have left it."""
+    random, rows = np.random.default_rng(booster.seed), _JointRows([booster])
+    for _ in range(n_done):
+        rows.draw([random])
+    return random
 
 
 class _JointRows:
@@ -119,7 +153,8 @@ class _JointRows:
         self._boosters, self._settings = boosters, boosters[0].settings
         self._lengths = np.array([len(one.prediction) for one in boosters])
         self._prediction = np.concatenate([one.prediction for one in boosters])
-        self._target, self._in_sample = np.zeros((2, len(self._prediction)))
+        self._target, self._in_sample, self._residual = np.zeros((3, len(self._prediction)))
+        self._lots = np.full(len(self._prediction), np.inf)
         self._training = []
         for booster, rows in zip(boosters, _spans(self._lengths)):
             training = slice(rows.start, rows.start + len(booster.target))
@@ -134,23 +169,27 @@ class _JointRows:
         """Draw the features and rows of each booster's next tree."""
         n_drawn, share = self._features.shape[1], self._settings.subsample
         if n_drawn < self._n_features or share < 1:
-            for random, features, rows in zip(generators, self._features, self._training):
-                features[:] = random.permutation(self._n_features)[:n_drawn]
-                self._in_sample[rows] = random.random(rows.stop - rows.start) < share
-            self._features.sort(axis=1)
+            orders = np.tile(np.arange(self._n_features), (len(generators), 1))
+            for random, order, rows in zip(generators, orders, self._training):
+                random.shuffle(order)
+                random.random(out=self._lots[rows])
+            self._features = np.sort(orders[:, :n_drawn])
+            np.less(self._lots, share, out=self._in_sample)
 
     def add_trees(self, grower: Grower) -> list[Tree]:
         """Grow each booster's next tree and add it to the booster's predictions."""
-        residual = self._target - self._prediction
+        residual = np.subtract(self._target, self._prediction, out=self._residual)
         residual *= self._in_sample
-        scale = np.array([4 * np.abs(residual[rows]).sum() or 1.0 for rows in self._training])
-        weights = residual / scale.repeat(self._lengths)
+        weights = np.abs(residual)
+        for rows in self._training:
+            own = weights[rows]
+            np.divide(residual[rows], 4 * np.add.reduce(own) or 1.0, out=own)
         weights += self._in_sample
         n_drawn = np.add.reduceat(self._in_sample, [rows.start for rows in self._training])
         nodes, sizes, leaf = grower.grow(self._features, weights, n_drawn)
         sums = np.bincount(leaf, residual, len(nodes))
         values = self._settings.learning_rate * sums / nodes["n_rows"].clip(min=1)
-        self._prediction += values[leaf]
+        self._prediction += values.take(leaf, out=weights, mode="wrap")
         nodes["residual"], nodes["leaf_value"] = sums, values
         return [nodes[span] for span in _spans(sizes)]
 
