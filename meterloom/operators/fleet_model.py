@@ -8,11 +8,11 @@ next, so there the model's trees are broadcast as a table and walked inside each
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from meterloom.columns import PLANT, Keys
 from meterloom.operators.features import FORECAST_FEATURES, HOUR_FEATURES
-from meterloom.operators.per_series import map_series
+from meterloom.operators.per_series import map_series_batches
 from meterloom.operators.pooled_boosting import PooledBooster
 from meterloom.operators.recursion import HORIZON_HOURS, TRACED_STEP, last_week, trace_series
 from meterloom.operators.series import in_time_order
@@ -167,23 +167,27 @@ def forecast_with_fleet_model(
     """
     trees = history.sparkSession.sparkContext.broadcast(nodes.toArrow().sort_by("tree_no"))
 
-    def run(recent: pa.Table) -> pa.Table:
+    def run(batch: list[pa.Table]) -> Iterator[tuple[pa.Table, pa.Table]]:
         leaf_values = trees.value["leaf_value"].to_numpy()
         predict = partial(_predict, Ensemble(trees.value, _INPUTS), leaf_values)
-        return trace_series(recent, predict, start, n_hours)
+        return trace_series(batch, predict, start, n_hours)
 
-    return map_series(last_week(history, keys, start), keys, run, TRACED_STEP)
+    return map_series_batches(last_week(history, keys, start), keys, run, TRACED_STEP)
 
 
-def _predict(trees: Ensemble, leaf_values: np.ndarray, features: np.ndarray) -> float:
-    """Inside a task: what the pipeline's stages make of one row of ``FORECAST_FEATURES``."""
-    known = {name: x for name, x in zip(FORECAST_FEATURES, features.tolist()) if not math.isnan(x)}
-    centre, spread = known["rolling_mean_168"], known.get("rolling_std_24", 0)
-    scale = abs(centre) + spread + 1
-    levels = (next(known[n] for n in (name, *rest) if n in known) for name, rest in _LEVELS.items())
+def _predict(trees: Ensemble, leaf_values: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Inside a task: what the pipeline's stages make of rows of ``FORECAST_FEATURES``."""
+    known = dict(zip(FORECAST_FEATURES, features.T))
+    centre, spread = known["rolling_mean_168"], _or_else(known["rolling_std_24"], 0)
+    scale = np.abs(centre) + spread + 1
+    levels = (reduce(_or_else, map(known.get, (name, *rest))) for name, rest in _LEVELS.items())
     relative = [(level - centre) / scale for level in levels]
     inputs = [*(known[name] for name in HOUR_FEATURES), *relative, spread / scale]
-    return centre + trees.total_of_one(np.array(inputs), leaf_values) * scale
+    return centre + trees.total(np.column_stack(inputs), leaf_values) * scale
+
+
+def _or_else(values: np.ndarray, others: np.ndarray | float) -> np.ndarray:
+    return np.where(np.isnan(values), others, values)
 
 
 def _relative(*choices: str) -> str:

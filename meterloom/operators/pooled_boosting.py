@@ -1,11 +1,13 @@
 """Fitting a ``GBTRegressor`` on many rows: the same trees, from arrays instead of row objects.
 
 MLlib builds and caches several objects per row for every tree, and cannot add trees to a model.
-Here each partition is binned once into a block of arrays. For each level of a tree, tasks add up
-their blocks' histograms and a shuffle brings these together, so only the chosen cuts come back.
+Here each partition is binned once into a block of arrays. A tree is drafted level by level from
+small rough histograms, which need no shuffle. Tasks then add up their blocks' exact histograms for
+all levels at once, and one shuffle brings these together to choose the cuts. The draft only says
+which nodes to add up: where it was wrong, the steps are repeated from there.
 
-Two features often cut a node's rows alike, and rounding then decides between them. Sums and gains
-are therefore taken in MLlib's order: row by row, partition by partition, bin by bin.
+Two features often cut a node's rows alike, and rounding then decides between them. Exact sums and
+gains are therefore taken in MLlib's order: row by row, partition by partition, bin by bin.
 """
 
 import json
@@ -24,7 +26,15 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBT
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterloom.trees.histograms import Block, Levels, Tree, add_tree, variance
+from meterloom.trees.histograms import (
+    Block,
+    Levels,
+    Tree,
+    add_tree,
+    merge_blocks,
+    rough_sum,
+    variance,
+)
 from meterloom.workspace import concurrently, new_folder, shared_folder
 
 # With fewer rows, starting the tasks takes longer than their work, and MLlib's start faster.
@@ -33,6 +43,12 @@ _FEWEST_ROWS_PER_CORE = 150_000
 # Each tree lengthens the blocks' lineage, which every task is sent.
 _TREES_PER_CHECKPOINT = 40
 
+# Caching the blocks anew costs more than adding a tree or two to them on every reading.
+_TREES_PER_CACHE = 3
+
+# Up to so many tasks' rough histograms are summed in one place.
+_TASKS_PER_SUM = 64
+
 # Starting a task costs as much as adding up a block, so a task takes up to so many.
 _BLOCKS_PER_TASK = 8
 
@@ -79,14 +95,16 @@ class PooledBooster:
         while self.can_go_on and len(self._trees) < n_trees:
             if self._trees:
                 weight = self._weight(len(self._trees) - 1)
-                blocks = self._cached[-1].map(partial(add_tree, self._trees[-1], weight))
+                self._blocks = self._blocks.map(partial(add_tree, self._trees[-1], weight))
             else:
-                blocks = self._bin()
-            self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-            if len(self._trees) % _TREES_PER_CHECKPOINT == 0:
+                self._blocks = self._bin()
+            since_checkpoint = len(self._trees) % _TREES_PER_CHECKPOINT
+            if since_checkpoint % _TREES_PER_CACHE == 0:
+                self._cached.append(self._blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            if since_checkpoint == 0:
                 shared_folder(self._spark)
-                blocks.checkpoint()
-            self._trees.append(self._next_tree(blocks))
+                self._blocks.checkpoint()
+            self._trees.append(self._next_tree(self._blocks))
             while len(self._cached) > 1:
                 self._cached.pop(0).unpersist()
 
@@ -143,13 +161,22 @@ class PooledBooster:
             # The first tree fits the label, and each later one twice the residual.
             factor=2.0 if self._trees else 1.0,
         )
-
-        def cut(tree: Tree, growing: list[int]) -> Tree:
-            histograms = blocks.mapPartitions(partial(levels.add_up, tree, growing))
-            by_leaf = histograms.partitionBy(self._n_mergers, int)
-            return dict(by_leaf.mapPartitions(partial(levels.choose_cuts, tree)).collect())
-
-        return levels.grow(cut)
+        depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _TASKS_PER_SUM)))
+
+        def estimate(draft: Tree, asked: list[int]) -> bytes:
+            rough = blocks.mapPartitions(partial(levels.add_up_roughly, draft, asked))
+            return rough.treeReduce(rough_sum, depth)
+
+        tree, growing = {}, [1]
+        while growing:
+            draft = levels.draft(tree, growing, estimate)
+            histograms = blocks.mapPartitions(partial(levels.add_up, draft, growing))
+            merged = histograms.partitionBy(self._n_mergers, int).mapPartitions(merge_blocks)
+            if self._n_mergers > 1:
+                merged = merged.partitionBy(1, int)
+            chosen = merged.mapPartitions(partial(levels.choose_cuts, tree, growing))
+            [(tree, growing)] = chosen.collect()
+        return tree
 
     def _save(self, n_trees: int, path: str) -> None:
         """Write the trees as the tables of a saved MLlib model."""

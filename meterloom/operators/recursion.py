@@ -1,6 +1,6 @@
 """Multi-step forecasts in which every prediction becomes history for the next hour."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 import numpy as np
@@ -8,7 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meterloom.columns import Keys
-from meterloom.operators.features import DAY, FORECAST_FEATURES, HISTORY_FEATURES, LAGS, WEEK
+from meterloom.operators.features import (
+    DAY,
+    FORECAST_FEATURES,
+    HISTORY_FEATURES,
+    HOUR_FEATURES,
+    LAGS,
+    WEEK,
+)
 from meterloom.operators.per_series import map_series_with_model
 from meterloom.operators.series import before, tail
 from meterloom.trees.ensemble import Ensemble
@@ -17,8 +24,8 @@ HORIZON_HOURS = 672
 STEP = "step int, hourly_pow double, dt timestamp_ntz"
 TRACED_STEP = ", ".join([STEP, *(f"{name} double" for name in HISTORY_FEATURES)])
 
-# The load that a model predicts from one row of ``FORECAST_FEATURES``, in which NaN is missing.
-Predictor = Callable[[np.ndarray], float]
+# The load that a model predicts from each row of ``FORECAST_FEATURES``, in which NaN is missing.
+Predictor = Callable[[np.ndarray], np.ndarray | float]
 
 _HOUR = np.timedelta64(1, "h")
 
@@ -49,45 +56,59 @@ def forecast_series(history: pa.Table, model: pa.Table, start: datetime, n_hours
     ensemble, leaf_values = Ensemble(model, FORECAST_FEATURES), model["leaf_value"].to_numpy()
 
     def predict(features: np.ndarray) -> float:
-        return ensemble.total_of_one(features, leaf_values)
+        return ensemble.total_of_one(features[0], leaf_values)
 
-    return trace_series(history, predict, start, n_hours).drop_columns(list(HISTORY_FEATURES))
+    [(_, steps)] = trace_series([history], predict, start, n_hours)
+    return steps.drop_columns(list(HISTORY_FEATURES))
 
 
-def trace_series(history: pa.Table, predict: Predictor, start: datetime, n_hours: int) -> pa.Table:
-    """Like ``forecast_series`` for any model, and with the features behind each step."""
-    recent, first = history[-WEEK:], np.datetime64(start, "us")
-    hours_back = (first - recent["dt"].to_numpy()) // _HOUR
-    known = recent["hourly_pow"].to_numpy()
-    loads, rows = _recurse(known, hours_back, predict, start.hour, n_hours)
-    ahead = np.arange(n_hours, dtype=np.int32)
-    features = dict(zip(FORECAST_FEATURES, rows.T))
-    traced = {name: pa.array(features[name], from_pandas=True) for name in HISTORY_FEATURES}
-    return pa.table({"step": ahead + 1, "hourly_pow": loads, "dt": first + ahead * _HOUR} | traced)
+def trace_series(
+    histories: Sequence[pa.Table], predict: Predictor, start: datetime, n_hours: int
+) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Each history with its steps under one model of any kind, and the features behind them.
+
+    Series with equally many rows in their last week take each step together.
+    """
+    first, ahead, alike = np.datetime64(start, "us"), np.arange(n_hours, dtype=np.int32), {}
+    for history in histories:
+        alike.setdefault(min(len(history), WEEK), []).append(history)
+    for group in alike.values():
+        times, known = (
+            np.array([history[-WEEK:][name].to_numpy() for history in group])
+            for name in ("dt", "hourly_pow")
+        )
+        results = _recurse(known, (first - times) // _HOUR, predict, start.hour, n_hours)
+        for history, loads, rows in zip(group, *results):
+            features = dict(zip(FORECAST_FEATURES, rows.T))
+            traced = {name: pa.array(features[name], from_pandas=True) for name in HISTORY_FEATURES}
+            steps = {"step": ahead + 1, "hourly_pow": loads, "dt": first + ahead * _HOUR}
+            yield history, pa.table(steps | traced)
 
 
 def _recurse(
     loads: np.ndarray, hours_back: np.ndarray, predict: Predictor, first_hour: int, n_hours: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    features = np.empty((n_hours, len(FORECAST_FEATURES)))
+    """Per series, which has a line of ``loads``, the predictions and their features."""
+    n_series, n_known = loads.shape
+    features = np.full((n_hours, len(FORECAST_FEATURES), n_series), np.nan)
+    clock, lags, statistics = np.split(features, np.cumsum([len(HOUR_FEATURES), len(LAGS)]), axis=1)
 
     # Lags are looked up by clock hour, but the trailing statistics count rows.
-    by_clock = np.full(WEEK + n_hours, np.nan)
-    by_clock[WEEK - hours_back[hours_back <= WEEK]] = loads[hours_back <= WEEK]
-    by_row = np.concatenate([loads, np.empty(n_hours)])
+    by_clock, is_near = np.full((WEEK + n_hours, n_series), np.nan), hours_back <= WEEK
+    by_clock[WEEK - hours_back[is_near], is_near.nonzero()[0]] = loads[is_near]
+    by_row = np.hstack([loads, np.empty((n_series, n_hours))])
     angles = (2 * np.pi * hour / DAY for hour in range(DAY))
-    clock = [(hour, np.sin(angle), np.cos(angle)) for hour, angle in enumerate(angles)]
-    for step in range(n_hours):
-        known = by_row[: len(loads) + step]
-        day, week = known[-DAY:], known[-WEEK:]
+    hours = np.array([(hour, np.sin(angle), np.cos(angle)) for hour, angle in enumerate(angles)])
+    clock[:] = hours[(first_hour + np.arange(n_hours)) % DAY, :, None]
+    for step, lagged in enumerate(WEEK + np.arange(n_hours)[:, None] - LAGS):
+        known = by_row[:, : n_known + step]
+        day, week, (mean, deviation, level) = known[:, -DAY:], known[:, -WEEK:], statistics[step]
+        lags[step] = by_clock.take(lagged, axis=0)
         # On so few values NumPy's own mean and deviation spend most of their time on checks.
-        mean = day.sum() / len(day)
-        variance = np.square(day - mean).sum() / (len(day) - 1) if len(day) > 1 else np.nan
-        features[step] = [
-            *clock[(first_hour + step) % DAY],
-            *[by_clock[WEEK + step - lag] for lag in LAGS],
-            *(mean, np.sqrt(variance), week.sum() / len(week)),
-        ]
-        by_clock[WEEK + step] = predict(features[step])
-        by_row[len(known)] = by_clock[WEEK + step]
-    return by_clock[WEEK:], features
+        np.divide(np.add.reduce(day, 1), day.shape[1], mean)
+        np.divide(np.add.reduce(week, 1), week.shape[1], level)
+        if day.shape[1] > 1:
+            squares = np.add.reduce(np.square(day - mean[:, None]), 1)
+            np.sqrt(squares / (day.shape[1] - 1), deviation)
+        by_clock[WEEK + step] = by_row[:, n_known + step] = predict(features[step].T)
+    return by_row[:, n_known:], features.transpose(2, 0, 1)

@@ -1,6 +1,7 @@
 """The array steps of a tree whose rows lie in many tasks."""
 
 import gc
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -76,60 +77,171 @@ class Levels:
     min_rows: int
     factor: float
 
-    def grow(self, cut: Callable[[Tree, list[int]], Tree]) -> Tree:
-        """Grow level by level. ``cut`` gives ``choose_cuts`` of all blocks' ``add_up``."""
-        tree, growing = {}, [1]
-        for _ in range(self.max_depth):
-            news = cut(tree, growing)
-            children = (number for number in sorted(news) if number not in growing)
-            tree, growing = tree | news, [one for one in children if not news[one].is_pure]
-            if not growing:
-                break
-        return tree
+    def draft(
+        self, tree: Tree, growing: Sequence[int], estimate: Callable[[Tree, list[int]], bytes]
+    ) -> Tree:
+        """The tree with the likely cuts below its growing leaves, down to the last level but one.
+
+        ``estimate`` gives the ``rough_sum`` of all tasks' ``add_up_roughly``. Of two siblings it is
+        asked only for the smaller, and the other gets what remains of their parent.
+        """
+        draft, parents, asked = dict(tree), {}, growing
+        while asked := list(filter(self._has_growing_children, asked)):
+            totals = _expanded(estimate(draft, asked)).reshape(len(asked), len(self.n_cuts), -1)
+            found = dict(zip(asked, totals))
+            if parents:
+                found |= {number ^ 1: parents[number // 2] - found[number] for number in asked}
+            parents, asked = found, []
+            for number, both in found.items():
+                draft |= self._cut(number, np.stack([both.real, both.imag, 0 * both.real]))
+                if draft[number].is_cut:
+                    asked.append(min(_children(number), key=lambda one: draft[one].totals[0]))
+        return draft
+
+    def add_up_roughly(
+        self, tree: Tree, asked: Sequence[int], pieces: Iterable[Block]
+    ) -> Iterator[bytes]:
+        """Per asked leaf, feature and bin: a task's count, and its residuals as imaginary part."""
+        _settle_worker()
+        totals = np.zeros((len(asked), len(self.n_cuts), max(self.n_cuts) + 1), dtype=complex)
+        for piece in pieces:
+            leaves, residual = _leaves(tree, piece.bins), piece.label - piece.prediction
+            for number, lines in zip(asked, totals):
+                bins, own = piece.bins, residual
+                if number > 1:
+                    rows = (leaves == number).nonzero()[0]
+                    bins, own = bins.take(rows, axis=1, mode="wrap"), own.take(rows)
+                _add_at(lines, 0, bins, _complex(1, own))
+        yield _compressed(totals)
 
     def add_up(
-        self, tree: Tree, growing: Sequence[int], pieces: Iterable[Block]
+        self, draft: Tree, growing: Sequence[int], pieces: Iterable[Block]
     ) -> Iterator[Histogram]:
-        """Each block's histogram for each of the growing leaves."""
+        """Each block's histogram for the growing leaves and for all nodes drafted below them."""
         _settle_worker()
+        numbers = list(growing)
+        for number in sorted(draft):
+            if number // 2 in numbers:
+                numbers.append(number)
         for block_no, block in groupby(pieces, key=lambda piece: piece.number):
-            totals = self._add_up_block(tree, block)
-            yield from ((number, (block_no, totals[:, :, number].copy())) for number in growing)
-
-    def _add_up_block(self, tree: Tree, pieces: Iterable[Block]) -> np.ndarray:
-        n_bins = max(self.n_cuts) + 1
-        shape = len(self.n_cuts), (max(tree, default=1) + 1) * n_bins
-        # A complex number carries a target and its square through a single addition.
+            totals = self._add_up_block(draft, {number.bit_length() for number in numbers}, block)
+            yield from ((number, (block_no, totals[:, :, number].copy())) for number in numbers)
+
+    def _add_up_block(self, tree: Tree, levels: set[int], pieces: Iterable[Block]) -> np.ndarray:
+        n_bins, numbers = max(self.n_cuts) + 1, range(max(tree, default=1) + 1)
+        shape = len(self.n_cuts), len(numbers) * n_bins
+        # The rows of a leaf above a level count there for number 0, which no node has.
+        above = [[_ancestor(number, level) * n_bins for number in numbers] for level in levels]
+        first_cells = np.array(above, dtype=np.min_scalar_type(shape[1]))
         counts, sums = np.zeros(shape), np.zeros(shape, dtype=complex)
         for piece in pieces:
             target = self.factor * (piece.label - piece.prediction)
-            both = np.empty(len(target), dtype=complex)
-            both.real, both.imag = target, target * target
-            first_cell = _leaves(tree, piece.bins).astype(np.min_scalar_type(shape[1])) * n_bins
-            for feature, column in enumerate(piece.bins):
-                cells = (first_cell + column).astype(np.intp)
-                np.add.at(counts[feature], cells, 1.0)
-                np.add.at(sums[feature], cells, both)
-        return np.stack([counts, sums.real, sums.imag]).reshape(3, shape[0], -1, n_bins)
-
-    def choose_cuts(self, tree: Tree, added: Iterable[Histogram]) -> Iterator[tuple[int, Node]]:
-        """Each leaf with its best cut, and the children of those that gain by it."""
+            leaves, both = _leaves(tree, piece.bins), _complex(target, target * target)
+            _add_at(counts, leaves.astype(first_cells.dtype) * n_bins, piece.bins, 1.0)
+            for first_cell in first_cells.take(leaves, axis=1, mode="wrap"):
+                _add_at(sums, first_cell, piece.bins, both)
+        totals = np.stack([counts, sums.real, sums.imag]).reshape(3, shape[0], -1, n_bins)
+        for number in reversed(numbers[2:]):
+            totals[0, :, number // 2] += totals[0, :, number]
+        return totals
+
+    def choose_cuts(
+        self, tree: Tree, growing: Sequence[int], merged: Iterable[tuple[int, np.ndarray]]
+    ) -> Iterator[tuple[Tree, list[int]]]:
+        """The tree with the best cuts as far as the draft was right, and the leaves left growing.
+
+        A drafted node serves for any node with the same rows, whichever cut has set them apart.
+        """
         _settle_worker()
-        ordered = sorted(added, key=lambda one: (one[0], one[1][0]))
+        tree, histograms, left_growing = dict(tree), dict(merged), []
+        drafted_as = {number: number for number in growing}
+        while drafted_as:
+            number, drafted = drafted_as.popitem()
+            tree |= self._cut(number, histograms[drafted], tree[number].totals if tree else None)
+            if not ((node := tree[number]).is_cut and self._has_growing_children(number)):
+                continue
+            below = histograms.keys() & _children(drafted)
+            by_sides = {_sides(node, histograms[one]): one for one in below}
+            n_left, n_right = _sides(node, histograms[drafted])
+            for child, sides in zip(_children(number), [(n_left, 0), (0, n_right)]):
+                if tree[child].is_pure:
+                    continue
+                if sides in by_sides:
+                    drafted_as[child] = by_sides[sides]
+                else:
+                    left_growing.append(child)
+        yield tree, left_growing
+
+    def _cut(self, number: int, histogram: np.ndarray, totals: list[float] | None = None) -> Tree:
+        """A leaf with its best cut, and its children if it gains by that."""
+        left = histogram.cumsum(axis=2)
+        right = left[:, :, -1:] - left
         first_varying = np.argmax(np.array(self.n_cuts) > 0)
-        for number, parts in groupby(ordered, key=lambda one: one[0]):
-            left = sum(totals for _, (_, totals) in parts).cumsum(axis=2)
-            right = left[:, :, -1:] - left
-            totals = tree[number].totals if tree else (left + right)[:, first_varying, 0].tolist()
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gains = variance(*totals) - left[0] / totals[0] * variance(*left)
-                gains -= right[0] / totals[0] * variance(*right)
-            gains[np.minimum(left[0], right[0]) < self.min_rows] = 0
-            feature, last_bin = divmod(int(gains.argmax()), gains.shape[1])
-            yield number, (node := Node(totals, gains.item(feature, last_bin), feature, last_bin))
-            if node.is_cut:
-                yield 2 * number, Node(left[:, feature, last_bin].tolist())
-                yield 2 * number + 1, Node(right[:, feature, last_bin].tolist())
+        totals = totals or (left + right)[:, first_varying, 0].tolist()
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gains = variance(*totals) - left[0] / totals[0] * variance(*left)
+            gains -= right[0] / totals[0] * variance(*right)
+        gains[np.minimum(left[0], right[0]) < self.min_rows] = 0
+        feature, last_bin = divmod(int(gains.argmax()), gains.shape[1])
+        node = Node(totals, gains.item(feature, last_bin), feature, last_bin)
+        children = [Node(side[:, feature, last_bin].tolist()) for side in (left, right)]
+        return {number: node} | dict(zip(_children(number), children if node.is_cut else []))
+
+    def _has_growing_children(self, number: int) -> bool:
+        return number.bit_length() < self.max_depth
+
+
+def rough_sum(one: bytes, other: bytes) -> bytes:
+    """Two results of ``add_up_roughly`` as one."""
+    return _compressed(_expanded(one) + _expanded(other))
+
+
+def merge_blocks(added: Iterable[Histogram]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each node's histogram over all blocks, which are added in their order."""
+    _settle_worker()
+    ordered = sorted(added, key=lambda one: (one[0], one[1][0]))
+    for number, parts in groupby(ordered, key=lambda one: one[0]):
+        yield number, sum(totals for _, (_, totals) in parts)
+
+
+def _compressed(totals: np.ndarray) -> bytes:
+    """The totals in single precision. Like bytes of all numbers go together, to pack better."""
+    return zlib.compress(totals.astype(np.complex64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _expanded(compressed: bytes) -> np.ndarray:
+    by_number = np.frombuffer(zlib.decompress(compressed), np.uint8).reshape(8, -1).T
+    return by_number.ravel().view(np.complex64).astype(complex)
+
+
+def _children(number: int) -> tuple[int, int]:
+    return 2 * number, 2 * number + 1
+
+
+def _ancestor(number: int, level: int) -> int:
+    """The node of that level, from 1, on the way to ``number``; 0 if the way ends before."""
+    return number >> number.bit_length() - level if number.bit_length() >= level else 0
+
+
+def _sides(cut: Node, histogram: np.ndarray) -> tuple[float, float]:
+    """How many of a histogram's rows the cut sends to the left and to the right."""
+    counts, first_right = histogram[0, cut.feature], cut.last_left_bin + 1
+    return counts[:first_right].sum(), counts[first_right:].sum()
+
+
+def _complex(real: np.ndarray | float, imaginary: np.ndarray) -> np.ndarray:
+    """A complex number carries two values through a single addition."""
+    both = np.empty(len(imaginary), dtype=complex)
+    both.real, both.imag = real, imaginary
+    return both
+
+
+def _add_at(
+    lines: np.ndarray, first_cell: np.ndarray | int, bins: np.ndarray, values: np.ndarray | float
+) -> None:
+    """Add each row's value, in order, to its bin in every feature's line."""
+    for line, column in zip(lines, bins):
+        np.add.at(line, (first_cell + column).astype(np.intp), values)
 
 
 @cache
