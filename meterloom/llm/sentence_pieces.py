@@ -130,6 +130,11 @@ class PieceCodec:
         ids, bounds = ids[visible], bounds_of(lengths)
         ids[bounds[:-1][lengths > 0]] += n_pieces
         data, piece_bounds = bytes_of(self._surfaces.take(ids))
+        # No character goes on across a control piece, so a continuation byte there is made invalid.
+        starts = piece_bounds[:-1][np.roll(~visible, 1)[visible] & (np.diff(piece_bounds) > 0)]
+        if len(stray := starts[data[starts] >> 6 == 0b10]):
+            data = data.copy()
+            data[stray] = 0xFF
         encoded = as_binaries(data, piece_bounds[bounds])
         try:
             return encoded.cast(pa.string())

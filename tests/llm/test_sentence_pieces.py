@@ -125,3 +125,9 @@ def test_absent_and_impossible_ids(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert decode(encode(documents(spark, []), FILE), FILE).collect() == []
+
+
+def test_a_control_piece_ends_the_bytes_of_a_character(codec, library):
+    lists = [[197, 1, 131], [197, 131], [], [1, 197, 131, 2], [229, 133, 2, 1, 175], [1, 28_705]]
+    decoded = codec.decode(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids) for ids in lists]
