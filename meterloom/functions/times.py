Stop readings_correction_upsert redoing work on uncontested rows

Symptom: Every batch was scanned four times and its times parsed in three of those scans, and reading the table back shuffled all of it.
Evidence: On 0.11 GB (6.0 million readings) it read 60,917,667 rows in 70 stages and shuffled 643 MB, 165 MB of that in the final read.
Fix: An empty table skips the pass that picks stored rows, seconds are sieved on the packed time before parsing, and only days written more than once are searched for superseded rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1422 -> 805 s, shuffle 6.70 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 6.38 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 6975 -> 4154 s, shuffle 49.20 -> 38.76 GB, spill 0.00 -> 0.00 GB, read 40.85 -> 38.99 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1396 -> 1120 s, shuffle 6.66 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 6.37 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -44,6 +44,13 @@ def unpack_valid_time(name: str) -> Column:
     return F.expr(f"try_make_timestamp_ntz({', '.join(_packed_fields(name))})")
 
 
+def pack_time(name: str) -> Column:
+    """The yyyyMMddHHmmss integer that spells a time."""
+    date = f"year({name}) * 10000L + month({name}) * 100 + day({name})"
+    clock = f"hour({name}) * 10000 + minute({name}) * 100 + second({name})"
+    return F.expr(f"({date}) * 1000000 + {clock}")
+
+
 def packed_hour(name: str) -> Column:
     """A yyyyMMddHHmmss integer with its minutes and seconds set to zero."""
     return F.expr(f"{name} - {name} % 10000")

@@ -95,6 +95,11 @@ class StoredTable:
         """The periods that hold rows."""
         return list(self._commit.folders)
 
+    @property
+    def revised_periods(self) -> list[str]:
+        """The periods that hold rows of several writes. No other can have a superseded row."""
+        return [name for name, held in self._commit.folders.items() if len(held) > 1]
+
     def has_reached(self, position: int | None) -> bool:
         """Whether the batch at this position has been applied already."""
         return None not in (position, self.position) and position <= self.position

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterloom.columns import MACHINE, MEASURES
 from meterloom.functions.numbers import finite
-from meterloom.functions.times import unpack_valid_time
+from meterloom.functions.times import pack_time, unpack_valid_time
 from meterloom.operators.joins import sieve, sieved_out
 from meterloom.operators.rollup import is_usable
 from meterloom.sources.skipping import SeriesOrder
@@ -60,45 +60,53 @@ class CurrentReadings:
 
     def apply(self, readings: DataFrame) -> None:
         usable = readings.where(is_usable())
-        versions = usable.withColumns(
-            {
-                "reading_time": unpack_valid_time("local_time"),
-                **{measure: finite(measure) for measure in MEASURES},
-            }
-        ).withColumn("second", F.xxhash64(*_MEASUREMENT))
-        machine_days = checkpoint(_first_of_each_day(usable))
-        days = self._table.periods_of(machine_days)
-        is_near = self._table.order.scan_filter(machine_days)
-        repeated = checkpoint(self._repeated_seconds(versions, machine_days, days, is_near))
-        winners = self._winners(checkpoint(sieve(versions, repeated, ["second"])), days, is_near)
-        sole = sieved_out(versions, repeated, ["second"]).withColumn("n_versions", F.lit(1))
+        versions = usable.withColumn("second", _second(F.col("local_time")))
+        seconds = versions.selectExpr("second", "true AS is_new")
+        days, is_near = None, F.lit(True)
+        # Choosing which stored rows to read takes a pass over the batch. An empty table needs none.
+        if self._table.periods:
+            machine_days = checkpoint(_first_of_each_day(usable))
+            days = self._table.periods_of(machine_days)
+            is_near = self._table.order.scan_filter(machine_days)
+            seconds = seconds.union(self._stored_seconds(machine_days, days, is_near))
+        repeated = checkpoint(self._repeated_seconds(seconds))
+        contested = checkpoint(_parsed(sieve(versions, repeated, ["second"])))
+        winners = self._winners(contested, days, is_near)
+        sole = _parsed(sieved_out(versions, repeated, ["second"]))
+        sole = sole.withColumn("n_versions", F.lit(1))
         self._table.append(winners.unionByName(sole.select(winners.columns)))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """The current readings. Only the days that several batches wrote to are shuffled."""
+        revised = self._table.revised_periods
+        others = sorted(set(self._table.periods).difference(revised))
+        return self._table.read(others).unionByName(self._table.read(revised))
 
-    def _repeated_seconds(
-        self, versions: DataFrame, machine_days: DataFrame, days: list[str], is_near: Column
+    def _stored_seconds(
+        self, machine_days: DataFrame, days: list[str], is_near: Column
     ) -> DataFrame:
-        """The hashes of the batch's seconds that it has twice or that are stored already.
-
-        Two seconds that share a hash merely take the longer way, on which keys are compared.
-        """
+        """The hashes of the stored seconds that a batch with these machines and days may have."""
         stored, wanted = (
             rows.withColumn("day", F.to_date("reading_time"))
             for rows in (self._table.all_versions(days, is_near), machine_days)
         )
         near = sieve(stored, wanted, [*MACHINE, "day"])
+        return near.select(_second(pack_time("reading_time")), F.lit(False).alias("is_new"))
+
+    @staticmethod
+    def _repeated_seconds(seconds: DataFrame) -> DataFrame:
+        """The hashes of the batch's seconds that it has twice or that are stored already.
+
+        Two seconds that share a hash merely take the longer way, on which keys are compared.
+        """
         return (
-            versions.selectExpr("second", "true AS is_new")
-            .union(near.select(F.xxhash64(*_MEASUREMENT), F.lit(False)))
-            .groupBy("second")
+            seconds.groupBy("second")
             .agg(F.expr("count(*) > 1 AND bool_or(is_new) AS is_repeated"))
             .where("is_repeated")
             .select("second")
         )
 
-    def _winners(self, versions: DataFrame, days: list[str], is_near: Column) -> DataFrame:
+    def _winners(self, versions: DataFrame, days: list[str] | None, is_near: Column) -> DataFrame:
         """Enter these versions and their stored rivals in the ledger, and decide between them."""
         touched = versions.select(_MEASUREMENT)
         stored = checkpoint(self._table.read(days, touched, is_near))
@@ -117,6 +125,17 @@ class CurrentReadings:
         )
 
 
+def _second(packed_time: Column) -> Column:
+    """A hash of machine and time. The time stays packed, so rows are sieved before parsing."""
+    return F.xxhash64(*MACHINE, packed_time.cast("bigint")).alias("second")
+
+
+def _parsed(readings: DataFrame) -> DataFrame:
+    """Usable readings with their ``reading_time``, and null for measures that are not finite."""
+    measures = {measure: finite(measure) for measure in MEASURES}
+    return readings.withColumns({"reading_time": unpack_valid_time("local_time"), **measures})
+
+
 def _first_of_each_day(readings: DataFrame) -> DataFrame:
     """Per machine and day, the earliest ``reading_time``. It is built once for each of them."""
     days = readings.groupBy(*MACHINE, F.expr("local_time div 1000000"))
