@@ -174,8 +174,9 @@ class StoredTable:
     def append_new(self, rows: DataFrame, keys: Keys, position: int | None = None) -> None:
         """Add one row for each key that is not stored yet. A key must keep to one period."""
         if not self.has_reached(position):
-            new = rows.dropDuplicates(list(keys))
-            if periods := sorted(set(self.periods).intersection(self.periods_of(rows))):
+            new, held = _one_per_key(rows, keys), set(self.periods)
+            # Listing the rows' periods takes a pass over them. An empty table needs none.
+            if held and (periods := sorted(held.intersection(self.periods_of(rows)))):
                 new = new.join(sieve(self.read(periods), rows, keys), list(keys), "left_anti")
             self.append(new, position)
 
@@ -285,6 +286,16 @@ def unused_folders(spark: SparkSession, store_dir: str) -> Iterator[str]:
                 yield from (table / location for location in sorted(written - in_use))
 
 
+def _one_per_key(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Any one row of each key. Every task drops its own repeats before the shuffle.
+
+    ``dropDuplicates`` would rebuild each row from one aggregate per column, on both sides of the
+    shuffle, which is slow for wide rows with text.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return rows.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
+
+
 def _newest_commit(table: Folder) -> _Commit:
     # Versions have no gaps, so a few probes find the last one however many there are.
     version = bisect(_VERSIONS, False, key=lambda number: not table.exists(_commit_file(number)))

@@ -4,8 +4,10 @@ from datetime import datetime
 
 import pytest
 
-from meterloom.stores.messages import CurrentReadings
+from meterloom.sources.stored_table import StoredTable
+from meterloom.stores.messages import CurrentReadings, MessageLog
 from tests.builders import at, reading, table, tuples
+from tests.compare import assert_same_rows, physical_plan
 from tests.interruptions import stopping_before_commit_of
 from tests.plans import scans
 
@@ -83,3 +85,36 @@ def test_corrections_with_nulls_repeats_and_a_stop_in_the_first_batch(spark, tmp
         (at(2), None, 2, 1),
         (at(3), 1, 3, 1),
     ]
+
+
+def test_an_empty_log_goes_over_its_batch_once(spark, tmp_path, readings):
+    messages = [reading(at(hour), 1.0) for hour in range(30)]
+    batch, n_read = counted(readings(*messages, *messages))
+    log = MessageLog(spark, str(tmp_path))
+    log.apply(batch, 0)
+    assert n_read.value == 60
+    assert_same_rows(log.read(), readings(*messages))
+
+
+def test_copies_are_dropped_before_the_shuffle_without_rebuilding_rows(
+    spark, tmp_path, readings, monkeypatch
+):
+    message, log, appended = reading(at(0), 1.0), MessageLog(spark, str(tmp_path)), []
+    log.apply(readings(message), 0)
+    monkeypatch.setattr(StoredTable, "append", lambda _, rows, __: appended.append(rows))
+    log.apply(readings(message, message, reading(at(1), 2.0)), 1)
+    plan = physical_plan(appended[0])
+    above, _ = plan.split("row_number(), 1, Partial")
+    assert "Exchange hashpartitioning(reading_id" in above and "LeftAnti" in above
+    assert "SortAggregate" not in plan
+
+
+def test_messages_with_nulls_repeated_numbers_and_empty_batches(spark, tmp_path, readings):
+    blank = reading(None, None, equipment=None, operation=None)
+    unnumbered = reading(at(1), float("nan"), reading_id=None, equipment="")
+    same_number, later = blank | {"active_power": 5.0}, reading(at(2), 2.0)
+    log = MessageLog(spark, str(tmp_path))
+    batches = [(), (blank, same_number, unnumbered, unnumbered), (), (same_number, later, later)]
+    for position, batch in enumerate(batches):
+        log.apply(readings(*batch).coalesce(1), position)
+    assert_same_rows(log.read(), readings(blank, unnumbered, later))
