@@ -56,7 +56,7 @@ def forecast_and_detect(
     """
     spark = readings.sparkSession
     with ExitStack() as job:
-        readings = job.enter_context(parsed_once(readings))
+        readings, suspects = job.enter_context(parsed_once(readings))
         machines = checkpoint(machine_load(readings))
         features = checkpoint(feature_table(spread(sum_machines(machines), PLANT), PLANT))
         history = before(features, start)
@@ -81,7 +81,7 @@ def forecast_and_detect(
             spark,
             deliver_forecast,
             partial(deliver_anomalies, results, machines, features, detectors),
-            partial(set_aside_rejects, results, readings),
+            partial(set_aside_rejects, results, suspects),
         )
         by_machine = results.keep("machine_detector_counts", detector_counts(machine_rows, MACHINE))
         summary = _machine_figures(by_machine).join(_plant_figures(plant_rows), "plant_id", "left")

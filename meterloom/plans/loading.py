@@ -27,6 +27,8 @@ from meterloom.workspace import new_folder, shared_folder
 EXPORT_LINES = "export_lines"
 REJECTED_COUNTS = Report("rejected_counts", "plant_id bigint, reason string, n_rows bigint")
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def ingest_folder(
     spark: SparkSession, exports_dir: str, output_dir: str | None = None
@@ -57,8 +59,8 @@ def prepare_large_csv(spark: SparkSession, path: str, output_dir: str | None = N
     whole file's numbers of malformed lines, lines without a machine and lines without a time.
     """
     readings = read_readings_csv(spark, path)
-    with publish(spark, output_dir) as results, parsed_once(readings) as lines:
-        set_aside_rejects(results, lines)
+    with publish(spark, output_dir) as results, parsed_once(readings) as (lines, suspects):
+        set_aside_rejects(results, suspects)
         machines = results.keep("machine_series", counted_machine_load(lines))
         plants = counted_plant_load(machines, n_lines=F.sum("n_readings"))
         features = feature_table(results.keep("plant_series", plants).drop("n_machines"), PLANT)
@@ -71,15 +73,22 @@ def prepare_large_csv(spark: SparkSession, path: str, output_dir: str | None = N
 
 
 @contextmanager
-def parsed_once(readings: DataFrame) -> Iterator[DataFrame]:
-    """The columns behind the load, for a block that reads them twice. CSV is parsed only once."""
+def parsed_once(readings: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The columns behind the load: the rows to roll up, and the rows to search for rejects.
+
+    CSV is parsed only once, into a folder for each, so neither step reads the other's lines.
+    """
     narrow = readings.drop("operation", "received_at", *set(MEASURES) - {"active_power"})
     if "raw_line" not in readings.columns:
-        yield narrow
+        yield narrow, narrow
         return
-    spark = readings.sparkSession
+    spark, lines = readings.sparkSession, exports.with_destination(narrow)
     with Folder(spark, shared_folder(spark)).scratch("parsed") as folder:
-        yield Results(spark, folder).keep("readings", narrow)
+        parsed = Results(spark, folder)
+        with _without_sorting(spark, n_folders=2):
+            lines.write.parquet(parsed.location("readings"), partitionBy="destination")
+        lines = parsed.read_table("readings", lines.schema)
+        yield lines.where("destination = 'readings'"), lines.where("destination = 'quarantine'")
 
 
 def set_aside_rejects(results: Results, readings: DataFrame) -> None:
@@ -147,6 +156,18 @@ def readings_calendar_table(
     return stored.select("reading_id", *MACHINE, "reading_time", *calendar_columns, "active_power")
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession, n_folders: int) -> Iterator[None]:
+    """Let a task that writes so many subfolders keep a file open in each, instead of sorting."""
+    previous = spark.conf.get(_OPEN_FILES_SETTING)
+    # Spark goes back to sorting as soon as the limit is reached.
+    spark.conf.set(_OPEN_FILES_SETTING, n_folders + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, previous)
+
+
 def _of_archive(lines: DataFrame) -> DataFrame:
     """An archived upload is one string, so its line numbers fit in 32 bits."""
     return lines.withColumn("line_no", F.col("line_no").cast("int"))
